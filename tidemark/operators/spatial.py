@@ -1,0 +1,156 @@
+"""Exact nearest-neighbour search and distance clustering whose cost does not grow with local crowding.
+
+Points are filed in cells, and a cell lists only a handful of its members. That is all of them in most
+cells. A ``crowded`` cell has more; its listed members either settle the question or narrow it, and what
+is still open is asked again of smaller cells. No step compares all points of a crowd with each other.
+"""
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tidemark.functions import geo
+from tidemark.operators.components import connected_components
+from tidemark.operators.relational import top_per_group, union_all
+from tidemark.scratch import stage, stage_measuring
+
+CELL_CAPACITY = 64
+
+# A crowded cell is divided into this many along each axis. A power of two keeps the borders exact.
+SUBDIVISION = 4
+
+
+def nearest(origins: DataFrame, targets: DataFrame, k: int, radius_km: float, capacity: int = CELL_CAPACITY) -> DataFrame:
+    """For each origin, the ``k`` nearest targets within the radius; ties go to the least target id.
+
+    Both sides have a unique ``id`` and a ``point``. Returns the origin's ``id`` and ``point``, ``rank``
+    from 1, the whole ``target`` row as a struct, and the great-circle ``distance_km``.
+    """
+    reach = geo.chord_km(radius_km) + geo.RESOLUTION_KM
+    side = 2 * reach
+    members = targets.selectExpr("struct(*) AS member")
+    corner = geo.per_axis_sql(f"floor((point.@ - reach) / {geo.double_sql(side)})")
+    searches = (
+        origins.select("id", "point", F.lit(reach).alias("reach"))
+        .withColumn("corner", F.expr(corner))
+        .selectExpr("id", "point", "reach", f"explode({geo.eight_cells_sql('corner')}) AS cell")
+    )
+    chord = geo.chord_sql("point", "target.point")
+    closest = f"""slice(sort_array(transform(
+        filter(members, target -> {chord} <= reach),
+        target -> struct(
+            rint({chord} / {geo.double_sql(geo.RESOLUTION_KM)}) AS steps, target.id AS tie, {chord} AS chord, target)
+        )), 1, {k}) AS closest"""
+
+    settled = []
+    while True:
+        filed = members.withColumn("cell", F.expr(geo.cell_sql("member.point", side)))
+        in_reach = searches.where(f"{geo.point_to_cell_sql('point', 'cell', side)} <= reach")
+        visits = in_reach.join(_listed_cells(filed, ["cell"], side, max(capacity, k), "member.id"), "cell")
+        visits, n_crowded = stage_measuring(
+            visits.selectExpr("id", "point", "reach", "cell", "crowded", closest), F.count_if("crowded")
+        )
+        settled.append(visits.where("NOT crowded").selectExpr("id", "point", "inline(closest)"))
+        if not n_crowded:
+            break
+        # Any k targets bound the distance to the kth nearest, so the search narrows as it descends.
+        kth = f"get(closest, {k - 1}).chord + {geo.double_sql(geo.RESOLUTION_KM)}"
+        narrowed = visits.groupBy("id").agg(F.expr(f"min(least(reach, {kth})) AS reach"))
+        unfinished = visits.where("crowded").select("id", "point", "cell")
+        side /= SUBDIVISION
+        inside = top_per_group(filed, ["member.point"], ["member.id"], k).join(unfinished.select("cell").distinct(), "cell")
+        inside = stage(inside)
+        children = inside.selectExpr("cell", f"{geo.cell_sql('member.point', side)} AS child").distinct()
+        searches = unfinished.join(narrowed, "id").join(children, "cell").selectExpr("id", "point", "reach", "child AS cell")
+        members = inside.select("member")
+
+    ranked = top_per_group(union_all(settled), ["id"], ["steps", "tie"], k, rank="rank")
+    return ranked.select("id", "point", "rank", "target", geo.great_circle_km(F.col("chord")).alias("distance_km"))
+
+
+def with_clusters(
+    points: DataFrame, radius_km: float, day: Column | None = None, max_days: int = 0, capacity: int = CELL_CAPACITY
+) -> DataFrame:
+    """Add ``cluster``, a label shared by exactly the rows that a chain of links connects.
+
+    Two rows are linked if their ``point`` lies within the radius and, where a ``day`` number is given,
+    their days differ by ``max_days`` at most. Cells and periods are so small that all rows in one are
+    linked, so the graph has one node per cell and period, and one link per pair of nodes is enough.
+    """
+    side = geo.chord_km(radius_km) / math.sqrt(3)
+    located = stage(
+        points.withColumn("_day", F.lit(0) if day is None else day)
+        .selectExpr("*", f"floor(_day / {max_days + 1}) AS _period", f"{geo.cell_sql('point', side)} AS _cell")
+        .selectExpr("*", "concat_ws(' ', _period, _cell.z, _cell.x, _cell.y) AS node")
+    )
+    spots = located.selectExpr("node", "_period AS period", "_cell AS cell", "struct(point, _day AS day) AS member")
+    links = _node_links(spots.distinct(), side, geo.chord_km(radius_km) + geo.RESOLUTION_KM, max_days, capacity)
+    labelled = located.join(connected_components(links), "node", "left")
+    return labelled.selectExpr(*points.columns, "coalesce(component, node) AS cluster")
+
+
+def _listed_cells(filed: DataFrame, keys: Sequence[str], side: float, capacity: int, identity: str) -> DataFrame:
+    """Per cell: some ``members``, and whether it is ``crowded``, so that more may remain than are listed.
+
+    Members of a cell at the limit of resolution are all equally near, and the least ones stand for all.
+    """
+    divisible = side > geo.RESOLUTION_KM
+    listed = top_per_group(filed, keys, [F.xxhash64(identity) if divisible else identity], capacity + 1)
+    return listed.groupBy(*keys).agg(
+        F.expr("collect_list(member) AS members"), F.expr(f"{divisible} AND count(*) > {capacity} AS crowded")
+    )
+
+
+def _node_links(spots: DataFrame, side: float, reach: float, max_days: int, capacity: int) -> DataFrame:
+    """The pairs of nodes, as ``src`` and ``dst``, between which at least one link runs."""
+    within = f"<= {geo.double_sql(reach)}"
+    linked = f"""exists(a.members, p -> exists(b.members, q ->
+        abs(p.day - q.day) <= {max_days} AND {geo.chord_sql("p.point", "q.point")} {within})) AS linked"""
+    keys = ["node", "period", "cell"]
+    pairs = _neighbouring_cells(_listed_cells(spots, keys, side, capacity, "member"), next_period=max_days > 0)
+
+    links = []
+    while True:
+        verdicts = pairs.where(f"{geo.cell_to_cell_sql('a.cell', 'b.cell', side)} {within}").selectExpr(
+            "a.node AS src",
+            "b.node AS dst",
+            "struct(a.node, a.period, a.cell) AS a_parent",
+            "struct(b.node, b.period, b.cell) AS b_parent",
+            "a.crowded OR b.crowded AS crowded",
+            linked,
+        )
+        verdicts, n_open = stage_measuring(verdicts, F.expr("count_if(crowded AND NOT linked)"))
+        links.append(verdicts.where("linked").select("src", "dst"))
+        if not n_open:
+            return union_all(links)
+        undecided = verdicts.where("crowded AND NOT linked").join(links[-1], ["src", "dst"], "left_anti")
+        parents = undecided.selectExpr("explode(array(a_parent, b_parent)) AS parent")
+        side /= SUBDIVISION
+        # From here on a period is one day, so cells that are too far apart in time are never compared.
+        spots = stage(
+            spots.selectExpr(f"struct({', '.join(keys)}) AS parent", "node", "member")
+            .join(parents, "parent", "left_semi")
+            .selectExpr("*", "bigint(member.day) AS period", f"{geo.cell_sql('member.point', side)} AS cell")
+        )
+        cells = _listed_cells(spots, ["parent", *keys], side, capacity, "member")
+        pairs = (
+            undecided.join(cells.selectExpr("parent AS a_parent", "struct(*) AS a"), "a_parent")
+            .join(cells.selectExpr("parent AS b_parent", "struct(*) AS b"), "b_parent")
+            .where(f"abs(a.period - b.period) <= {max_days}")
+        )
+
+
+def _neighbouring_cells(cells: DataFrame, next_period: bool) -> DataFrame:
+    """Pair, once each, the cells ``a`` and ``b`` that may lie within two steps on every axis.
+
+    Those lie in eight blocks of four cells a side, which takes 8 lookups per cell instead of 124.
+    """
+    residents = cells.selectExpr(f"{geo.per_axis_sql('shiftright(cell.@, 2)')} AS block", "period", "struct(*) AS b")
+    visitors = (
+        cells.selectExpr(f"{geo.per_axis_sql('shiftright(cell.@ - 2, 2)')} AS corner", "struct(*) AS a")
+        .selectExpr(f"explode({geo.eight_cells_sql('corner')}) AS block", "a")
+        .selectExpr("block", f"explode(sequence(a.period, a.period + {int(next_period)})) AS period", "a")
+    )
+    return visitors.join(residents, ["block", "period"]).where("a.period < b.period OR a.cell < b.cell")
