@@ -1,10 +1,13 @@
 import os
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import pytest
 
 from tests.messy import messy_tables
 from tests.support import write_tables
+from tidemark.files import Folder
 from tidemark.operators.skew import HOT_ROWS_SETTING
 from tidemark.session import build_session
 from tidemark.warehouse import Warehouse
@@ -65,7 +68,7 @@ def configure(spark):
             spark.conf.set(name, value)
 
     yield change
-    for name, value in before.items():
+    for name, value in reversed(before.items()):
         if value is None:
             spark.conf.unset(name)
         else:
@@ -75,3 +78,25 @@ def configure(spark):
 @pytest.fixture
 def every_busy_key_is_hot(configure):
     configure({HOT_ROWS_SETTING: "5"})
+
+
+@pytest.fixture
+def stop_at_commit(monkeypatch):
+    """Make a job stop just before, or just after, it publishes its nth manifest; and expect that stop."""
+
+    @contextmanager
+    def stopping(number: int, after: bool = False):
+        publish, calls = Folder.create_text, count(1)
+
+        def create_text(folder: Folder, name: str, text: str) -> None:
+            call = next(calls)
+            if call < number or (call == number and after):
+                publish(folder, name, text)
+            if call >= number:
+                raise RuntimeError("stopped by the test")
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(Folder, "create_text", create_text)
+            yield
+
+    return stopping

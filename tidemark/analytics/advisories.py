@@ -1,13 +1,16 @@
 """Advice against bathing, as the site listing publishes it."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.intervals import totals_during
 from tidemark.operators.relational import top_per_group
 from tidemark.operators.skew import hot_keys
+from tidemark.plans.dashboard import DEFAULT_AS_OF
 from tidemark.plans.dimension import read_sites_with_geography
-from tidemark.plans.fact import read_fact
+from tidemark.plans.fact import in_years, latest_findings, read_fact
 from tidemark.scratch import stage_measuring
 from tidemark.sources.listings import listed_advisories
 from tidemark.sources.responses import newest_load
@@ -16,13 +19,8 @@ from tidemark.sources.tables import read_table
 
 def advisories_in_force(listings: DataFrame, dimension: DataFrame) -> DataFrame:
     """The distinct advisories that were in force when the newest listing was fetched, with their place."""
-    in_force = (
-        listed_advisories(newest_load(listings))
-        .where("starts_at <= load_ts AND (ends_at IS NULL OR ends_at > load_ts)")
-        .drop("load_ts")
-        .distinct()
-    )
-    return in_force.join(dimension.selectExpr("id", "municipality", "nuts2_name AS region"), "id", "left")
+    places = dimension.selectExpr("id", "municipality", "nuts2_name AS region")
+    return _in_force(listings).distinct().join(places, "id", "left")
 
 
 def findings_under_advisories(listings: DataFrame, fact: DataFrame) -> DataFrame:
@@ -39,6 +37,18 @@ def findings_under_advisories(listings: DataFrame, fact: DataFrame) -> DataFrame
     return totals_during(advisories, "starts_at", "ends_at", samples, "taken_at", "id", hot_keys(samples, "id"))
 
 
+def unadvised_sites(listings: DataFrame, fact: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Current sites whose latest samples show a bloom or a fail, but for which no advisory is in force."""
+    unsafe = latest_findings(fact).where("is_bloom OR is_bacteria_fail")
+    places = dimension.selectExpr("id", "name", "municipality", "nuts2_name AS region")
+    return unsafe.join(_in_force(listings).select("id").distinct(), "id", "left_anti").join(places, "id")
+
+
+def _in_force(listings: DataFrame) -> DataFrame:
+    advisories = listed_advisories(newest_load(listings))
+    return advisories.where("starts_at <= load_ts AND (ends_at IS NULL OR ends_at > load_ts)").drop("load_ts")
+
+
 def current_advisories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where bathing is advised against right now."""
     listings = read_table(spark, data_dir, "listing_responses")
@@ -48,3 +58,10 @@ def current_advisories(spark: SparkSession, data_dir: str) -> DataFrame:
 def samples_under_advisory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the water was tested during each advisory, and what was found."""
     return findings_under_advisories(read_table(spark, data_dir, "listing_responses"), read_fact(spark, data_dir))
+
+
+def unsafe_sites_without_advisory(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Where this year's latest sample was bad and bathers have not been told."""
+    this_year = in_years(read_fact(spark, data_dir), as_of.year, as_of.year)
+    listings = read_table(spark, data_dir, "listing_responses")
+    return unadvised_sites(listings, this_year, read_sites_with_geography(spark, data_dir))

@@ -67,7 +67,8 @@ def bootstrap_fail_rates(fact: DataFrame, dimension: DataFrame, replicates: int
 
     weights = draw_weights(F.xxhash64(*group, *counts), "sites")
     intervals = (
-        alike.select("*", F.posexplode(weights).alias("replicate", "weight"))
+        alike.repartition(alike.sparkSession.sparkContext.defaultParallelism)
+        .select("*", F.posexplode(weights).alias("replicate", "weight"))
         .groupBy(*group, "replicate")
         .agg(percent(F.expr("sum(weight * fails)"), F.expr("sum(weight * samples)")).alias("rate"))
         .groupBy(*group)

@@ -37,5 +37,6 @@ def _distinct_readings(records: DataFrame, time: str, *identity: str) -> DataFra
 
 def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed forecasts scored against the temperatures in the landed results."""
-    forecasts = forecast_records(read_table(spark, data_dir, "forecast_responses"))
-    return score_forecasts(forecasts, result_records(read_table(spark, data_dir, "result_responses")))
+    forecasts = forecast_records(read_table(spark, data_dir, "forecast_responses"), keep_copies=True)
+    results = result_records(read_table(spark, data_dir, "result_responses"), keep_copies=True)
+    return score_forecasts(forecasts, results)

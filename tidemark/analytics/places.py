@@ -2,20 +2,18 @@
 
 from collections.abc import Sequence
 from datetime import date
-from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.geo import point_in_space
-from tidemark.functions.times import verdict, verdict_severity
-from tidemark.operators.relational import union_all
+from tidemark.operators.propagation import propagate_labels
 from tidemark.operators.skew import hot_keys, salted_join
 from tidemark.operators.spatial import nearest, with_clusters
 from tidemark.plans.dashboard import DEFAULT_AS_OF
 from tidemark.plans.dimension import read_sites, read_sites_with_geography
-from tidemark.plans.fact import IS_OBSERVED, in_years, read_fact
-from tidemark.scratch import checkpoint, stage, stage_measuring
+from tidemark.plans.fact import in_years, latest_findings, read_fact
+from tidemark.scratch import checkpoint
 
 ZOOM_LEVELS = (1, 8, 64)
 SAFE_CHOICES, SAFE_RADIUS_KM = 3, 10.0
@@ -57,8 +55,7 @@ def grid_cells(dimension: DataFrame, zoom_levels: Sequence[int] = ZOOM_LEVELS) -
 
 def safe_alternatives(fact: DataFrame, dimension: DataFrame) -> DataFrame:
     """For each site whose latest samples show a bloom or a fail, the nearest sites whose latest ones do not."""
-    finding = verdict("taken_at", F.expr("if(is_bloom OR is_bacteria_fail, 1, 0)"))
-    states = fact.where(IS_OBSERVED).groupBy("id").agg((verdict_severity(F.max(finding)) > 0).alias("unsafe"))
+    states = latest_findings(fact).selectExpr("id", "is_bloom OR is_bacteria_fail AS unsafe")
     sites = checkpoint(site_positions(dimension).join(states, "id"))
     found = nearest(sites.where("unsafe"), sites.where("NOT unsafe").drop("unsafe"), SAFE_CHOICES, SAFE_RADIUS_KM)
     return found.selectExpr("id", "rank AS choice", "target.id AS safe_id", "distance_km")
@@ -93,23 +90,12 @@ def find_outbreaks(
 
 
 def spread_regions(dimension: DataFrame, radius_km: float = REGION_RADIUS_KM) -> DataFrame:
-    """Give unmapped sites the region of their nearest neighbour that has one, wave by wave, until none is left in reach.
+    """Give unmapped sites the region of their nearest neighbour that has one, until none is left in reach.
 
-    A site that is still waiting had no such neighbour a wave ago, so each wave looks only at the sites
-    that the last one reached. ``round_no`` is the number of the wave; sites never reached have nulls.
+    ``round_no`` is the number of steps from a mapped site. Sites that are never reached have nulls.
     """
-    sites = stage(site_positions(dimension, "min(nuts2_name) AS region"))
-    unmapped = sites.where("region IS NULL").drop("region")
-    waiting, front, waves = unmapped, sites.where("region IS NOT NULL"), []
-    for wave in count(1):
-        reached = nearest(waiting, front.select("id", "point", "region"), 1, radius_km).selectExpr(
-            "id", "point", "target.region", "target.id AS source_id", f"{wave} AS round_no"
-        )
-        front, n_reached = stage_measuring(reached, F.count("*"))
-        waves.append(front.drop("point"))
-        if not n_reached:
-            return unmapped.select("id").join(union_all(waves), "id", "left")
-        waiting = stage(waiting.join(front, "id", "left_anti"))
+    regions = propagate_labels(site_positions(dimension, "min(nuts2_name) AS label"), radius_km)
+    return regions.withColumnsRenamed({"label": "region", "wave": "round_no"})
 
 
 def map_grid_cells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,14 +5,15 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.numbers import percent
 from tidemark.operators.cursor import advance_marks, high_water_mark, with_marks
 from tidemark.operators.relational import union_all
 from tidemark.operators.tallies import count_where
 from tidemark.scratch import checkpoint
 from tidemark.sources.listings import listed_sites
-from tidemark.sources.responses import once_each, parse_bodies
+from tidemark.sources.responses import parse_bodies
 from tidemark.sources.results import FIRST_SAMPLE_TIME, result_records
-from tidemark.sources.tables import RESOURCES, SAMPLE_COLUMNS, SAMPLE_KEY, SITE_RESOURCES, read_table
+from tidemark.sources.tables import RESOURCES, SAMPLE_COLUMNS, SAMPLE_KEY, SITE_RESOURCES, read_responses, read_table
 
 
 def load_completeness(listings: DataFrame, responses: Mapping[str, DataFrame]) -> DataFrame:
@@ -20,13 +21,7 @@ def load_completeness(listings: DataFrame, responses: Mapping[str, DataFrame]) -
 
     A history reads a missing site as a deletion, so check this before merging a snapshot.
     """
-    answers = union_all(
-        parse_bodies(once_each(landed), "struct<>").selectExpr(
-            f"'{resource}' AS resource", "load_ts", "_waters_id", "doc IS NOT NULL AS good"
-        )
-        for resource, landed in responses.items()
-    )
-    asked = answers.groupBy("resource", "load_ts", "_waters_id").agg(F.expr("bool_or(good) AS good"))
+    asked = _judged(responses).groupBy("resource", "load_ts", "_waters_id").agg(F.expr("count(doc) > 0 AS good"))
     listed = listed_sites(listings)
     outcomes = count_where(
         asked.join(listed.withColumn("listed", F.lit(True)), ["load_ts", "_waters_id"], "left"),
@@ -50,6 +45,24 @@ def load_completeness(listings: DataFrame, responses: Mapping[str, DataFrame]) -
     )
 
 
+def response_outcomes(responses: Mapping[str, DataFrame]) -> DataFrame:
+    """Per resource and load: how many requests were answered well, and how many failed in each way."""
+    outcome = """CASE WHEN doc IS NOT NULL THEN 'good' WHEN status IS NULL THEN 'timeout'
+                      WHEN status = 200 THEN 'unreadable_body' ELSE concat('http_', status) END AS outcome"""
+    outcomes = _judged(responses).selectExpr("resource", "load_ts", outcome, "response_id").distinct()
+    counts = count_where(outcomes, ["resource", "load_ts", "outcome"], {"n_responses": "true"})
+    whole_load = F.sum("n_responses").over(Window.partitionBy("resource", "load_ts"))
+    return counts.withColumn("share_pct", percent("n_responses", whole_load))
+
+
+def _judged(responses: Mapping[str, DataFrame]) -> DataFrame:
+    """All responses, copies included, with their ``resource`` and a ``doc`` that is null unless they are good."""
+    return union_all(
+        parse_bodies(landed, "struct<>", keep_copies=True).withColumn("resource", F.lit(resource))
+        for resource, landed in responses.items()
+    )
+
+
 def load_lineage(results: DataFrame) -> DataFrame:
     """Per past load: what it added, the mark that it met, and how many of its rows lay behind that mark."""
     loads = results.groupBy("_load_id").agg(F.expr("count(*) AS n_rows"), F.expr("max(taken_at) AS last_taken_at"))
@@ -78,10 +91,11 @@ def load_lineage(results: DataFrame) -> DataFrame:
 def find_lost_results(results: DataFrame, responses: DataFrame) -> DataFrame:
     """The distinct delivered samples that loading ``responses`` on top of ``results`` would leave unstored.
 
-    A content ends up stored exactly if it is stored already, or some load delivers it at or above that
-    load's mark. So the loads need not be replayed.
+    The mark never falls, so a content ends up stored exactly if it is stored already or lies at or above
+    the mark of the first load that delivers it. The loads need not be replayed.
     """
-    records = checkpoint(result_records(responses).where("taken_at IS NOT NULL").select(*SAMPLE_COLUMNS, "load_ts"))
+    first_deliveries = result_records(responses, keep_copies=True).groupBy(*SAMPLE_COLUMNS).agg(F.min("load_ts"))
+    records = checkpoint(first_deliveries.toDF(*SAMPLE_COLUMNS, "load_ts")).where("taken_at IS NOT NULL")
     marks = advance_marks(records, "taken_at", high_water_mark(results, "taken_at", FIRST_SAMPLE_TIME))
     sightings = union_all(
         [
@@ -105,10 +119,15 @@ def find_lost_results(results: DataFrame, responses: DataFrame) -> DataFrame:
 
 def load_completeness_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which landed loads are partial, measured against the listing of the same run."""
-    responses = {name: read_table(spark, data_dir, RESOURCES[name].responses_table) for name in SITE_RESOURCES}
+    responses = {name: read_responses(spark, data_dir, name) for name in SITE_RESOURCES}
     return load_completeness(read_table(spark, data_dir, "listing_responses"), responses)
 
 
+def service_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the service behaved in each load: timeouts, refusals and broken bodies."""
+    return response_outcomes({name: read_responses(spark, data_dir, name) for name in RESOURCES})
+
+
 def load_lineage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of the stored results, load by load."""
     return load_lineage(read_table(spark, data_dir, "raw_results"))

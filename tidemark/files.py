@@ -24,9 +24,9 @@ class Folder:
     def make(self, name: str) -> None:
         self._fs.mkdirs(self._path(self.resolve(name)))
 
-    def names(self, pattern: str) -> list[str]:
-        """Base names of the entries that match a glob pattern, in sorted order."""
-        return [entry.getPath().getName() for entry in self._matches(pattern)]
+    def find(self, pattern: str) -> list[str]:
+        """Full paths of the entries that match a glob pattern, in sorted order."""
+        return [entry.getPath().toString() for entry in self._matches(pattern)]
 
     def last_name(self, pattern: str) -> str | None:
         entries = self._matches(pattern)

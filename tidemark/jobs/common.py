@@ -87,7 +87,7 @@ def commit_loads(
             name if name in present else f"CAST(NULL AS {data_type}) AS {name}"
             for name, data_type in _REJECTED_COLUMNS.items()
         ]
-        writes = [*writes, Append(REJECTED, rejected.selectExpr(f"'{loads.table}' AS target", *columns))]
+        writes = [*writes, Append(REJECTED, rejected.selectExpr(f"'{loads.table}' AS target", *columns).distinct())]
     done = {f"{loads.table}:last_load": loads.times[-1].isoformat()}
     written = warehouse.commit(*writes, bookmarks={**done, **(bookmarks or {})})
     log.info("%s: took in %d loads, up to %s", loads.table, len(loads.times), loads.times[-1])

@@ -99,11 +99,12 @@ def load_waters(warehouse: Warehouse, responses: DataFrame, loads_per_commit: in
     partial listing would close sites that still exist.
     """
     for loads in pending_loads(warehouse, WATERS.table, responses, loads_per_commit):
-        records = checkpoint(listing_records(loads.responses, keep_failed=True).drop("body"))
+        records = checkpoint(listing_records(loads.responses, keep_copies=True, keep_failed=True))
         faults = records.where("problem IS NOT NULL").withColumnsRenamed({"problem": "reason", "name": "detail"})
-        refused = {load.astimezone(UTC): count for load, count in faults.groupBy("load_ts").count().collect()}
-        for load, count in sorted(refused.items()):
-            log.warning("Refused the listing of %s: %d failed responses or records without a site id", load, count)
+        reasons = faults.groupBy("load_ts").agg(F.sort_array(F.collect_set("reason")))
+        refused = {load.astimezone(UTC): found for load, found in reasons.collect()}
+        for load, found in sorted(refused.items()):
+            log.warning("Refused the listing of %s: %s", load, ", ".join(found))
         accepted = [load for load in loads.times if load not in refused]
         writes = WATERS.merge(warehouse, records.where(F.col("load_ts").isin(accepted)), accepted) if accepted else []
         commit_loads(warehouse, loads, writes, faults)
@@ -112,7 +113,7 @@ def load_waters(warehouse: Warehouse, responses: DataFrame, loads_per_commit: in
 def load_profiles(warehouse: Warehouse, responses: DataFrame, loads_per_commit: int = LOADS_PER_COMMIT) -> None:
     """Merge the pending profile loads. A site whose requests all failed stays as it is; one not asked closes."""
     for loads in pending_loads(warehouse, PROFILES.table, responses, loads_per_commit):
-        answers = checkpoint(profile_answers(loads.responses).drop("body"))
+        answers = checkpoint(profile_answers(loads.responses, keep_copies=True))
         good, failed = answers.where("good"), answers.where("NOT good")
         asked = answers.groupBy("_waters_id", "load_ts").agg(F.bool_or("good").alias("answered"))
         writes = PROFILES.merge(warehouse, good, loads.times, asked.where("NOT answered").drop("answered"))

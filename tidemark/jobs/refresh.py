@@ -6,6 +6,7 @@ same jobs again.
 
 import logging
 from collections.abc import Callable, Collection
+from dataclasses import dataclass
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from tidemark.audits.coverage import coverage_report
 from tidemark.jobs.common import has_input, open_warehouse
 from tidemark.jobs.forecasts import FORECASTS, load_forecasts
 from tidemark.jobs.histories import PROFILES, WATERS, load_waters, update_profiles
-from tidemark.jobs.results import RESULTS, stored_results, update_results
+from tidemark.jobs.results import RESULTS, update_results
 from tidemark.jobs.seeds import ALIASES, MUNICIPALITIES, load_seed_file, store_geography, store_lookups
 from tidemark.jobs.star import (
     BACTERIA_MART,
@@ -44,13 +45,14 @@ _ANALYTICS_CHAIN = ("season_bounds", "mart_analytics")
 JOBS = (*(job for chain in _CORE_CHAINS for job in chain), *_ANALYTICS_CHAIN)
 
 
+@dataclass
 class Refresh:
     """One run of jobs against a warehouse, with the input tables of ``data_dir``."""
 
-    def __init__(self, warehouse: Warehouse, data_dir: str, seed_file: str | None = None):
-        self.warehouse = warehouse
-        self.data_dir = data_dir
-        self.seed_file = seed_file
+    warehouse: Warehouse
+    data_dir: str
+    seed_file: str | None = None
+    incremental: bool = False
 
     def run(self, jobs: Collection[str] = JOBS) -> list[TableReport]:
         """Run the named jobs, each after those of them that it depends on."""
@@ -99,7 +101,7 @@ class Refresh:
     def core_facts(self) -> list[TableReport]:
         """Daily: append the new samples and rebuild the fact."""
         update_results(self.warehouse, self.data_dir)
-        return self._reports(RESULTS) + store_fact(self.warehouse, stored_results(self.warehouse))
+        return self._reports(RESULTS) + store_fact(self.warehouse, self.incremental)
 
     def season_bounds(self) -> list[TableReport]:
         """Weekly: derive the seasons from the stored fact and dimension."""

@@ -54,8 +54,9 @@ def load_results(warehouse: Warehouse, responses: DataFrame, loads_per_commit: i
         mark = datetime.fromisoformat(saved) if saved else high_water_mark(stored, "taken_at", FIRST_SAMPLE_TIME)
 
         taken_at = F.col("taken_at")
-        parsed = result_records(loads.responses, keep_failed=True).drop("body")
-        records = checkpoint(parsed.where(taken_at.isNull() | (taken_at >= mark)))
+        # Most records repeat old samples, so copies of a response are dropped only after those are gone.
+        parsed = result_records(loads.responses, keep_copies=True, keep_failed=True)
+        records = checkpoint(parsed.where(F.coalesce(taken_at >= mark, F.lit(True))).distinct())
         marks = advance_marks(records, "taken_at", mark)
         at_mark = stored.where(taken_at == mark).select(content_id(*SAMPLE_COLUMNS).alias("_row_id"))
         fresh = new_records(records, "taken_at", marks, at_mark)
@@ -84,7 +85,7 @@ def upsert_results(
     newest = top_per_group(initial, SAMPLE_KEY, [F.desc("_load_id"), F.desc("_row_id")])
     first_state = newest.selectExpr(*SAMPLE_COLUMNS, "'unchanged' AS action")
     for loads in pending_loads(warehouse, LATEST_RESULTS, responses, loads_per_commit):
-        records = result_records(loads.responses).where(F.col("taken_at") >= FIRST_SAMPLE_TIME)
+        records = result_records(loads.responses, keep_copies=True).where(F.col("taken_at") >= FIRST_SAMPLE_TIME)
         last_reported = [F.desc("load_ts"), F.desc("response_id"), F.desc("_list_idx")]
         incoming = top_per_group(records, SAMPLE_KEY, last_reported).select(*SAMPLE_COLUMNS)
         stored, years = first_state, []

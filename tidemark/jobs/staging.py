@@ -3,7 +3,7 @@
 This is where to look when the service starts to send something that the loads do not read yet.
 """
 
-from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,10 +12,11 @@ from tidemark.jobs.common import open_warehouse
 from tidemark.operators.nested import child_rows
 from tidemark.operators.normalize import field_census, flat_records, long_form, table_shapes, typed_table
 from tidemark.operators.relational import union_all
+from tidemark.parallel import run_together
 from tidemark.scratch import checkpoint, stage
 from tidemark.sources.profiles import profile_answers
 from tidemark.sources.responses import once_each
-from tidemark.sources.tables import RESOURCES, read_table
+from tidemark.sources.tables import RESOURCES, read_responses, read_table
 from tidemark.warehouse import Replace, Warehouse
 
 CLASSIFICATIONS = "staging.profiles__last_four_classifications"
@@ -25,15 +26,13 @@ _SELECTORS = {"waters": "waters", "profiles": None, "results": "results", "forec
 _ROOT_LINKS = ("response_id", "_waters_id")
 
 
-def flatten_responses(responses: Mapping[str, DataFrame]) -> DataFrame:
-    """The flat records of each resource's good responses, staged by table."""
-    flattened = []
-    for resource, landed in responses.items():
-        answered = once_each(landed.where("status = 200"))
-        if "_waters_id" not in answered.columns:
-            answered = answered.withColumn("_waters_id", F.lit(None).cast("string"))
-        flattened.append(flat_records(answered, resource, _SELECTORS[resource], [*_ROOT_LINKS, "load_ts"]))
-    return stage(union_all(flattened), partition_by="table_name")
+def flatten_responses(resource: str, responses: DataFrame) -> DataFrame:
+    """The flat records of a resource's good responses, staged by table."""
+    answered = once_each(responses.where("status = 200"))
+    if "_waters_id" not in answered.columns:
+        answered = answered.withColumn("_waters_id", F.lit(None).cast("string"))
+    records = flat_records(answered, resource, _SELECTORS[resource], [*_ROOT_LINKS, "load_ts"])
+    return stage(records, partition_by="table_name")
 
 
 def store_flat_tables(warehouse: Warehouse, records: DataFrame) -> DataFrame:
@@ -51,13 +50,17 @@ def store_flat_tables(warehouse: Warehouse, records: DataFrame) -> DataFrame:
 
 def nested_tables_normalize(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Stage the answers of all four resources, and return the columns found with how often each is filled."""
-    responses = {name: read_table(spark, data_dir, resource.responses_table) for name, resource in RESOURCES.items()}
-    return store_flat_tables(open_warehouse(spark, location), flatten_responses(responses))
+    warehouse = open_warehouse(spark, location)
+
+    def normalize(resource: str) -> DataFrame:
+        return store_flat_tables(warehouse, flatten_responses(resource, read_responses(spark, data_dir, resource)))
+
+    return union_all(run_together(spark, [partial(normalize, resource) for resource in RESOURCES]))
 
 
 def profile_struct_flatten(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Stage the flat profile table, and return it as one row per response and value, spelt as it was sent."""
-    records = flatten_responses({"profiles": read_table(spark, data_dir, "profile_responses")})
+    records = flatten_responses("profiles", read_table(spark, data_dir, "profile_responses"))
     store_flat_tables(open_warehouse(spark, location), records.where("table_name = 'profiles'"))
     return long_form(records, "profiles", ["response_id"])
 

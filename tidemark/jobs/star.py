@@ -1,14 +1,18 @@
-"""Store the derived tables: dimension, fact, season bounds and marts. Each is rebuilt in full."""
+"""Store the derived tables: dimension, fact, season bounds and marts."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidemark.jobs.common import open_warehouse
+from tidemark.functions.times import utc_date
+from tidemark.jobs.common import open_warehouse, start_from
+from tidemark.jobs.results import RESULTS, stored_results
+from tidemark.operators.skew import spread_tiny_scan
 from tidemark.plans.dimension import build_dimension, read_sites_with_geography
 from tidemark.plans.fact import build_fact, read_fact
 from tidemark.plans.marts import build_bacteria_mart, build_bloom_mart
 from tidemark.plans.seasons import build_season_bounds, read_weekly_tallies, weekly_tallies
 from tidemark.sources.tables import read_table
-from tidemark.warehouse import Replace, TableReport, Warehouse
+from tidemark.warehouse import Append, Replace, TableReport, Warehouse
 
 DIMENSION = "core.dim_bathing_waters"
 FACT = "core.fact_water_samples"
@@ -16,6 +20,7 @@ SEASON_BOUNDS = "core.int_effective_season_bounds"
 BACTERIA_MART = "mart.mart_weekly_bacteria_metrics"
 BLOOM_MART = "mart.mart_weekly_bloom_metrics"
 
+_DECODED_PARTS = f"{FACT}:decoded_parts"
 _MART_BUILDERS = {BACTERIA_MART: build_bacteria_mart, BLOOM_MART: build_bloom_mart}
 
 
@@ -31,9 +36,21 @@ def store_raw_dimension(warehouse: Warehouse, data_dir: str) -> list[TableReport
     return store_dimension(warehouse, *(read_table(warehouse.spark, data_dir, table) for table in inputs))
 
 
-def store_fact(warehouse: Warehouse, results: DataFrame) -> list[TableReport]:
-    """Lay the fact out by year. Results are stored in load order, so a task meets few years and needs no shuffle."""
-    return warehouse.replace(Replace(FACT, build_fact(results), partition_by="sample_year"))
+def store_fact(warehouse: Warehouse, incremental: bool = False) -> list[TableReport]:
+    """Rebuild the fact from the stored results, in one folder per year.
+
+    Results are stored in load order, so a task meets few years and no shuffle is needed. A fact row
+    depends on its result row alone, so ``incremental`` gives the same table by decoding only the results
+    appended since the last build. Leave it off once after the decoding rules have changed.
+    """
+    parts, decoded = set(warehouse.parts(RESULTS)), warehouse.bookmark(_DECODED_PARTS)
+    if incremental and decoded and parts.issuperset(decoded):
+        write = Append(FACT, build_fact(warehouse.read(RESULTS, parts.difference(decoded))))
+    else:
+        results = spread_tiny_scan(stored_results(warehouse), F.year(utc_date("taken_at")))
+        write = Replace(FACT, build_fact(results), partition_by="sample_year")
+    warehouse.commit(write, bookmarks={_DECODED_PARTS: sorted(parts)})
+    return [warehouse.report(FACT)]
 
 
 def store_season_bounds(warehouse: Warehouse, fact: DataFrame, dimension: DataFrame) -> list[TableReport]:
@@ -57,7 +74,8 @@ def dim_bathing_waters(spark: SparkSession, data_dir: str, location: str | None
 def fact_water_samples(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store and return the sample fact of a data folder's raw results."""
     warehouse = open_warehouse(spark, location)
-    store_fact(warehouse, read_table(spark, data_dir, "raw_results"))
+    start_from(warehouse, RESULTS, data_dir, "raw_results")
+    store_fact(warehouse)
     return warehouse.read(FACT)
 
 

@@ -15,6 +15,7 @@ from functools import lru_cache, partial
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from tidemark.functions.lineage import load_id
@@ -24,14 +25,17 @@ from tidemark.operators.inference import collect_fields, column_type
 from tidemark.operators.nested import MAX_DEPTH, path_name, require_distinct_names
 
 _CHILD_LINKS = ("_row_id", "_parent_id", "_list_idx")
-_RECORD_FIELDS = {
-    "table_name": "string",
-    "_row_id": "string",
-    "_parent_id": "string",
-    "_list_idx": "int",
-    "layout": "string",
-    "cells": "string",
-}
+_RECORD = pa.schema(
+    {
+        "table_name": pa.string(),
+        "_row_id": pa.string(),
+        "_parent_id": pa.string(),
+        "_list_idx": pa.int32(),
+        "layout": pa.string(),
+        "cells": pa.string(),
+    }
+)
+_BODIES_PER_BATCH = 250
 _LAYOUT = "route string, is_root boolean, fields array<struct<name: string, path: string, kind: string>>"
 _INSTANT = re.compile(INSTANT_PATTERN, re.ASCII)
 
@@ -51,8 +55,7 @@ def flat_records(documents: DataFrame, table: str, selector: str | None, carry:
     document: row ids are that value followed by the way down to the record.
     """
     bodies = documents.select(*carry, "body")
-    carried = [f"{field.name} {field.dataType.simpleString()}" for field in bodies.schema[:-1]]
-    schema = ", ".join([*carried, *(f"{name} {data_type}" for name, data_type in _RECORD_FIELDS.items())])
+    schema = StructType([*bodies.drop("body").schema, *from_arrow_schema(_RECORD)])
     return bodies.mapInArrow(partial(_flatten_batches, table=table, selector=selector), schema)
 
 
@@ -109,32 +112,34 @@ class _Number(str):
 def _flatten_batches(batches: Iterator[pa.RecordBatch], table: str, selector: str | None) -> Iterator[pa.RecordBatch]:
     # ``int`` refuses the constants NaN and Infinity, which are not JSON.
     decode = json.JSONDecoder(parse_int=_Number, parse_float=_Number, parse_constant=int).decode
-    name_of, layout_of = lru_cache(10_000)(path_name), lru_cache(10_000)(_layout)
+    describe = lru_cache(10_000)(_describe)
 
-    def records(element, route: tuple, row_id: str, parent_id: str | None, position: int | None) -> Iterator[tuple]:
-        is_object = isinstance(element, dict)
-        cells, kinds = {}, []
+    def add_records(rows: list, element, route: tuple, row_id: str, parent_id: str | None, position: int | None):
+        is_object = type(element) is dict
+        kinds, texts = [], []
         for path, value in _leaves(element if is_object else {"value": element}, ()):
-            if is_object and isinstance(value, list):
+            if is_object and type(value) is list:
+                prefix = f"{row_id}/{'.'.join(path)}"
                 for index, item in enumerate(value):
-                    yield from records(item, (*route, path), f"{row_id}/{name_of(path)}/{index}", row_id, index)
+                    add_records(rows, item, (*route, path), f"{prefix}/{index}", row_id, index)
             else:
-                kind, cells[name_of(path)] = _kind_and_text(value)
-                kinds.append((path, kind))
-        layout = layout_of(route, tuple(kinds))
-        yield "__".join(map(name_of, route)), row_id, parent_id, position, layout, json.dumps(cells)
+                kinds.append((path, _kind(value)))
+                texts.append(value if isinstance(value, str) else _canonical_json(value))
+        table_name, names, layout = describe(route, tuple(kinds))
+        rows.append((table_name, row_id, parent_id, position, layout, json.dumps(dict(zip(names, texts)))))
 
     for batch in batches:
-        sources, rows = [], []
-        for source, (key, body) in enumerate(zip(batch.column(0).to_pylist(), batch.column("body").to_pylist())):
-            for index, element in enumerate(_root_elements(decode, body, selector)):
-                rows.extend(records(element, ((table,),), f"{key}/{index}", None, None))
-            sources.extend([source] * (len(rows) - len(sources)))
-        if rows:
-            flat = batch.drop_columns("body").take(sources)
-            for (name, data_type), values in zip(_RECORD_FIELDS.items(), zip(*rows)):
-                flat = flat.append_column(name, pa.array(values, pa.int32() if data_type == "int" else pa.string()))
-            yield flat
+        for start in range(0, batch.num_rows, _BODIES_PER_BATCH):
+            chunk, sources, rows = batch.slice(start, _BODIES_PER_BATCH), [], []
+            for source, (key, body) in enumerate(zip(chunk.column(0).to_pylist(), chunk.column("body").to_pylist())):
+                for index, element in enumerate(_root_elements(decode, body, selector)):
+                    add_records(rows, element, ((table,),), f"{key}/{index}", None, None)
+                sources.extend([source] * (len(rows) - len(sources)))
+            if rows:
+                flat = chunk.drop_columns("body").take(sources)
+                for field, values in zip(_RECORD, zip(*rows)):
+                    flat = flat.append_column(field, pa.array(values, field.type))
+                yield flat
 
 
 def _root_elements(decode, body: str | None, selector: str | None) -> list:
@@ -148,21 +153,23 @@ def _root_elements(decode, body: str | None, selector: str | None) -> list:
     return elements if isinstance(elements, list) else []
 
 
-def _leaves(node: dict, path: tuple[str, ...]) -> Iterator[tuple[tuple[str, ...], object]]:
+def _leaves(node: dict, path: tuple[str, ...]) -> list[tuple[tuple[str, ...], object]]:
+    found = []
     for key, value in node.items():
-        if isinstance(value, dict) and (len(path) + 1 < MAX_DEPTH or not value):
-            yield from _leaves(value, (*path, key))
+        if type(value) is dict and (len(path) + 1 < MAX_DEPTH or not value):
+            found += _leaves(value, path + (key,))
         elif value is not None:
-            yield (*path, key), value
+            found.append((path + (key,), value))
+    return found
 
 
-def _kind_and_text(value) -> tuple[str, str]:
-    if isinstance(value, _Number):
-        is_whole = len(value) <= 20 and value.lstrip("-").isdigit() and -(2**63) <= int(value) < 2**63
-        return "bigint" if is_whole else "double", value
-    if isinstance(value, str):
-        return "timestamp" if _INSTANT.fullmatch(value) and _is_real_time(value) else "string", value
-    return "boolean" if isinstance(value, bool) else "json", _canonical_json(value)
+def _kind(value) -> str:
+    if type(value) is _Number:
+        is_whole = len(value) <= 20 and value.lstrip("-").isdigit()
+        return "bigint" if is_whole and (len(value) < 19 or -(2**63) <= int(value) < 2**63) else "double"
+    if type(value) is str:
+        return "timestamp" if "T" in value and _INSTANT.fullmatch(value) and _is_real_time(value) else "string"
+    return "boolean" if type(value) is bool else "json"
 
 
 def _is_real_time(text: str) -> bool:
@@ -180,9 +187,13 @@ def _canonical_json(value) -> str:
         return "{" + ",".join(f"{_canonical_json(key)}:{_canonical_json(item)}" for key, item in members) + "}"
     if isinstance(value, list):
         return "[" + ",".join(map(_canonical_json, value)) + "]"
+    if isinstance(value, bool):
+        return "true" if value else "false"
     return value if isinstance(value, _Number) else json.dumps(value, ensure_ascii=False)
 
 
-def _layout(route: tuple, kinds: tuple) -> str:
+def _describe(route: tuple, kinds: tuple) -> tuple[str, list[str], str]:
+    """Table name, column names and layout of a record that the lists on ``route`` lead to."""
     fields = [{"name": path_name(path), "path": json.dumps(path), "kind": kind} for path, kind in sorted(kinds)]
-    return json.dumps({"route": json.dumps(route), "is_root": len(route) == 1, "fields": fields})
+    layout = json.dumps({"route": json.dumps(route), "is_root": len(route) == 1, "fields": fields})
+    return "__".join(map(path_name, route)), [path_name(path) for path, _ in kinds], layout

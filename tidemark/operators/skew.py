@@ -1,4 +1,4 @@
-"""Find keys that hold too many rows for one task, and spread them over many."""
+"""Spread work evenly: keys with too many rows for one task, and inputs with too few splits for the cluster."""
 
 from collections.abc import Sequence
 
@@ -9,6 +9,18 @@ HOT_ROWS_SETTING = "spark.tidemark.hotKeyRows"
 DEFAULT_HOT_ROWS = 100_000
 MAX_HOT_KEYS = 1_000
 MIN_SALTS = 64
+MIN_SCAN_TASKS = 8
+
+
+def spread_tiny_scan(scan: DataFrame, *by: Column | str) -> DataFrame:
+    """Repartition a tiny scan ahead of costly per-row work. Any other is left where it is.
+
+    Spark sizes splits by their compressed bytes, so a few megabytes of JSON would keep one core busy.
+    """
+    tasks = min(MIN_SCAN_TASKS, scan.sparkSession.sparkContext.defaultParallelism)
+    if scan.isStreaming or scan.rdd.getNumPartitions() >= tasks:
+        return scan
+    return scan.repartition(tasks, *by)
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:

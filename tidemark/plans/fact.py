@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.codes import ALGAL, ASSESS
 from tidemark.functions.numbers import parse_number, percent
-from tidemark.functions.times import new_year, utc_date
+from tidemark.functions.times import new_year, utc_date, verdict, verdict_severity, verdict_time
 from tidemark.operators.relational import project
 from tidemark.sources.tables import read_table
 
@@ -82,6 +82,20 @@ def in_years(fact: DataFrame, first: int | None = None, last: int | None = None)
     return fact
 
 
+def latest_findings(fact: DataFrame) -> DataFrame:
+    """Per site: when it was last observed, and whether any sample from that moment is a bloom or a fail."""
+    bloom, fail = (F.max(verdict("taken_at", F.expr(f"if({flag}, 1, 0)"))) for flag in ("is_bloom", "is_bacteria_fail"))
+    return (
+        fact.where(IS_OBSERVED)
+        .groupBy("id")
+        .agg(
+            verdict_time(bloom).alias("taken_at"),
+            (verdict_severity(bloom) > 0).alias("is_bloom"),
+            (verdict_severity(fail) > 0).alias("is_bacteria_fail"),
+        )
+    )
+
+
 def risk_columns() -> list[Column | str]:
     """The ``RISK_COUNTS`` of a group, each pair followed by its unrounded rate."""
     return [

@@ -22,8 +22,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
-    """A path under the shared folder that nothing has used before."""
-    return f"{shared_folder(spark)}/tidemark/{purpose}-{uuid.uuid4().hex}"
+    """An unused path under the shared folder. Paths are grouped by application, for expiry once it has ended."""
+    return f"{shared_folder(spark)}/tidemark/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

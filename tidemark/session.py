@@ -20,6 +20,8 @@ DEFAULT_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Leave ``master`` out under ``spark-submit``."""
+    """The running session as it is, or else a new one. Leave ``master`` out under ``spark-submit``."""
+    if running := SparkSession.getActiveSession():
+        return running
     builder = SparkSession.builder.appName("tidemark").config(map={**DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.times import parse_instant
 from tidemark.operators.nested import flat_columns
-from tidemark.sources.responses import list_records, once_each, parse_bodies
+from tidemark.sources.responses import list_records, parse_bodies
 
 BODY = "struct<forecasts: array<struct<validAt: string, waterTemp: string, windSpeed: double>>>"
 
 
-def forecast_records(responses: DataFrame) -> DataFrame:
+def forecast_records(responses: DataFrame, keep_copies: bool = False) -> DataFrame:
     """One row per forecast in the good responses. ``valid_at`` is null unless it is an ISO 8601 instant."""
-    records = list_records(parse_bodies(once_each(responses), BODY), "forecasts")
+    records = list_records(parse_bodies(responses, BODY, keep_copies), "forecasts")
     flat = records.select("_waters_id", "load_ts", *flat_columns(records, "record"))
     return flat.withColumn("valid_at", parse_instant(F.col("valid_at")))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.times import parse_instant
-from tidemark.sources.responses import list_records, once_each, parse_bodies
+from tidemark.sources.responses import list_records, parse_bodies
 from tidemark.sources.tables import read_landed_json
 
 BODY = """struct<waters: array<struct<
@@ -12,16 +12,15 @@ BODY = """struct<waters: array<struct<
     advisories: array<struct<typeId: bigint, startsAt: string, endsAt: string, description: string>>>>>"""
 
 
-def listing_records(responses: DataFrame, keep_failed: bool = False) -> DataFrame:
+def listing_records(responses: DataFrame, keep_copies: bool = False, keep_failed: bool = False) -> DataFrame:
     """One row per site record, with the nested site id promoted to ``id``.
 
     A record without a usable id has a null ``id`` and says why in ``problem``. With ``keep_failed``, a
     response that is not good gives one row too, with the problem ``failed_response``.
     """
-    records = list_records(parse_bodies(once_each(responses), BODY), "waters", keep_failed)
+    records = list_records(parse_bodies(responses, BODY, keep_copies), "waters", keep_failed)
     return records.selectExpr(
-        *responses.columns,
-        "_list_idx",
+        "* EXCEPT (record)",
         "nullif(record.bathingWater.id, '') AS id",
         "record.bathingWater.name AS name",
         """transform(coalesce(record.advisories, array()), a -> struct(
@@ -53,12 +52,13 @@ def validate_landed_listings(spark: SparkSession, folder: str, strict: bool = Fa
 
 def listed_sites(responses: DataFrame) -> DataFrame:
     """The distinct sites of each load, as ``load_ts`` and ``_waters_id``."""
-    return listing_records(responses).where("id IS NOT NULL").selectExpr("load_ts", "id AS _waters_id").distinct()
+    records = listing_records(responses, keep_copies=True).where("id IS NOT NULL")
+    return records.selectExpr("load_ts", "id AS _waters_id").distinct()
 
 
 def listed_advisories(responses: DataFrame) -> DataFrame:
-    """One row per advisory and record that shows it. Those without a site or a readable start are left out."""
-    records = listing_records(responses).where("id IS NOT NULL")
+    """Each advisory as often as it landed. Those without a site or a readable start are left out."""
+    records = listing_records(responses, keep_copies=True).where("id IS NOT NULL")
     advisories = records.select("load_ts", "id", F.inline("advisories"))
     timed = advisories.withColumns({name: parse_instant(F.col(name)) for name in ("starts_at", "ends_at")})
     return timed.where("starts_at IS NOT NULL")

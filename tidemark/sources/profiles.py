@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.nested import flat_columns
-from tidemark.sources.responses import once_each, parse_bodies
+from tidemark.sources.responses import parse_bodies
 
 BODY = """struct<
     bathingWater: struct<
@@ -18,12 +18,11 @@ BODY = """struct<
     lastFourClassifications: array<struct<year: bigint, qualityClassId: bigint>>>"""
 
 
-def profile_answers(responses: DataFrame) -> DataFrame:
+def profile_answers(responses: DataFrame, keep_copies: bool = False) -> DataFrame:
     """One row per response: whether it is ``good``, its flat profile fields and its ``classifications``."""
-    parsed = parse_bodies(once_each(responses), BODY)
+    parsed = parse_bodies(responses, BODY, keep_copies)
     classifications = """transform(
         coalesce(doc.lastFourClassifications, array()),
         entry -> struct(entry.year AS year, entry.qualityClassId AS quality_class_id)) AS classifications"""
-    return parsed.select(
-        *responses.columns, F.expr("doc IS NOT NULL AS good"), *flat_columns(parsed, "doc"), F.expr(classifications)
-    )
+    flat = parsed.select("*", F.expr("doc IS NOT NULL AS good"), *flat_columns(parsed, "doc"), F.expr(classifications))
+    return flat.drop("doc")

@@ -9,6 +9,8 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators.skew import spread_tiny_scan
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -17,21 +19,25 @@ _STRICT_JSON = {
 
 
 def once_each(responses: DataFrame) -> DataFrame:
-    """Drop the copies of responses that landed more than once. The shuffle also spreads the parsing."""
-    return responses.distinct()
+    """Drop the copies of responses that landed more than once."""
+    return spread_tiny_scan(responses, "response_id").distinct()
+
 
+def parse_bodies(responses: DataFrame, body_type: str, keep_copies: bool = False) -> DataFrame:
+    """Replace ``body`` by ``doc``: the body read as the struct ``body_type``, or null if the response is not good.
 
-def parse_bodies(responses: DataFrame, body_type: str) -> DataFrame:
-    """Add ``doc``: the body read as the struct ``body_type``, or null if the response is not good.
+    Dropping copies of a response shuffles every body. Callers that collapse repeats anyway, or can do so
+    on far fewer rows later, save that with ``keep_copies``.
 
     ``from_json`` stops after the first value and returns what it could read of a cut-off one. Parsing the
     body inside an envelope shows both faults, because the envelope then does not end as it should.
     """
     wrapped = F.expr("""CASE WHEN status = 200 THEN concat('{"_docs":[', body, '],"_ended":true}') END""")
     envelope = F.from_json(wrapped, f"_docs array<{body_type}>, _ended boolean, _error string", _STRICT_JSON)
+    landed = spread_tiny_scan(responses) if keep_copies else once_each(responses)
     # Behind a generator the body is parsed once; as a plain column, again for every filter pushed below it.
-    return responses.select("*", F.inline_outer(F.array(envelope))).selectExpr(
-        *responses.columns,
+    return landed.select("*", F.inline_outer(F.array(envelope))).selectExpr(
+        *(name for name in responses.columns if name != "body"),
         "CASE WHEN _ended AND _error IS NULL AND size(_docs) = 1 THEN get(_docs, 0) END AS doc",
     )
 

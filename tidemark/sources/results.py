@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.lineage import content_id, load_id
 from tidemark.functions.times import new_year, parse_instant
 from tidemark.operators.nested import flat_columns
-from tidemark.sources.responses import list_records, once_each, parse_bodies
+from tidemark.sources.responses import list_records, parse_bodies
 from tidemark.sources.tables import SAMPLE_COLUMNS, read_table
 
 # Samples taken before this instant are never loaded.
@@ -26,25 +26,24 @@ BODY = """struct<results: array<struct<
 UNTYPED_BODY = "struct<results: array<map<string, variant>>>"
 
 
-def parse_results(responses: DataFrame, keep_failed: bool = False) -> DataFrame:
-    """One typed row per reported sample, beside its response's columns. Works on streams too.
+def result_records(responses: DataFrame, keep_copies: bool = False, keep_failed: bool = False) -> DataFrame:
+    """One typed row per reported sample, with its response's columns, its load's id and an id of its content.
 
     ``taken_at`` is null if the reported time, kept in ``taken_at_text``, is no ISO 8601 instant.
     """
-    records = list_records(parse_bodies(responses, BODY), "results", keep_failed)
-    flat = records.select(*responses.columns, "_list_idx", *flat_columns(records, "record"))
-    return flat.withColumns({"taken_at_text": F.col("taken_at"), "taken_at": parse_instant(F.col("taken_at"))})
-
-
-def result_records(responses: DataFrame, keep_failed: bool = False) -> DataFrame:
-    """The samples of each response once, stamped with their load's id and an id of their content."""
-    records = parse_results(once_each(responses).withColumn("_load_id", load_id()), keep_failed)
-    return records.withColumn("_row_id", content_id(*SAMPLE_COLUMNS))
+    parsed = parse_bodies(responses, BODY, keep_copies).withColumn("_load_id", load_id())
+    records = list_records(parsed, "results", keep_failed)
+    return (
+        records.select("*", *flat_columns(records, "record"))
+        .withColumns({"taken_at_text": F.col("taken_at"), "taken_at": parse_instant(F.col("taken_at"))})
+        .withColumn("_row_id", content_id(*SAMPLE_COLUMNS))
+        .drop("record")
+    )
 
 
 def untyped_result_records(responses: DataFrame) -> DataFrame:
     """The samples of each response once, with all fields, known or not, in the map ``record``."""
-    return list_records(parse_bodies(once_each(responses), UNTYPED_BODY), "results")
+    return list_records(parse_bodies(responses, UNTYPED_BODY), "results")
 
 
 def result_records_extract(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,6 +102,10 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
 
 
+def read_responses(spark: SparkSession, data_dir: str, resource: str) -> DataFrame:
+    return read_table(spark, data_dir, RESOURCES[resource].responses_table)
+
+
 def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The table as a stream of the files that land in it, by default all new ones in one batch."""
     reader = spark.readStream.schema(SCHEMAS[table])

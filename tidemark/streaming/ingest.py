@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tidemark.jobs.common import open_warehouse
 from tidemark.jobs.histories import PROFILES, load_profiles
 from tidemark.jobs.results import RESULTS, appended_results, load_results
-from tidemark.sources.results import FIRST_SAMPLE_TIME, parse_results
+from tidemark.sources.results import FIRST_SAMPLE_TIME, result_records
 from tidemark.sources.tables import SAMPLE_COLUMNS, stream_table
 from tidemark.streaming.runner import drain, drain_once
 from tidemark.warehouse import Append
@@ -37,12 +37,9 @@ def profiles_history_stream(spark: SparkSession, data_dir: str, location: str |
 def distinct_results_stream(
     spark: SparkSession, data_dir: str, location: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Store every distinct sample once, late ones and corrections included, and return them.
-
-    The state holds each content ever seen, so give a large deployment the RocksDB state store.
-    """
+    """Store every distinct sample once, late ones and corrections included, and return them."""
     warehouse = open_warehouse(spark, location)
-    records = parse_results(stream_table(spark, data_dir, "result_responses", files_per_batch))
+    records = result_records(stream_table(spark, data_dir, "result_responses", files_per_batch), keep_copies=True)
     unseen = records.where(F.col("taken_at") >= FIRST_SAMPLE_TIME).select(*SAMPLE_COLUMNS).dropDuplicates()
     drain_once(unseen, warehouse, DISTINCT_RESULTS, lambda batch: Append(DISTINCT_RESULTS, batch))
     return warehouse.read_or_empty(DISTINCT_RESULTS, unseen.schema)

@@ -1,11 +1,11 @@
 """Streams of samples into alerts and always-current summaries. Samples may arrive in any order."""
 
-from datetime import timedelta
+from datetime import UTC, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.times import utc_midnight, verdict, verdict_severity, verdict_time
+from tidemark.functions.times import utc_date, utc_midnight, verdict, verdict_severity, verdict_time
 from tidemark.jobs.common import open_warehouse
 from tidemark.operators.intervals import merge_intervals
 from tidemark.operators.skew import hot_keys, salted_join
@@ -16,7 +16,7 @@ from tidemark.plans.fact import IS_OBSERVED, RISK_COUNTS, build_fact, risk_colum
 from tidemark.scratch import checkpoint
 from tidemark.sources.tables import stream_table
 from tidemark.streaming.runner import drain_once
-from tidemark.warehouse import Append, Replace, Warehouse
+from tidemark.warehouse import Append, Replace, ReplaceParts, Warehouse
 
 ALERTS = "mart.risk_alerts"
 ROLLING_RATES = "mart.rolling_rates"
@@ -101,6 +101,7 @@ def keep_spells(warehouse: Warehouse, samples: DataFrame, gap: timedelta = SPELL
     """Keep each site's spells: runs of samples at most ``gap`` apart. A late sample may join two spells.
 
     Spark's session windows would sort all samples of a site in one task; merging intervals does not.
+    Spells are stored by the year in which they end, and a batch rewrites only the years it can reach.
     """
     lone_spells = samples.selectExpr(
         "id",
@@ -110,9 +111,14 @@ def keep_spells(warehouse: Warehouse, samples: DataFrame, gap: timedelta = SPELL
         "if(is_bacteria_fail, 1L, 0L) AS n_fails",
     )
 
-    def merge(batch: DataFrame) -> Replace:
-        both = batch.unionByName(warehouse.read_or_empty(SPELLS, lone_spells.schema))
-        return Replace(SPELLS, merge_intervals(both, "id", "first_taken_at", "last_taken_at", gap, ["n_samples", "n_fails"]))
+    def merge(batch: DataFrame) -> ReplaceParts:
+        years = warehouse.parts(SPELLS)
+        if years:
+            oldest = batch.agg(F.min("first_taken_at")).first()[0]
+            years = [year for year in years if oldest and int(year) >= (oldest.astimezone(UTC) - gap).year]
+        both = batch.unionByName(warehouse.read_or_empty(SPELLS, lone_spells.schema, years))
+        spells = merge_intervals(both, "id", "first_taken_at", "last_taken_at", gap, ["n_samples", "n_fails"])
+        return ReplaceParts(SPELLS, spells, F.year(utc_date("last_taken_at")), years)
 
     drain_once(lone_spells, warehouse, SPELLS, merge)
     return warehouse.read_or_empty(SPELLS, lone_spells.schema)

@@ -1,11 +1,21 @@
 """Run a stream into a warehouse, exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.warehouse import Warehouse, Write
 
+# Without a watermark, state grows with the data. It belongs on disk, not on the executors' heaps.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def drain(
     stream: DataFrame, warehouse: Warehouse, name: str, handle: Callable[[DataFrame, int], None], mode: str = "append"
@@ -15,13 +25,14 @@ def drain(
     The stream's checkpoint lies in the warehouse, so the two cannot be separated. After a stop the last
     batch may be handed over again.
     """
-    query = (
+    writer = (
         stream.writeStream.outputMode(mode)
         .option("checkpointLocation", warehouse.folder.resolve(f"_streams/{name}"))
         .foreachBatch(handle)
         .trigger(availableNow=True)
-        .start()
     )
+    with _defaults(stream.sparkSession, STATE_SETTINGS):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:
@@ -43,3 +54,16 @@ def drain_once(
             batch.write.format("noop").mode("append").save()
 
     drain(stream, warehouse, name, handle, mode)
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings that the user has not made. A stream takes its own copy of them when it starts."""
+    missing = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in missing:
+            spark.conf.unset(name)

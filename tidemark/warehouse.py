@@ -6,14 +6,13 @@ were, so a job can stop at any point, and can read the table that it is replacin
 """
 
 import copy
-import json
 import logging
 import threading
 import uuid
-from collections import defaultdict
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -22,7 +21,8 @@ from pyspark.sql.types import StructType
 
 from tidemark.files import Folder
 from tidemark.functions.text import quote_name
-from tidemark.operators.evolution import conforming_expressions, widen_schema
+from tidemark.manifest import Manifest, Table
+from tidemark.operators.evolution import conforming_expressions
 from tidemark.operators.relational import constant_table, union_all
 from tidemark.parallel import run_together
 from tidemark.scratch import fresh_folder
@@ -31,6 +31,7 @@ log = logging.getLogger(__name__)
 
 MANIFESTS = "_manifests"
 PART_COLUMN = "table_part"
+WRITE_PREFIX = "write-"
 
 
 @dataclass(frozen=True)
@@ -86,9 +87,9 @@ class Warehouse:
         self.folder = Folder(spark, location)
         self._catalog_prefix = catalog_prefix
         self._lock = threading.Lock()
-        self._manifest = {"version": 0, "tables": {}, "bookmarks": {}}
+        self._manifest = Manifest()
         if newest := self.folder.last_name(f"{MANIFESTS}/*.json"):
-            self._manifest = json.loads(self.folder.read_text(f"{MANIFESTS}/{newest}"))
+            self._manifest = Manifest.from_json(self.folder.read_text(f"{MANIFESTS}/{newest}"))
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -96,119 +97,113 @@ class Warehouse:
         return cls(spark, fresh_folder(spark, "warehouse"))
 
     def tables(self) -> list[str]:
-        return sorted(self._manifest["tables"])
+        return sorted(self._manifest.tables)
 
     def exists(self, table: str) -> bool:
-        return table in self._manifest["tables"]
+        return table in self._manifest.tables
 
     def parts(self, table: str) -> list[str]:
-        return list(self._entry(table)["parts"]) if self.exists(table) else []
+        return list(self._table(table).parts) if self.exists(table) else []
 
     def bookmark(self, name: str):
         """The value that a job last committed under ``name``, or None."""
-        return self._manifest["bookmarks"].get(name)
+        return self._manifest.bookmarks.get(name)
 
     def read(self, table: str, parts: Collection[str] | None = None) -> DataFrame:
         """The table, or only the named parts of it, under its newest schema."""
-        schema = self._schema(table)
+        entry = self._table(table)
         scans = [
             self.spark.read.schema(stored)
             .parquet(*map(self.folder.resolve, paths))
-            .selectExpr(*conforming_expressions(stored, schema))
-            for stored, paths in self._paths_by_schema(table, parts)
+            .selectExpr(*conforming_expressions(stored, entry.schema))
+            for stored, paths in entry.scans(parts)
         ]
-        return union_all(scans) if scans else constant_table(self.spark, schema, [])
+        return union_all(scans) if scans else constant_table(self.spark, entry.schema, [])
 
     def read_or_empty(self, table: str, schema: StructType | str, parts: Collection[str] | None = None) -> DataFrame:
         return self.read(table, parts) if self.exists(table) else constant_table(self.spark, schema, [])
 
     def report(self, table: str) -> TableReport:
         """Log and return the table's row count and ordered column types."""
-        counted = self._entry(table)["rows"]
-        types = {field.name: field.dataType.simpleString() for field in self._schema(table)}
-        report = TableReport(table, self.read(table).count() if counted is None else counted, types)
-        log.info("%s: %d rows, %d columns %s", table, report.row_count, len(types), types)
-        return report
+        entry = self._table(table)
+        row_count = self.read(table).count() if entry.row_count is None else entry.row_count
+        types = {field.name: field.dataType.simpleString() for field in entry.schema}
+        log.info("%s: %d rows, %d columns %s", table, row_count, len(types), types)
+        return TableReport(table, row_count, types)
+
+    def unused_folders(self) -> list[str]:
+        """Folders of superseded or abandoned writes. They may be removed while no job or reader is running."""
+        parts = (part for table in self._manifest.tables.values() for part in table.parts.values())
+        in_use = {self.folder.resolve(part.path.partition(f"/{PART_COLUMN}=")[0]) for part in parts}
+        return [folder for folder in self.folder.find(f"*/*/{WRITE_PREFIX}*") if folder not in in_use]
 
     def adopt(self, table: str, path: str, schema: StructType, part: str = "adopted") -> None:
         """Start a table from existing Parquet files, which are read where they lie and never changed."""
-        with self._lock:
-            if self.exists(table):
+        with self._changing([table]) as manifest:
+            if table in manifest.tables:
                 raise ValueError(f"Table {table} exists already")
-            manifest = copy.deepcopy(self._manifest)
-            entry = manifest["tables"][table] = _empty_entry()
-            _add_parts(entry, {part: Folder(self.spark, path).uri}, schema, None)
-            self._publish(manifest, [table])
+            manifest.tables[table] = Table()
+            manifest.tables[table].add({part: Folder(self.spark, path).uri}, schema, None, partitioned=True)
 
     def commit(self, *writes: Write, bookmarks: Mapping[str, object] | None = None) -> dict[str, int | None]:
         """Run the writes side by side, then make all of them and the bookmarks visible at once.
 
         Returns the number of rows that each ``Replace`` or ``Append`` wrote, by table.
         """
-        staged = run_together(self.spark, [partial(self._write, write) for write in writes])
-        with self._lock:
-            manifest = copy.deepcopy(self._manifest)
-            for write, (paths, row_count) in zip(writes, staged):
-                if isinstance(write, Replace) or write.table not in manifest["tables"]:
-                    manifest["tables"][write.table] = _empty_entry()
-                entry = manifest["tables"][write.table]
+        written = run_together(self.spark, [partial(self._write, write) for write in writes])
+        with self._changing({write.table for write in writes}) as manifest:
+            for write, (paths, row_count) in zip(writes, written):
+                if isinstance(write, Replace):
+                    manifest.tables.pop(write.table, None)
+                table = manifest.tables.setdefault(write.table, Table())
                 if isinstance(write, ReplaceParts):
-                    for part in write.replaced:
-                        entry["parts"].pop(part, None)
-                _add_parts(entry, paths, write.rows.schema, row_count)
-            manifest["bookmarks"].update(bookmarks or {})
-            self._publish(manifest, {write.table for write in writes})
-        return {write.table: row_count for write, (_, row_count) in zip(writes, staged)}
+                    table.parts = {name: part for name, part in table.parts.items() if name not in write.replaced}
+                table.add(paths, write.rows.schema, row_count, partitioned=_layout(write) is not None)
+            manifest.bookmarks.update(bookmarks or {})
+        return {write.table: row_count for write, (_, row_count) in zip(writes, written)}
 
     def replace(self, *writes: Replace) -> list[TableReport]:
         """Commit whole tables and report on each."""
         self.commit(*writes)
         return [self.report(write.table) for write in writes]
 
-    def _entry(self, table: str) -> dict:
+    def _table(self, table: str) -> Table:
         if not self.exists(table):
             raise LookupError(f"No table {table} in {self.folder.uri}; run the job that builds it first")
-        return self._manifest["tables"][table]
-
-    def _schema(self, table: str) -> StructType:
-        return reduce(widen_schema, map(StructType.fromJson, self._entry(table)["schemas"]))
-
-    def _paths_by_schema(self, table: str, parts: Collection[str] | None) -> list[tuple[StructType, list[str]]]:
-        entry = self._entry(table)
-        groups = defaultdict(list)
-        for name, part in entry["parts"].items():
-            if parts is None or name in parts:
-                groups[part["schema"]].append(part["path"])
-        return [(StructType.fromJson(entry["schemas"][index]), paths) for index, paths in groups.items()]
+        return self._manifest.tables[table]
 
     def _write(self, write: Write) -> tuple[dict[str, str], int | None]:
         """Write the rows to a new folder. Gives the path of each part, and the row count if it is known."""
         schema_name, _, table_name = write.table.partition(".")
-        batch = uuid.uuid4().hex
-        path = f"{schema_name}/{quote(table_name, safe='')}/{batch}"
+        name = f"{WRITE_PREFIX}{uuid.uuid4().hex}"
+        path = f"{schema_name}/{quote(table_name, safe='')}/{name}"
         target = self.folder.resolve(path)
         if isinstance(write, ReplaceParts):
             write.rows.withColumn(PART_COLUMN, write.part).write.parquet(target, partitionBy=PART_COLUMN)
-            names = self.folder.names(f"{path}/{PART_COLUMN}=*")
-            return {name.partition("=")[2]: f"{path}/{name}" for name in names}, None
-        written = Observation()
-        layout = write.partition_by if isinstance(write, Replace) else None
-        write.rows.observe(written, F.expr("count(*) AS n")).write.parquet(target, partitionBy=layout)
-        row_count = written.get["n"]
-        return ({batch: path} if row_count else {}), row_count
-
-    def _publish(self, manifest: dict, changed: Collection[str]) -> None:
-        for schema_name in {table.partition(".")[0] for table in changed}:
-            self._create_schema(schema_name)
-        manifest["version"] += 1
-        try:
-            self.folder.create_text(f"{MANIFESTS}/{manifest['version']:012d}.json", json.dumps(manifest))
-        except FileExistsError as error:
-            raise ConcurrentWriteError(f"Another writer has changed {self.folder.uri}") from error
-        self._manifest = manifest
-        if self._catalog_prefix is not None:
-            for table in changed:
-                self._create_view(table)
+            parts = (folder.rpartition("=")[2] for folder in self.folder.find(f"{path}/{PART_COLUMN}=*"))
+            return {part: f"{path}/{PART_COLUMN}={part}" for part in parts}, None
+        counted = Observation()
+        write.rows.observe(counted, F.expr("count(*) AS n")).write.parquet(target, partitionBy=_layout(write))
+        row_count = counted.get["n"]
+        return ({name: path} if row_count else {}), row_count
+
+    @contextmanager
+    def _changing(self, tables: Collection[str]) -> Iterator[Manifest]:
+        """Let the caller edit a copy of the manifest, then publish it as the next version."""
+        with self._lock:
+            manifest = copy.deepcopy(self._manifest)
+            yield manifest
+            for schema_name in {table.partition(".")[0] for table in tables}:
+                self._create_schema(schema_name)
+            manifest.version += 1
+            try:
+                self.folder.create_text(f"{MANIFESTS}/{manifest.version:012d}.json", manifest.to_json())
+            except FileExistsError as error:
+                raise ConcurrentWriteError(f"Another writer has changed {self.folder.uri}") from error
+            self._manifest = manifest
+            if self._catalog_prefix is not None:
+                for table in tables:
+                    self._create_view(table)
 
     def _create_schema(self, name: str) -> None:
         self.folder.make(name)
@@ -216,29 +211,16 @@ class Warehouse:
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quote_name(self._catalog_prefix + name)}")
 
     def _create_view(self, table: str) -> None:
-        schema = self._schema(table)
-        selects = [f"SELECT {', '.join(conforming_expressions(StructType(), schema))} WHERE false"]
-        for stored, paths in self._paths_by_schema(table, None):
-            sources = [path for path in paths if self.folder.resolve(path) == path]
-            if own := [path for path in paths if path not in sources]:
-                sources.append(self.folder.resolve("{" + ",".join(own) + "}"))
-            columns = ", ".join(conforming_expressions(stored, schema))
-            selects += [f"SELECT {columns} FROM parquet.{quote_name(source)}" for source in sources]
+        entry = self._table(table)
+        selects = [f"SELECT {', '.join(conforming_expressions(StructType(), entry.schema))} WHERE false"]
+        for stored, paths in entry.scans():
+            source = self.folder.resolve(paths[0] if len(paths) == 1 else "{" + ",".join(paths) + "}")
+            columns = ", ".join(conforming_expressions(stored, entry.schema))
+            selects.append(f"SELECT {columns} FROM parquet.{quote_name(source)}")
         schema_name, _, table_name = table.partition(".")
         view = f"{quote_name(self._catalog_prefix + schema_name)}.{quote_name(table_name)}"
         self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {' UNION ALL '.join(selects)}")
 
 
-def _empty_entry() -> dict:
-    return {"schemas": [], "parts": {}, "rows": 0}
-
-
-def _add_parts(entry: dict, paths: Mapping[str, str], schema: StructType, row_count: int | None) -> None:
-    if taken := entry["parts"].keys() & paths.keys():
-        raise ValueError(f"Rows were filed under parts that are not being replaced: {sorted(taken)}")
-    described = schema.toNullable().jsonValue()
-    if described not in entry["schemas"]:
-        entry["schemas"].append(described)
-    index = entry["schemas"].index(described)
-    entry["parts"].update({name: {"path": path, "schema": index} for name, path in paths.items()})
-    entry["rows"] = None if None in (entry["rows"], row_count) else entry["rows"] + row_count
+def _layout(write: Write) -> str | None:
+    return write.partition_by if isinstance(write, Replace) else None
