@@ -13,12 +13,15 @@ SITES = [f"S{number:02d}" for number in range(36)] + ["Ö 😀", " ", "a/b%s"]
 LOADS = ["2025-07-16T02:00", "2025-07-20T02:00", "2025-07-20T02:00:00.000001", "2025-07-27T02:00", "2025-08-03T23:59"]
 PLACES = {"Håbo": "East", "Habo": "South", "Övre Ås": "East", 'Lilla, "Viken" ': "North", "Ängen": "Ödemark"}
 ALIASES = {"Övre-Ås": "Övre Ås", "Gamla": "Övre-Ås", "Borta": "Atlantis", "Ängen": "Habo"}
-SPELLINGS = [*PLACES, *PLACES, *ALIASES, " Håbo ", "\tHabo", "HÅBO", "Håbo", "Hxbo", "Övre Å😀", "", " ", None]
-TEMPERATURES = ["17.5", "18", " 9.25\t", "17,5", "", "NaN", "-infinity", "-99", "-2", "40", "-0.5", "1.9e1", "1d", ".", None]
+SPELLINGS = [*PLACES, *PLACES, *ALIASES]
+SPELLINGS += [" Håbo\u00a0", "\tHabo", "HÅBO", "Ha\u030abo", "Hxbo", "Övre Å😀", "", " ", None]
+TEMPERATURES = ["17.5", "18", " 9.25\t", "17,5", "", "NaN", "-infinity", "-99", "-2", "40", "-0.5", "1.9e1"]
+TEMPERATURES += ["1d", ".", None]
 CODES = [0, 1, 1, 1, 2, 3, 9, None]
 COUNTS = [0, 1, 10, 10, 35, 120, 900, 24_000, -1, None]
 PREFIXES = [None, None, "<", ">", "", "="]
-BROKEN = [(500, '{"error": 500}'), (None, None), (200, ""), (200, None), (200, '{"results": [{'), (200, "[]"), (200, "{} x")]
+BROKEN = [(500, '{"error": 500}'), (None, None), (200, ""), (200, None)]
+BROKEN += [(200, '{"results": [{'), (200, "[]"), (200, "{} x")]
 TIMES = [
     "1999-12-31T23:59:59Z",
     "2000-01-01T00:00:00Z",
@@ -102,6 +105,8 @@ def _history(rng: random.Random, contents: dict[str, list[dict]]) -> tuple[list[
             row_id, water = f"{site}:{number}", content["bathingWater"]
             fields = {
                 "_row_id": row_id,
+                "municipality": water["municipality"]["name"],
+                "water_type": water["waterTypeId"],
                 "bathing_water__name": water["name"],
                 "bathing_water__eu_type": water["euType"],
                 "algae": content["algae"],
@@ -110,10 +115,10 @@ def _history(rng: random.Random, contents: dict[str, list[dict]]) -> tuple[list[
             }
             for start in rng.sample(cuts, rng.randint(1, 4)):
                 validity = {"_valid_from": start, "_valid_to": rng.choice([None, rng.choice(cuts), cuts[-1]])}
-                profiles.append(profile(site, water["municipality"]["name"], water["waterTypeId"], **fields, **validity))
+                profiles.append(profile(site, **fields, **validity))
             classifications += [
-                {"_parent_id": row_id, "_list_idx": i, "year": entry["year"], "quality_class_id": entry["qualityClassId"]}
-                for i, entry in enumerate(content["lastFourClassifications"])
+                {"_parent_id": row_id, "_list_idx": i, "year": e["year"], "quality_class_id": e["qualityClassId"]}
+                for i, e in enumerate(content["lastFourClassifications"])
             ]
     return profiles, classifications
 
@@ -126,7 +131,8 @@ def _listings(rng: random.Random) -> list[dict]:
             return {"typeId": rng.choice([1, None]), "startsAt": starts, "endsAt": ends, "description": "Avoid"}
 
         advisories = _listed(rng, "advisories", advisory) if rng.random() < 0.4 or site == SITES[0] else {}
-        return {"id": "outdated", "bathingWater": {"id": site, "name": rng.choice(["Badet"] * 6 + [None])}, **advisories}
+        water = {"id": site, "name": rng.choice(["Badet"] * 6 + [None])}
+        return {"id": "outdated", "bathingWater": water, **advisories}
 
     rows = [
         response(load, None, {"waters": [record(site) for site in rng.choices(SITES, k=25)]})
@@ -169,16 +175,16 @@ def _record(rng: random.Random, load_number: int) -> dict:
 
 
 def _forecast(rng: random.Random) -> dict:
-    return {"validAt": rng.choice(TIMES + NOT_TIMES), "waterTemp": rng.choice(TEMPERATURES), "windSpeed": rng.choice([3, 4.5])}
+    valid_at = rng.choice(TIMES + NOT_TIMES)
+    return {"validAt": valid_at, "waterTemp": rng.choice(TEMPERATURES), "windSpeed": rng.choice([3, 4.5])}
 
 
 def _replies(rng: random.Random) -> list[dict]:
     paths = ["bathing-waters/{}/profiles/", "bathing-waters/{}/results/", "forecasts/?bathingWaterId={}"]
     statuses = [200, 200, 403, 501, None, None, 429, 500, 502, 503, 504, 504]
     return [
-        {"request_path": path.format(site), "attempt": n, "status": rng.choice(statuses), "body": rng.choice([f"#{n}", None])}
-        for site in SITES
-        for path in paths
+        {"request_path": path, "attempt": n, "status": rng.choice(statuses), "body": rng.choice([f"#{n}", None])}
+        for path in (template.format(site) for site in SITES for template in paths)
         for n in range(8)
         if rng.random() < 0.92
     ]

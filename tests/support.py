@@ -98,6 +98,10 @@ def run_sql(data_dir, sql: str) -> pa.Table:
         return connection.sql(with_dependencies(sql)).to_arrow_table()
 
 
+def plan_of(frame: DataFrame) -> str:
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples with aware times, sorted by their exact values first and with nulls first."""
     table = result.toArrow() if isinstance(result, DataFrame) else result

@@ -111,7 +111,10 @@ def test_risk_models_rank_later_seasons_without_seeing_their_outcomes(
 
     def swap_outcomes(row: dict) -> dict:
         algal, ecoli = row["algal_id"], row["escherichia_coli_assess_id"]
-        swapped = {"algal_id": {3: 4, 4: 3}.get(algal, algal), "escherichia_coli_assess_id": {1: 3, 3: 1}.get(ecoli, ecoli)}
+        swapped = {
+            "algal_id": {3: 4, 4: 3}.get(algal, algal),
+            "escherichia_coli_assess_id": {1: 3, 3: 1}.get(ecoli, ecoli),
+        }
         return swapped if row["taken_at"].year >= 2024 else {}
 
     assert [row[3] for row in rows_of(model(spark, altered(realistic, tmp_path, swap_outcomes)))] == list(probabilities)
@@ -128,7 +131,8 @@ def test_temperatures_beat_the_mean_on_held_out_days(spark, realistic):
     result = water_temp_model(spark, realistic).toPandas()
     train, test = (result[result.role == role] for role in ("train", "test"))
     error, naive_error = (
-        np.sqrt(((test.measured_temp - guess) ** 2).mean()) for guess in (test.predicted_temp, train.measured_temp.mean())
+        np.sqrt(((test.measured_temp - guess) ** 2).mean())
+        for guess in (test.predicted_temp, train.measured_temp.mean())
     )
     assert len(test) > 1000 and error < 0.55 * naive_error
 

@@ -31,7 +31,7 @@ def apply(spark):
 
 def test_numbers_are_decimal_or_scientific_text(apply):
     readable = {"17.5": 17.5, " 17\t\n": 17.0, "-.5": -0.5, "1.": 1.0, "1E2": 100.0, "-INFINITY": -math.inf}
-    unreadable = ["17,5", "", " ", "1d", "1f", "0x1p3", "1_000", "17 °C", " 17", "1e", "٣", None]
+    unreadable = ["17,5", "", " ", "1d", "1f", "0x1p3", "1_000", "17 °C", "\u00a017", "1e", "٣", None]
     assert apply(parse_number, "string", readable) == list(readable.values())
     assert apply(parse_number, "string", unreadable) == [None] * len(unreadable)
     assert math.isnan(*apply(parse_number, "string", ["nan"]))
@@ -50,7 +50,8 @@ def test_dates_turn_at_midnight_utc(apply):
 
 
 def test_trimming_takes_space_separators_but_not_tabs(apply):
-    assert apply(trim_spaces, "string", ["  Övre Ås ", "\tÅs ", "Ås \n", "  "]) == ["Övre Ås", "\tÅs", "Ås \n", ""]
+    names = ["\u00a0 Övre Ås\u2003", "\tÅs ", "Ås \n", "  "]
+    assert apply(trim_spaces, "string", names) == ["Övre Ås", "\tÅs", "Ås \n", ""]
 
 
 def test_only_the_first_word_is_capitalized(apply):

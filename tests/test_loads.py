@@ -29,7 +29,8 @@ def test_merging_many_snapshots_at_once_equals_merging_them_one_by_one(spark):
     records, unanswered = [], []
     for load in loads:
         skipped = {key for key in "abcdef" if rng.random() < 0.3}
-        snapshot = [(k, v) for k in "abcdef" if k not in skipped for v in rng.choices(["x", "x", "", None], k=rng.randint(0, 3))]
+        answered = [key for key in "abcdef" if key not in skipped]
+        snapshot = [(key, v) for key in answered for v in rng.choices(["x", "x", "", None], k=rng.randint(0, 3))]
         records += [(*content, load) for content in snapshot]
         unanswered += [(key, load) for key in skipped]
         still_open = [version for version in versions if version[3] is None]
@@ -105,9 +106,10 @@ def test_returning_content_is_a_new_version_that_shares_its_child_rows(spark, tm
         histories.profiles_history_load(spark, data_dir, location)
 
     warehouse = Warehouse(spark, location)
-    first, second, third, still = rows_of(PROFILES.versions(warehouse).select("_waters_id", "_load_id", "_row_id", "_valid_to"))
+    versions = PROFILES.versions(warehouse).select("_waters_id", "_load_id", "_row_id", "_valid_to")
+    first, second, third, still = rows_of(versions)
     assert still == ("still", "first", "kept", None)
-    assert [version[1] for version in (first, second, third)] == ["20250720T000000Z", "20250727T000000Z", "20250803T000000Z"]
+    assert [first[1], second[1], third[1]] == ["20250720T000000Z", "20250727T000000Z", "20250803T000000Z"]
     assert first[2] == third[2] != second[2]
     assert rows_of(PROFILES.children(warehouse)) == sorted([(first[2], 0, 2024, 1), (second[2], 0, 2024, 2)])
 
@@ -115,7 +117,8 @@ def test_returning_content_is_a_new_version_that_shares_its_child_rows(spark, tm
 def test_a_listing_with_a_nameless_record_is_refused_and_reported(spark, tmp_path, location, caplog):
     site = {"bathingWater": {"id": "A"}, "advisories": [{"typeId": 2, "description": "Algae"}]}
     listings = [response("2025-07-16", None, {"waters": [site]}), response("2025-07-17", None, {"waters": [{}]})]
-    history = histories.waters_history_load(spark, write_tables(tmp_path / "data", listing_responses=listings), location)
+    data_dir = write_tables(tmp_path / "data", listing_responses=listings)
+    history = histories.waters_history_load(spark, data_dir, location)
     assert rows_of(history) == [("A", None, 1, at("2025-07-16"), None)]
     assert "Refused the listing of 2025-07-17" in caplog.text
     warehouse = Warehouse(spark, location)
@@ -146,7 +149,8 @@ def test_an_upsert_rewrites_only_the_years_that_it_touches(spark, tmp_path, loca
     assert_same(Warehouse(spark, location).read(results.LATEST_RESULTS), before)
 
     after = results.results_late_upsert(spark, data_dir, location)
-    assert rows_of(after.select("algal_id", "escherichia_coli_assess_id", "action")) == [(3, None, "updated"), (4, 1, "unchanged")]
+    values = after.select("algal_id", "escherichia_coli_assess_id", "action")
+    assert rows_of(values) == [(3, None, "updated"), (4, 1, "unchanged")]
     assert len(set(before.inputFiles()) & set(after.inputFiles())) == 1
     land(data_dir, "result_responses", [response("2025-07-17", "A", correction)])
     assert_same(results.results_late_upsert(spark, data_dir, location), after)

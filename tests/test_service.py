@@ -73,7 +73,8 @@ def test_retry_after_may_be_a_date():
 
 
 def test_the_live_client_gets_what_the_recording_predicts(spark, messy):
-    script = {(row["request_path"], row["attempt"]): (row["status"], row["body"]) for row in read_rows(messy, "service_replies")}
+    replies = read_rows(messy, "service_replies")
+    script = {(row["request_path"], row["attempt"]): (row["status"], row["body"]) for row in replies}
     asked = Counter()
 
     def transport(url: str, _: float) -> Reply:
@@ -86,7 +87,8 @@ def test_the_live_client_gets_what_the_recording_predicts(spark, messy):
 
 
 def test_a_restart_asks_only_for_what_has_not_landed(spark, messy, location, stop_at_commit):
-    listings, recorded = read_table(spark, messy, "listing_responses"), RecordedService(read_table(spark, messy, "service_replies"))
+    listings = read_table(spark, messy, "listing_responses")
+    recorded = RecordedService(read_table(spark, messy, "service_replies"))
     with stop_at_commit(2):
         fetch_sites(Warehouse(spark, location), recorded, listings, newest_load_time(listings), instalments=3)
     expected = run_sql(messy, "FROM site_fanout_fetch")
@@ -101,7 +103,9 @@ def test_a_poll_feeds_the_loads_however_often_it_is_repeated(spark, warehouse, t
         "bathing-waters/A/results/": {"results": [{"takenAt": "2025-07-15T08:00:00Z"}]},
     }
     live = LiveService(
-        HOST, transport=lambda url, _: Reply(200, json.dumps(bodies[url.removeprefix(f"{HOST}/")])), sleep=lambda _: None
+        HOST,
+        transport=lambda url, _: Reply(200, json.dumps(bodies[url.removeprefix(f"{HOST}/")])),
+        sleep=lambda _: None,
     )
     data_dir, load = str(tmp_path / "data"), at("2025-07-16T02:00")
     for _ in range(2):

@@ -45,7 +45,7 @@ def least_reachable(linked: np.ndarray) -> list[int]:
 
 
 def points_table(spark, positions, extra: str = "day int", values=None):
-    rows = [(f"{i:04d}", *position, value) for i, (position, value) in enumerate(zip(positions, values or [0] * len(positions)))]
+    rows = [(f"{i:04d}", *position, values[i] if values else 0) for i, position in enumerate(positions)]
     table = constant_table(spark, f"id string, latitude double, longitude double, {extra}", rows).repartition(3)
     return table.withColumn("point", point_in_space("latitude", "longitude")).drop("latitude", "longitude")
 
@@ -70,7 +70,7 @@ def test_nearest(spark, capacity):
 @pytest.mark.parametrize(("capacity", "max_days"), [(2, 0), (2, 3), (64, 3)])
 def test_clusters(spark, capacity, max_days):
     positions = awkward_positions(1)
-    days = np.random.default_rng(0).choice([-5, -4, 0, 3, 7, 8, 12], len(positions)) if max_days else np.zeros(len(positions), int)
+    days = np.random.default_rng(0).choice([-5, -4, 0, 3, 7, 8, 12] if max_days else [0], len(positions))
     expected = least_reachable((distances(positions) <= 0.5) & (abs(days[:, None] - days) <= max_days))
     points = points_table(spark, positions, values=days.tolist())
     clustered = rows_of(with_clusters(points, 0.5, F.col("day"), max_days, capacity).select("id", "cluster"))

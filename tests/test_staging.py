@@ -68,8 +68,9 @@ def test_the_census_equals_a_plain_walk_and_describes_the_stored_tables(spark, r
 
 
 def test_values_are_spelt_as_sent_and_deep_objects_stay_whole(spark, tmp_path, location):
-    body = r"""{"ratio": 1.50, "big": 1E3, "text": "aå\n\"", "flag": false, "none": null, "hollow": {"x": {}},
-        "list": [1], "a": {"b": {"c": {"d": {"gone": {}, "e": {"z": [1.0, null, {"n": null}], "y": null, "x": "å"}}}}}}"""
+    body = r"""{"ratio": 1.50, "big": 1E3, "text": "a\u00e5\n\"", "flag": false, "none": null, "hollow": {"x": {}},
+        "list": [1],
+        "a": {"b": {"c": {"d": {"gone": {}, "e": {"z": [1.0, null, {"n": null}], "y": null, "x": "å"}}}}}}"""
     flat = staged(spark, tmp_path, location, body, job=profile_struct_flatten)
     assert {name: value for _, name, value in rows_of(flat)} == {
         "ratio": "1.50",
@@ -124,7 +125,8 @@ def test_keys_that_are_data_are_refused(spark):
 
 
 def test_typed_structs_flatten_to_the_same_names(spark):
-    nested = spark.sql("SELECT struct(struct(1 AS typeId, struct(2 AS n) AS deep) AS bathingWater, array(3) AS list) AS doc")
+    water = "struct(1 AS typeId, struct(2 AS n) AS deep)"
+    nested = spark.sql(f"SELECT struct({water} AS bathingWater, array(3) AS list) AS doc")
     flat = nested.select(flat_columns(nested, "doc", max_depth=2))
     assert flat.first().asDict() == {"bathing_water__type_id": 1, "bathing_water__deep": '{"n":2}'}
     with pytest.raises(NameCollision):

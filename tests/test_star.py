@@ -17,10 +17,16 @@ NO_DATA, PASS, WARNING, FAIL = range(4)
 
 @pytest.fixture(scope="module")
 def worked(tmp_path_factory):
-    classes = {"a": [(2024, 7), (2023, 2), (2023, 4)], "old b": [(2022, 1)], "c": [(2024, 7)], "d": [(None, 1), (2024, 0)]}
+    regions = {"Övre Ås": "East", "Habo": "East", "Håbo": "North"}
+    classes = {
+        "a": [(2024, 7), (2023, 2), (2023, 4)],
+        "old b": [(2022, 1)],
+        "c": [(2024, 7)],
+        "d": [(None, 1), (2024, 0)],
+    }
     return write_tables(
         tmp_path_factory.mktemp("worked"),
-        municipality_master=[municipality("Övre Ås", "East"), municipality("Habo", "East"), municipality("Håbo", "North")],
+        municipality_master=[municipality(name, region) for name, region in regions.items()],
         municipality_aliases=[{"source_name": "Övre-Ås", "canonical_name": "Övre Ås"}],
         raw_profiles=[
             profile("A", " Övre-Ås ", 3, "18.0", "59.5", _row_id="a"),
@@ -121,7 +127,8 @@ def test_combined_bacteria_flags_are_three_valued(spark, tmp_path):
 def test_the_year_is_the_calendar_year_but_the_week_is_iso(spark, tmp_path):
     rows = [sample("A", time) for time in ("2021-01-01T00:00", "2024-06-30T23:30", "2024-12-30T12:00")]
     fact = read_fact(spark, write_tables(tmp_path, raw_results=rows))
-    assert rows_of(fact.select("sample_year", "sample_month", "sample_week")) == [(2021, 1, 53), (2024, 6, 26), (2024, 12, 1)]
+    parts = fact.select("sample_year", "sample_month", "sample_week")
+    assert rows_of(parts) == [(2021, 1, 53), (2024, 6, 26), (2024, 12, 1)]
 
 
 def test_a_percentile_halfway_between_weeks_goes_to_the_even_one(spark):

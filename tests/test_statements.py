@@ -2,8 +2,8 @@
 
 import pytest
 
-from tests.support import assert_same, run_sql
-from tidemark.catalog import entry_points
+from tests.support import assert_same, rows_of, run_sql
+from tidemark.registry import entry_points
 from tidemark.statements import statement_names
 
 QUERIES = entry_points()
@@ -29,4 +29,4 @@ def test_empty_tables(spark, empty, name):
     if name in STATED:
         assert_same(result, run_sql(empty, f"FROM {name}"))
     else:
-        assert result.count() == (1 if name == "approx_site_coverage" else 0)
+        assert rows_of(result) == ([("total", None, None, 0, 0)] if name == "approx_site_coverage" else [])

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from tidemark.operators.intervals import totals_during
 from tidemark.operators.relational import top_per_group
 from tidemark.operators.skew import hot_keys
-from tidemark.plans.dashboard import DEFAULT_AS_OF
 from tidemark.plans.dimension import read_sites_with_geography
-from tidemark.plans.fact import in_years, latest_findings, read_fact
+from tidemark.plans.fact import DEFAULT_AS_OF, in_years, latest_findings, read_fact
 from tidemark.scratch import stage_measuring
 from tidemark.sources.listings import listed_advisories
 from tidemark.sources.responses import newest_load

@@ -11,9 +11,8 @@ from tidemark.operators.relational import one_row_each
 from tidemark.operators.running import up_to_each_time
 from tidemark.operators.skew import hot_keys, salted_join
 from tidemark.operators.tallies import count_where
-from tidemark.plans.dashboard import DEFAULT_AS_OF
 from tidemark.plans.dimension import read_sites_with_geography
-from tidemark.plans.fact import in_years, read_fact
+from tidemark.plans.fact import DEFAULT_AS_OF, in_years, read_fact
 
 INDICATORS = ("ecoli", "enterococci")
 ASSESSMENT_SEASONS = 4
@@ -54,9 +53,8 @@ def site_percentiles(fact: DataFrame) -> DataFrame:
 
 def regional_quantiles(fact: DataFrame, dimension: DataFrame) -> DataFrame:
     """Quantiles per region, year and indicator, from sketches of bounded size that merge across tasks."""
-    samples = fact.select("_row_id", "id", "sample_year", *(f"{n}_count{end}" for n in INDICATORS for end in ("", "_prefix")))
     regions = dimension.selectExpr("id", "nuts2_name AS region")
-    pairs = salted_join(samples, regions, "id", hot_keys(fact, "id"), spread_by="_row_id", how="inner")
+    pairs = salted_join(fact, regions, "id", hot_keys(fact, "id"), spread_by="_row_id", how="inner")
     percentiles = (50, 90, 95, 99)
     summaries = (
         bacteria_counts(pairs, "region", "sample_year")
@@ -85,7 +83,8 @@ def rolling_geomean(fact: DataFrame, hours: int = GEOMEAN_HOURS) -> DataFrame:
         f"CAST(bigint(rint(ln(ecoli_count) * {_LOG_UNITS})) AS decimal(18, 0)) AS log",
     )
     enters = "struct(_row_id, taken AS micros, 1 AS n_window, log AS logs)"
-    leaves = f"struct(string(NULL) AS _row_id, taken + {hours * MICROS_PER_HOUR + 1} AS micros, -1 AS n_window, -log AS logs)"
+    expiry = f"taken + {hours * MICROS_PER_HOUR + 1}"
+    leaves = f"struct(string(NULL) AS _row_id, {expiry} AS micros, -1 AS n_window, -log AS logs)"
     changes = samples.selectExpr("id", f"inline(array({enters}, {leaves}))")
     totals = up_to_each_time(changes, "id", "micros", {"n_window": F.sum, "logs": F.sum}, hot_keys(positive, "id"))
     return totals.where("_row_id IS NOT NULL").selectExpr(

@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from tidemark.analytics.counts import INDICATORS, assessment_period
 from tidemark.analytics.quality_classes import read_yearly_classes
 from tidemark.functions.codes import QUALITY_CLASS
-from tidemark.plans.dashboard import DEFAULT_AS_OF
 from tidemark.plans.dimension import read_sites
-from tidemark.plans.fact import read_fact
+from tidemark.plans.fact import DEFAULT_AS_OF, read_fact
 
 MIN_SAMPLES = 16
 

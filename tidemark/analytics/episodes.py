@@ -15,10 +15,12 @@ def find_bloom_episodes(fact: DataFrame) -> DataFrame:
     The bloom days of one run share their next clear day. Samples are first reduced to days, so a window
     holds 366 rows at most.
     """
-    days = fact.where("has_algae_data").groupBy("id", "sample_year", "sample_date").agg(F.expr("bool_or(is_bloom) AS bloom"))
     from_then_on = Window.partitionBy("id", "sample_year").orderBy(F.desc("sample_date"))
     return (
-        days.withColumn("cleared_date", F.min(F.expr("if(bloom, NULL, sample_date)")).over(from_then_on))
+        fact.where("has_algae_data")
+        .groupBy("id", "sample_year", "sample_date")
+        .agg(F.expr("bool_or(is_bloom) AS bloom"))
+        .withColumn("cleared_date", F.min(F.expr("if(bloom, NULL, sample_date)")).over(from_then_on))
         .where("bloom")
         .groupBy("id", "sample_year", "cleared_date")
         .agg(

@@ -10,9 +10,8 @@ from tidemark.functions.geo import point_in_space
 from tidemark.operators.propagation import propagate_labels
 from tidemark.operators.skew import hot_keys, salted_join
 from tidemark.operators.spatial import nearest, with_clusters
-from tidemark.plans.dashboard import DEFAULT_AS_OF
 from tidemark.plans.dimension import read_sites, read_sites_with_geography
-from tidemark.plans.fact import in_years, latest_findings, read_fact
+from tidemark.plans.fact import DEFAULT_AS_OF, in_years, latest_findings, read_fact
 from tidemark.scratch import checkpoint
 
 ZOOM_LEVELS = (1, 8, 64)

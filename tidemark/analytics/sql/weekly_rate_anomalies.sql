@@ -6,7 +6,8 @@ WITH weeks AS (
     SELECT 'bacteria', county, sample_year, sample_week, count(*), count(*) FILTER (is_bacteria_fail)
     FROM site_samples WHERE has_bacteria_data GROUP BY ALL
 ), based AS (
-    SELECT w.*, coalesce(sum(b.n_samples), 0)::BIGINT AS base_samples, coalesce(sum(b.n_events), 0)::BIGINT AS base_events
+    SELECT w.*, coalesce(sum(b.n_samples), 0)::BIGINT AS base_samples,
+        coalesce(sum(b.n_events), 0)::BIGINT AS base_events
     FROM weeks AS w LEFT JOIN weeks AS b ON b.indicator = w.indicator AND b.county = w.county
         AND b.sample_week = w.sample_week AND b.sample_year < w.sample_year
     WHERE w.county IS NOT NULL GROUP BY ALL

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from tidemark.functions.numbers import percent
 from tidemark.operators.relational import one_row_each
 from tidemark.operators.tallies import tally_pairs
-from tidemark.plans.dashboard import DEFAULT_AS_OF
 from tidemark.plans.dimension import read_sites_with_geography
-from tidemark.plans.fact import IS_OBSERVED, RISK_COUNTS, in_years, read_fact, risk_columns
+from tidemark.plans.fact import DEFAULT_AS_OF, IS_OBSERVED, RISK_COUNTS, in_years, read_fact, risk_columns
 from tidemark.plans.seasons import SEASON_GROUP, build_season_bounds, read_weekly_tallies, within_season
 
 LAST_WEEK = 53

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tidemark.functions.numbers import percent
 from tidemark.operators.cursor import advance_marks, high_water_mark, with_marks
 from tidemark.operators.relational import union_all
+from tidemark.operators.skew import splittable
 from tidemark.operators.tallies import count_where
-from tidemark.scratch import checkpoint
+from tidemark.scratch import checkpoint, stage
 from tidemark.sources.listings import listed_sites
 from tidemark.sources.responses import parse_bodies
 from tidemark.sources.results import FIRST_SAMPLE_TIME, result_records
@@ -74,17 +75,18 @@ def load_lineage(results: DataFrame) -> DataFrame:
             "total_rows": F.sum("n_rows").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
         }
     )
-    return (
-        results.join(marks, "_load_id")
+    # Staged, the marks have a known size, so Spark can decide to broadcast them before it shuffles the samples.
+    details = (
+        results.join(stage(marks), "_load_id")
         .groupBy(*marks.columns)
         .agg(
             F.expr("count(DISTINCT _waters_id) AS n_sites"),
             F.expr("min(taken_at) AS first_taken_at"),
             F.expr("count_if(taken_at < mark_before) AS n_behind_mark"),
         )
-        .select(
-            "_load_id", "n_rows", "n_sites", "first_taken_at", "last_taken_at", "mark_before", "n_behind_mark", "total_rows"
-        )
+    )
+    return details.select(
+        "_load_id", "n_rows", "n_sites", "first_taken_at", "last_taken_at", "mark_before", "n_behind_mark", "total_rows"
     )
 
 
@@ -114,7 +116,8 @@ def find_lost_results(results: DataFrame, responses: DataFrame) -> DataFrame:
         .when(F.col("stored"), "correction")
         .otherwise("late")
     )
-    return lost.join(occupied, list(SAMPLE_KEY), "left").select(*SAMPLE_COLUMNS, "first_load_ts", reason.alias("reason"))
+    explained = lost.join(splittable(occupied), list(SAMPLE_KEY), "left")
+    return explained.select(*SAMPLE_COLUMNS, "first_load_ts", reason.alias("reason"))
 
 
 def load_completeness_check(spark: SparkSession, data_dir: str) -> DataFrame:

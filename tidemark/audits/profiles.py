@@ -30,7 +30,8 @@ def profile_changes(profiles: DataFrame, classifications: DataFrame) -> DataFram
     fields = {name: {"old_value": f"previous.old.{name}", "new_value": f"new.{name}"} for name in texts}
     return (
         successions.where("previous IS NOT NULL")
-        .select("_waters_id", "_row_id", F.timestamp_micros("micros").alias("changed_at"), one_row_each("field", fields))
+        .withColumn("changed_at", F.timestamp_micros("micros"))
+        .select("_waters_id", "_row_id", "changed_at", one_row_each("field", fields))
         .where("old_value IS DISTINCT FROM new_value")
     )
 

@@ -1,15 +1,19 @@
 WITH filled AS (
     SELECT 'raw_results' AS table_name, * FROM (
-        UNPIVOT (SELECT count(*) AS row_count, count(COLUMNS(*)) FROM raw_results) ON COLUMNS(* EXCLUDE row_count))
+        UNPIVOT (SELECT count(*) AS row_count, count(COLUMNS(*)) FROM raw_results)
+        ON COLUMNS(* EXCLUDE row_count))
     UNION ALL
     SELECT 'raw_profiles' AS table_name, * FROM (
-        UNPIVOT (SELECT count(*) AS row_count, count(COLUMNS(*)) FROM raw_profiles) ON COLUMNS(* EXCLUDE row_count))
+        UNPIVOT (SELECT count(*) AS row_count, count(COLUMNS(*)) FROM raw_profiles)
+        ON COLUMNS(* EXCLUDE row_count))
     UNION ALL
     SELECT 'raw_classifications' AS table_name, * FROM (
-        UNPIVOT (SELECT count(*) AS row_count, count(COLUMNS(*)) FROM raw_classifications) ON COLUMNS(* EXCLUDE row_count))
+        UNPIVOT (SELECT count(*) AS row_count, count(COLUMNS(*)) FROM raw_classifications)
+        ON COLUMNS(* EXCLUDE row_count))
     UNION ALL
     SELECT 'municipality_master' AS table_name, * FROM (
-        UNPIVOT (SELECT count(*) AS row_count, count(COLUMNS(*)) FROM municipality_master) ON COLUMNS(* EXCLUDE row_count))
+        UNPIVOT (SELECT count(*) AS row_count, count(COLUMNS(*)) FROM municipality_master)
+        ON COLUMNS(* EXCLUDE row_count))
 )
 SELECT
     c.table_name, ordinal_position::INT AS ordinal, column_name,

@@ -9,6 +9,7 @@ from tidemark.operators.constraints import check_rules, not_null, primary_key, u
 from tidemark.operators.history import open_versions
 from tidemark.operators.profiling import profile_table
 from tidemark.operators.relational import one_row_each, union_all
+from tidemark.scratch import stage
 from tidemark.sources.tables import (
     CODED_COLUMNS,
     MEASUREMENTS,
@@ -47,9 +48,12 @@ def find_repeated_samples(results: DataFrame) -> DataFrame:
     )
     # Distinct counts are costly, so only the few repeated samples get them.
     return (
-        results.join(repeated, list(SAMPLE_KEY))
+        results.join(stage(repeated), list(SAMPLE_KEY))
         .groupBy(*repeated.columns)
-        .agg(F.count_distinct("_load_id").alias("n_loads"), F.count_distinct(F.struct(*MEASUREMENTS)).alias("n_variants"))
+        .agg(
+            F.count_distinct("_load_id").alias("n_loads"),
+            F.count_distinct(F.struct(*MEASUREMENTS)).alias("n_variants"),
+        )
         .select(*SAMPLE_KEY, "n_rows", "n_loads", "n_variants", "verdict_conflict")
     )
 

@@ -6,9 +6,9 @@ import logging
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
-from tidemark.catalog import entry_points
 from tidemark.jobs.fetch import poll_service
-from tidemark.jobs.refresh import JOBS, Refresh
+from tidemark.jobs.refresh import DEFAULT_JOBS, JOBS, Refresh
+from tidemark.registry import entry_points
 from tidemark.session import build_session
 from tidemark.sources.service import LiveService
 from tidemark.sources.tables import SITE_RESOURCES
@@ -73,7 +73,7 @@ def _parser() -> argparse.ArgumentParser:
     poll.set_defaults(command=_poll)
 
     refresh = commands.add_parser("refresh", help="bring the warehouse up to date with the data folder")
-    refresh.add_argument("--jobs", nargs="+", choices=JOBS, default=JOBS)
+    refresh.add_argument("--jobs", nargs="+", choices=JOBS, default=DEFAULT_JOBS)
     refresh.add_argument("--seed-file", help="CSV file of municipalities, instead of the data folder's table")
     refresh.add_argument("--incremental", action="store_true", help="extend the fact instead of rebuilding it")
     refresh.add_argument("--catalog-prefix", default="", help="prefix of the schemas published to the catalog")

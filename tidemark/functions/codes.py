@@ -42,7 +42,8 @@ class Lookup:
     def flag(self, column: str, *statuses: str) -> Column:
         """Three-valued: whether the id stands for one of ``statuses``."""
         wanted = [self.id_of(status) for status in statuses]
-        return F.expr(f"CASE WHEN {_is_in(column, self.ids)} THEN {_is_in(column, wanted)} END")
+        # In a filter, Spark reduces this form to its first test. It leaves a CASE as it is.
+        return F.expr(f"{_is_in(column, wanted)} OR if({_is_in(column, self.ids)}, false, NULL)")
 
 
 def _is_in(column: str, ids: list[int]) -> str:

@@ -6,6 +6,7 @@ three dimensions is therefore exact, and needs no special case at the poles or t
 """
 
 import math
+from itertools import product
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -70,6 +71,8 @@ def cell_to_cell_sql(cell: str, other: str, side: float) -> str:
 
 def eight_cells_sql(corner: str) -> str:
     """An array of the two by two by two cells whose lowest one is ``corner``."""
-    offsets = [(dx, dy, dz) for dx in (0, 1) for dy in (0, 1) for dz in (0, 1)]
-    cells = [f"struct({corner}.x + {dx} AS x, {corner}.y + {dy} AS y, {corner}.z + {dz} AS z)" for dx, dy, dz in offsets]
+    cells = (
+        f"struct({corner}.x + {dx} AS x, {corner}.y + {dy} AS y, {corner}.z + {dz} AS z)"
+        for dx, dy, dz in product((0, 1), repeat=3)
+    )
     return f"array({', '.join(cells)})"

@@ -44,6 +44,9 @@ _CORE_CHAINS = (("seed_data", "core_dimensions"), ("core_facts",), ("waters",),
 _ANALYTICS_CHAIN = ("season_bounds", "mart_analytics")
 JOBS = (*(job for chain in _CORE_CHAINS for job in chain), *_ANALYTICS_CHAIN)
 
+# No table is built from the forecasts, so they are loaded only when asked for by name.
+DEFAULT_JOBS = tuple(job for job in JOBS if job != "forecasts")
+
 
 @dataclass
 class Refresh:
@@ -54,7 +57,7 @@ class Refresh:
     seed_file: str | None = None
     incremental: bool = False
 
-    def run(self, jobs: Collection[str] = JOBS) -> list[TableReport]:
+    def run(self, jobs: Collection[str] = DEFAULT_JOBS) -> list[TableReport]:
         """Run the named jobs, each after those of them that it depends on."""
         if unknown := set(jobs) - set(JOBS):
             raise ValueError(f"Unknown jobs {sorted(unknown)}; choose from {JOBS}")
@@ -83,8 +86,7 @@ class Refresh:
 
     def forecasts(self) -> list[TableReport]:
         """Daily, where forecasts are fetched at all: the newest ones."""
-        if self._has_input("forecast_responses"):
-            load_forecasts(self.warehouse, self._input("forecast_responses"))
+        load_forecasts(self.warehouse, self._input("forecast_responses"))
         return self._reports(FORECASTS)
 
     def core_dimensions(self) -> list[TableReport]:
@@ -165,9 +167,9 @@ def mart_analytics_refresh(spark: SparkSession, data_dir: str, location: str | N
 
 
 def warehouse_full_refresh(
-    spark: SparkSession, data_dir: str, location: str | None = None, jobs: Collection[str] = JOBS
+    spark: SparkSession, data_dir: str, location: str | None = None, jobs: Collection[str] = DEFAULT_JOBS
 ) -> DataFrame | None:
-    """Run all jobs, or the named ones, and return both stored marts; None while there are none yet."""
+    """Build the whole warehouse, or run the named jobs, and return both stored marts; None while there are none yet."""
     warehouse = open_warehouse(spark, location)
     Refresh(warehouse, data_dir).run(jobs)
     return stored_marts(warehouse) if warehouse.exists(BACTERIA_MART) and warehouse.exists(BLOOM_MART) else None

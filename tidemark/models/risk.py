@@ -105,19 +105,20 @@ def _logit(probability: Column) -> Column:
     return F.log(probability) - F.log1p(-probability)
 
 
-def _score_later_seasons(samples: DataFrame, label: str, dimension: DataFrame, output: str, last_year: int) -> DataFrame:
+def score_later_seasons(samples: DataFrame, label: str, dimension: DataFrame, output: str, last_year: int) -> DataFrame:
+    """Train on the samples up to ``last_year``, and give each later one its label and probability."""
     model = fit_risk_model(in_years(samples, last=last_year), label, dimension)
     return model.score(in_years(samples, first=last_year + 1), output).select("_row_id", "id", label, output)
 
 
-def bloom_risk_model(spark: SparkSession, data_dir: str, last_training_year: int = LAST_TRAINING_YEAR) -> DataFrame:
+def bloom_risk_model(spark: SparkSession, data_dir: str, train_until: int = LAST_TRAINING_YEAR) -> DataFrame:
     """Learn from past seasons how likely a visit is to find a bloom, and score the visits since."""
     samples = read_fact(spark, data_dir).where("has_algae_data")
-    return _score_later_seasons(samples, "is_bloom", read_sites(spark, data_dir), "bloom_probability", last_training_year)
+    return score_later_seasons(samples, "is_bloom", read_sites(spark, data_dir), "bloom_probability", train_until)
 
 
-def bacteria_risk_model(spark: SparkSession, data_dir: str, last_training_year: int = LAST_TRAINING_YEAR) -> DataFrame:
+def bacteria_risk_model(spark: SparkSession, data_dir: str, train_until: int = LAST_TRAINING_YEAR) -> DataFrame:
     """Predict, from what is known before the laboratory answers, which samples get a warning or a fail."""
     exceeds = F.expr("(is_bacteria_fail OR is_bacteria_warning) IS TRUE")
     samples = read_fact(spark, data_dir).where("has_bacteria_data").withColumn("is_exceedance", exceeds)
-    return _score_later_seasons(samples, "is_exceedance", read_sites(spark, data_dir), "probability", last_training_year)
+    return score_later_seasons(samples, "is_exceedance", read_sites(spark, data_dir), "probability", train_until)

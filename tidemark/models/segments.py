@@ -23,4 +23,5 @@ def risk_profiles(fact: DataFrame, min_samples: int = MIN_SAMPLES) -> DataFrame:
 
 def site_risk_segments(spark: SparkSession, data_dir: str, segments: int = SEGMENTS) -> DataFrame:
     """Each well-sampled site with its shares and its segment, numbered from the least troubled one."""
-    return with_segments(risk_profiles(read_fact(spark, data_dir)), ["bloom_share", "warning_share", "fail_share"], segments)
+    sites = risk_profiles(read_fact(spark, data_dir))
+    return with_segments(sites, ["bloom_share", "warning_share", "fail_share"], segments)

@@ -60,8 +60,9 @@ def fit_temperature_model(readings: DataFrame, celsius: str, dimension: DataFram
     )
     areas = dimension.groupBy("id").agg(F.expr("max(struct(nuts2_name, water_type_id)) AS area"))
     sites = checkpoint(residuals.join(areas, "id", "full").fillna({"total": 0.0, "n": 0}))
-    # Each site counts once in its area, however often it is sampled.
-    area_effects = sites.where("n > 0").groupBy("area").agg(_shrunk_mean(F.sum(total / n), F.count("*")).alias("effect"))
+    # One row per region and water type, in which each site counts once, however often it is sampled.
+    sampled = sites.where("n > 0")
+    area_effects = sampled.groupBy("area").agg(_shrunk_mean(F.sum(total / n), F.count("*")).alias("effect"))
     area_effect = F.coalesce("effect", F.lit(0.0))
     local_effects = sites.join(F.broadcast(area_effects), "area", "left").select(
         "id", (area_effect + _shrunk_mean(total - n * area_effect, n)).alias("local_effect")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.lineage import content_id, load_id
+from tidemark.operators.skew import splittable
 
 # Each load that is merged in one pass takes one bit of a long.
 MAX_LOADS_PER_MERGE = 63
@@ -56,7 +57,7 @@ def merge_snapshots(
     else:
         keys = [name for name in unanswered.columns if name != "load_ts"]
         skipped = unanswered.withColumn("_loads", load_times).groupBy(*keys).agg(load_set.alias("_skipped"))
-        candidates = candidates.join(skipped, keys, "left")
+        candidates = candidates.join(splittable(skipped), keys, "left")
 
     # The loads that say something about a content, each with whether it showed the content.
     steps = """filter(

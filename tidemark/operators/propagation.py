@@ -5,7 +5,6 @@ problem of its own. Small clusters are finished inside one task each, so that a
 cost a Spark job per link. Only clusters too large for a task go on wave by wave.
 """
 
-from functools import partial
 from itertools import count
 
 import numpy as np
@@ -36,9 +35,9 @@ def propagate_labels(points: DataFrame, radius_km: float, points_per_task: int =
     started, n_points = stage_measuring(unlabelled.join(first_wave.drop("point"), "id", "left"), F.count("*"))
 
     def finish_in_tasks(clustered: DataFrame) -> DataFrame:
-        finish = partial(_finish_cluster, reach=geo.chord_km(radius_km) + geo.RESOLUTION_KM)
+        reach = geo.chord_km(radius_km) + geo.RESOLUTION_KM
         clusters = clustered.select("cluster", "point.*", *_OUTPUT).groupBy("cluster")
-        return clusters.applyInPandas(lambda cluster: finish(cluster), started.select(*_OUTPUT).schema)
+        return clusters.applyInPandas(lambda rows: _finish_cluster(rows, reach), started.select(*_OUTPUT).schema)
 
     if n_points <= points_per_task:
         return finish_in_tasks(started.withColumn("cluster", F.lit("all")))

@@ -34,6 +34,15 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     return [row[key] for row in heavy.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()]
 
 
+def splittable(lookup: DataFrame) -> DataFrame:
+    """Let Spark split a skewed join with ``lookup``, which has just been aggregated by the join key.
+
+    Adaptive execution does that only if both sides come straight from a shuffle, and such an aggregate
+    would skip its own. Rebalancing it first costs a shuffle of the small side only.
+    """
+    return lookup.hint("rebalance")
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tidemark.functions import geo
 from tidemark.operators.components import connected_components
 from tidemark.operators.relational import top_per_group, union_all
+from tidemark.operators.skew import splittable
 from tidemark.scratch import stage, stage_measuring
 
 CELL_CAPACITY = 64
@@ -22,7 +23,9 @@ CELL_CAPACITY = 64
 SUBDIVISION = 4
 
 
-def nearest(origins: DataFrame, targets: DataFrame, k: int, radius_km: float, capacity: int = CELL_CAPACITY) -> DataFrame:
+def nearest(
+    origins: DataFrame, targets: DataFrame, k: int, radius_km: float, capacity: int = CELL_CAPACITY
+) -> DataFrame:
     """For each origin, the ``k`` nearest targets within the radius; ties go to the least target id.
 
     Both sides have a unique ``id`` and a ``point``. Returns the origin's ``id`` and ``point``, ``rank``
@@ -48,23 +51,14 @@ def nearest(origins: DataFrame, targets: DataFrame, k: int, radius_km: float, ca
     while True:
         filed = members.withColumn("cell", F.expr(geo.cell_sql("member.point", side)))
         in_reach = searches.where(f"{geo.point_to_cell_sql('point', 'cell', side)} <= reach")
-        visits = in_reach.join(_listed_cells(filed, ["cell"], side, max(capacity, k), "member.id"), "cell")
-        visits, n_crowded = stage_measuring(
-            visits.selectExpr("id", "point", "reach", "cell", "crowded", closest), F.count_if("crowded")
-        )
+        cells = _listed_cells(filed, ["cell"], side, max(capacity, k), "member.id")
+        visits = in_reach.join(splittable(cells), "cell").selectExpr("id", "point", "reach", "cell", "crowded", closest)
+        visits, n_crowded = stage_measuring(visits, F.count_if("crowded"))
         settled.append(visits.where("NOT crowded").selectExpr("id", "point", "inline(closest)"))
         if not n_crowded:
             break
-        # Any k targets bound the distance to the kth nearest, so the search narrows as it descends.
-        kth = f"get(closest, {k - 1}).chord + {geo.double_sql(geo.RESOLUTION_KM)}"
-        narrowed = visits.groupBy("id").agg(F.expr(f"min(least(reach, {kth})) AS reach"))
-        unfinished = visits.where("crowded").select("id", "point", "cell")
         side /= SUBDIVISION
-        inside = top_per_group(filed, ["member.point"], ["member.id"], k).join(unfinished.select("cell").distinct(), "cell")
-        inside = stage(inside)
-        children = inside.selectExpr("cell", f"{geo.cell_sql('member.point', side)} AS child").distinct()
-        searches = unfinished.join(narrowed, "id").join(children, "cell").selectExpr("id", "point", "reach", "child AS cell")
-        members = inside.select("member")
+        searches, members = _descend(visits, filed, k, side)
 
     ranked = top_per_group(union_all(settled), ["id"], ["steps", "tie"], k, rank="rank")
     return ranked.select("id", "point", "rank", "target", geo.great_circle_km(F.col("chord")).alias("distance_km"))
@@ -103,6 +97,20 @@ def _listed_cells(filed: DataFrame, keys: Sequence[str], side: float, capacity:
     )
 
 
+def _descend(visits: DataFrame, filed: DataFrame, k: int, side: float) -> tuple[DataFrame, DataFrame]:
+    """Turn the visits to crowded cells into searches of their parts. Also gives the targets still in question."""
+    # Any k targets bound the distance to the kth nearest, so a search narrows as it descends.
+    kth = f"get(closest, {k - 1}).chord + {geo.double_sql(geo.RESOLUTION_KM)}"
+    narrowed = visits.groupBy("id").agg(F.expr(f"min(least(reach, {kth})) AS reach"))
+    unfinished = visits.where("crowded").select("id", "point", "cell")
+    # No subdivision separates targets at one point, but only the k least of them can win.
+    contenders = top_per_group(filed, ["member.point"], ["member.id"], k)
+    inside = stage(contenders.join(splittable(unfinished.select("cell").distinct()), "cell"))
+    parts = inside.selectExpr("cell", f"{geo.cell_sql('member.point', side)} AS part").distinct()
+    searches = unfinished.join(narrowed, "id").join(parts, "cell").selectExpr("id", "point", "reach", "part AS cell")
+    return searches, inside.select("member")
+
+
 def _node_links(spots: DataFrame, side: float, reach: float, max_days: int, capacity: int) -> DataFrame:
     """The pairs of nodes, as ``src`` and ``dst``, between which at least one link runs."""
     within = f"<= {geo.double_sql(reach)}"

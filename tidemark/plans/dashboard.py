@@ -9,13 +9,10 @@ from tidemark.functions.numbers import rounded_percent
 from tidemark.functions.text import capitalize
 from tidemark.operators.tallies import tally_pairs
 from tidemark.plans.dimension import read_sites, read_sites_with_geography
-from tidemark.plans.fact import RISK_COUNTS, in_years, read_fact
+from tidemark.plans.fact import DEFAULT_AS_OF, RISK_COUNTS, in_years, read_fact
 from tidemark.plans.marts import build_bacteria_mart, build_bloom_mart
 from tidemark.plans.seasons import build_season_bounds, read_weekly_tallies
 
-# The day that reports over a data folder describe, unless they are given another.
-DEFAULT_AS_OF = date(2025, 7, 13)
-
 # A heatmap cell of low confidence is shown only from this many samples.
 MIN_CELL_SAMPLES = 5
 

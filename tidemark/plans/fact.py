@@ -1,5 +1,7 @@
 """The sample fact: one decoded row per stored result, built without a join or a shuffle."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,9 @@ from tidemark.functions.times import new_year, utc_date, verdict, verdict_severi
 from tidemark.operators.relational import project
 from tidemark.sources.tables import read_table
 
+# The day that reports over a data folder describe, unless they are given another. The command line gives today.
+DEFAULT_AS_OF = date(2025, 7, 13)
+
 # A sample that says anything about the water.
 IS_OBSERVED = "has_algae_data OR has_bacteria_data"
 
@@ -27,7 +32,7 @@ def build_fact(results: DataFrame) -> DataFrame:
     Flags are three-valued: null means that the code was missing or unknown. A fail of either bacterium
     suppresses the other's warning. Dates are in UTC, with the calendar year but the ISO week.
     """
-    date = utc_date("taken_at")
+    day = utc_date("taken_at")
     ecoli = _bacterium("ecoli", "escherichia_coli")
     enterococci = _bacterium("enterococci", "intestinal_enterococci")
     fails = ecoli["is_ecoli_fail"] | enterococci["is_enterococci_fail"]
@@ -37,10 +42,10 @@ def build_fact(results: DataFrame) -> DataFrame:
         {
             "id": "_waters_id",
             "taken_at": "taken_at",
-            "sample_date": date,
-            "sample_year": F.year(date),
-            "sample_month": F.month(date),
-            "sample_week": F.weekofyear(date),
+            "sample_date": day,
+            "sample_year": F.year(day),
+            "sample_month": F.month(day),
+            "sample_week": F.weekofyear(day),
             "algal_id": ALGAL.known_id("algal_id"),
             "algal_status_code": ALGAL.status("algal_id"),
             "has_algae_data": ALGAL.flag("algal_id", "bloom", "no_bloom"),

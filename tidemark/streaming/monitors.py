@@ -25,7 +25,9 @@ SPELLS = "mart.sampling_spells"
 
 SPELL_GAP = timedelta(hours=720)
 
-_ALERT_SCHEMA = "_row_id string, id string, taken_at timestamp, alert string, name string, municipality string, region string"
+_ALERT_SCHEMA = (
+    "_row_id string, id string, taken_at timestamp, alert string, name string, municipality string, region string"
+)
 _WINDOW_KEYS = ("region", "water_type", "window_start")
 _WINDOW_SCHEMA = "region string, water_type string, window_start timestamp, " + ", ".join(
     f"{name} bigint" for name in RISK_COUNTS
