@@ -7,6 +7,7 @@ from tests.support import assert_same, land, read_rows, rows_of, run_sql, write_
 from tidemark.cli import main
 from tidemark.jobs import refresh
 from tidemark.jobs.star import BLOOM_MART, DIMENSION, FACT, SEASON_BOUNDS
+from tidemark.sources.tables import SCHEMAS
 from tidemark.warehouse import Warehouse
 
 
@@ -63,6 +64,16 @@ def test_the_mart_job_leaves_the_stored_bounds_alone(spark, messy, location):
     assert_same(after.read(SEASON_BOUNDS), run_sql(messy, "FROM season_bounds"))
 
 
+def test_a_long_lived_refresh_sees_newly_landed_results(spark, messy, tmp_path, warehouse):
+    tables = {name: read_rows(messy, name) for name in SCHEMAS}
+    data_dir = write_tables(tmp_path / "data", **tables | {"result_responses": []})
+    run = refresh.Refresh(warehouse, data_dir)
+    run.run()
+    land(data_dir, "result_responses", tables["result_responses"])
+    run.run(["core_facts", "season_bounds", "mart_analytics"])
+    assert_same(refresh.stored_marts(warehouse), run_sql(messy, "FROM warehouse_full_refresh"))
+
+
 def test_jobs_say_what_they_lack(warehouse, empty):
     with pytest.raises(ValueError, match="Unknown jobs"):
         refresh.Refresh(warehouse, empty).run(["marts"])

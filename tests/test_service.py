@@ -50,10 +50,12 @@ def test_retry_after_is_honoured_but_never_beats_the_throttle():
     assert outcomes == [(3, Reply(200, "{}"))] and sent == [0, 17, 18]
 
 
-@pytest.mark.parametrize("workers", [1, 8, 40])
-def test_all_workers_together_keep_to_eight_requests_a_second(workers):
-    outcomes, sent = ask_in_turn([Reply(404)] * 5, paths=5, workers=workers)
-    assert outcomes == [(1, Reply(404))] * 5 and sent == [number * workers / 8 for number in range(5)]
+@pytest.mark.parametrize(("rate", "workers", "spacing"), [(8, 8, 1), (2.5, 2, 1), (0.25, 1, 4)])
+def test_all_workers_together_keep_to_the_rate(spark, rate, workers, spacing):
+    outcomes, sent = ask_in_turn([Reply(404)] * 5, paths=5, requests_per_second=rate)
+    assert outcomes == [(1, Reply(404))] * 5 and sent == [number * spacing for number in range(5)]
+    requests = spark.range(0, 100, 1, 20).selectExpr("string(id) AS request_path")
+    assert LiveService(HOST, rate).answer(requests).rdd.getNumPartitions() == workers
 
 
 def test_refusals_and_timeouts_become_replies(monkeypatch):

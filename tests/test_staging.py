@@ -30,7 +30,7 @@ def columns_of(record) -> dict:
 
 
 def good_bodies(data_dir: str, kind: str) -> dict[int, dict]:
-    rows = run_sql(data_dir, f"SELECT response_id, body FROM judged_{kind}_responses WHERE good").to_pylist()
+    rows = run_sql(data_dir, f"SELECT response_id, body FROM checked_{kind}_responses WHERE good").to_pylist()
     return {row["response_id"]: json.loads(row["body"]) for row in rows}
 
 

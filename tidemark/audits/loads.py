@@ -22,7 +22,7 @@ def load_completeness(listings: DataFrame, responses: Mapping[str, DataFrame]) -
 
     A history reads a missing site as a deletion, so check this before merging a snapshot.
     """
-    asked = _judged(responses).groupBy("resource", "load_ts", "_waters_id").agg(F.expr("count(doc) > 0 AS good"))
+    asked = _checked(responses).groupBy("resource", "load_ts", "_waters_id").agg(F.expr("count(doc) > 0 AS good"))
     listed = listed_sites(listings)
     outcomes = count_where(
         asked.join(listed.withColumn("listed", F.lit(True)), ["load_ts", "_waters_id"], "left"),
@@ -50,13 +50,13 @@ def response_outcomes(responses: Mapping[str, DataFrame]) -> DataFrame:
     """Per resource and load: how many requests were answered well, and how many failed in each way."""
     outcome = """CASE WHEN doc IS NOT NULL THEN 'good' WHEN status IS NULL THEN 'timeout'
                       WHEN status = 200 THEN 'unreadable_body' ELSE concat('http_', status) END AS outcome"""
-    outcomes = _judged(responses).selectExpr("resource", "load_ts", outcome, "response_id").distinct()
+    outcomes = _checked(responses).selectExpr("resource", "load_ts", outcome, "response_id").distinct()
     counts = count_where(outcomes, ["resource", "load_ts", "outcome"], {"n_responses": "true"})
     whole_load = F.sum("n_responses").over(Window.partitionBy("resource", "load_ts"))
     return counts.withColumn("share_pct", percent("n_responses", whole_load))
 
 
-def _judged(responses: Mapping[str, DataFrame]) -> DataFrame:
+def _checked(responses: Mapping[str, DataFrame]) -> DataFrame:
     """All responses, copies included, with their ``resource`` and a ``doc`` that is null unless they are good."""
     return union_all(
         parse_bodies(landed, "struct<>", keep_copies=True).withColumn("resource", F.lit(resource))
@@ -97,12 +97,14 @@ def find_lost_results(results: DataFrame, responses: DataFrame) -> DataFrame:
     the mark of the first load that delivers it. The loads need not be replayed.
     """
     first_deliveries = result_records(responses, keep_copies=True).groupBy(*SAMPLE_COLUMNS).agg(F.min("load_ts"))
-    records = checkpoint(first_deliveries.toDF(*SAMPLE_COLUMNS, "load_ts")).where("taken_at IS NOT NULL")
+    records = stage(first_deliveries.toDF(*SAMPLE_COLUMNS, "load_ts")).where("taken_at IS NOT NULL")
     marks = advance_marks(records, "taken_at", high_water_mark(results, "taken_at", FIRST_SAMPLE_TIME))
+    # Loads repeat one season of a table that holds decades, so few stored rows need a closer look.
+    mentioned = results.join(splittable(records.select(*SAMPLE_KEY).distinct()), list(SAMPLE_KEY), "left_semi")
     sightings = union_all(
         [
             with_marks(records, marks).selectExpr(*records.columns, "taken_at >= _mark AS stored"),
-            results.selectExpr(*SAMPLE_COLUMNS, "true AS stored"),
+            checkpoint(mentioned.selectExpr(*SAMPLE_COLUMNS, "true AS stored")),
         ]
     )
     lost = (

@@ -1,7 +1,7 @@
 WITH answers AS (
-    SELECT 'profiles' AS resource, load_ts, _waters_id AS id, good FROM judged_profile_responses
-    UNION ALL SELECT 'results', load_ts, _waters_id, good FROM judged_result_responses
-    UNION ALL SELECT 'forecasts', load_ts, _waters_id, good FROM judged_forecast_responses
+    SELECT 'profiles' AS resource, load_ts, _waters_id AS id, good FROM checked_profile_responses
+    UNION ALL SELECT 'results', load_ts, _waters_id, good FROM checked_result_responses
+    UNION ALL SELECT 'forecasts', load_ts, _waters_id, good FROM checked_forecast_responses
 ), expected AS (
     SELECT DISTINCT resource, load_ts, id, true AS listed
     FROM listing_records JOIN (SELECT DISTINCT resource, load_ts FROM answers) USING (load_ts) WHERE id IS NOT NULL

@@ -1,8 +1,8 @@
 WITH answers AS (
-    SELECT 'waters' AS resource, load_ts, status, body, good FROM judged_listing_responses
-    UNION ALL SELECT 'profiles', load_ts, status, body, good FROM judged_profile_responses
-    UNION ALL SELECT 'results', load_ts, status, body, good FROM judged_result_responses
-    UNION ALL SELECT 'forecasts', load_ts, status, body, good FROM judged_forecast_responses
+    SELECT 'waters' AS resource, load_ts, status, body, good FROM checked_listing_responses
+    UNION ALL SELECT 'profiles', load_ts, status, body, good FROM checked_profile_responses
+    UNION ALL SELECT 'results', load_ts, status, body, good FROM checked_result_responses
+    UNION ALL SELECT 'forecasts', load_ts, status, body, good FROM checked_forecast_responses
 )
 SELECT resource, load_ts,
     CASE WHEN good THEN 'good' WHEN status IS NULL THEN 'timeout' WHEN status = 200 THEN 'unreadable_body'

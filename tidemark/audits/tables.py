@@ -59,7 +59,10 @@ def find_repeated_samples(results: DataFrame) -> DataFrame:
 
 
 def constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the raw tables fare under the key and not-null rules that one might expect of them."""
+    """How the raw tables fare under the key and not-null rules that one might expect of them.
+
+    This only reports. To stop a write instead, pass such rules to ``Warehouse.replace``.
+    """
     aliases = "municipality_aliases", read_table(spark, data_dir, "municipality_aliases")
     profiles = "raw_profiles", open_versions(read_table(spark, data_dir, "raw_profiles"))
     classifications = "raw_classifications", read_table(spark, data_dir, "raw_classifications")

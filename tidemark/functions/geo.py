@@ -6,7 +6,6 @@ three dimensions is therefore exact, and needs no special case at the poles or t
 """
 
 import math
-from itertools import product
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -67,12 +66,3 @@ def point_to_cell_sql(point: str, cell: str, side: float) -> str:
 def cell_to_cell_sql(cell: str, other: str, side: float) -> str:
     """The least distance between two cells."""
     return _length_sql(f"greatest(abs({cell}.@ - {other}.@) - 1, 0) * {double_sql(side)}")
-
-
-def eight_cells_sql(corner: str) -> str:
-    """An array of the two by two by two cells whose lowest one is ``corner``."""
-    cells = (
-        f"struct({corner}.x + {dx} AS x, {corner}.y + {dy} AS y, {corner}.z + {dz} AS z)"
-        for dx, dy, dz in product((0, 1), repeat=3)
-    )
-    return f"array({', '.join(cells)})"

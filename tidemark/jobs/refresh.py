@@ -6,8 +6,8 @@ same jobs again.
 
 import logging
 from collections.abc import Callable, Collection
-from dataclasses import dataclass
-from functools import cached_property, partial
+from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,6 +56,7 @@ class Refresh:
     data_dir: str
     seed_file: str | None = None
     incremental: bool = False
+    _tallied: dict[tuple, DataFrame] = field(default_factory=dict, init=False, repr=False)
 
     def run(self, jobs: Collection[str] = DEFAULT_JOBS) -> list[TableReport]:
         """Run the named jobs, each after those of them that it depends on."""
@@ -107,15 +108,19 @@ class Refresh:
 
     def season_bounds(self) -> list[TableReport]:
         """Weekly: derive the seasons from the stored fact and dimension."""
-        return self.warehouse.replace(Replace(SEASON_BOUNDS, build_season_bounds(self._tallies)))
+        return self.warehouse.replace(Replace(SEASON_BOUNDS, build_season_bounds(self._tallies())))
 
     def mart_analytics(self) -> list[TableReport]:
         """Daily: rebuild both marts from the stored fact and dimension, within the stored seasons."""
-        return store_marts(self.warehouse, self._tallies, self.warehouse.read(SEASON_BOUNDS))
+        return store_marts(self.warehouse, self._tallies(), self.warehouse.read(SEASON_BOUNDS))
 
-    @cached_property
     def _tallies(self) -> DataFrame:
-        return checkpoint(weekly_tallies(self.warehouse.read(FACT), self.warehouse.read(DIMENSION)))
+        """Bounds and marts share one pass over the fact, for as long as it and the dimension stay the same."""
+        inputs = (*self.warehouse.parts(FACT), *self.warehouse.parts(DIMENSION))
+        if inputs not in self._tallied:
+            fact, dimension = self.warehouse.read(FACT), self.warehouse.read(DIMENSION)
+            self._tallied = {inputs: checkpoint(weekly_tallies(fact, dimension))}
+        return self._tallied[inputs]
 
     def _input(self, table: str) -> DataFrame:
         return read_table(self.warehouse.spark, self.data_dir, table)

@@ -1,11 +1,13 @@
 """The hand-kept tables of the core schema: geography, municipality aliases and the status code lookups."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.codes import ALGAL, ASSESS, QUALITY_CLASS, WATER_TYPE
+from tidemark.functions.codes import ALGAL, ASSESS, QUALITY_CLASS, WATER_TYPE, Lookup
 from tidemark.jobs.common import open_warehouse
-from tidemark.operators.constraints import enforce, not_null, primary_key, unique
+from tidemark.operators.constraints import not_null, primary_key, unique
 from tidemark.operators.relational import constant_table, union_all
 from tidemark.plans.dimension import GEOGRAPHY_COLUMNS
 from tidemark.sources.tables import CODED_COLUMNS, SCHEMAS, read_municipality_csv, read_table
@@ -30,14 +32,13 @@ def store_geography(warehouse: Warehouse, master: DataFrame, aliases: DataFrame
     """Replace the geography and alias tables, unless a repeated name would multiply the sites joined to it."""
     if aliases is None:
         aliases = constant_table(warehouse.spark, SCHEMAS["municipality_aliases"], KNOWN_ALIASES)
-    enforce(
-        [
-            primary_key(MUNICIPALITIES, master, "municipality"),
-            primary_key(ALIASES, aliases, "source_name"),
-            not_null(ALIASES, aliases, "canonical_name"),
-        ]
-    )
-    return warehouse.replace(Replace(MUNICIPALITIES, master.select(*GEOGRAPHY_COLUMNS)), Replace(ALIASES, aliases))
+    rules = [
+        primary_key(MUNICIPALITIES, master, "municipality"),
+        primary_key(ALIASES, aliases, "source_name"),
+        not_null(ALIASES, aliases, "canonical_name"),
+    ]
+    geography = master.select(*GEOGRAPHY_COLUMNS)
+    return warehouse.replace(Replace(MUNICIPALITIES, geography), Replace(ALIASES, aliases), rules=rules)
 
 
 def load_seed_file(warehouse: Warehouse, csv_path: str, aliases: DataFrame | None = None) -> list[TableReport]:
@@ -45,7 +46,7 @@ def load_seed_file(warehouse: Warehouse, csv_path: str, aliases: DataFrame | Non
     return store_geography(warehouse, read_municipality_csv(warehouse.spark, csv_path), aliases)
 
 
-def store_lookups(warehouse: Warehouse, lookups=LOOKUP_TABLES) -> list[TableReport]:
+def store_lookups(warehouse: Warehouse, lookups: Mapping[Lookup, tuple[str, str]] = LOOKUP_TABLES) -> list[TableReport]:
     """Replace the lookup tables, which give dashboards the labels and display order of each code."""
     rules, writes = [], []
     for lookup, (table, id_column) in lookups.items():
@@ -56,8 +57,7 @@ def store_lookups(warehouse: Warehouse, lookups=LOOKUP_TABLES) -> list[TableRepo
         if lookup.name != QUALITY_CLASS.name:
             rules.append(unique(table, rows, "status_code"))
         writes.append(Replace(table, rows))
-    enforce(rules)
-    return warehouse.replace(*writes)
+    return warehouse.replace(*writes, rules=rules)
 
 
 def code_lookups_refresh(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ WITH stored AS (
     FROM raw_profiles
 ),
 snapshots AS (SELECT DISTINCT content, load_ts FROM profile_records),
-answers AS (SELECT _waters_id, load_ts, bool_or(good) AS answered FROM judged_profile_responses GROUP BY ALL),
+answers AS (SELECT _waters_id, load_ts, bool_or(good) AS answered FROM checked_profile_responses GROUP BY ALL),
 open_at_start AS (SELECT DISTINCT content FROM stored WHERE _valid_to IS NULL),
 steps AS (
     SELECT c.content, l.load_ts, s.load_ts IS NOT NULL AS shown

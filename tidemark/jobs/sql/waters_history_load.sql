@@ -1,6 +1,6 @@
 WITH records AS (SELECT * FROM listing_records),
 loads AS (
-    SELECT load_ts, lag(load_ts) OVER (ORDER BY load_ts) AS previous_load FROM judged_listing_responses
+    SELECT load_ts, lag(load_ts) OVER (ORDER BY load_ts) AS previous_load FROM checked_listing_responses
     WHERE load_ts NOT IN (SELECT load_ts FROM records WHERE id IS NULL)
     GROUP BY load_ts HAVING bool_and(good)
 ),

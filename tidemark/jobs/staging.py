@@ -23,12 +23,14 @@ CLASSIFICATIONS = "staging.profiles__last_four_classifications"
 
 # The list in each resource's body that holds its records. A profile is the body itself.
 _SELECTORS = {"waters": "waters", "profiles": None, "results": "results", "forecasts": "forecasts"}
-_ROOT_LINKS = ("response_id", "_waters_id")
+
+# Our own columns start with an underscore, to stay clear of whatever fields the service sends.
+_ROOT_LINKS = ("_response_id", "_waters_id")
 
 
 def flatten_responses(resource: str, responses: DataFrame) -> DataFrame:
     """The flat records of a resource's good responses, staged by table."""
-    answered = once_each(responses.where("status = 200"))
+    answered = once_each(responses.where("status = 200")).withColumnRenamed("response_id", "_response_id")
     if "_waters_id" not in answered.columns:
         answered = answered.withColumn("_waters_id", F.lit(None).cast("string"))
     records = flat_records(answered, resource, _SELECTORS[resource], [*_ROOT_LINKS, "load_ts"])
@@ -62,14 +64,14 @@ def profile_struct_flatten(spark: SparkSession, data_dir: str, location: str | N
     """Stage the flat profile table, and return it as one row per response and value, spelt as it was sent."""
     records = flatten_responses("profiles", read_table(spark, data_dir, "profile_responses"))
     store_flat_tables(open_warehouse(spark, location), records.where("table_name = 'profiles'"))
-    return long_form(records, "profiles", ["response_id"])
+    return long_form(records, "profiles", ["_response_id"]).withColumnRenamed("_response_id", "response_id")
 
 
 def classification_child_table(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Stage only the profiles' classification lists, and return one row per entry with its response and site."""
     warehouse = open_warehouse(spark, location)
     answers = profile_answers(read_table(spark, data_dir, "profile_responses"))
-    entries = child_rows(answers, "classifications", _ROOT_LINKS)
+    entries = child_rows(answers, "classifications", ["response_id", "_waters_id"])
     warehouse.replace(
         Replace(CLASSIFICATIONS, entries.select("response_id", "_list_idx", "_waters_id", "year", "quality_class_id"))
     )

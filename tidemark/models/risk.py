@@ -40,6 +40,7 @@ _FEATURES = (
     "if(cyanobacteria_risk, 1D, 0D)",
 )
 _RIDGE = 1e-4
+_TOLERANCE = 1e-4
 _DIGITS = 6
 
 
@@ -84,7 +85,7 @@ def _fit_conditions(history: DataFrame) -> tuple[float, tuple[float, ...]]:
     prior = constant_table(history.sparkSession, observed.schema, [([0.0] * len(_FEATURES), y, 1) for y in (0.0, 1.0)])
     # Weeks, bands and traits allow some 100,000 rows at most. In one sorted block, the fit is exactly repeatable.
     training = observed.union(prior).repartition(1).sortWithinPartitions(*observed.columns)
-    regression = LogisticRegression(weightCol="weight", regParam=_RIDGE)
+    regression = LogisticRegression(weightCol="weight", regParam=_RIDGE, tol=_TOLERANCE)
     fitted = regression.fit(training.withColumn("features", array_to_vector("features")))
     return fitted.intercept, tuple(fitted.coefficients.toArray().tolist())
 

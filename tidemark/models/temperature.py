@@ -43,9 +43,9 @@ class TemperatureModel:
 
 
 def fit_temperature_model(readings: DataFrame, celsius: str, dimension: DataFrame) -> TemperatureModel:
-    """Learn the column ``celsius`` from fact rows, in two passes over them."""
+    """Learn the column ``celsius`` from the fact rows in which it is not null, in two passes."""
     totals, mean = stage_measuring(
-        readings.groupBy(*_PERIOD).agg(F.sum(celsius).alias("total"), F.count("*").alias("n")),
+        readings.groupBy(*_PERIOD).agg(F.sum(celsius).alias("total"), F.count(celsius).alias("n")),
         F.coalesce(F.try_divide(F.sum("total"), F.sum("n")), F.lit(FALLBACK_CELSIUS)),
     )
     total, n, same_week = F.col("total"), F.col("n"), Window.partitionBy("sample_week")
@@ -56,7 +56,7 @@ def fit_temperature_model(readings: DataFrame, celsius: str, dimension: DataFram
     residuals = (
         _with_seasonal(readings, mean, periods)
         .groupBy("id")
-        .agg(F.sum(F.col(celsius) - F.col("seasonal")).alias("total"), F.count("*").alias("n"))
+        .agg(F.sum(F.col(celsius) - F.col("seasonal")).alias("total"), F.count(celsius).alias("n"))
     )
     areas = dimension.groupBy("id").agg(F.expr("max(struct(nuts2_name, water_type_id)) AS area"))
     sites = checkpoint(residuals.join(areas, "id", "full").fillna({"total": 0.0, "n": 0}))
@@ -91,7 +91,8 @@ def fill_temperatures(fact: DataFrame, dimension: DataFrame) -> DataFrame:
     samples = fact.withColumn("measured_temp", plausible_temperature(F.col("water_temp"))).selectExpr(
         "_row_id", "id", *_PERIOD, role, "measured_temp"
     )
-    model = fit_temperature_model(samples.where("role = 'train'"), "measured_temp", dimension)
+    training = samples.withColumn("known_temp", F.expr("if(role = 'train', measured_temp, NULL)"))
+    model = fit_temperature_model(training, "known_temp", dimension)
     return model.predict(samples, "predicted_temp").selectExpr(
         "_row_id", "role", "measured_temp", "predicted_temp", "coalesce(measured_temp, predicted_temp) AS filled_temp"
     )

@@ -34,12 +34,8 @@ def nearest(
     reach = geo.chord_km(radius_km) + geo.RESOLUTION_KM
     side = 2 * reach
     members = targets.selectExpr("struct(*) AS member")
-    corner = geo.per_axis_sql(f"floor((point.@ - reach) / {geo.double_sql(side)})")
-    searches = (
-        origins.select("id", "point", F.lit(reach).alias("reach"))
-        .withColumn("corner", F.expr(corner))
-        .selectExpr("id", "point", "reach", f"explode({geo.eight_cells_sql('corner')}) AS cell")
-    )
+    lowest, highest = (f"floor((point.@ {sign} reach) / {geo.double_sql(side)})" for sign in "-+")
+    searches = _for_each_cell(origins.select("id", "point", F.lit(reach).alias("reach")), "cell", lowest, highest)
     chord = geo.chord_sql("point", "target.point")
     closest = f"""slice(sort_array(transform(
         filter(members, target -> {chord} <= reach),
@@ -85,6 +81,13 @@ def with_clusters(
     return labelled.selectExpr(*points.columns, "coalesce(component, node) AS cluster")
 
 
+def _for_each_cell(rows: DataFrame, name: str, lowest: str, highest: str) -> DataFrame:
+    """Repeat each row for every cell between two corners, given as SQL in which ``@`` stands for the axis."""
+    for axis in geo.AXES:
+        rows = rows.selectExpr("*", f"explode(sequence({lowest}, {highest})) AS _@".replace("@", axis))
+    return rows.selectExpr("* EXCEPT (_x, _y, _z)", f"{geo.per_axis_sql('_@')} AS {name}")
+
+
 def _listed_cells(filed: DataFrame, keys: Sequence[str], side: float, capacity: int, identity: str) -> DataFrame:
     """Per cell: some ``members``, and whether it is ``crowded``, so that more may remain than are listed.
 
@@ -153,12 +156,9 @@ def _node_links(spots: DataFrame, side: float, reach: float, max_days: int, capa
 def _neighbouring_cells(cells: DataFrame, next_period: bool) -> DataFrame:
     """Pair, once each, the cells ``a`` and ``b`` that may lie within two steps on every axis.
 
-    Those lie in eight blocks of four cells a side, which takes 8 lookups per cell instead of 124.
+    They meet in blocks of eight cells a side, which takes three or four lookups per cell instead of 124.
     """
-    residents = cells.selectExpr(f"{geo.per_axis_sql('shiftright(cell.@, 2)')} AS block", "period", "struct(*) AS b")
-    visitors = (
-        cells.selectExpr(f"{geo.per_axis_sql('shiftright(cell.@ - 2, 2)')} AS corner", "struct(*) AS a")
-        .selectExpr(f"explode({geo.eight_cells_sql('corner')}) AS block", "a")
-        .selectExpr("block", f"explode(sequence(a.period, a.period + {int(next_period)})) AS period", "a")
-    )
+    residents = cells.selectExpr(f"{geo.per_axis_sql('shiftright(cell.@, 3)')} AS block", "period", "struct(*) AS b")
+    visitors = cells.selectExpr(f"explode(sequence(period, period + {int(next_period)})) AS period", "struct(*) AS a")
+    visitors = _for_each_cell(visitors, "block", "shiftright(a.cell.@ - 2, 3)", "shiftright(a.cell.@ + 2, 3)")
     return visitors.join(residents, ["block", "period"]).where("a.period < b.period OR a.cell < b.cell")

@@ -97,28 +97,33 @@ def seconds_to_wait(retry_after: str | None) -> float | None:
 
 @dataclass(frozen=True)
 class LiveService:
-    """Asks one host from ``workers`` tasks, each of which keeps to its share of the request rate.
+    """Asks one host from one task per allowed request a second, each of which sends one a second at most.
 
-    Retries count against the rate too. Run it without speculative execution, which would add tasks.
+    No second then holds too many requests, retries included, and the tasks need not talk to each other.
     """
 
     base_url: str
     requests_per_second: float = 8.0
     timeout_s: float = 30.0
-    workers: int = 8
     policy: RetryPolicy = RetryPolicy()
     transport: Callable[[str, float], Reply] = http_get
     sleep: Callable[[float], None] = time.sleep
     clock: Callable[[], float] = time.monotonic
 
+    @property
+    def workers(self) -> int:
+        return max(1, int(self.requests_per_second))
+
     def answer(self, requests: DataFrame) -> DataFrame:
+        if requests.sparkSession.conf.get("spark.speculation", "false") == "true":
+            raise RuntimeError("Turn spark.speculation off: speculative tasks would exceed the request rate")
         schema = StructType([*requests.schema, *StructType.fromDDL(_ANSWER)])
         return requests.repartition(self.workers, "request_path").mapInArrow(self._answer_batches, schema)
 
     def ask(self, path: str) -> tuple[int, Reply]:
         """The number of attempts that ``path`` took, and the last reply. Returns when the next may be sent."""
         url = f"{self.base_url.rstrip('/')}/{quote(path, safe='/?=')}"
-        spacing = self.workers / self.requests_per_second
+        spacing = max(1.0, 1 / self.requests_per_second)
         attempt = 0
         while True:
             attempt += 1

@@ -4,4 +4,4 @@ SELECT
         THEN TRY_CAST(record ->> 'validAt' AS TIMESTAMPTZ) END AS valid_at,
     record ->> 'waterTemp' AS water_temp,
     (record ->> 'windSpeed')::DOUBLE AS wind_speed
-FROM judged_forecast_responses AS r, unnest(json_extract(if(good, body, NULL), '$.forecasts[*]')) AS e(record)
+FROM checked_forecast_responses AS r, unnest(json_extract(if(good, body, NULL), '$.forecasts[*]')) AS e(record)

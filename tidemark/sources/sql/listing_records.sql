@@ -9,5 +9,5 @@ SELECT
     CASE WHEN (record ->> 'bathingWater') IS NULL THEN 'no_object'
          WHEN (record ->> '$.bathingWater.id') IS NULL THEN 'no_id'
          WHEN (record ->> '$.bathingWater.id') = '' THEN 'empty_id' END AS problem
-FROM judged_listing_responses AS r,
+FROM checked_listing_responses AS r,
     unnest(json_extract(if(good, body, NULL), '$.waters[*]')) WITH ORDINALITY AS e(record, position)

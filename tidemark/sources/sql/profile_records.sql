@@ -12,5 +12,5 @@ SELECT load_ts, {
     entries: coalesce(
         json_transform(doc -> 'lastFourClassifications', '[{"year": "BIGINT", "qualityClassId": "BIGINT"}]'), [])
 } AS content
-FROM (SELECT *, if(good, body, NULL) AS doc FROM judged_profile_responses)
+FROM (SELECT *, if(good, body, NULL) AS doc FROM checked_profile_responses)
 WHERE good

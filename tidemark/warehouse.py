@@ -9,7 +9,7 @@ import copy
 import logging
 import threading
 import uuid
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 from tidemark.files import Folder
 from tidemark.functions.text import quote_name
 from tidemark.manifest import Manifest, Table
+from tidemark.operators.constraints import Rule, enforce
 from tidemark.operators.evolution import conforming_expressions
 from tidemark.operators.relational import constant_table, union_all
 from tidemark.parallel import run_together
@@ -162,8 +163,10 @@ class Warehouse:
             manifest.bookmarks.update(bookmarks or {})
         return {write.table: row_count for write, (_, row_count) in zip(writes, written)}
 
-    def replace(self, *writes: Replace) -> list[TableReport]:
-        """Commit whole tables and report on each."""
+    def replace(self, *writes: Replace, rules: Sequence[Rule] = ()) -> list[TableReport]:
+        """Commit whole tables and report on each. If one of the ``rules`` is broken, nothing is written."""
+        if rules:
+            enforce(rules)
         self.commit(*writes)
         return [self.report(write.table) for write in writes]
 
