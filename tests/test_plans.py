@@ -102,6 +102,14 @@ def test_a_salted_join_spreads_the_hot_key_without_help_from_spark(spark, skewed
     assert largest_share(salted) < 0.1 < 0.3 < largest_share(plain)
 
 
+def test_by_default_a_key_is_hot_if_it_outweighs_an_average_task(spark, configure):
+    rows = spark.range(1_200_000).selectExpr("CASE WHEN id % 3 = 0 THEN -1 WHEN id % 12 = 1 THEN -2 ELSE id END AS key")
+    assert hot_keys(rows, "key") == [-1]
+    configure({"spark.sql.shuffle.partitions": "32"})
+    assert hot_keys(rows, "key") == [-1, -2]
+    assert hot_keys(spark.range(100).selectExpr("1 AS key"), "key") == []
+
+
 def test_a_join_to_an_aggregate_is_split_once_made_splittable(skewed):
     sizes = skewed.groupBy("key").count()
     assert largest_share(skewed.join(splittable(sizes), "key")) < 0.1 < 0.3 < largest_share(skewed.join(sizes, "key"))

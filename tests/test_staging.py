@@ -81,6 +81,29 @@ def test_values_are_spelt_as_sent_and_deep_objects_stay_whole(spark, tmp_path, l
     }
 
 
+def test_text_that_looks_like_json_is_not_mistaken_for_it(spark, tmp_path, location):
+    tricky = ['x: 1.50, "y":null', "back\\", '{"a":null}', "[1.0]", "-0", "true", "$1 " * 20_000]
+    deep = {f"k{number}": text for number, text in enumerate(tricky)} | {'"z":null,': 0.5}
+    body = json.dumps({**deep, "a": {"b": {"c": {"d": {"e": {"first": None, **deep, "last": None}}}}}})
+    numbers = [f'{{"n": {number}}}' for number in ("-0", "10", "100.0", "1" + "0" * 40, "2e-0")]
+    flat = rows_of(staged(spark, tmp_path, location, body, *numbers, job=profile_struct_flatten))
+    whole = json.dumps(deep, separators=",:", sort_keys=True)
+    assert {name: value for _, name, value in flat if name != "n"} == deep | {'"z":null,': "0.5", "a__b__c__d__e": whole}
+    assert [f'{{"n": {value}}}' for _, name, value in flat if name == "n"] == numbers
+
+
+def test_one_key_may_hold_text_an_object_or_a_list(spark, tmp_path, location):
+    bodies = [{"x": "text"}, {"x": {"y": 1}}, {"x": [True, {"z": 2}]}, {"x": {}}, {"x": 7}]
+    assert rows_of(staged(spark, tmp_path, location, *bodies)) == [
+        ("profiles", "x", 5, 2),
+        ("profiles", "x__y", 5, 1),
+        ("profiles__x", "value", 2, 1),
+        ("profiles__x", "z", 2, 1),
+    ]
+    flat = profile_struct_flatten(spark, str(tmp_path / "data"))
+    assert [row[1:] for row in rows_of(flat)] == [("x", "text"), ("x__y", "1"), ("x", "7")]
+
+
 def test_columns_get_the_narrowest_type_that_holds_all_their_values(spark, tmp_path, location):
     first = {"n": 1, "x": 1, "code": 1, "when": "2025-07-01T14:00:00+02:00", "huge": 2**63, "odd `key`.": True}
     second = {"n": -(2**63), "x": 0.5, "code": "L1", "day": "2025-02-30T00:00:00Z"}

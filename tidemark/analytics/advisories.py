@@ -5,16 +5,20 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.intervals import totals_during
-from tidemark.operators.relational import top_per_group
+from tidemark.functions.times import hours_between
+from tidemark.operators.intervals import first_covered, totals_during
+from tidemark.operators.relational import one_row_each, top_per_group
 from tidemark.operators.skew import hot_keys
 from tidemark.plans.dimension import read_sites_with_geography
-from tidemark.plans.fact import DEFAULT_AS_OF, in_years, latest_findings, read_fact
+from tidemark.plans.fact import DEFAULT_AS_OF, findings, in_years, latest_findings, read_fact
 from tidemark.scratch import stage_measuring
 from tidemark.sources.listings import listed_advisories
 from tidemark.sources.responses import newest_load
 from tidemark.sources.tables import read_table
 
+# The advisory types that answer each finding: 1 is for bacteria, 2 for algae and 3 for the whole season.
+ANSWERING_TYPES = {"bacteria_fail": (1, 3), "bloom": (2, 3)}
+
 
 def advisories_in_force(listings: DataFrame, dimension: DataFrame) -> DataFrame:
     """The distinct advisories that were in force when the newest listing was fetched, with their place."""
@@ -24,11 +28,7 @@ def advisories_in_force(listings: DataFrame, dimension: DataFrame) -> DataFrame:
 
 def findings_under_advisories(listings: DataFrame, fact: DataFrame) -> DataFrame:
     """Every advisory ever listed, ending as last reported, with the samples taken while it was in force."""
-    last_word = [F.desc("load_ts"), F.desc_nulls_last("ends_at")]
-    latest = top_per_group(listed_advisories(listings), ["id", "type_id", "starts_at"], last_word)
-    advisories, first_start = stage_measuring(
-        latest.select("id", "type_id", "starts_at", "ends_at"), F.min(F.unix_micros("starts_at"))
-    )
+    advisories, first_start = stage_measuring(_as_last_reported(listings), F.min(F.unix_micros("starts_at")))
     # Listings reach back a season and samples decades, so this lets the scan skip most of them.
     samples = fact.where(F.col("taken_at") >= F.timestamp_micros(F.lit(first_start).cast("long"))).selectExpr(
         "id", "taken_at", "1 AS n_samples", "int(is_bloom) AS n_blooms", "int(is_bacteria_fail) AS n_fails"
@@ -43,6 +43,25 @@ def unadvised_sites(listings: DataFrame, fact: DataFrame, dimension: DataFrame)
     return unsafe.join(_in_force(listings).select("id").distinct(), "id", "left_anti").join(places, "id")
 
 
+def advisory_delays(listings: DataFrame, fact: DataFrame) -> DataFrame:
+    """For each bloom and each failed test: from when an advisory of a fitting type was in force, if ever.
+
+    The delay is zero if one was in force already when the sample was taken.
+    """
+    fitting = {finding: {"fits": F.col("type_id").isin(*types)} for finding, types in ANSWERING_TYPES.items()}
+    answers = _as_last_reported(listings).select("*", one_row_each("finding", fitting)).where("fits")
+    topic = F.concat_ws(":", "finding", "id")
+    events, answers = findings(fact).withColumn("topic", topic), answers.withColumn("topic", topic)
+    advised = first_covered(events, "taken_at", answers, "starts_at", "ends_at", "topic", output="advised_at")
+    return advised.drop("topic").withColumn("hours_to_advisory", hours_between("taken_at", "advised_at"))
+
+
+def _as_last_reported(listings: DataFrame) -> DataFrame:
+    last_word = [F.desc("load_ts"), F.desc_nulls_last("ends_at")]
+    latest = top_per_group(listed_advisories(listings), ["id", "type_id", "starts_at"], last_word)
+    return latest.select("id", "type_id", "starts_at", "ends_at")
+
+
 def _in_force(listings: DataFrame) -> DataFrame:
     advisories = listed_advisories(newest_load(listings))
     return advisories.where("starts_at <= load_ts AND (ends_at IS NULL OR ends_at > load_ts)").drop("load_ts")
@@ -64,3 +83,9 @@ def unsafe_sites_without_advisory(spark: SparkSession, data_dir: str, as_of: dat
     this_year = in_years(read_fact(spark, data_dir), as_of.year, as_of.year)
     listings = read_table(spark, data_dir, "listing_responses")
     return unadvised_sites(listings, this_year, read_sites_with_geography(spark, data_dir))
+
+
+def advisory_response_times(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """How long it took until bathers were told about each of this year's blooms and failed tests."""
+    this_year = in_years(read_fact(spark, data_dir), as_of.year, as_of.year)
+    return advisory_delays(read_table(spark, data_dir, "listing_responses"), this_year)

@@ -6,22 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.times import MICROS_PER_HOUR
-from tidemark.operators.quantiles import interpolated_percentile, with_cumulative_counts
+from tidemark.operators.quantiles import interpolated_percentile, nearest_rank_percentile, with_cumulative_counts
 from tidemark.operators.relational import one_row_each
 from tidemark.operators.running import up_to_each_time
 from tidemark.operators.skew import hot_keys, salted_join
 from tidemark.operators.tallies import count_where
 from tidemark.plans.dimension import read_sites_with_geography
 from tidemark.plans.fact import DEFAULT_AS_OF, in_years, read_fact
+from tidemark.scratch import stage
 
 INDICATORS = ("ecoli", "enterococci")
 ASSESSMENT_SEASONS = 4
 GEOMEAN_HOURS = 720
 MIN_TREND_YEARS = 5
 
-# A sketched quantile is off by at most one in this many of the ranks.
-SKETCH_ACCURACY = 2_000
-
 _LOG_UNITS = 10**15
 
 
@@ -52,20 +50,26 @@ def site_percentiles(fact: DataFrame) -> DataFrame:
 
 
 def regional_quantiles(fact: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Quantiles per region, year and indicator, from sketches of bounded size that merge across tasks."""
-    regions = dimension.selectExpr("id", "nuts2_name AS region")
-    pairs = salted_join(fact, regions, "id", hot_keys(fact, "id"), spread_by="_row_id", how="inner")
-    percentiles = (50, 90, 95, 99)
-    summaries = (
-        bacteria_counts(pairs, "region", "sample_year")
-        .groupBy("region", "sample_year", "indicator")
+    """Quantiles per region, year and indicator. Each is a count that occurs in its group.
+
+    Counts are whole numbers that repeat heavily, so a histogram of them is smaller than a sketch would be.
+    It also takes weights: a site that the dimension repeats multiplies its counts instead of its rows.
+    """
+    keys = ["region", "sample_year", "indicator"]
+    regions = dimension.groupBy("id", F.col("nuts2_name").alias("region")).agg(F.count("*").alias("copies"))
+    # Staged, the regions have a known size, so Spark can decide to broadcast them before it shuffles the samples.
+    placed = salted_join(fact, stage(regions), "id", hot_keys(fact, "id"), spread_by="_row_id", how="inner")
+    counts = bacteria_counts(placed, "region", "sample_year", "copies")
+    histogram = counts.groupBy(*keys, "value").agg(F.sum("copies").alias("n"))
+    return (
+        with_cumulative_counts(histogram, keys, "value", "n")
+        .groupBy(*keys)
         .agg(
-            F.expr("count(*) AS n_values"),
-            F.expr("max(value) AS max_count"),
-            F.percentile_approx("value", [p / 100 for p in percentiles], SKETCH_ACCURACY).alias("sketch"),
+            F.sum("n").alias("n_values"),
+            F.max("value").alias("max_count"),
+            *(nearest_rank_percentile("value", p).alias(f"p{p}") for p in (50, 90, 95, 99)),
         )
     )
-    return summaries.withColumns({f"p{p}": F.get("sketch", i) for i, p in enumerate(percentiles)}).drop("sketch")
 
 
 def rolling_geomean(fact: DataFrame, hours: int = GEOMEAN_HOURS) -> DataFrame:

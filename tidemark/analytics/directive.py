@@ -1,4 +1,4 @@
-"""Quality classes worked out from the samples by the EU Bathing Water Directive (2006/7/EC, annexes I and II).
+"""The samples measured against the EU Bathing Water Directive (2006/7/EC): quality classes and sampling plans.
 
 Authorities may discard samples from short-term pollution, which the data does not mark. A class that
 differs from the official one is therefore a reason to look, not proof of an error.
@@ -9,22 +9,29 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.analytics.counts import INDICATORS, assessment_period
+from tidemark.analytics.counts import ASSESSMENT_SEASONS, INDICATORS, assessment_period
 from tidemark.analytics.quality_classes import read_yearly_classes
 from tidemark.functions.codes import QUALITY_CLASS
 from tidemark.plans.dimension import read_sites
-from tidemark.plans.fact import DEFAULT_AS_OF, read_fact
+from tidemark.plans.fact import DEFAULT_AS_OF, in_years, read_fact
 
 MIN_SAMPLES = 16
 
 # Standard deviations above the mean logarithm at which the directive puts each percentile.
 Z_SCORES = {90: 1.282, 95: 1.65}
 
-# Per class, best first: the percentile that is tested, and its limits per 100 ml for E. coli and enterococci.
+# Annex I, best class first: the percentile that is tested, and its limits per 100 ml for E. coli and enterococci.
 INLAND_LIMITS = {"excellent": (95, 500, 200), "good": (95, 1000, 400), "satisfactory": (90, 900, 330)}
 COASTAL_LIMITS = {"excellent": (95, 250, 100), "good": (95, 500, 200), "satisfactory": (90, 500, 185)}
 COASTAL_TYPES = ("sea", "delta")
 
+# Annex IV: sampling days that a season needs, the one before it included, and the most days between two of them.
+MIN_SAMPLING_DAYS, MIN_SAMPLING_DAYS_IF_SHORT, SHORT_SEASON_DAYS = 4, 3, 56
+MAX_GAP_DAYS = 31
+
+# The bathing season that plans are checked against unless another is given: 21 June to 20 August.
+SEASON_OPENS, SEASON_DAYS = (6, 21), 61
+
 
 def assess_sites(period: DataFrame, dimension: DataFrame, official: DataFrame) -> DataFrame:
     """Per current site of known water type with samples in ``period``: percentiles, class and official class.
@@ -63,6 +70,54 @@ def _best_class(limits: dict[str, tuple[int, int, int]]) -> Column:
     return F.expr(f"CASE {branches} ELSE 'poor' END")
 
 
+def check_sampling_plans(
+    fact: DataFrame,
+    dimension: DataFrame,
+    years: range,
+    opens: tuple[int, int] = SEASON_OPENS,
+    season_days: int = SEASON_DAYS,
+) -> DataFrame:
+    """Per current EU-designated site and year, sampled or not: whether bacteria were tested as often as required.
+
+    A season needs a test in the month before it opens, enough sampling days, and no gap of more than a
+    month from then until its last day. ``opens`` is a month and a day.
+    """
+    day = F.datediff("sample_date", F.make_date("sample_year", *map(F.lit, opens)))
+    sampled = (
+        in_years(fact, years[0], years[-1])
+        .where("has_bacteria_data")
+        .select("id", "sample_year", day.alias("day"))
+        .where(F.col("day").between(-MAX_GAP_DAYS, season_days - 1))
+        .groupBy("id", "sample_year")
+        .agg(
+            F.expr("max(day) FILTER (WHERE day < 0) AS day_before"),
+            F.expr("sort_array(collect_set(day) FILTER (WHERE day >= 0)) AS days"),
+        )
+    )
+    sites = dimension.where("is_eu_designated").select("id").distinct()
+    due = sites.withColumn("sample_year", F.explode(F.lit(list(years))))
+
+    days, tested_before = F.coalesce("days", F.array()), F.isnotnull("day_before")
+    gap_starts = F.array_prepend(days, F.coalesce("day_before", F.lit(0)))
+    longest_gap = F.array_max(F.zip_with(gap_starts, F.array_append(days, season_days - 1), lambda a, b: b - a))
+    n_days = F.size(days) + tested_before.cast("int")
+    required = MIN_SAMPLING_DAYS if season_days > SHORT_SEASON_DAYS else MIN_SAMPLING_DAYS_IF_SHORT
+    return due.join(sampled, ["id", "sample_year"], "left").select(
+        "id",
+        "sample_year",
+        tested_before.alias("tested_before_season"),
+        n_days.alias("n_sampling_days"),
+        longest_gap.alias("longest_gap_days"),
+        (tested_before & (n_days >= required) & (longest_gap <= MAX_GAP_DAYS)).alias("compliant"),
+    )
+
+
+def sampling_plan_compliance(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Which EU bathing waters were monitored as required in each season that their next class rests on."""
+    years = range(as_of.year - ASSESSMENT_SEASONS, as_of.year)
+    return check_sampling_plans(read_fact(spark, data_dir), read_sites(spark, data_dir), years)
+
+
 def directive_quality_classes(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """The class that each site's last four full seasons earn it, beside the one published for last year."""
     official = read_yearly_classes(spark, data_dir).where(F.col("year") == as_of.year - 1)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.times import MICROS_PER_HOUR
+from tidemark.functions.times import hours_between
 from tidemark.operators.running import over_earlier_rows
 from tidemark.operators.skew import hot_keys
 from tidemark.plans.fact import read_fact
@@ -47,14 +47,14 @@ def recovery_after_fails(fact: DataFrame) -> DataFrame:
     return (
         tests.where("is_bacteria_fail")
         .join(sequels.where("failed"), ["id", "backwards"])
-        .selectExpr(
+        .select(
             "_row_id",
             "id",
             "taken_at",
             "resampled_at",
             "cleared_at",
-            f"(unix_micros(resampled_at) - unix_micros(taken_at)) / {MICROS_PER_HOUR} AS hours_to_resample",
-            f"(unix_micros(cleared_at) - unix_micros(taken_at)) / {MICROS_PER_HOUR} AS hours_to_clear",
+            hours_between("taken_at", "resampled_at").alias("hours_to_resample"),
+            hours_between("taken_at", "cleared_at").alias("hours_to_clear"),
         )
     )
 

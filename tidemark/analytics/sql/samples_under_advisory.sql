@@ -1,10 +1,5 @@
-WITH advisories AS (
-    SELECT id, type_id, starts_at, max(ends_at) AS ends_at
-    FROM (SELECT * FROM listed_advisories QUALIFY load_ts = max(load_ts) OVER (PARTITION BY id, type_id, starts_at))
-    WHERE starts_at IS NOT NULL GROUP BY ALL
-)
 SELECT a.*, count(f.id) AS n_samples,
     count(*) FILTER (is_bloom) AS n_blooms, count(*) FILTER (is_bacteria_fail) AS n_fails
-FROM advisories AS a
+FROM last_reported_advisories AS a
 LEFT JOIN fact_water_samples AS f ON f.id = a.id AND starts_at <= taken_at AND taken_at < coalesce(ends_at, 'infinity')
 GROUP BY ALL

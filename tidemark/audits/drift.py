@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.inference import field_types
+from tidemark.operators.inference import NESTED_KINDS, leaves
 from tidemark.sources.results import untyped_result_records
 from tidemark.sources.tables import read_table
 
 
 def field_history(records: DataFrame) -> DataFrame:
     """Per field and type of untyped records: how often and in which loads it came, and if the field has others."""
+    inferred_type = F.when(F.col("kind").isin(*NESTED_KINDS), "json").otherwise(F.col("kind"))
     return (
-        field_types(records, "record", ["load_ts"])
-        .groupBy("field", "inferred_type")
+        leaves(records, ["load_ts"])
+        .groupBy(F.get("path", 0).alias("field"), inferred_type.alias("inferred_type"))
         .agg(
             F.expr("count(*) AS n_values"),
             F.expr("min(load_ts) AS first_load_ts"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.numbers import percent
-from tidemark.operators.cursor import advance_marks, high_water_mark, with_marks
+from tidemark.operators.cursor import advance_marks, high_water_mark
 from tidemark.operators.relational import union_all
 from tidemark.operators.skew import splittable
 from tidemark.operators.tallies import count_where
@@ -103,7 +103,7 @@ def find_lost_results(results: DataFrame, responses: DataFrame) -> DataFrame:
     mentioned = results.join(splittable(records.select(*SAMPLE_KEY).distinct()), list(SAMPLE_KEY), "left_semi")
     sightings = union_all(
         [
-            with_marks(records, marks).selectExpr(*records.columns, "taken_at >= _mark AS stored"),
+            records.withColumn("stored", F.col("taken_at") >= marks.met_by("load_ts")),
             checkpoint(mentioned.selectExpr(*SAMPLE_COLUMNS, "true AS stored")),
         ]
     )

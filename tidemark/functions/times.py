@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
 MICROS_PER_HOUR = 3_600_000_000
+END_OF_TIME_MICROS = 2**63 - 1
 
 # Date, "T", time with an optional fraction, then "Z" or an offset. Valid in Java and in Python.
 INSTANT_PATTERN = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-](?:0\d|1[0-7])(?::?[0-5]\d)?)"
@@ -28,6 +29,10 @@ def utc_midnight(date: Column | str) -> Column:
     return F.timestamp_seconds(F.unix_date(date).cast("long") * SECONDS_PER_DAY)
 
 
+def hours_between(earlier: str, later: str) -> Column:
+    return (F.unix_micros(later) - F.unix_micros(earlier)) / MICROS_PER_HOUR
+
+
 def new_year(year: int) -> datetime:
     return datetime(year, 1, 1, tzinfo=UTC)
 

@@ -151,6 +151,15 @@ def core_facts_refresh(spark: SparkSession, data_dir: str, location: str | None
     return warehouse.read(FACT)
 
 
+def core_intermediate_refresh(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Run the weekly season job, and return the stored bounds. A new warehouse gets its fact and dimension first."""
+    warehouse = open_warehouse(spark, location)
+    builders = {MUNICIPALITIES: "seed_data", DIMENSION: "core_dimensions", FACT: "core_facts"}
+    missing = [job for table, job in builders.items() if not warehouse.exists(table)]
+    Refresh(warehouse, data_dir).run([*missing, "season_bounds"])
+    return warehouse.read(SEASON_BOUNDS)
+
+
 def mart_analytics_refresh(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Run the daily mart job, and return both stored marts.
 

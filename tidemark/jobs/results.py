@@ -7,19 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from tidemark.functions.lineage import content_id
 from tidemark.functions.numbers import parse_number
 from tidemark.functions.text import snake_case
 from tidemark.functions.times import parse_instant, utc_date
+from tidemark.functions.variants import member_at
 from tidemark.jobs.common import LOADS_PER_COMMIT, commit_loads, open_warehouse, pending_loads, start_from
 from tidemark.operators.cursor import advance_marks, high_water_mark, new_records
 from tidemark.operators.evolution import conforming_expressions
-from tidemark.operators.inference import MAX_COLUMNS, collect_fields, column_type, field_types, typed_field
+from tidemark.operators.inference import MAX_COLUMNS, collect_fields, column_type, field_kinds
 from tidemark.operators.nested import require_distinct_names
 from tidemark.operators.relational import project, top_per_group
 from tidemark.operators.upsert import upsert_with_action
 from tidemark.scratch import checkpoint
-from tidemark.sources.results import FIRST_SAMPLE_TIME, result_records, untyped_result_records
+from tidemark.sources.results import FIRST_SAMPLE_TIME, result_records, untyped_result_records, with_sample_id
 from tidemark.sources.tables import SAMPLE_COLUMNS, SAMPLE_KEY, SCHEMAS, read_table
 from tidemark.warehouse import Append, ReplaceParts, Warehouse
 
@@ -54,12 +54,12 @@ def load_results(warehouse: Warehouse, responses: DataFrame, loads_per_commit: i
         mark = datetime.fromisoformat(saved) if saved else high_water_mark(stored, "taken_at", FIRST_SAMPLE_TIME)
 
         taken_at = F.col("taken_at")
-        # Most records repeat old samples, so copies of a response are dropped only after those are gone.
         parsed = result_records(loads.responses, keep_copies=True, keep_failed=True)
-        records = checkpoint(parsed.where(F.coalesce(taken_at >= mark, F.lit(True))).distinct())
+        records = checkpoint(parsed.where(F.coalesce(taken_at >= mark, F.lit(True))))
         marks = advance_marks(records, "taken_at", mark)
-        at_mark = stored.where(taken_at == mark).select(content_id(*SAMPLE_COLUMNS).alias("_row_id"))
-        fresh = new_records(records, "taken_at", marks, at_mark)
+        at_mark = with_sample_id(stored.where(taken_at == mark))
+        # Most records repeat old samples, so copies of a response are dropped only after those are gone.
+        fresh = new_records(with_sample_id(records), "taken_at", marks, at_mark).distinct()
         rejected = records.where(taken_at.isNull()).selectExpr(
             "*", "if(_list_idx IS NULL, 'failed_response', 'no_sampling_time') AS reason", "taken_at_text AS detail"
         )
@@ -103,7 +103,7 @@ def upsert_results(
 def archive_results(warehouse: Warehouse, responses: DataFrame, loads_per_commit: int = LOADS_PER_COMMIT) -> None:
     """Append every record with all its fields. Each load is stored under the types inferred from it alone."""
     for loads in pending_loads(warehouse, ARCHIVE, responses, loads_per_commit):
-        records = untyped_result_records(loads.responses)
+        records = checkpoint(untyped_result_records(loads.responses))
         writes = [
             Append(ARCHIVE, _typed_records(records.where(F.col("load_ts").isin(times)), dict(fields)))
             for fields, times in _loads_by_fields(records, loads.times).items()
@@ -112,9 +112,8 @@ def archive_results(warehouse: Warehouse, responses: DataFrame, loads_per_commit
 
 
 def _loads_by_fields(records: DataFrame, times: list[datetime]) -> dict[tuple, list[datetime]]:
-    census = field_types(records, "record", ["load_ts"]).distinct().groupBy("load_ts", "field")
     fields_of = {time: [] for time in times}
-    for load, field, kinds in collect_fields(census.agg(F.collect_list("inferred_type")), MAX_COLUMNS * len(times)):
+    for load, (field,), kinds in collect_fields(field_kinds(records, by=["load_ts"]), MAX_COLUMNS * len(times)):
         fields_of[load.astimezone(UTC)].append((field, column_type(kinds)))
     alike = defaultdict(list)
     for time, fields in fields_of.items():
@@ -125,7 +124,7 @@ def _loads_by_fields(records: DataFrame, times: list[datetime]) -> dict[tuple, l
 def _typed_records(records: DataFrame, fields: dict[str, DataType]) -> DataFrame:
     links = StructType.fromDDL(_ARCHIVE_LINKS).names
     require_distinct_names([(link, "a link column") for link in links] + [(snake_case(key), key) for key in fields])
-    typed = {snake_case(key): typed_field("record", key, data_type) for key, data_type in fields.items()}
+    typed = {snake_case(key): member_at("record", [key]).cast(data_type) for key, data_type in fields.items()}
     return project(records, {link: link for link in links} | typed)
 
 

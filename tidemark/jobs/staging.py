@@ -5,66 +5,75 @@ This is where to look when the service starts to send something that the loads d
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.lineage import load_id
+from tidemark.functions.variants import JSON_OBJECT, protected_copy
 from tidemark.jobs.common import open_warehouse
 from tidemark.operators.nested import child_rows
-from tidemark.operators.normalize import field_census, flat_records, long_form, table_shapes, typed_table
+from tidemark.operators.normalize import FlatTable, flatten, long_form, normalize
+from tidemark.operators.profiling import profile_table
 from tidemark.operators.relational import union_all
 from tidemark.parallel import run_together
-from tidemark.scratch import checkpoint, stage
+from tidemark.scratch import checkpoint
 from tidemark.sources.profiles import profile_answers
-from tidemark.sources.responses import once_each
+from tidemark.sources.responses import list_records, parse_bodies
 from tidemark.sources.tables import RESOURCES, read_responses, read_table
-from tidemark.warehouse import Replace, Warehouse
+from tidemark.warehouse import Replace
 
 CLASSIFICATIONS = "staging.profiles__last_four_classifications"
 
-# The list in each resource's body that holds its records. A profile is the body itself.
-_SELECTORS = {"waters": "waters", "profiles": None, "results": "results", "forecasts": "forecasts"}
 
-# Our own columns start with an underscore, to stay clear of whatever fields the service sends.
-_ROOT_LINKS = ("_response_id", "_waters_id")
+def root_records(resource: str, responses: DataFrame, *carry: str) -> DataFrame:
+    """The untyped records of a resource's good responses, parsed once for all the tables that they give.
 
-
-def flatten_responses(resource: str, responses: DataFrame) -> DataFrame:
-    """The flat records of a resource's good responses, staged by table."""
-    answered = once_each(responses.where("status = 200")).withColumnRenamed("response_id", "_response_id")
-    if "_waters_id" not in answered.columns:
-        answered = answered.withColumn("_waters_id", F.lit(None).cast("string"))
-    records = flat_records(answered, resource, _SELECTORS[resource], [*_ROOT_LINKS, "load_ts"])
-    return stage(records, partition_by="table_name")
-
-
-def store_flat_tables(warehouse: Warehouse, records: DataFrame) -> DataFrame:
-    """Replace one typed staging table per root and list, and return each column's row and value counts."""
-    census = checkpoint(field_census(records))
-    warehouse.replace(
-        *(
-            Replace(f"staging.{shape.name}", typed_table(records, shape, _ROOT_LINKS))
-            for shape in table_shapes(census, _ROOT_LINKS)
-        )
-    )
-    n_rows = F.max("n_values").over(Window.partitionBy("table_name")).alias("n_rows")
-    return census.select("table_name", "column_name", n_rows, "n_values").where("column_name IS NOT NULL")
+    A profile is the body itself; the other resources list their records under their own name. The link
+    columns start with an underscore, to stay clear of whatever fields the service sends.
+    """
+    is_whole_body = resource == "profiles"
+    parsed = parse_bodies(responses, JSON_OBJECT if is_whole_body else f"struct<{resource}: array<{JSON_OBJECT}>>")
+    stamped = parsed.withColumn("_load_id", load_id())
+    if is_whole_body:
+        records = stamped.where("doc IS NOT NULL").selectExpr("*", "0 AS _list_idx", "doc AS record")
+    else:
+        records = list_records(stamped, resource)
+    site = "_waters_id" if "_waters_id" in records.columns else "string(NULL) AS _waters_id"
+    row_id = "concat_ws('/', response_id, _list_idx) AS _row_id"
+    return checkpoint(records.selectExpr("_load_id", row_id, "response_id AS _response_id", site, "record", *carry))
 
 
 def nested_tables_normalize(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Stage the answers of all four resources, and return the columns found with how often each is filled."""
+    """Stage the answers of all four resources, and return the stored columns with how often each is filled."""
     warehouse = open_warehouse(spark, location)
 
-    def normalize(resource: str) -> DataFrame:
-        return store_flat_tables(warehouse, flatten_responses(resource, read_responses(spark, data_dir, resource)))
+    def tables_of(resource: str) -> list[FlatTable]:
+        return normalize(root_records(resource, read_responses(spark, data_dir, resource)), resource)
+
+    def filled_columns(table: FlatTable) -> DataFrame:
+        return (
+            profile_table(table.name, warehouse.read(f"staging.{table.name}"))
+            .where(F.col("column_name").isin(list(table.paths)))
+            .selectExpr("table_name", "column_name", "row_count AS n_rows", "row_count - n_nulls AS n_values")
+        )
 
-    return union_all(run_together(spark, [partial(normalize, resource) for resource in RESOURCES]))
+    found = run_together(spark, [partial(tables_of, resource) for resource in RESOURCES])
+    tables = [table for of_resource in found for table in of_resource]
+    warehouse.replace(*(Replace(f"staging.{table.name}", table.rows) for table in tables))
+    return union_all(map(filled_columns, tables))
 
 
 def profile_struct_flatten(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Stage the flat profile table, and return it as one row per response and value, spelt as it was sent."""
-    records = flatten_responses("profiles", read_table(spark, data_dir, "profile_responses"))
-    store_flat_tables(open_warehouse(spark, location), records.where("table_name = 'profiles'"))
-    return long_form(records, "profiles", ["_response_id"]).withColumnRenamed("_response_id", "response_id")
+    responses = read_table(spark, data_dir, "profile_responses")
+    records = root_records("profiles", responses.withColumn("protected", protected_copy(F.col("body"))), "protected")
+    table = flatten(records.drop("protected"), "profiles")
+    open_warehouse(spark, location).replace(Replace(f"staging.{table.name}", table.rows))
+    as_sent = records.select(
+        F.col("_response_id").alias("response_id"),
+        F.coalesce(F.from_json("protected", JSON_OBJECT), "record").alias("record"),
+    )
+    return long_form(as_sent, table, ["response_id"])
 
 
 def classification_child_table(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

@@ -7,11 +7,9 @@ follow from one aggregate, and a backlog of loads is filtered in one pass.
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.relational import constant_table
-
 
 @dataclass(frozen=True)
 class Marks:
@@ -20,6 +18,12 @@ class Marks:
     before_load: dict[datetime, datetime]
     final: datetime
 
+    def met_by(self, load_ts: str) -> Column:
+        """The mark that the load in this column met. A join would put each load's records in one task."""
+        loads = F.lit(list(self.before_load.keys())).cast("array<timestamp>")
+        marks = F.lit(list(self.before_load.values())).cast("array<timestamp>")
+        return F.try_element_at(F.map_from_arrays(loads, marks), F.col(load_ts))
+
 
 def high_water_mark(stored: DataFrame, cursor: str, initial: datetime) -> datetime:
     """The greatest stored time, but at least ``initial``."""
@@ -36,25 +40,18 @@ def advance_marks(records: DataFrame, cursor: str, start: datetime) -> Marks:
     return Marks(before_load, mark)
 
 
-def with_marks(records: DataFrame, marks: Marks) -> DataFrame:
-    """Add ``_mark``, the mark that each record's load met."""
-    table = constant_table(records.sparkSession, "load_ts timestamp, _mark timestamp", marks.before_load.items())
-    return records.join(table, "load_ts")
-
-
 def new_records(records: DataFrame, cursor: str, marks: Marks, stored_at_mark: DataFrame) -> DataFrame:
     """Records above their load's mark, and those at it whose ``_row_id`` has not been stored before.
 
     ``stored_at_mark`` holds the ``_row_id`` of the contents already stored at the first mark. Records
     below the mark are dropped, and equal records within one load are all kept.
     """
-    marked = with_marks(records, marks)
-    delivered = records.where(F.col(cursor).isin(*set(marks.before_load.values())))
+    time, mark = F.col(cursor), marks.met_by("load_ts")
+    delivered = records.where(time.isin(*set(marks.before_load.values())))
     known = (
         delivered.selectExpr("_row_id AS _known_id", "load_ts AS _known_since")
         .unionByName(stored_at_mark.selectExpr("_row_id AS _known_id"), allowMissingColumns=True)
         .distinct()
     )
     seen_before = F.expr("_row_id = _known_id AND (_known_since IS NULL OR _known_since < load_ts)")
-    unseen = marked.where(F.col(cursor) == F.col("_mark")).join(known, seen_before, "left_anti")
-    return marked.where(F.col(cursor) > F.col("_mark")).unionByName(unseen).drop("_mark")
+    return records.where(time > mark).unionByName(records.where(time == mark).join(known, seen_before, "left_anti"))

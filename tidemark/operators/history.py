@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.lineage import content_id, load_id
@@ -36,46 +36,18 @@ def merge_snapshots(
     """
     if len(loads) > MAX_LOADS_PER_MERGE:
         raise ValueError(f"At most {MAX_LOADS_PER_MERGE} loads can be merged at once")
-    load_times = F.array(*map(F.lit, loads))
-    load_set = F.expr("bit_or(shiftleft(1L, int(array_position(_loads, load_ts)) - 1))")
-
-    delivered = records.withColumn("_loads", load_times).groupBy(*content).agg(load_set.alias("_seen"))
-    same_content = Window.partitionBy("_content")
-    candidates = (
-        open_rows.drop("_valid_to")
-        .unionByName(delivered, allowMissingColumns=True)
-        .withColumns({"_content": content_id(*content), "_is_new": F.isnotnull("_seen")})
-        .withColumns(
-            {
-                "_seen": F.coalesce(F.max("_seen").over(same_content), F.lit(0)),
-                "_was_open": ~F.min("_is_new").over(same_content),
-            }
-        )
-    )
+    candidates = _beside_open_rows(_with_load_set(records, content, loads, "_shown_in"), open_rows, content)
     if unanswered is None:
-        candidates = candidates.withColumn("_skipped", F.lit(None).cast("long"))
+        candidates = candidates.withColumn("_skipped_in", F.lit(0))
     else:
         keys = [name for name in unanswered.columns if name != "load_ts"]
-        skipped = unanswered.withColumn("_loads", load_times).groupBy(*keys).agg(load_set.alias("_skipped"))
-        candidates = candidates.join(splittable(skipped), keys, "left")
-
-    # The loads that say something about a content, each with whether it showed the content.
-    steps = """filter(
-        transform(_loads, (at, i) -> struct(at, bit_get(_seen, i) = 1 AS shown)),
-        (step, i) -> bit_get(coalesce(_skipped, 0), i) = 0)"""
-    openings = "filter(_steps, (step, i) -> step.shown AND NOT coalesce(get(_steps, i - 1).shown, _was_open))"
-    spans = f"""if(
-        _is_new,
-        transform({openings}, opening -> struct(
-            opening.at AS _from,
-            get(filter(_steps, step -> NOT step.shown AND step.at > opening.at), 0).at AS _to)),
-        array(struct(_valid_from AS _from, get(filter(_steps, step -> NOT step.shown), 0).at AS _to)))"""
-    versions = (
-        candidates.withColumn("_loads", load_times)
-        .withColumn("_steps", F.expr(steps))
-        .select("*", F.inline(F.expr(spans)))
+        candidates = candidates.join(splittable(_with_load_set(unanswered, keys, loads, "_skipped_in")), keys, "left")
+
+    not_absent = F.col("_shown_in").bitwiseOR(F.coalesce("_skipped_in", F.lit(0)))
+    timed = candidates.withColumns(
+        {"_shown": _load_times(F.col("_shown_in"), loads), "_absent": _load_times(F.bitwise_not(not_absent), loads)}
     )
-    return versions.select(
+    return timed.select("*", F.inline(_validity_spans())).select(
         F.coalesce("_row_id", "_content").alias("_row_id"),
         *content,
         F.coalesce("_load_id", load_id("_from")).alias("_load_id"),
@@ -85,6 +57,52 @@ def merge_snapshots(
     )
 
 
+def _with_load_set(rows: DataFrame, keys: Sequence[str], loads: Sequence[datetime], name: str) -> DataFrame:
+    """One row per value of ``keys``, with the loads in which it occurs as the bits of the column ``name``."""
+    numbered = rows.withColumn("_bit", F.array_position(F.lit(list(loads)), F.col("load_ts")) - 1)
+    return numbered.groupBy(*keys).agg(F.expr("bit_or(shiftleft(1L, int(_bit)))").alias(name))
+
+
+def _load_times(load_set: Column, loads: Sequence[datetime]) -> Column:
+    return F.filter(F.lit(list(loads)), lambda _, bit: F.bit_get(load_set, bit) == 1)
+
+
+def _beside_open_rows(delivered: DataFrame, open_rows: DataFrame, content: Sequence[str]) -> DataFrame:
+    """Stack both, and tell each row which loads showed its content and whether that content ``_was_open``."""
+    same_content = Window.partitionBy("_content")
+    return (
+        open_rows.drop("_valid_to")
+        .unionByName(delivered, allowMissingColumns=True)
+        .withColumns({"_content": content_id(*content), "_is_new": F.isnotnull("_shown_in")})
+        .withColumns(
+            {
+                "_shown_in": F.coalesce(F.max("_shown_in").over(same_content), F.lit(0)),
+                "_was_open": ~F.min("_is_new").over(same_content),
+            }
+        )
+    )
+
+
+def _validity_spans() -> Column:
+    """The spans during which a row holds, given the loads in which its content was ``_shown`` and ``_absent``.
+
+    A stored row holds until the first absence. Delivered content opens a version when it is first shown,
+    unless it was open already, and another each time that it returns.
+    """
+
+    def first_after(times: str, instant: Column) -> Column:
+        return F.array_min(F.filter(times, lambda time: time > instant))
+
+    def span(start: Column, end: Column) -> Column:
+        return F.struct(start.alias("_from"), end.alias("_to"))
+
+    arrival = F.when(~F.col("_was_open"), F.array_min("_shown"))
+    returns = F.transform("_absent", lambda absence: first_after("_shown", absence))
+    openings = F.array_distinct(F.array_compact(F.array_append(returns, arrival)))
+    new_spans = F.transform(openings, lambda opening: span(opening, first_after("_absent", opening)))
+    return F.when(F.col("_is_new"), new_spans).otherwise(F.array(span(F.col("_valid_from"), F.array_min("_absent"))))
+
+
 def validity_timeline(history: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
     """Cut each key's versions, which may overlap or leave gaps, into stretches that do not overlap.
 

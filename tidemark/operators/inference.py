@@ -1,24 +1,27 @@
-"""Infer the top-level fields of JSON records, held as ``map<string, variant>``, and give them typed columns."""
+"""Discover the fields of JSON records and their types. Records are JSON objects in a column named ``record``."""
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, DoubleType, LongType, StringType, TimestampType
 
 from tidemark.functions.times import parse_instant
+from tidemark.functions.variants import JSON_OBJECT
 from tidemark.operators.evolution import widest_type
 
 # More columns than this means that the keys are data, not field names.
 MAX_COLUMNS = 5_000
 
+NESTED_KINDS = ("object", "empty_object", "list")
+
 _COLUMN_TYPES = {
     "boolean": BooleanType(),
     "bigint": LongType(),
     "double": DoubleType(),
     "timestamp": TimestampType(),
     "string": StringType(),
-    "json": StringType(),
+    **dict.fromkeys(NESTED_KINDS, StringType()),
 }
 
 
@@ -26,40 +29,54 @@ class TooManyColumns(ValueError):
     """The records have more distinct fields than a table can usefully have."""
 
 
-def field_types(records: DataFrame, record: str, carry: Sequence[str]) -> DataFrame:
-    """One row per non-null value: the ``carry`` columns, ``field`` and ``inferred_type``.
+def leaves(records: DataFrame, carry: Sequence[str] = (), max_depth: int = 1) -> DataFrame:
+    """One row per non-null value: the ``carry`` columns, the ``path`` of keys to it, the ``value`` and its ``kind``.
 
-    A number is a ``bigint`` only if it is written without fraction or exponent and fits 64 bits. Text is
-    a ``timestamp`` only if it is an ISO 8601 instant. Objects and lists are ``json``.
+    Objects are opened until a path has ``max_depth`` keys. Lists are not opened.
     """
-    values = records.select(*carry, F.explode(record).alias("field", "value"))
-    described = values.selectExpr("*", "left(schema_of_variant(value), 4) AS kind")
-    kind = F.col("kind")
-    text_type = F.nvl2(parse_instant(F.col("value").cast("string")), F.lit("timestamp"), F.lit("string"))
-    inferred = (
-        F.when(kind == "BIGI", "bigint")
-        .when(kind == "STRI", text_type)
-        .when(kind == "BOOL", "boolean")
-        .when(kind.isin("DECI", "DOUB"), "double")
-        .when(kind.isin("OBJE", "ARRA"), "json")
+    values = records.select(*carry, F.explode("record")).selectExpr(*carry, "array(key) AS path", "value")
+    for _ in range(max_depth - 1):
+        members = F.explode_outer(F.col("value").try_cast(JSON_OBJECT)).alias("key", "member")
+        values = values.select("*", members).selectExpr(
+            *carry,
+            "if(key IS NULL, path, array_append(path, key)) AS path",
+            "if(key IS NULL, value, member) AS value",
+        )
+    return (
+        values.where("value IS NOT NULL AND NOT is_variant_null(value)")
+        .withColumn("kind", F.schema_of_variant("value"))
+        .withColumn("kind", _kind(F.col("value"), F.col("kind")))
     )
-    # The generator keeps the filter from working out each type a second time.
-    typed = described.select(*carry, "field", F.explode(F.array(inferred)).alias("inferred_type"))
-    return typed.where("inferred_type IS NOT NULL")
 
 
-def column_type(inferred_types: Collection[str]) -> DataType:
-    """The narrowest column type that holds values of all these inferred types."""
-    return widest_type(_COLUMN_TYPES[name] for name in inferred_types)
+def _kind(value: Column, variant_schema: Column) -> Column:
+    """A number is a ``bigint`` only if it is written without fraction or exponent and fits 64 bits."""
+    is_instant = parse_instant(value.cast("string")).isNotNull()
+    return (
+        F.when(variant_schema == "BIGINT", "bigint")
+        .when(variant_schema == "STRING", F.when(is_instant, "timestamp").otherwise("string"))
+        .when(variant_schema == "BOOLEAN", "boolean")
+        .when(variant_schema == "OBJECT<>", "empty_object")
+        .when(variant_schema.startswith("OBJECT"), "object")
+        .when(variant_schema.startswith("ARRAY"), "list")
+        .otherwise("double")
+    )
 
 
-def typed_field(record: str, field: str, data_type: DataType) -> Column:
-    return F.try_element_at(record, F.lit(field)).cast(data_type)
+def field_kinds(records: DataFrame, by: Sequence[str] = (), max_depth: int = 1) -> DataFrame:
+    """One row per group of the ``by`` columns and ``path``, with the ``kinds`` of value found there."""
+    found = leaves(records, by, max_depth).drop("value").distinct()
+    return found.groupBy(*by, "path").agg(F.collect_list("kind").alias("kinds"))
 
 
-def collect_fields(fields: DataFrame, limit: int = MAX_COLUMNS) -> list:
+def collect_fields(fields: DataFrame, limit: int = MAX_COLUMNS) -> list[Row]:
     """Collect one row per discovered field, refusing a list that is too long to be a schema."""
     found = fields.limit(limit + 1).collect()
     if len(found) > limit:
         raise TooManyColumns(f"Found more than {limit} fields")
     return found
+
+
+def column_type(kinds: Collection[str]) -> DataType:
+    """The narrowest column type that holds values of all these kinds. Objects and lists are held as JSON text."""
+    return widest_type(_COLUMN_TYPES[kind] for kind in kinds)

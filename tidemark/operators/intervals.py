@@ -1,4 +1,4 @@
-"""Merge time intervals into sessions, and total events over intervals."""
+"""Merge time intervals into sessions, and relate events to intervals without pairing them up."""
 
 from collections.abc import Sequence
 from datetime import timedelta
@@ -6,10 +6,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.times import END_OF_TIME_MICROS
 from tidemark.operators.relational import one_row_each, union_all
 from tidemark.operators.running import up_to_each_time
-
-_END_OF_TIME = 2**63 - 1
+from tidemark.operators.skew import hot_keys
+from tidemark.scratch import checkpoint
 
 
 def merge_intervals(rows: DataFrame, key: str, first: str, last: str, gap: timedelta, sums: Sequence[str]) -> DataFrame:
@@ -45,7 +46,7 @@ def totals_during(
     """
     amounts = [name for name in events.columns if name not in (key, time)]
     opens = F.unix_micros(start)
-    closes = F.greatest(opens, F.coalesce(F.unix_micros(end), F.lit(_END_OF_TIME)))
+    closes = F.greatest(opens, F.coalesce(F.unix_micros(end), F.lit(END_OF_TIME_MICROS)))
     readings = intervals.select("*", one_row_each("_sign", {-1: {"_micros": opens - 1}, 1: {"_micros": closes - 1}}))
     timeline = union_all([readings, events.select(key, F.unix_micros(time).alias("_micros"), *amounts)])
     return (
@@ -54,3 +55,22 @@ def totals_during(
         .groupBy(*intervals.columns)
         .agg(*(F.expr(f"coalesce(sum(_sign * {name}), 0) AS {name}") for name in amounts))
     )
+
+
+def first_covered(
+    events: DataFrame, time: str, intervals: DataFrame, start: str, end: str, key: str, output: str
+) -> DataFrame:
+    """Add ``output``: the first instant, from each event's time on, that lies in an interval of its key.
+
+    That is the time itself if an interval that has begun reaches beyond it, or else the next start. Both
+    are running aggregates over one timeline. A null end is unlimited, and ``output`` is null if no
+    interval follows.
+    """
+    reach = F.coalesce(F.unix_micros(end), F.lit(END_OF_TIME_MICROS))
+    spans = intervals.select(key, F.unix_micros(start).alias("_start"), reach.alias("_reach")).where("_start < _reach")
+    timeline = checkpoint(union_all([events, spans]).withColumn("_micros", F.coalesce("_start", F.unix_micros(time))))
+    hot = hot_keys(timeline, key)
+    so_far = up_to_each_time(timeline, key, "_micros", {"_reach": F.max}, hot).withColumn("_back", -F.col("_micros"))
+    from_then_on = up_to_each_time(so_far, key, "_back", {"_start": F.min}, hot)
+    covered = F.timestamp_micros(F.expr("if(_micros < _reach, _micros, _start)"))
+    return from_then_on.where(F.isnotnull(time)).select(*events.columns, covered.alias(output))

@@ -1,199 +1,99 @@
-"""Turn JSON of unknown shape into flat root tables and linked child tables.
+"""Turn JSON records of unknown shape into a flat root table and linked child tables.
 
-Each body is first rewritten, inside a task, as flat records with the values spelt as they were sent.
-That is the one step Spark's JSON functions cannot do: they need the depth of the lists in advance, and
-they respell numbers. Spark then takes a census of the fields over all records, and types the columns.
+One aggregate over a table's records finds its paths and their types, and one ``select`` then flattens it.
+Every list among the paths is exploded into the records of a child table, which are treated likewise.
 """
 
-import json
-import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from datetime import datetime
-from functools import lru_cache, partial
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import DataType, StringType, StructField, StructType
+from pyspark.sql.types import StringType
 
-from tidemark.functions.lineage import load_id
-from tidemark.functions.text import quote_name
-from tidemark.functions.times import INSTANT_PATTERN
-from tidemark.operators.inference import collect_fields, column_type
+from tidemark.functions.variants import JSON_LIST, JSON_OBJECT, member_at, object_as_written, scalar_as_written
+from tidemark.operators.inference import collect_fields, column_type, field_kinds, leaves
 from tidemark.operators.nested import MAX_DEPTH, path_name, require_distinct_names
+from tidemark.operators.relational import constant_table, project
 
-_CHILD_LINKS = ("_row_id", "_parent_id", "_list_idx")
-_RECORD = pa.schema(
-    {
-        "table_name": pa.string(),
-        "_row_id": pa.string(),
-        "_parent_id": pa.string(),
-        "_list_idx": pa.int32(),
-        "layout": pa.string(),
-        "cells": pa.string(),
-    }
-)
-_BODIES_PER_BATCH = 250
-_LAYOUT = "route string, is_root boolean, fields array<struct<name: string, path: string, kind: string>>"
-_INSTANT = re.compile(INSTANT_PATTERN, re.ASCII)
+Path = tuple[str, ...]
+
+_NO_COLUMN = {"list", "empty_object"}
 
 
 @dataclass(frozen=True)
-class TableShape:
-    name: str
-    is_root: bool
-    columns: dict[str, DataType]
+class FlatTable:
+    """``route`` is the root's name and then the lists that lead here. ``paths`` gives each data column's keys."""
+
+    route: tuple[Path, ...]
+    paths: dict[str, Path]
+    rows: DataFrame
+
+    @property
+    def name(self) -> str:
+        return "__".join(map(path_name, self.route))
 
 
-def flat_records(documents: DataFrame, table: str, selector: str | None, carry: Sequence[str]) -> DataFrame:
-    """One row per root or child record of each ``body``; bodies that are no JSON object give none.
+def normalize(records: DataFrame, name: str) -> list[FlatTable]:
+    """The root table of the JSON objects in ``record``, then the child tables at any depth.
 
-    The root records are the elements of the body's list ``selector``, or the body itself. ``cells`` is a
-    flat JSON object of texts, and ``layout`` describes it. The first ``carry`` column must identify the
-    document: row ids are that value followed by the way down to the record.
+    The other columns of ``records``, which must include a unique ``_row_id``, stay on the root table.
+    Child rows get ``_row_id``, ``_parent_id`` and ``_list_idx``. Raises if two paths would share a name.
     """
-    bodies = documents.select(*carry, "body")
-    schema = StructType([*bodies.drop("body").schema, *from_arrow_schema(_RECORD)])
-    return bodies.mapInArrow(partial(_flatten_batches, table=table, selector=selector), schema)
+    tables = list(_tables(records, ((name,),)))
+    require_distinct_names([(table.name, table.route) for table in tables])
+    return tables
 
 
-def field_census(records: DataFrame) -> DataFrame:
-    """Per table and column: its ``path``, ``kinds`` and ``n_values``. A null column counts the table's rows."""
-    layouts = records.groupBy("table_name", "layout").count().withColumn("layout", F.from_json("layout", _LAYOUT))
-    fields = layouts.selectExpr(
-        "table_name", "layout.route", "layout.is_root", "count", "explode(array_append(layout.fields, NULL)) AS field"
-    )
-    return fields.groupBy("table_name", "route", "is_root", F.col("field.name").alias("column_name"), "field.path").agg(
-        F.collect_set("field.kind").alias("kinds"), F.sum("count").alias("n_values")
-    )
+def flatten(records: DataFrame, name: str) -> FlatTable:
+    """The root table alone. Its lists are not looked into."""
+    return next(_tables(records, ((name,),)))
 
 
-def table_shapes(census: DataFrame, root_links: Sequence[str]) -> list[TableShape]:
-    """The tables and column types that the census found. Raises if two paths would share a name."""
-    found = collect_fields(census)
-    require_distinct_names([(row.table_name, row.route) for row in found])
-    shapes = []
-    for table, is_root in sorted({(row.table_name, row.is_root) for row in found}):
-        fields = [row for row in found if row.table_name == table and row.path is not None]
-        links = ["_load_id", "_row_id", *root_links] if is_root else _CHILD_LINKS
-        require_distinct_names(
-            [(link, f"a link column of {table}") for link in links] + [(row.column_name, row.path) for row in fields]
-        )
-        columns = {row.column_name: column_type(row.kinds) for row in fields}
-        shapes.append(TableShape(table, is_root, dict(sorted(columns.items()))))
-    return shapes
-
-
-def typed_table(records: DataFrame, shape: TableShape, root_links: Sequence[str]) -> DataFrame:
-    """One of the tables: its link columns, then one typed column per path."""
-    links = [load_id().alias("_load_id"), "_row_id", *root_links] if shape.is_root else _CHILD_LINKS
-    cells = records.where(F.col("table_name") == shape.name).withColumn(
-        "cells", F.from_json("cells", StructType([StructField(name, StringType()) for name in shape.columns]))
+def long_form(records: DataFrame, table: FlatTable, carry: Sequence[str]) -> DataFrame:
+    """One row per non-null value of a table's columns: the ``carry`` columns, ``column_name`` and ``value`` as text."""
+    names = constant_table(records.sparkSession, "column_name string, path array<string>", table.paths.items())
+    # One row per column of the table, and so ``MAX_COLUMNS`` at most.
+    named = leaves(records, carry, MAX_DEPTH).join(F.broadcast(names), "path")
+    value = F.col("value")
+    text = F.when(F.size(value.try_cast(JSON_OBJECT)) > 0, object_as_written(value)).when(
+        value.try_cast(JSON_OBJECT).isNull() & value.try_cast(JSON_LIST).isNull(), scalar_as_written(value)
+    )
+    # Behind a generator, the text is not worked out a second time for the filter.
+    return named.select(*carry, "column_name", F.explode(F.array(text)).alias("value")).where("value IS NOT NULL")
+
+
+def _tables(records: DataFrame, route: tuple[Path, ...]) -> Iterator[FlatTable]:
+    found = {tuple(path): set(kinds) for path, kinds in collect_fields(field_kinds(records, max_depth=MAX_DEPTH))}
+    links = [name for name in records.columns if name != "record"]
+    named = sorted((path_name(path), path) for path, kinds in found.items() if kinds - _NO_COLUMN)
+    require_distinct_names([(link, "a link column") for link in links] + named)
+
+    branches = {path[:depth] for path in found for depth in range(1, len(path))}
+    values = {name: _typed_value(path, found[path], path in branches) for name, path in named}
+    yield FlatTable(route, dict(named), project(records, {link: link for link in links} | values))
+    for path in sorted(path for path, kinds in found.items() if "list" in kinds):
+        yield from _tables(_child_records(records, path), (*route, path))
+
+
+def _typed_value(path: Path, kinds: set[str], is_branch: bool) -> Column:
+    """The column for ``path``. It is null in the records that have a list or an opened object there."""
+    value = member_at("record", path)
+    typed = value.try_cast(column_type(kinds - _NO_COLUMN))
+    if not is_branch and not kinds & _NO_COLUMN:
+        return typed
+    belongs_elsewhere = "^(ARRAY|OBJECT)" if is_branch else "^(ARRAY|OBJECT<>)"
+    return F.when(~F.schema_of_variant(value).rlike(belongs_elsewhere), typed)
+
+
+def _child_records(parents: DataFrame, path: Path) -> DataFrame:
+    """One record per element of the list at ``path``. An element that is no object becomes the member ``value``."""
+    elements = F.posexplode(member_at("record", path).try_cast(JSON_LIST)).alias("_list_idx", "element")
+    # A list directly inside a list has no key to name a table after, so it is kept as JSON text.
+    lone_value = f"if(try_cast(element AS {JSON_LIST}) IS NULL, element, CAST(to_json(element) AS variant))"
+    return parents.select(F.col("_row_id").alias("_parent_id"), elements).select(
+        F.concat_ws("/", "_parent_id", F.lit(path_name(path)), "_list_idx").alias("_row_id"),
+        "_parent_id",
+        "_list_idx",
+        F.expr(f"coalesce(try_cast(element AS {JSON_OBJECT}), map('value', {lone_value})) AS record"),
     )
-    values = [
-        F.expr(f"CAST(cells.{quote_name(name)} AS {data_type.simpleString()}) AS {quote_name(name)}")
-        for name, data_type in shape.columns.items()
-    ]
-    return cells.select(*links, *values)
-
-
-def long_form(records: DataFrame, table: str, carry: Sequence[str]) -> DataFrame:
-    """One row per non-null value of a table: the ``carry`` columns, ``column_name`` and ``value`` as sent."""
-    cells = F.explode(F.from_json("cells", "map<string, string>")).alias("column_name", "value")
-    return records.where(F.col("table_name") == table).select(*carry, cells)
-
-
-class _Number(str):
-    """A JSON number as it was written."""
-
-
-def _flatten_batches(batches: Iterator[pa.RecordBatch], table: str, selector: str | None) -> Iterator[pa.RecordBatch]:
-    # ``int`` refuses the constants NaN and Infinity, which are not JSON.
-    decode = json.JSONDecoder(parse_int=_Number, parse_float=_Number, parse_constant=int).decode
-    describe = lru_cache(10_000)(_describe)
-
-    def add_records(rows: list, element, route: tuple, row_id: str, parent_id: str | None, position: int | None):
-        is_object = type(element) is dict
-        kinds, texts = [], []
-        for path, value in _leaves(element if is_object else {"value": element}, ()):
-            if is_object and type(value) is list:
-                prefix = f"{row_id}/{'.'.join(path)}"
-                for index, item in enumerate(value):
-                    add_records(rows, item, (*route, path), f"{prefix}/{index}", row_id, index)
-            else:
-                kinds.append((path, _kind(value)))
-                texts.append(value if isinstance(value, str) else _canonical_json(value))
-        table_name, names, layout = describe(route, tuple(kinds))
-        rows.append((table_name, row_id, parent_id, position, layout, json.dumps(dict(zip(names, texts)))))
-
-    for batch in batches:
-        for start in range(0, batch.num_rows, _BODIES_PER_BATCH):
-            chunk, sources, rows = batch.slice(start, _BODIES_PER_BATCH), [], []
-            for source, (key, body) in enumerate(zip(chunk.column(0).to_pylist(), chunk.column("body").to_pylist())):
-                for index, element in enumerate(_root_elements(decode, body, selector)):
-                    add_records(rows, element, ((table,),), f"{key}/{index}", None, None)
-                sources.extend([source] * (len(rows) - len(sources)))
-            if rows:
-                flat = chunk.drop_columns("body").take(sources)
-                for field, values in zip(_RECORD, zip(*rows)):
-                    flat = flat.append_column(field, pa.array(values, field.type))
-                yield flat
-
-
-def _root_elements(decode, body: str | None, selector: str | None) -> list:
-    try:
-        document = decode(body or "")
-    except (ValueError, RecursionError):
-        return []
-    if not isinstance(document, dict):
-        return []
-    elements = [document] if selector is None else document.get(selector)
-    return elements if isinstance(elements, list) else []
-
-
-def _leaves(node: dict, path: tuple[str, ...]) -> list[tuple[tuple[str, ...], object]]:
-    found = []
-    for key, value in node.items():
-        if type(value) is dict and (len(path) + 1 < MAX_DEPTH or not value):
-            found += _leaves(value, path + (key,))
-        elif value is not None:
-            found.append((path + (key,), value))
-    return found
-
-
-def _kind(value) -> str:
-    if type(value) is _Number:
-        is_whole = len(value) <= 20 and value.lstrip("-").isdigit()
-        return "bigint" if is_whole and (len(value) < 19 or -(2**63) <= int(value) < 2**63) else "double"
-    if type(value) is str:
-        return "timestamp" if "T" in value and _INSTANT.fullmatch(value) and _is_real_time(value) else "string"
-    return "boolean" if type(value) is bool else "json"
-
-
-def _is_real_time(text: str) -> bool:
-    try:
-        datetime.fromisoformat(text)
-    except ValueError:
-        return False
-    return True
-
-
-def _canonical_json(value) -> str:
-    """JSON without spacing or null members, and with sorted keys."""
-    if isinstance(value, dict):
-        members = sorted((key, item) for key, item in value.items() if item is not None)
-        return "{" + ",".join(f"{_canonical_json(key)}:{_canonical_json(item)}" for key, item in members) + "}"
-    if isinstance(value, list):
-        return "[" + ",".join(map(_canonical_json, value)) + "]"
-    if isinstance(value, bool):
-        return "true" if value else "false"
-    return value if isinstance(value, _Number) else json.dumps(value, ensure_ascii=False)
-
-
-def _describe(route: tuple, kinds: tuple) -> tuple[str, list[str], str]:
-    """Table name, column names and layout of a record that the lists on ``route`` lead to."""
-    fields = [{"name": path_name(path), "path": json.dumps(path), "kind": kind} for path, kind in sorted(kinds)]
-    layout = json.dumps({"route": json.dumps(route), "is_root": len(route) == 1, "fields": fields})
-    return "__".join(map(path_name, route)), [path_name(path) for path, _ in kinds], layout

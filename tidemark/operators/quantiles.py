@@ -25,3 +25,8 @@ def interpolated_percentile(value: str, percentile: int) -> Column:
     below = f"double(min({value}) FILTER (WHERE _so_far > {hundredths} div 100))"
     above = f"double(min({value}) FILTER (WHERE _so_far > ({hundredths} + 99) div 100))"
     return F.expr(f"{below} + ({above} - {below}) * max({hundredths} % 100) / 100")
+
+
+def nearest_rank_percentile(value: str, percentile: int) -> Column:
+    """Aggregate: the least value that has this share of the rows at or below it."""
+    return F.expr(f"min({value}) FILTER (WHERE _so_far * 100 >= _total * {percentile})")

@@ -5,9 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# If this is set, exactly the keys with more rows than it are hot.
 HOT_ROWS_SETTING = "spark.tidemark.hotKeyRows"
-DEFAULT_HOT_ROWS = 100_000
+
+# A task gets through this many rows of one key sooner than they could be spread.
+MIN_HOT_ROWS = 50_000
 MAX_HOT_KEYS = 1_000
+PROBES_PER_HOT_KEY = 200
+
 MIN_SALTS = 64
 MIN_SCAN_TASKS = 8
 
@@ -24,14 +29,23 @@ def spread_tiny_scan(scan: DataFrame, *by: Column | str) -> DataFrame:
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
-    """The heaviest keys with more rows than ``spark.tidemark.hotKeyRows``, from one pass over one column.
+    """The keys that would hold up a shuffle, because each has more rows than an average task gets.
 
-    The list only decides how work is spread, never the result. A key that misses it holds less than
-    one part in ``MAX_HOT_KEYS`` of the rows.
+    The list only decides how work is spread, never the result, so the sizes may be estimates. They come
+    from a probe of one column; exact counts would need nearly as large a shuffle as the one to be spread.
     """
-    threshold = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-    heavy = rows.groupBy(key).count().where(f"{key} IS NOT NULL AND count > {threshold}")
-    return [row[key] for row in heavy.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()]
+    configured = rows.sparkSession.conf.get(HOT_ROWS_SETTING, None)
+    least_rows = int(configured or MIN_HOT_ROWS)
+    fraction = PROBES_PER_HOT_KEY / max(least_rows, PROBES_PER_HOT_KEY)
+    sizes = rows.select(key).sample(fraction, seed=0).rollup(key).count()
+    heavy = sizes.where(F.col("count") > least_rows * fraction).orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1)
+    # The roll-up's grand total is the largest count.
+    average_task = 0 if configured or not heavy else heavy[0]["count"] / _shuffle_tasks(rows)
+    return [value for value, size in heavy if value is not None and size > average_task]
+
+
+def _shuffle_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def splittable(lookup: DataFrame) -> DataFrame:
@@ -60,7 +74,7 @@ def salted_join(
     lookup = lookup.withColumnRenamed(key, "_lookup_key")
     matches = F.col(key) == F.col("_lookup_key")
     if hot:
-        salts = max(MIN_SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        salts = max(MIN_SALTS, _shuffle_tasks(rows))
 
         def salt_count(column: str) -> Column:
             return F.when(F.col(column).isin(*hot), salts).otherwise(1).cast("long")

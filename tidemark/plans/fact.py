@@ -101,6 +101,13 @@ def latest_findings(fact: DataFrame) -> DataFrame:
     )
 
 
+def findings(fact: DataFrame) -> DataFrame:
+    """One row per sample and ``finding``, which is ``bloom`` or ``bacteria_fail``. A sample can give both."""
+    kinds = "array_compact(array(if(is_bloom, 'bloom', NULL), if(is_bacteria_fail, 'bacteria_fail', NULL)))"
+    unsafe = fact.where("is_bloom OR is_bacteria_fail")
+    return unsafe.selectExpr("_row_id", "id", "taken_at", f"explode({kinds}) AS finding")
+
+
 def risk_columns() -> list[Column | str]:
     """The ``RISK_COUNTS`` of a group, each pair followed by its unrounded rate."""
     return [

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.lineage import content_id, load_id
 from tidemark.functions.times import new_year, parse_instant
+from tidemark.functions.variants import JSON_OBJECT
 from tidemark.operators.nested import flat_columns
 from tidemark.sources.responses import list_records, parse_bodies
 from tidemark.sources.tables import SAMPLE_COLUMNS, read_table
@@ -23,11 +24,11 @@ BODY = """struct<results: array<struct<
     intestinalEnterococciPrefix: string,
     waterTemp: string>>>"""
 
-UNTYPED_BODY = "struct<results: array<map<string, variant>>>"
+UNTYPED_BODY = f"struct<results: array<{JSON_OBJECT}>>"
 
 
 def result_records(responses: DataFrame, keep_copies: bool = False, keep_failed: bool = False) -> DataFrame:
-    """One typed row per reported sample, with its response's columns, its load's id and an id of its content.
+    """One typed row per reported sample, with its response's columns and its load's id.
 
     ``taken_at`` is null if the reported time, kept in ``taken_at_text``, is no ISO 8601 instant.
     """
@@ -36,11 +37,15 @@ def result_records(responses: DataFrame, keep_copies: bool = False, keep_failed:
     return (
         records.select("*", *flat_columns(records, "record"))
         .withColumns({"taken_at_text": F.col("taken_at"), "taken_at": parse_instant(F.col("taken_at"))})
-        .withColumn("_row_id", content_id(*SAMPLE_COLUMNS))
         .drop("record")
     )
 
 
+def with_sample_id(samples: DataFrame) -> DataFrame:
+    """Set ``_row_id`` to a value that two rows share exactly if they agree in site, time and all measurements."""
+    return samples.withColumn("_row_id", content_id(*SAMPLE_COLUMNS))
+
+
 def untyped_result_records(responses: DataFrame) -> DataFrame:
     """The samples of each response once, with all fields, known or not, in the map ``record``."""
     return list_records(parse_bodies(responses, UNTYPED_BODY), "results")
@@ -48,5 +53,5 @@ def untyped_result_records(responses: DataFrame) -> DataFrame:
 
 def result_records_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sample in the landed result answers, typed and carrying its site and lineage ids."""
-    records = result_records(read_table(spark, data_dir, "result_responses"))
+    records = with_sample_id(result_records(read_table(spark, data_dir, "result_responses")))
     return records.select("response_id", "_list_idx", "load_ts", *SAMPLE_COLUMNS, "_load_id", "_row_id")

@@ -53,19 +53,21 @@ class RecordedService:
     policy: RetryPolicy = RetryPolicy()
 
     def answer(self, requests: DataFrame) -> DataFrame:
-        last = self.policy.max_retries + 1
-        scripts = (
-            self.replies.where(F.col("attempt").between(1, last))
+        is_retried = F.col("status").isNull() | F.col("status").isin(*self.policy.statuses)
+        retried = (
+            self.replies.where(is_retried & F.col("attempt").between(1, self.policy.max_retries))
             .groupBy("request_path")
-            .agg(F.expr("map_from_entries(collect_list(struct(attempt, struct(status, body)))) AS _script"))
+            .agg(F.collect_set("attempt").alias("retried"))
         )
-        exchanges = f"""transform(sequence(1, {last}), n -> struct(
-            n AS attempts,
-            if(try_element_at(_script, n) IS NULL, 404, try_element_at(_script, n).status) AS status,
-            try_element_at(_script, n).body AS body))"""
-        is_final = f"reply.attempts = {last} OR reply.status NOT IN ({', '.join(map(str, self.policy.statuses))})"
-        return requests.join(scripts, "request_path", "left").selectExpr(
-            *requests.columns, f"inline(slice(filter({exchanges}, reply -> {is_final}), 1, 1))"
+        first_not_retried = F.array_min(
+            F.array_except(F.sequence(F.lit(1), F.lit(self.policy.max_retries + 1)), F.coalesce("retried", F.array()))
+        )
+        recorded = self.replies.selectExpr("request_path", "attempt AS attempts", "true AS found", "status", "body")
+        return (
+            requests.join(retried, "request_path", "left")
+            .withColumn("attempts", first_not_retried)
+            .join(recorded, ["request_path", "attempts"], "left")
+            .selectExpr(*requests.columns, "attempts", "if(found, status, 404) AS status", "body")
         )
 
 

@@ -12,7 +12,7 @@ from tidemark.operators.skew import hot_keys, salted_join
 from tidemark.operators.tallies import tally_pairs
 from tidemark.operators.upsert import upsert
 from tidemark.plans.dimension import read_sites_with_geography
-from tidemark.plans.fact import IS_OBSERVED, RISK_COUNTS, build_fact, risk_columns
+from tidemark.plans.fact import IS_OBSERVED, RISK_COUNTS, build_fact, findings, risk_columns
 from tidemark.scratch import checkpoint
 from tidemark.sources.tables import stream_table
 from tidemark.streaming.runner import drain_once
@@ -36,10 +36,7 @@ _WINDOW_SCHEMA = "region string, water_type string, window_start timestamp, " +
 
 def keep_alerts(warehouse: Warehouse, samples: DataFrame, dimension: DataFrame) -> DataFrame:
     """Append an alert for each bloom and each failed test, named after the site if the dimension has it."""
-    kinds = "array_compact(array(if(is_bloom, 'bloom', NULL), if(is_bacteria_fail, 'bacteria_fail', NULL)))"
-    alerts = samples.where("is_bloom OR is_bacteria_fail").selectExpr(
-        "_row_id", "id", "taken_at", f"explode({kinds}) AS alert"
-    )
+    alerts = findings(samples).withColumnRenamed("finding", "alert")
     sites = dimension.selectExpr("id", "name", "municipality", "nuts2_name AS region")
 
     def named(batch: DataFrame) -> Append:
