@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same, land, read_rows, rows_of, run_sql, write_tables
 from tidemark.cli import main
-from tidemark.jobs import refresh
+from tidemark.jobs import refresh, star
 from tidemark.jobs.star import BLOOM_MART, DIMENSION, FACT, SEASON_BOUNDS
+from tidemark.plans.seasons import weekly_tallies
 from tidemark.sources.tables import SCHEMAS
 from tidemark.warehouse import Warehouse
 
@@ -74,6 +75,26 @@ def test_a_long_lived_refresh_sees_newly_landed_results(spark, messy, tmp_path,
     assert_same(refresh.stored_marts(warehouse), run_sql(messy, "FROM warehouse_full_refresh"))
 
 
+def test_an_incremental_run_recounts_only_the_weeks_with_new_samples(spark, messy, tmp_path, warehouse, monkeypatch):
+    tables = {name: read_rows(messy, name) for name in SCHEMAS}
+    data_dir = write_tables(tmp_path / "data", **tables | {"result_responses": []})
+    run = refresh.Refresh(warehouse, data_dir, incremental=True)
+    run.run(["seed_data", "core_dimensions", "core_facts", "season_bounds"])
+    recounted = []
+
+    def tally(fact, dimension):
+        recounted.append(rows_of(fact.select("sample_week").distinct()))
+        return weekly_tallies(fact, dimension)
+
+    monkeypatch.setattr(star, "weekly_tallies", tally)
+    land(data_dir, "result_responses", tables["result_responses"])
+    for _ in range(2):
+        run.run(["core_facts", "season_bounds", "mart_analytics"])
+    assert recounted == [rows_of(run_sql(messy, "SELECT DISTINCT week(taken_at) FROM results_incremental_load"))]
+    assert_same(warehouse.read(star.WEEKLY_TALLIES), weekly_tallies(warehouse.read(FACT), warehouse.read(DIMENSION)))
+    assert_same(refresh.stored_marts(warehouse), run_sql(messy, "FROM warehouse_full_refresh"))
+
+
 def test_jobs_say_what_they_lack(warehouse, empty):
     with pytest.raises(ValueError, match="Unknown jobs"):
         refresh.Refresh(warehouse, empty).run(["marts"])

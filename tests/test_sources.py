@@ -5,6 +5,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from tests.support import assert_same, at, municipality, response, rows_of, run_sql, write_tables
+from tidemark.cli import main
 from tidemark.sources.listings import validate_landed_listings, validate_listing_keys
 from tidemark.sources.responses import parse_bodies
 from tidemark.sources.results import result_records_extract
@@ -43,7 +44,7 @@ def test_listing_keys(spark, messy):
     assert_same(validate_listing_keys(read_table(spark, messy, "listing_responses")), expected)
 
 
-def test_strict_validation_names_the_record_without_an_id(spark, tmp_path):
+def test_strict_validation_names_the_record_without_an_id(spark, tmp_path, capsys):
     def land_listing(response_id: int, *waters: dict) -> None:
         body = json.dumps({"waters": [{"id": "outdated", "bathingWater": water} for water in waters]})
         line = {"response_id": response_id, "load_ts": "2025-07-16T02:00:00Z", "status": 200, "body": body}
@@ -55,6 +56,8 @@ def test_strict_validation_names_the_record_without_an_id(spark, tmp_path):
     land_listing(2, {"id": "A"}, {"id": "", "name": "Viken"})
     with pytest.raises(SparkRuntimeException, match=r"Record 1 of listing response 2 \(Viken\).*empty_id"):
         validate_landed_listings(spark, tmp_path, strict=True).count()
+    main(["check-listings", str(tmp_path)])
+    assert "empty_id" in capsys.readouterr().out
 
 
 def test_seed_file_text_survives_unchanged(spark, tmp_path):

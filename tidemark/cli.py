@@ -6,10 +6,13 @@ import logging
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
+from pyspark.sql import functions as F
+
 from tidemark.jobs.fetch import poll_service
 from tidemark.jobs.refresh import DEFAULT_JOBS, JOBS, Refresh
 from tidemark.registry import entry_points
 from tidemark.session import build_session
+from tidemark.sources.listings import validate_landed_listings
 from tidemark.sources.service import LiveService
 from tidemark.sources.tables import SITE_RESOURCES
 from tidemark.warehouse import Warehouse
@@ -49,6 +52,11 @@ def _run(options: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
+def _check_listings(options: argparse.Namespace) -> None:
+    records = validate_landed_listings(build_session(), options.folder, options.strict)
+    records.groupBy("load_ts", "problem").count().orderBy(F.desc("load_ts"), "problem").show(truncate=False)
+
+
 def _unused(options: argparse.Namespace) -> None:
     for folder in Warehouse(build_session(), options.warehouse).unused_folders():
         print(folder)
@@ -85,6 +93,11 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", help="a new folder for the result; without it the first rows are shown")
     run.set_defaults(command=_run)
 
+    listings = commands.add_parser("check-listings", help="count the listed sites that lack an id, newest load first")
+    listings.add_argument("folder", help="listing responses that were landed as JSON lines")
+    listings.add_argument("--strict", action="store_true", help="fail at the first such site, and name it")
+    listings.set_defaults(command=_check_listings)
+
     unused = commands.add_parser("unused", help="list the folders of superseded table versions")
     unused.add_argument("--warehouse", required=True)
     unused.set_defaults(command=_unused)

@@ -1,7 +1,8 @@
 """Versioned histories of the site listing and of the site profiles, each with a child table for its list.
 
 A history is stored as one part of open rows and one part of closed rows per merge. Closed rows never
-change, so a merge reads and rewrites the open part only.
+change, so a merge reads and rewrites the open part only. Open rows keep a digest of their content, so
+their lists are put together from the child table just once, when a history is first merged into.
 """
 
 import logging
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from tidemark.jobs.common import LOADS_PER_COMMIT, commit_loads, open_warehouse, pending_loads, start_from
 from tidemark.operators.history import merge_snapshots, open_versions
 from tidemark.operators.nested import child_rows, with_child_list
+from tidemark.operators.relational import union_all
 from tidemark.scratch import checkpoint
 from tidemark.sources.listings import listing_records
 from tidemark.sources.profiles import profile_answers
@@ -61,13 +63,16 @@ class History:
     ) -> list[Write]:
         """The writes that apply these snapshots. Content that returns finds its child rows already stored."""
         stored, children = self.open_part(warehouse), self.children(warehouse)
-        open_rows = with_child_list(open_versions(stored), children, self.items)
+        open_rows = open_versions(stored)
+        if "_content_id" not in stored.columns:
+            open_rows = with_child_list(open_rows, children, self.items)
         merged = checkpoint(merge_snapshots(open_rows, records, [*self.fields, self.items], loads, unanswered))
 
-        versions = merged.select(*stored.columns).unionByName(stored.where("_valid_to IS NOT NULL"))
+        versions = union_all([stored.where("_valid_to IS NOT NULL"), merged.drop(self.items, "_is_new")])
         part = F.when(F.isnull("_valid_to"), OPEN_PART).otherwise(f"closed-{loads[-1]:%Y%m%dT%H%M%S%f}")
         new_lists = merged.where("_is_new").selectExpr("_row_id AS _parent_id", self.items).distinct()
-        new_children = child_rows(new_lists.join(children, "_parent_id", "left_anti"), self.items, ["_parent_id"])
+        unstored = new_lists.join(children.where("_list_idx = 0"), "_parent_id", "left_anti")
+        new_children = child_rows(unstored, self.items, ["_parent_id"])
         return [ReplaceParts(self.table, versions, part, [OPEN_PART]), Append(self.child_table, new_children)]
 
 

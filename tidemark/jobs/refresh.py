@@ -6,7 +6,7 @@ same jobs again.
 
 import logging
 from collections.abc import Callable, Collection
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +23,7 @@ from tidemark.jobs.star import (
     DIMENSION,
     FACT,
     SEASON_BOUNDS,
+    current_tallies,
     store_dimension,
     store_fact,
     store_marts,
@@ -32,8 +33,7 @@ from tidemark.jobs.star import (
 from tidemark.parallel import run_together
 from tidemark.plans.fact import read_fact
 from tidemark.plans.marts import stack_marts
-from tidemark.plans.seasons import build_season_bounds, weekly_tallies
-from tidemark.scratch import checkpoint
+from tidemark.plans.seasons import build_season_bounds
 from tidemark.sources.tables import read_table
 from tidemark.warehouse import Replace, TableReport, Warehouse
 
@@ -50,13 +50,15 @@ DEFAULT_JOBS = tuple(job for job in JOBS if job != "forecasts")
 
 @dataclass
 class Refresh:
-    """One run of jobs against a warehouse, with the input tables of ``data_dir``."""
+    """One run of jobs against a warehouse, with the input tables of ``data_dir``.
+
+    An ``incremental`` run stores the same tables, but decodes only new samples and recounts only their weeks.
+    """
 
     warehouse: Warehouse
     data_dir: str
     seed_file: str | None = None
     incremental: bool = False
-    _tallied: dict[tuple, DataFrame] = field(default_factory=dict, init=False, repr=False)
 
     def run(self, jobs: Collection[str] = DEFAULT_JOBS) -> list[TableReport]:
         """Run the named jobs, each after those of them that it depends on."""
@@ -108,19 +110,11 @@ class Refresh:
 
     def season_bounds(self) -> list[TableReport]:
         """Weekly: derive the seasons from the stored fact and dimension."""
-        return self.warehouse.replace(Replace(SEASON_BOUNDS, build_season_bounds(self._tallies())))
+        return self.warehouse.replace(Replace(SEASON_BOUNDS, build_season_bounds(current_tallies(self.warehouse))))
 
     def mart_analytics(self) -> list[TableReport]:
         """Daily: rebuild both marts from the stored fact and dimension, within the stored seasons."""
-        return store_marts(self.warehouse, self._tallies(), self.warehouse.read(SEASON_BOUNDS))
-
-    def _tallies(self) -> DataFrame:
-        """Bounds and marts share one pass over the fact, for as long as it and the dimension stay the same."""
-        inputs = (*self.warehouse.parts(FACT), *self.warehouse.parts(DIMENSION))
-        if inputs not in self._tallied:
-            fact, dimension = self.warehouse.read(FACT), self.warehouse.read(DIMENSION)
-            self._tallied = {inputs: checkpoint(weekly_tallies(fact, dimension))}
-        return self._tallied[inputs]
+        return store_marts(self.warehouse, current_tallies(self.warehouse), self.warehouse.read(SEASON_BOUNDS))
 
     def _input(self, table: str) -> DataFrame:
         return read_table(self.warehouse.spark, self.data_dir, table)

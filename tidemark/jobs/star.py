@@ -16,11 +16,13 @@ from tidemark.warehouse import Append, Replace, TableReport, Warehouse
 
 DIMENSION = "core.dim_bathing_waters"
 FACT = "core.fact_water_samples"
+WEEKLY_TALLIES = "core.int_weekly_tallies"
 SEASON_BOUNDS = "core.int_effective_season_bounds"
 BACTERIA_MART = "mart.mart_weekly_bacteria_metrics"
 BLOOM_MART = "mart.mart_weekly_bloom_metrics"
 
 _DECODED_PARTS = f"{FACT}:decoded_parts"
+_TALLIED_PARTS = f"{WEEKLY_TALLIES}:tallied_parts"
 _MART_BUILDERS = {BACTERIA_MART: build_bacteria_mart, BLOOM_MART: build_bloom_mart}
 
 
@@ -53,6 +55,27 @@ def store_fact(warehouse: Warehouse, incremental: bool = False) -> list[TableRep
     return [warehouse.report(FACT)]
 
 
+def current_tallies(warehouse: Warehouse) -> DataFrame:
+    """Bring the stored weekly tallies up to date with the stored fact and dimension, and return them.
+
+    A week's tallies depend on the samples of that week number alone. While the dimension stands still and
+    the fact is only extended, the weeks that have new samples are therefore all that is counted again.
+    """
+    inputs = {table: sorted(warehouse.parts(table)) for table in (FACT, DIMENSION)}
+    tallied = warehouse.bookmark(_TALLIED_PARTS)
+    if tallied != inputs:
+        fact, dimension = warehouse.read(FACT), warehouse.read(DIMENSION)
+        if tallied and tallied[DIMENSION] == inputs[DIMENSION] and set(tallied[FACT]) <= set(inputs[FACT]):
+            added = warehouse.read(FACT, set(inputs[FACT]) - set(tallied[FACT]))
+            is_stale = F.col("sample_week").isin([week for (week,) in added.select("sample_week").distinct().collect()])
+            kept = warehouse.read(WEEKLY_TALLIES).where(~is_stale)
+            tallies = kept.unionByName(weekly_tallies(fact.where(is_stale), dimension))
+        else:
+            tallies = weekly_tallies(fact, dimension)
+        warehouse.commit(Replace(WEEKLY_TALLIES, tallies), bookmarks={_TALLIED_PARTS: inputs})
+    return warehouse.read(WEEKLY_TALLIES)
+
+
 def store_season_bounds(warehouse: Warehouse, fact: DataFrame, dimension: DataFrame) -> list[TableReport]:
     return warehouse.replace(Replace(SEASON_BOUNDS, build_season_bounds(weekly_tallies(fact, dimension))))
 

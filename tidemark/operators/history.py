@@ -13,6 +13,11 @@ from tidemark.operators.skew import splittable
 MAX_LOADS_PER_MERGE = 63
 
 
+def with_content_id(rows: DataFrame, content: Sequence[str]) -> DataFrame:
+    """Add ``_content_id``, by which versions are compared, unless the rows have kept it from an earlier merge."""
+    return rows if "_content_id" in rows.columns else rows.withColumn("_content_id", content_id(*content))
+
+
 def open_versions(history: DataFrame) -> DataFrame:
     return history.where("_valid_to IS NULL")
 
@@ -48,11 +53,12 @@ def merge_snapshots(
         {"_shown": _load_times(F.col("_shown_in"), loads), "_absent": _load_times(F.bitwise_not(not_absent), loads)}
     )
     return timed.select("*", F.inline(_validity_spans())).select(
-        F.coalesce("_row_id", "_content").alias("_row_id"),
+        F.coalesce("_row_id", "_content_id").alias("_row_id"),
         *content,
         F.coalesce("_load_id", load_id("_from")).alias("_load_id"),
         F.col("_from").alias("_valid_from"),
         F.col("_to").alias("_valid_to"),
+        "_content_id",
         "_is_new",
     )
 
@@ -69,11 +75,11 @@ def _load_times(load_set: Column, loads: Sequence[datetime]) -> Column:
 
 def _beside_open_rows(delivered: DataFrame, open_rows: DataFrame, content: Sequence[str]) -> DataFrame:
     """Stack both, and tell each row which loads showed its content and whether that content ``_was_open``."""
-    same_content = Window.partitionBy("_content")
+    same_content = Window.partitionBy("_content_id")
     return (
-        open_rows.drop("_valid_to")
-        .unionByName(delivered, allowMissingColumns=True)
-        .withColumns({"_content": content_id(*content), "_is_new": F.isnotnull("_shown_in")})
+        with_content_id(open_rows.drop("_valid_to"), content)
+        .unionByName(with_content_id(delivered, content), allowMissingColumns=True)
+        .withColumn("_is_new", F.isnotnull("_shown_in"))
         .withColumns(
             {
                 "_shown_in": F.coalesce(F.max("_shown_in").over(same_content), F.lit(0)),

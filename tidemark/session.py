@@ -14,6 +14,8 @@ DEFAULT_SETTINGS = {
     # Unlike the default INT96, this type has min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One refresh generates more classes than the default cache holds, so every later one would recompile them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site for every Column costs more than planning a small query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
