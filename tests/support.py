@@ -3,6 +3,9 @@
 import json
 import math
 import uuid
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from itertools import count
 from pathlib import Path
@@ -102,6 +105,16 @@ def plan_of(frame: DataFrame) -> str:
     return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
 
 
+@contextmanager
+def side_by_side(run: Callable, cases: Iterable[tuple]) -> Iterator[dict[tuple, Future]]:
+    """Start ``run`` for all cases, a few at a time: one query on small tables leaves most cores idle."""
+    pool = ThreadPoolExecutor(4)
+    try:
+        yield {case: pool.submit(run, *case) for case in dict.fromkeys(cases)}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples with aware times, sorted by their exact values first and with nulls first."""
     table = result.toArrow() if isinstance(result, DataFrame) else result

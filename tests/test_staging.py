@@ -82,13 +82,14 @@ def test_values_are_spelt_as_sent_and_deep_objects_stay_whole(spark, tmp_path, l
 
 
 def test_text_that_looks_like_json_is_not_mistaken_for_it(spark, tmp_path, location):
+    # Texts made up for the test, to look like numbers, null members and escapes.
     tricky = ['x: 1.50, "y":null', "back\\", '{"a":null}', "[1.0]", "-0", "true", "$1 " * 20_000]
     deep = {f"k{number}": text for number, text in enumerate(tricky)} | {'"z":null,': 0.5}
     body = json.dumps({**deep, "a": {"b": {"c": {"d": {"e": {"first": None, **deep, "last": None}}}}}})
     numbers = [f'{{"n": {number}}}' for number in ("-0", "10", "100.0", "1" + "0" * 40, "2e-0")]
     flat = rows_of(staged(spark, tmp_path, location, body, *numbers, job=profile_struct_flatten))
-    whole = json.dumps(deep, separators=",:", sort_keys=True)
-    assert {name: value for _, name, value in flat if name != "n"} == deep | {'"z":null,': "0.5", "a__b__c__d__e": whole}
+    expected = deep | {'"z":null,': "0.5", "a__b__c__d__e": json.dumps(deep, separators=",:", sort_keys=True)}
+    assert {name: value for _, name, value in flat if name != "n"} == expected
     assert [f'{{"n": {value}}}' for _, name, value in flat if name == "n"] == numbers
 
 

@@ -1,32 +1,87 @@
-"""Every query with a fixed result equals its SQL statement, on realistic, hostile and empty tables."""
+"""Every query runs on realistic, hostile and empty tables, and equals its SQL statement if its result is fixed."""
 
+import re
+from collections import defaultdict
+from typing import NamedTuple
+
+import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from tests.support import assert_same, rows_of, run_sql
+from tests.support import assert_same, plan_of, rows_of, run_sql, side_by_side
+from tidemark.operators.skew import HOT_ROWS_SETTING
 from tidemark.registry import entry_points
 from tidemark.statements import statement_names
 
 QUERIES = entry_points()
 STATED = [name for name in QUERIES if name in statement_names()]
 
+# A local property follows a query into its own threads and streams, so it tells whose plan is being run.
+RECORDING = "tests.recordPlansOf"
 
-@pytest.mark.parametrize("name", STATED)
-def test_realistic_tables(spark, realistic, name):
-    assert_same(QUERIES[name](spark, realistic), run_sql(realistic, f"FROM {name}"))
+
+class Run(NamedTuple):
+    data_dir: str
+    result: pa.Table
+    plans: list[str]
+
+
+@pytest.fixture(scope="module")
+def runs(spark, request, realistic, messy, empty):
+    """The runs that the selected tests need. Those on realistic tables keep the plan of every stored step."""
+    folders = {"realistic": realistic, "messy": messy, "empty": empty}
+    every_busy_key_is_hot = spark.newSession()
+    every_busy_key_is_hot.conf.set(HOT_ROWS_SETTING, "5")
+    plans = defaultdict(list)
+
+    def record(owner, method: str, frame_of) -> None:
+        unrecorded = getattr(owner, method)
+
+        def recorded(self, *args, **kwargs):
+            if name := spark.sparkContext.getLocalProperty(RECORDING):
+                plans[name].append(plan_of(frame_of(self)))
+            return unrecorded(self, *args, **kwargs)
+
+        patch.setattr(owner, method, recorded)
+
+    def start(tables: str, name: str) -> Run:
+        spark.sparkContext.setLocalProperty(RECORDING, name if tables == "realistic" else None)
+        session = every_busy_key_is_hot if tables == "messy" else spark
+        return Run(folders[tables], QUERIES[name](session, folders[tables]).toArrow(), plans[name])
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with pytest.MonkeyPatch.context() as patch:
+        record(DataFrameWriter, "parquet", lambda writer: writer._df)
+        for method in ("checkpoint", "toArrow"):
+            record(type(spark.range(0)), method, lambda frame: frame)
+        with side_by_side(start, [(case["tables"], case["name"]) for case in selected]) as started:
+            yield started
+
+
+@pytest.fixture
+def run(runs, tables, name) -> Run:
+    return runs[tables, name].result()
 
 
-@pytest.mark.usefixtures("every_busy_key_is_hot")
 @pytest.mark.parametrize("name", STATED)
-def test_messy_tables(spark, messy, name):
-    expected = run_sql(messy, f"FROM {name}")
+@pytest.mark.parametrize("tables", ["realistic", "messy"])
+def test_the_result_equals_the_statement(run, name):
+    expected = run_sql(run.data_dir, f"FROM {name}")
     assert expected.num_rows
-    assert_same(QUERIES[name](spark, messy), expected)
+    assert_same(run.result, expected)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty, name):
-    result = QUERIES[name](spark, empty)
+@pytest.mark.parametrize("tables", ["empty"])
+def test_empty_tables(run, name):
     if name in STATED:
-        assert_same(result, run_sql(empty, f"FROM {name}"))
+        assert_same(run.result, run_sql(run.data_dir, f"FROM {name}"))
     else:
-        assert rows_of(result) == ([("total", None, None, 0, 0)] if name == "approx_site_coverage" else [])
+        assert rows_of(run.result) == ([("total", None, None, 0, 0)] if name == "approx_site_coverage" else [])
+
+
+@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("tables", ["realistic"])
+def test_no_step_pairs_all_rows_or_calls_python_per_row(run):
+    assert run.plans and all(run.plans)
+    assert not re.search("CartesianProduct|NestedLoop|BatchEvalPython", "".join(run.plans))

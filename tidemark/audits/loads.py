@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.numbers import percent
 from tidemark.operators.cursor import advance_marks, high_water_mark
 from tidemark.operators.relational import union_all
+from tidemark.operators.running import over_all_earlier_rows
 from tidemark.operators.skew import splittable
 from tidemark.operators.tallies import count_where
 from tidemark.scratch import checkpoint, stage
@@ -67,14 +68,11 @@ def _checked(responses: Mapping[str, DataFrame]) -> DataFrame:
 def load_lineage(results: DataFrame) -> DataFrame:
     """Per past load: what it added, the mark that it met, and how many of its rows lay behind that mark."""
     loads = results.groupBy("_load_id").agg(F.expr("count(*) AS n_rows"), F.expr("max(taken_at) AS last_taken_at"))
-    # One row per scheduled run, however many samples there are, so these rows can share one window.
-    in_order = Window.orderBy("_load_id")
-    marks = loads.withColumns(
-        {
-            "mark_before": F.max("last_taken_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1)),
-            "total_rows": F.sum("n_rows").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-        }
-    )
+    marks = over_all_earlier_rows(
+        loads.selectExpr("*", "last_taken_at AS mark_before", "n_rows AS rows_before"),
+        order="_load_id",
+        combine={"mark_before": F.max, "rows_before": F.sum},
+    ).selectExpr("* EXCEPT (rows_before)", "coalesce(rows_before, 0) + n_rows AS total_rows")
     # Staged, the marks have a known size, so Spark can decide to broadcast them before it shuffles the samples.
     details = (
         results.join(stage(marks), "_load_id")

@@ -13,8 +13,7 @@ from tidemark.functions.variants import JSON_OBJECT, protected_copy
 from tidemark.jobs.common import open_warehouse
 from tidemark.operators.nested import child_rows
 from tidemark.operators.normalize import FlatTable, flatten, long_form, normalize
-from tidemark.operators.profiling import profile_table
-from tidemark.operators.relational import union_all
+from tidemark.operators.relational import constant_table
 from tidemark.parallel import run_together
 from tidemark.scratch import checkpoint
 from tidemark.sources.profiles import profile_answers
@@ -23,6 +22,9 @@ from tidemark.sources.tables import RESOURCES, read_responses, read_table
 from tidemark.warehouse import Replace
 
 CLASSIFICATIONS = "staging.profiles__last_four_classifications"
+COLUMN_LIST = "staging.column_list"
+
+_COLUMN_LIST_SCHEMA = "table_name string, column_name string, n_rows bigint, n_values bigint"
 
 
 def root_records(resource: str, responses: DataFrame, *carry: str) -> DataFrame:
@@ -44,23 +46,22 @@ def root_records(resource: str, responses: DataFrame, *carry: str) -> DataFrame:
 
 
 def nested_tables_normalize(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Stage the answers of all four resources, and return the stored columns with how often each is filled."""
+    """Stage the answers of all four resources, and return the list of their columns with how often each is filled."""
     warehouse = open_warehouse(spark, location)
 
     def tables_of(resource: str) -> list[FlatTable]:
         return normalize(root_records(resource, read_responses(spark, data_dir, resource)), resource)
 
-    def filled_columns(table: FlatTable) -> DataFrame:
-        return (
-            profile_table(table.name, warehouse.read(f"staging.{table.name}"))
-            .where(F.col("column_name").isin(list(table.paths)))
-            .selectExpr("table_name", "column_name", "row_count AS n_rows", "row_count - n_nulls AS n_values")
-        )
-
     found = run_together(spark, [partial(tables_of, resource) for resource in RESOURCES])
     tables = [table for of_resource in found for table in of_resource]
-    warehouse.replace(*(Replace(f"staging.{table.name}", table.rows) for table in tables))
-    return union_all(map(filled_columns, tables))
+    reports = warehouse.replace(*(Replace(f"staging.{table.name}", table.rows) for table in tables))
+    columns = [
+        (table.name, column, report.row_count, n_values)
+        for table, report in zip(tables, reports)
+        for column, n_values in table.n_values.items()
+    ]
+    warehouse.commit(Replace(COLUMN_LIST, constant_table(spark, _COLUMN_LIST_SCHEMA, columns)))
+    return warehouse.read(COLUMN_LIST)
 
 
 def profile_struct_flatten(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

@@ -64,9 +64,9 @@ def _kind(value: Column, variant_schema: Column) -> Column:
 
 
 def field_kinds(records: DataFrame, by: Sequence[str] = (), max_depth: int = 1) -> DataFrame:
-    """One row per group of the ``by`` columns and ``path``, with the ``kinds`` of value found there."""
-    found = leaves(records, by, max_depth).drop("value").distinct()
-    return found.groupBy(*by, "path").agg(F.collect_list("kind").alias("kinds"))
+    """One row per group of the ``by`` columns and ``path``, where ``kinds`` counts the values of each kind."""
+    counts = leaves(records, by, max_depth).groupBy(*by, "path", "kind").count()
+    return counts.groupBy(*by, "path").agg(F.map_from_entries(F.collect_list(F.struct("kind", "count"))).alias("kinds"))
 
 
 def collect_fields(fields: DataFrame, limit: int = MAX_COLUMNS) -> list[Row]:

@@ -9,7 +9,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from tidemark.functions.variants import JSON_LIST, JSON_OBJECT, member_at, object_as_written, scalar_as_written
 from tidemark.operators.inference import collect_fields, column_type, field_kinds, leaves
@@ -23,10 +22,14 @@ _NO_COLUMN = {"list", "empty_object"}
 
 @dataclass(frozen=True)
 class FlatTable:
-    """``route`` is the root's name and then the lists that lead here. ``paths`` gives each data column's keys."""
+    """``route`` is the root's name and then the lists that lead here.
+
+    ``paths`` and ``n_values`` give the keys behind each data column, and how many of its values are not null.
+    """
 
     route: tuple[Path, ...]
     paths: dict[str, Path]
+    n_values: dict[str, int]
     rows: DataFrame
 
     @property
@@ -64,14 +67,15 @@ def long_form(records: DataFrame, table: FlatTable, carry: Sequence[str]) -> Dat
 
 
 def _tables(records: DataFrame, route: tuple[Path, ...]) -> Iterator[FlatTable]:
-    found = {tuple(path): set(kinds) for path, kinds in collect_fields(field_kinds(records, max_depth=MAX_DEPTH))}
-    links = [name for name in records.columns if name != "record"]
-    named = sorted((path_name(path), path) for path, kinds in found.items() if kinds - _NO_COLUMN)
+    found = {tuple(path): kinds for path, kinds in collect_fields(field_kinds(records, max_depth=MAX_DEPTH))}
+    links = {name: name for name in records.columns if name != "record"}
+    named = sorted((path_name(path), path) for path, kinds in found.items() if kinds.keys() - _NO_COLUMN)
     require_distinct_names([(link, "a link column") for link in links] + named)
 
     branches = {path[:depth] for path in found for depth in range(1, len(path))}
-    values = {name: _typed_value(path, found[path], path in branches) for name, path in named}
-    yield FlatTable(route, dict(named), project(records, {link: link for link in links} | values))
+    values = {name: _typed_value(path, set(found[path]), path in branches) for name, path in named}
+    n_values = {name: sum(n for kind, n in found[path].items() if kind not in _NO_COLUMN) for name, path in named}
+    yield FlatTable(route, dict(named), n_values, project(records, links | values))
     for path in sorted(path for path, kinds in found.items() if "list" in kinds):
         yield from _tables(_child_records(records, path), (*route, path))
 

@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.times import MICROS_PER_HOUR
 from tidemark.operators.relational import union_all
+from tidemark.operators.skew import shuffle_tasks
+from tidemark.scratch import checkpoint
 
 SLICE_MICROS = 24 * MICROS_PER_HOUR
+MAX_RANGES = 256
 
 Combiners = Mapping[str, Callable[[str], Column]]
 
@@ -45,6 +48,27 @@ def up_to_each_time(rows: DataFrame, key: str, micros: str, combine: Combiners,
     return ordinary.unionByName(crowded.drop(*combine).join(instants, [key, micros]))
 
 
+def over_all_earlier_rows(rows: DataFrame, order: str, combine: Combiners) -> DataFrame:
+    """Like ``over_earlier_rows`` for a table that is one sequence, by a unique ``order`` column without nulls.
+
+    The sequence is cut into ranges, and each range starts from the aggregates of those before it.
+    """
+    n_ranges = min(MAX_RANGES, shuffle_tasks(rows))
+    # Spark picks the ranges at random, so they are fixed before anything depends on them.
+    ranged = checkpoint(rows.repartitionByRange(n_ranges, order).withColumn("_slice", F.spark_partition_id()))
+    later_ranges = F.explode(F.sequence(F.col("_slice") + 1, F.lit(n_ranges)))
+    carried = _reduce(ranged, ["_slice"], combine).withColumn("_slice", later_ranges)
+    scanned = _accumulate(union_all([ranged, carried]), ["_slice"], [order], combine, last_row=-1)
+    return scanned.where(F.isnotnull(order)).drop("_slice")
+
+
+def _accumulate(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], combine: Combiners, last_row: int
+) -> DataFrame:
+    window = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, last_row)
+    return rows.withColumns({name: aggregate(name).over(window) for name, aggregate in combine.items()})
+
+
 def _reduce(rows: DataFrame, keys: Sequence[str], combine: Combiners) -> DataFrame:
     return rows.groupBy(*keys).agg(*(aggregate(name).alias(name) for name, aggregate in combine.items()))
 
@@ -52,15 +76,12 @@ def _reduce(rows: DataFrame, keys: Sequence[str], combine: Combiners) -> DataFra
 def _scan(
     rows: DataFrame, key: str, micros: str, combine: Combiners, hot: Sequence, ties: Sequence[str], last_row: int
 ) -> DataFrame:
-    def accumulate(frame: DataFrame, keys: Sequence[str], order: Sequence[str], last: int) -> DataFrame:
-        window = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, last)
-        return frame.withColumns({name: aggregate(name).over(window) for name, aggregate in combine.items()})
-
     if not hot:
-        return accumulate(rows, [key], [micros, *ties], last_row)
+        return _accumulate(rows, [key], [micros, *ties], combine, last_row)
     is_hot = F.col(key).isin(*hot)
     sliced = rows.withColumn("_slice", F.when(is_hot, F.expr(f"{micros} div {SLICE_MICROS}")))
-    carried = accumulate(_reduce(sliced.where(is_hot), [key, "_slice"], combine), [key], ["_slice"], -1)
+    days = _reduce(sliced.where(is_hot), [key, "_slice"], combine)
+    carried = _accumulate(days, [key], ["_slice"], combine, last_row=-1)
     # Carry rows have no time, so they sort first in their slice and are easy to drop afterwards.
-    scanned = accumulate(union_all([sliced, carried]), [key, "_slice"], [micros, *ties], last_row)
+    scanned = _accumulate(union_all([sliced, carried]), [key, "_slice"], [micros, *ties], combine, last_row)
     return scanned.where(F.isnotnull(micros)).drop("_slice")

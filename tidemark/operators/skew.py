@@ -40,11 +40,11 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     sizes = rows.select(key).sample(fraction, seed=0).rollup(key).count()
     heavy = sizes.where(F.col("count") > least_rows * fraction).orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1)
     # The roll-up's grand total is the largest count.
-    average_task = 0 if configured or not heavy else heavy[0]["count"] / _shuffle_tasks(rows)
+    average_task = 0 if configured or not heavy else heavy[0]["count"] / shuffle_tasks(rows)
     return [value for value, size in heavy if value is not None and size > average_task]
 
 
-def _shuffle_tasks(rows: DataFrame) -> int:
+def shuffle_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -74,7 +74,7 @@ def salted_join(
     lookup = lookup.withColumnRenamed(key, "_lookup_key")
     matches = F.col(key) == F.col("_lookup_key")
     if hot:
-        salts = max(MIN_SALTS, _shuffle_tasks(rows))
+        salts = max(MIN_SALTS, shuffle_tasks(rows))
 
         def salt_count(column: str) -> Column:
             return F.when(F.col(column).isin(*hot), salts).otherwise(1).cast("long")
