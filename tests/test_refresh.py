@@ -1,5 +1,7 @@
 """The scheduled jobs and the command line, end to end."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from tidemark.cli import main
 from tidemark.jobs import refresh, star
 from tidemark.jobs.star import BLOOM_MART, DIMENSION, FACT, SEASON_BOUNDS
 from tidemark.plans.seasons import weekly_tallies
+from tidemark.registry import entry_points
 from tidemark.sources.tables import SCHEMAS
 from tidemark.warehouse import Warehouse
 
@@ -113,3 +116,8 @@ def test_command_line(spark, messy, location, tmp_path, capsys):
     assert rows_of(spark.read.parquet(str(tmp_path / "kpis"))) == [(0, 0, 0, 0, None, 0, 0, None)]
     main(["list"])
     assert "shoreline_groups" in capsys.readouterr().out
+
+
+def test_every_job_and_report_is_documented():
+    guide = (Path(__file__).parent.parent / "docs" / "queries.md").read_text("utf-8")
+    assert [name for name in entry_points() if f"`{name}`" not in guide] == []
