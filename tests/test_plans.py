@@ -76,7 +76,8 @@ def test_a_salted_join_spreads_the_hot_key_without_help_from_spark(spark, skewed
     configure({"spark.sql.adaptive.skewJoin.enabled": "false"})
     lookup = spark.range(2000).selectExpr("id div 2 AS key", "id AS version")
     assert hot_keys(skewed, "key") == [0]
-    plain, salted = (salted_join(skewed, lookup, "key", hot, spread_by="id") for hot in ([], [0]))
+    salted = salted_join(skewed, lookup, ["key"], spread_by=["id"])
+    plain = skewed.join(lookup, "key", "left").select(salted.columns)
     assert_same(salted, plain)
     assert largest_share(salted) < 0.1 < 0.3 < largest_share(plain)
 
@@ -101,7 +102,8 @@ def test_running_totals_spread_the_hot_key(skewed, scan):
     assert largest_share(sliced) < 0.1 < 0.3 < largest_share(plain)
 
 
-def test_running_totals_spread_copies_at_one_instant(skewed):
+def test_running_totals_spread_copies_at_one_instant(skewed, configure):
+    configure({"spark.sql.adaptive.skewJoin.enabled": "false"})
     copies = skewed.withColumn("micros", F.expr("if(key = 0, 0, micros)"))
     plain, sliced = (up_to_each_time(copies, "key", "micros", {"amount": F.sum}, hot) for hot in ([], [0]))
     assert_same(sliced, plain)

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same, rows_of
 from tidemark.functions.geo import point_in_space
+from tidemark.operators.clusters import with_clusters
 from tidemark.operators.components import connected_components
+from tidemark.operators.neighbours import nearest
 from tidemark.operators.propagation import propagate_labels
 from tidemark.operators.relational import constant_table
-from tidemark.operators.spatial import nearest, with_clusters
 
 
 def scatter(rng: random.Random, n: int, latitude: float, longitude: float, degrees: float) -> list[tuple[float, float]]:

@@ -58,7 +58,7 @@ def regional_quantiles(fact: DataFrame, dimension: DataFrame) -> DataFrame:
     keys = ["region", "sample_year", "indicator"]
     regions = dimension.groupBy("id", F.col("nuts2_name").alias("region")).agg(F.count("*").alias("copies"))
     # Staged, the regions have a known size, so Spark can decide to broadcast them before it shuffles the samples.
-    placed = salted_join(fact, stage(regions), "id", hot_keys(fact, "id"), spread_by="_row_id", how="inner")
+    placed = salted_join(fact, stage(regions), ["id"], spread_by=["_row_id"], how="inner")
     counts = bacteria_counts(placed, "region", "sample_year", "copies")
     histogram = counts.groupBy(*keys, "value").agg(F.sum("copies").alias("n"))
     return (

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.times import hours_between
 from tidemark.operators.running import over_earlier_rows
-from tidemark.operators.skew import hot_keys
+from tidemark.operators.skew import hot_keys, salted_join
 from tidemark.plans.fact import read_fact
 
 
@@ -44,18 +44,15 @@ def recovery_after_fails(fact: DataFrame) -> DataFrame:
     sequels = over_earlier_rows(
         visits.withColumn("failed", F.isnull("cleared_at")), "id", "backwards", soonest, hot_keys(tests, "id")
     )
-    return (
-        tests.where("is_bacteria_fail")
-        .join(sequels.where("failed"), ["id", "backwards"])
-        .select(
-            "_row_id",
-            "id",
-            "taken_at",
-            "resampled_at",
-            "cleared_at",
-            hours_between("taken_at", "resampled_at").alias("hours_to_resample"),
-            hours_between("taken_at", "cleared_at").alias("hours_to_clear"),
-        )
+    fails = tests.where("is_bacteria_fail")
+    return salted_join(fails, sequels.where("failed"), ["id", "backwards"], spread_by=["_row_id"]).select(
+        "_row_id",
+        "id",
+        "taken_at",
+        "resampled_at",
+        "cleared_at",
+        hours_between("taken_at", "resampled_at").alias("hours_to_resample"),
+        hours_between("taken_at", "cleared_at").alias("hours_to_clear"),
     )
 
 

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.geo import point_in_space
+from tidemark.operators.clusters import with_clusters
+from tidemark.operators.neighbours import nearest
 from tidemark.operators.propagation import propagate_labels
-from tidemark.operators.skew import hot_keys, salted_join
-from tidemark.operators.spatial import nearest, with_clusters
+from tidemark.operators.skew import salted_join
 from tidemark.plans.dimension import read_sites, read_sites_with_geography
 from tidemark.plans.fact import DEFAULT_AS_OF, in_years, latest_findings, read_fact
 from tidemark.scratch import checkpoint
@@ -64,7 +65,7 @@ def group_shorelines(dimension: DataFrame, radius_km: float = SHORE_RADIUS_KM) -
     """Each site with the least id and the size of the group that chains of near neighbours join it to."""
     members = checkpoint(with_clusters(site_positions(dimension), radius_km).drop("point"))
     groups = members.groupBy("cluster").agg(F.expr("min(id) AS group_id"), F.expr("count(*) AS group_size"))
-    return salted_join(members, groups, "cluster", hot_keys(members, "cluster"), spread_by="id").drop("cluster")
+    return salted_join(members, groups, ["cluster"], spread_by=["id"]).drop("cluster")
 
 
 def find_outbreaks(

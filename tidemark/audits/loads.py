@@ -9,7 +9,7 @@ from tidemark.functions.numbers import percent
 from tidemark.operators.cursor import advance_marks, high_water_mark
 from tidemark.operators.relational import union_all
 from tidemark.operators.running import over_all_earlier_rows
-from tidemark.operators.skew import splittable
+from tidemark.operators.skew import salted_join, splittable
 from tidemark.operators.tallies import count_where
 from tidemark.scratch import checkpoint, stage
 from tidemark.sources.listings import listed_sites
@@ -75,7 +75,7 @@ def load_lineage(results: DataFrame) -> DataFrame:
     ).selectExpr("* EXCEPT (rows_before)", "coalesce(rows_before, 0) + n_rows AS total_rows")
     # Staged, the marks have a known size, so Spark can decide to broadcast them before it shuffles the samples.
     details = (
-        results.join(stage(marks), "_load_id")
+        salted_join(results, stage(marks), ["_load_id"], spread_by=["_row_id"], how="inner")
         .groupBy(*marks.columns)
         .agg(
             F.expr("count(DISTINCT _waters_id) AS n_sites"),
@@ -98,7 +98,7 @@ def find_lost_results(results: DataFrame, responses: DataFrame) -> DataFrame:
     records = stage(first_deliveries.toDF(*SAMPLE_COLUMNS, "load_ts")).where("taken_at IS NOT NULL")
     marks = advance_marks(records, "taken_at", high_water_mark(results, "taken_at", FIRST_SAMPLE_TIME))
     # Loads repeat one season of a table that holds decades, so few stored rows need a closer look.
-    mentioned = results.join(splittable(records.select(*SAMPLE_KEY).distinct()), list(SAMPLE_KEY), "left_semi")
+    mentioned = salted_join(results, records.select(*SAMPLE_KEY).distinct(), SAMPLE_KEY, ["_row_id"], how="inner")
     sightings = union_all(
         [
             records.withColumn("stored", F.col("taken_at") >= marks.met_by("load_ts")),

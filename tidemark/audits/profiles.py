@@ -45,8 +45,7 @@ def with_profile_at_sampling(results: DataFrame, profiles: DataFrame) -> DataFra
     timeline = validity_timeline(profiles, "_waters_id", ["bathing_water__name", "bathing_water__water_type_id"])
     samples = results.select("_row_id", "_waters_id", "taken_at")
     during = F.expr("(starts IS NULL OR starts <= taken_at) AND (ends IS NULL OR taken_at < ends)")
-    hot = hot_keys(samples, "_waters_id")
-    return salted_join(samples, timeline, "_waters_id", hot, spread_by="_row_id", condition=during).selectExpr(
+    return salted_join(samples, timeline, ["_waters_id"], spread_by=["_row_id"], condition=during).selectExpr(
         *samples.columns,
         "CASE WHEN version IS NULL THEN 'none' WHEN starts IS NULL THEN 'earliest' ELSE 'valid' END AS match_kind",
         "version._row_id AS profile_row_id",

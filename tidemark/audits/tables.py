@@ -9,6 +9,7 @@ from tidemark.operators.constraints import check_rules, not_null, primary_key, u
 from tidemark.operators.history import open_versions
 from tidemark.operators.profiling import profile_table
 from tidemark.operators.relational import one_row_each, union_all
+from tidemark.operators.skew import salted_join
 from tidemark.scratch import stage
 from tidemark.sources.tables import (
     CODED_COLUMNS,
@@ -48,7 +49,7 @@ def find_repeated_samples(results: DataFrame) -> DataFrame:
     )
     # Distinct counts are costly, so only the few repeated samples get them.
     return (
-        results.join(stage(repeated), list(SAMPLE_KEY))
+        salted_join(results, stage(repeated), SAMPLE_KEY, spread_by=["_row_id"], how="inner")
         .groupBy(*repeated.columns)
         .agg(
             F.count_distinct("_load_id").alias("n_loads"),

@@ -1,11 +1,11 @@
-"""Positions as points in space, and the cubic cells that index them.
+"""Positions as points in space, and the cubic cells that index them. Both are structs of x, y and z.
 
-The straight line between two points on a sphere grows with their great-circle distance. Searching in
-three dimensions is therefore exact, and needs no special case at the poles or the date line. The
-``_sql`` helpers give SQL text, so that they can be used inside lambda expressions.
+The straight line between two points on a sphere, their chord, grows with their great-circle distance.
+Searching in three dimensions is therefore exact, and needs no special case at the poles or the date line.
 """
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,51 +18,49 @@ RESOLUTION_KM = 1e-9
 AXES = ("x", "y", "z")
 
 
-def point_in_space(latitude: str, longitude: str) -> Column:
-    """A struct of x, y and z in kilometres from the Earth's centre."""
-    lat, lon, radius = f"radians({latitude})", f"radians({longitude})", double_sql(EARTH_RADIUS_KM)
-    return F.expr(
-        f"struct({radius} * cos({lat}) * cos({lon}) AS x, {radius} * cos({lat}) * sin({lon}) AS y,"
-        f" {radius} * sin({lat}) AS z)"
-    )
+def per_axis(coordinate: Callable[[str], Column]) -> Column:
+    return F.struct(*(coordinate(axis).alias(axis) for axis in AXES))
 
 
-def chord_km(great_circle_km: float) -> float:
-    return 2 * EARTH_RADIUS_KM * math.sin(great_circle_km / (2 * EARTH_RADIUS_KM))
+def point_in_space(latitude: str, longitude: str) -> Column:
+    """A position in kilometres from the Earth's centre."""
+    lat, lon = F.radians(latitude), F.radians(longitude)
+    from_axis = F.cos(lat) * EARTH_RADIUS_KM
+    return per_axis({"x": from_axis * F.cos(lon), "y": from_axis * F.sin(lon), "z": F.sin(lat) * EARTH_RADIUS_KM}.get)
 
 
-def great_circle_km(chord: Column) -> Column:
-    return F.asin(chord / (2 * EARTH_RADIUS_KM)) * (2 * EARTH_RADIUS_KM)
+def reach_km(radius_km: float) -> float:
+    """The longest chord between points that are within this great-circle distance."""
+    return 2 * EARTH_RADIUS_KM * math.sin(radius_km / (2 * EARTH_RADIUS_KM)) + RESOLUTION_KM
 
 
-def double_sql(value: float) -> str:
-    return f"{float(value)!r}D"
+def great_circle_km(chord_km: Column) -> Column:
+    return F.asin(chord_km / (2 * EARTH_RADIUS_KM)) * (2 * EARTH_RADIUS_KM)
 
 
-def per_axis_sql(template: str) -> str:
-    """A struct of x, y and z, from a template in which ``@`` stands for the axis."""
-    return "struct(" + ", ".join(f"{template.replace('@', axis)} AS {axis}" for axis in AXES) + ")"
+def chord(point: Column, other: Column) -> Column:
+    return _length(lambda axis: point[axis] - other[axis])
 
 
-def _length_sql(template: str) -> str:
-    return "sqrt(" + " + ".join(f"pow({template.replace('@', axis)}, 2)" for axis in AXES) + ")"
+def cell_of(point: Column, side: float, shift: float = 0.0) -> Column:
+    """The cell of the given side length that holds a point, after moving it by ``shift`` along every axis."""
+    return per_axis(lambda axis: F.floor((point[axis] + shift) / side))
 
 
-def chord_sql(point: str, other: str) -> str:
-    return _length_sql(f"{point}.@ - {other}.@")
+def point_to_cell(point: Column, cell: Column, side: float) -> Column:
+    """The least distance from a point to anywhere in a cell."""
 
+    def gap(axis: str) -> Column:
+        return F.greatest(cell[axis] * side - point[axis], point[axis] - (cell[axis] + 1) * side, F.lit(0.0))
 
-def cell_sql(point: str, side: float) -> str:
-    """The cell of the given side length that holds a point."""
-    return per_axis_sql(f"floor({point}.@ / {double_sql(side)})")
+    return _length(gap)
 
 
-def point_to_cell_sql(point: str, cell: str, side: float) -> str:
-    """The least distance from a point to anywhere in a cell."""
-    width = double_sql(side)
-    return _length_sql(f"greatest({cell}.@ * {width} - {point}.@, {point}.@ - ({cell}.@ + 1) * {width}, 0D)")
+def cell_to_cell(cell: Column, other: Column, side: float) -> Column:
+    """The least distance between two cells."""
+    return _length(lambda axis: F.greatest(F.abs(cell[axis] - other[axis]) - 1, F.lit(0)) * side)
 
 
-def cell_to_cell_sql(cell: str, other: str, side: float) -> str:
-    """The least distance between two cells."""
-    return _length_sql(f"greatest(abs({cell}.@ - {other}.@) - 1, 0) * {double_sql(side)}")
+def _length(component: Callable[[str], Column]) -> Column:
+    x, y, z = map(component, AXES)
+    return F.sqrt(x**2 + y**2 + z**2)

@@ -17,6 +17,7 @@ from tidemark.operators.evolution import conforming_expressions
 from tidemark.operators.inference import MAX_COLUMNS, collect_fields, column_type, field_kinds
 from tidemark.operators.nested import require_distinct_names
 from tidemark.operators.relational import project, top_per_group
+from tidemark.operators.skew import gathered_by
 from tidemark.operators.upsert import upsert_with_action
 from tidemark.scratch import checkpoint
 from tidemark.sources.results import FIRST_SAMPLE_TIME, result_records, untyped_result_records, with_sample_id
@@ -93,10 +94,10 @@ def upsert_results(
             incoming = checkpoint(incoming)
             years = [row[0] for row in incoming.select(year).distinct().collect()]
             stored = warehouse.read(LATEST_RESULTS, years)
-        merged = upsert_with_action(stored, incoming, SAMPLE_KEY)
+        merged = gathered_by(upsert_with_action(stored, incoming, SAMPLE_KEY), year)
         commit_loads(warehouse, loads, [ReplaceParts(LATEST_RESULTS, merged, year, years)])
     if not warehouse.exists(LATEST_RESULTS):
-        warehouse.commit(ReplaceParts(LATEST_RESULTS, first_state, year, []))
+        warehouse.commit(ReplaceParts(LATEST_RESULTS, gathered_by(first_state, year), year, []))
     return warehouse.read(LATEST_RESULTS)
 
 

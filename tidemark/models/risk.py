@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.codes import WATER_TYPE
 from tidemark.functions.numbers import temperature_band
 from tidemark.operators.relational import constant_table, one_row_each
-from tidemark.operators.skew import hot_keys, salted_join
+from tidemark.operators.skew import salted_join
 from tidemark.operators.tallies import count_where
 from tidemark.plans.dimension import read_sites
 from tidemark.plans.fact import in_years, read_fact
@@ -54,7 +54,7 @@ class RiskModel:
 
     def score(self, samples: DataFrame, output: str) -> DataFrame:
         """Add the probability as ``output``. It depends on the sample's site, week and temperature only."""
-        visits = salted_join(_with_band(samples), self.sites, "id", hot_keys(samples, "id"), spread_by="_row_id")
+        visits = salted_join(_with_band(samples), self.sites, ["id"], spread_by=["_row_id"])
         log_odds = _log_odds(self.intercept, self.weights) + F.coalesce("effect", F.lit(0.0))
         return visits.select(*samples.columns, F.round(_probability(log_odds), _DIGITS).alias(output))
 

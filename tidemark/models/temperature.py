@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.numbers import COLDEST_WATER, WARMEST_WATER, plausible_temperature
-from tidemark.operators.skew import hot_keys, salted_join
+from tidemark.operators.skew import salted_join
 from tidemark.plans.dimension import read_sites_with_geography
 from tidemark.plans.fact import read_fact
 from tidemark.scratch import checkpoint, stage_measuring
@@ -36,7 +36,7 @@ class TemperatureModel:
 
     def predict(self, samples: DataFrame, output: str) -> DataFrame:
         """Add the predicted temperature as ``output``. It is never null and always plausible."""
-        placed = salted_join(samples, self.sites, "id", hot_keys(samples, "id"), spread_by="_row_id")
+        placed = salted_join(samples, self.sites, ["id"], spread_by=["_row_id"])
         estimate = F.col("seasonal") + F.coalesce("local_effect", F.lit(0.0))
         clamped = F.least(F.greatest(estimate, F.lit(COLDEST_WATER)), F.lit(WARMEST_WATER))
         return _with_seasonal(placed, self.mean, self.periods).select(*samples.columns, clamped.alias(output))

@@ -122,17 +122,24 @@ def validity_timeline(history: DataFrame, key: str, fields: Sequence[str]) -> Da
     spans = history.groupBy(key, "_valid_from", "_valid_to").agg(version)
     same_key = Window.partitionBy(key)
     cuts = F.array_union(F.collect_set("_valid_from").over(same_key), F.collect_set("_valid_to").over(same_key))
-    stretches = """filter(
-        array_append(
-            transform(_cuts, (cut, i) -> struct(cut AS starts, get(_cuts, i + 1) AS ends)),
-            struct(timestamp(NULL) AS starts, _first AS ends)),
-        stretch -> if(
-            stretch.starts IS NULL,
-            _valid_from = _first,
-            _valid_from <= stretch.starts AND (_valid_to IS NULL OR stretch.starts < _valid_to)))"""
     return (
         spans.withColumns({"_cuts": F.sort_array(cuts), "_first": F.min("_valid_from").over(same_key)})
-        .select(key, "version", F.inline(F.expr(stretches)))
+        .select(key, "version", F.inline(_claimed_stretches()))
         .groupBy(key, "starts", "ends")
         .agg(F.max("version").alias("version"))
     )
+
+
+def _claimed_stretches() -> Column:
+    """The stretches between ``_cuts`` in which a version is valid, and for a first version the time before it."""
+
+    def stretch(starts: Column, ends: Column) -> Column:
+        return F.struct(starts.alias("starts"), ends.alias("ends"))
+
+    def is_valid(during: Column) -> Column:
+        starts = during["starts"]
+        return (F.col("_valid_from") <= starts) & (F.isnull("_valid_to") | (starts < F.col("_valid_to")))
+
+    valid = F.filter(F.transform("_cuts", lambda cut, i: stretch(cut, F.get("_cuts", i + 1))), is_valid)
+    before_history = stretch(F.lit(None).cast("timestamp"), F.col("_first"))
+    return F.when(F.col("_valid_from") == F.col("_first"), F.array_append(valid, before_history)).otherwise(valid)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.times import END_OF_TIME_MICROS
 from tidemark.operators.relational import one_row_each, union_all
-from tidemark.operators.running import up_to_each_time
-from tidemark.operators.skew import hot_keys
+from tidemark.operators.running import over_earlier_rows, up_to_each_time
+from tidemark.operators.skew import hot_keys, salted_join
 from tidemark.scratch import checkpoint
 
 
@@ -66,11 +66,17 @@ def first_covered(
     are running aggregates over one timeline. A null end is unlimited, and ``output`` is null if no
     interval follows.
     """
-    reach = F.coalesce(F.unix_micros(end), F.lit(END_OF_TIME_MICROS))
-    spans = intervals.select(key, F.unix_micros(start).alias("_start"), reach.alias("_reach")).where("_start < _reach")
-    timeline = checkpoint(union_all([events, spans]).withColumn("_micros", F.coalesce("_start", F.unix_micros(time))))
+    spans = (
+        intervals.groupBy(key, F.unix_micros(start).alias("_micros"))
+        .agg(F.max(F.coalesce(F.unix_micros(end), F.lit(END_OF_TIME_MICROS))).alias("_reach"))
+        .where("_micros < _reach")
+        .withColumn("_start", F.col("_micros"))
+    )
+    moments = events.select(key, time, F.unix_micros(time).alias("_micros")).distinct()
+    timeline = checkpoint(union_all([spans, moments]).withColumn("_backwards", -F.col("_micros")))
     hot = hot_keys(timeline, key)
-    so_far = up_to_each_time(timeline, key, "_micros", {"_reach": F.max}, hot).withColumn("_back", -F.col("_micros"))
-    from_then_on = up_to_each_time(so_far, key, "_back", {"_start": F.min}, hot)
-    covered = F.timestamp_micros(F.expr("if(_micros < _reach, _micros, _start)"))
-    return from_then_on.where(F.isnotnull(time)).select(*events.columns, covered.alias(output))
+    # An interval's row has a null ``time``, so it comes before an event at the same instant.
+    behind = over_earlier_rows(timeline, key, "_micros", {"_reach": F.max}, hot, ties=[time])
+    around = over_earlier_rows(behind, key, "_backwards", {"_start": F.min}, hot, ties=[time])
+    covered = F.timestamp_micros(F.expr("if(_micros < _reach, _micros, _start)")).alias(output)
+    return salted_join(events, around.select(key, time, covered), [key, time], spread_by=events.columns)

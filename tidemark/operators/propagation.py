@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions import geo
+from tidemark.operators.clusters import with_clusters
+from tidemark.operators.neighbours import nearest
 from tidemark.operators.relational import union_all
-from tidemark.operators.spatial import nearest, with_clusters
+from tidemark.operators.skew import salted_join
 from tidemark.scratch import stage, stage_measuring
 
 POINTS_PER_TASK = 2_000
@@ -35,7 +37,7 @@ def propagate_labels(points: DataFrame, radius_km: float, points_per_task: int =
     started, n_points = stage_measuring(unlabelled.join(first_wave.drop("point"), "id", "left"), F.count("*"))
 
     def finish_in_tasks(clustered: DataFrame) -> DataFrame:
-        reach = geo.chord_km(radius_km) + geo.RESOLUTION_KM
+        reach = geo.reach_km(radius_km)
         clusters = clustered.select("cluster", "point.*", *_OUTPUT).groupBy("cluster")
         return clusters.applyInPandas(lambda rows: _finish_cluster(rows, reach), started.select(*_OUTPUT).schema)
 
@@ -49,7 +51,7 @@ def propagate_labels(points: DataFrame, radius_km: float, points_per_task: int =
         )
     )
     routes, n_large = stage_measuring(routes, F.expr("count_if(route = 'large')"))
-    routed = clustered.join(routes, "cluster")
+    routed = salted_join(clustered, routes, ["cluster"], spread_by=["id"])
     results = [routed.where("route = 'settled'").select(*_OUTPUT), finish_in_tasks(routed.where("route = 'small'"))]
     if n_large:
         results.append(_finish_by_waves(routed.where("route = 'large'").select(*started.columns), radius_km))

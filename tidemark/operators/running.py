@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.times import MICROS_PER_HOUR
 from tidemark.operators.relational import union_all
-from tidemark.operators.skew import shuffle_tasks
+from tidemark.operators.skew import salted_join, shuffle_tasks
 from tidemark.scratch import checkpoint
 
 SLICE_MICROS = 24 * MICROS_PER_HOUR
@@ -45,7 +45,8 @@ def up_to_each_time(rows: DataFrame, key: str, micros: str, combine: Combiners,
     crowded = rows.where(is_hot)
     instants = _scan(_reduce(crowded, [key, micros], combine), key, micros, combine, hot, (), last_row=0)
     ordinary = rows.where(~is_hot | F.isnull(key)).withColumns(totals)
-    return ordinary.unionByName(crowded.drop(*combine).join(instants, [key, micros]))
+    others = crowded.drop(*combine)
+    return ordinary.unionByName(salted_join(others, instants, [key, micros], spread_by=others.columns, how="inner"))
 
 
 def over_all_earlier_rows(rows: DataFrame, order: str, combine: Combiners) -> DataFrame:

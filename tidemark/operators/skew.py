@@ -57,31 +57,35 @@ def splittable(lookup: DataFrame) -> DataFrame:
     return lookup.hint("rebalance")
 
 
+def gathered_by(rows: DataFrame, folder: Column) -> DataFrame:
+    """Bring together the rows that will be written to one folder, so that not every task writes to every folder.
+
+    Spark cuts a large folder's rows into tasks of the usual size.
+    """
+    return rows.withColumn("_folder", folder).hint("rebalance", "_folder").drop("_folder")
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
-    key: str,
-    hot: Sequence,
-    spread_by: str,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
     how: str = "left",
     condition: Column | None = None,
 ) -> DataFrame:
-    """Inner or left join on ``key`` and an optional further ``condition``, with ``hot`` keys split up.
+    """Inner or left join on ``keys`` and an optional further ``condition``, with the hot keys of ``rows`` split up.
 
     Rows of a hot key are dealt out by a hash of ``spread_by``, which a retried task repeats exactly, and
     only that key's lookup rows are copied to match. Spark remains free to broadcast a small lookup.
     """
-    lookup = lookup.withColumnRenamed(key, "_lookup_key")
-    matches = F.col(key) == F.col("_lookup_key")
-    if hot:
-        salts = max(MIN_SALTS, shuffle_tasks(rows))
-
-        def salt_count(column: str) -> Column:
-            return F.when(F.col(column).isin(*hot), salts).otherwise(1).cast("long")
-
-        rows = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salt_count(key)))
-        lookup = lookup.withColumn("_lookup_salt", F.explode(F.sequence(F.lit(0), salt_count("_lookup_key") - 1)))
-        matches &= F.col("_salt") == F.col("_lookup_salt")
+    fingerprint = F.xxhash64(*keys)
+    if hot := hot_keys(rows.select(fingerprint.alias("key")), "key"):
+        n_salts = F.when(fingerprint.isin(hot), max(MIN_SALTS, shuffle_tasks(rows))).otherwise(1).cast("long")
+        rows = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), n_salts))
+        lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+        keys = [*keys, "_salt"]
+    twins = {key: f"_lookup_{key}" for key in keys}
+    matches = [F.col(key) == F.col(twin) for key, twin in twins.items()]
     if condition is not None:
-        matches &= condition
-    return rows.join(lookup, matches, how).drop("_lookup_key", "_salt", "_lookup_salt")
+        matches.append(condition)
+    return rows.join(lookup.withColumnsRenamed(twins), matches, how).drop("_salt", *twins.values())

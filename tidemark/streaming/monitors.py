@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.times import utc_date, utc_midnight, verdict, verdict_severity, verdict_time
 from tidemark.jobs.common import open_warehouse
 from tidemark.operators.intervals import merge_intervals
-from tidemark.operators.skew import hot_keys, salted_join
+from tidemark.operators.skew import gathered_by, salted_join
 from tidemark.operators.tallies import tally_pairs
 from tidemark.operators.upsert import upsert
 from tidemark.plans.dimension import read_sites_with_geography
@@ -40,7 +40,7 @@ def keep_alerts(warehouse: Warehouse, samples: DataFrame, dimension: DataFrame)
     sites = dimension.selectExpr("id", "name", "municipality", "nuts2_name AS region")
 
     def named(batch: DataFrame) -> Append:
-        return Append(ALERTS, salted_join(batch, sites, "id", hot_keys(batch, "id"), spread_by="_row_id"))
+        return Append(ALERTS, salted_join(batch, sites, ["id"], spread_by=["_row_id"]))
 
     drain_once(alerts, warehouse, ALERTS, named)
     return warehouse.read_or_empty(ALERTS, _ALERT_SCHEMA)
@@ -117,7 +117,8 @@ def keep_spells(warehouse: Warehouse, samples: DataFrame, gap: timedelta = SPELL
             years = [year for year in years if oldest and int(year) >= (oldest.astimezone(UTC) - gap).year]
         both = batch.unionByName(warehouse.read_or_empty(SPELLS, lone_spells.schema, years))
         spells = merge_intervals(both, "id", "first_taken_at", "last_taken_at", gap, ["n_samples", "n_fails"])
-        return ReplaceParts(SPELLS, spells, F.year(utc_date("last_taken_at")), years)
+        year = F.year(utc_date("last_taken_at"))
+        return ReplaceParts(SPELLS, gathered_by(spells, year), year, years)
 
     drain_once(lone_spells, warehouse, SPELLS, merge)
     return warehouse.read_or_empty(SPELLS, lone_spells.schema)
