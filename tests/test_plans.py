@@ -9,6 +9,7 @@ from tests.support import assert_same, plan_of
 from tidemark.jobs.star import fact_water_samples
 from tidemark.operators.running import SLICE_MICROS, over_all_earlier_rows, over_earlier_rows, up_to_each_time
 from tidemark.operators.skew import HOT_ROWS_SETTING, hot_keys, salted_join, splittable, spread_tiny_scan
+from tidemark.operators.tallies import count_pairs, tally_pairs
 from tidemark.plans.dashboard import season_kpis
 from tidemark.plans.dimension import read_sites_with_geography
 from tidemark.plans.fact import in_years, read_fact
@@ -90,6 +91,15 @@ def test_by_default_a_key_is_hot_if_it_outweighs_an_average_task(spark, configur
     assert hot_keys(spark.range(100).selectExpr("1 AS key"), "key") == []
 
 
+def test_pairs_are_counted_without_forming_those_of_a_key_that_both_sides_repeat(spark, skewed):
+    dimension = spark.range(200_000).selectExpr("if(id < 2000, id, 0) AS key", "id % 2 AS kind")
+    facts, counts = skewed.withColumn("slot", F.col("id") % 5), {"n": "true", "n_large": "amount >= 30000"}
+    counted = count_pairs(facts, dimension, ["kind"], ["slot"], counts, on="key")
+    assert_same(counted, tally_pairs(facts, dimension, ["kind"], ["slot"], counts, on="key"))
+    ordinary = sum(number % 3 > 0 and number % 3000 < 2000 for number in range(ROWS))
+    assert counted.agg(F.sum("n")).first()[0] == ROWS // 3 * 198_001 + ordinary
+
+
 def test_a_join_to_an_aggregate_is_split_once_made_splittable(skewed):
     sizes = skewed.groupBy("key").count()
     assert largest_share(skewed.join(splittable(sizes), "key")) < 0.1 < 0.3 < largest_share(skewed.join(sizes, "key"))

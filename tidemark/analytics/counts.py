@@ -9,11 +9,10 @@ from tidemark.functions.times import MICROS_PER_HOUR
 from tidemark.operators.quantiles import interpolated_percentile, nearest_rank_percentile, with_cumulative_counts
 from tidemark.operators.relational import one_row_each
 from tidemark.operators.running import up_to_each_time
-from tidemark.operators.skew import hot_keys, salted_join
-from tidemark.operators.tallies import count_where
+from tidemark.operators.skew import hot_keys
+from tidemark.operators.tallies import count_pairs, count_where
 from tidemark.plans.dimension import read_sites_with_geography
 from tidemark.plans.fact import DEFAULT_AS_OF, in_years, read_fact
-from tidemark.scratch import stage
 
 INDICATORS = ("ecoli", "enterococci")
 ASSESSMENT_SEASONS = 4
@@ -56,11 +55,8 @@ def regional_quantiles(fact: DataFrame, dimension: DataFrame) -> DataFrame:
     It also takes weights: a site that the dimension repeats multiplies its counts instead of its rows.
     """
     keys = ["region", "sample_year", "indicator"]
-    regions = dimension.groupBy("id", F.col("nuts2_name").alias("region")).agg(F.count("*").alias("copies"))
-    # Staged, the regions have a known size, so Spark can decide to broadcast them before it shuffles the samples.
-    placed = salted_join(fact, stage(regions), ["id"], spread_by=["_row_id"], how="inner")
-    counts = bacteria_counts(placed, "region", "sample_year", "copies")
-    histogram = counts.groupBy(*keys, "value").agg(F.sum("copies").alias("n"))
+    counts, regions = bacteria_counts(fact, "id", "sample_year"), dimension.withColumnRenamed("nuts2_name", "region")
+    histogram = count_pairs(counts, regions, ["region"], ["sample_year", "indicator", "value"], {"n": "true"})
     return (
         with_cumulative_counts(histogram, keys, "value", "n")
         .groupBy(*keys)

@@ -1,6 +1,6 @@
 """How long trouble lasts at a site: algae bloom episodes, and recovery after failed tests."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.times import hours_between
@@ -12,16 +12,22 @@ from tidemark.plans.fact import read_fact
 def find_bloom_episodes(fact: DataFrame) -> DataFrame:
     """One row per run of bloom days within a site's year. Only a day observed as clear ends a run.
 
-    The bloom days of one run share their next clear day. Samples are first reduced to days, so a window
-    holds 366 rows at most.
+    The bloom days of one run share their next clear day. Samples are reduced map-side to a site's sets of
+    days in a year, which hold 366 dates at most.
     """
-    from_then_on = Window.partitionBy("id", "sample_year").orderBy(F.desc("sample_date"))
-    return (
+    years = (
         fact.where("has_algae_data")
-        .groupBy("id", "sample_year", "sample_date")
-        .agg(F.expr("bool_or(is_bloom) AS bloom"))
-        .withColumn("cleared_date", F.min(F.expr("if(bloom, NULL, sample_date)")).over(from_then_on))
-        .where("bloom")
+        .groupBy("id", "sample_year")
+        .agg(
+            F.collect_set("sample_date").alias("observed_days"),
+            F.collect_set(F.when(F.col("is_bloom"), F.col("sample_date"))).alias("bloom_days"),
+        )
+    )
+    return (
+        years.where(F.size("bloom_days") > 0)
+        .withColumn("clear_days", F.array_except("observed_days", "bloom_days"))
+        .withColumn("sample_date", F.explode("bloom_days"))
+        .withColumn("cleared_date", F.array_min(F.filter("clear_days", lambda day: day > F.col("sample_date"))))
         .groupBy("id", "sample_year", "cleared_date")
         .agg(
             F.expr("min(sample_date) AS start_date"),

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.numbers import percent
 from tidemark.operators.relational import one_row_each
-from tidemark.operators.tallies import tally_pairs
+from tidemark.operators.tallies import count_pairs
 from tidemark.plans.dimension import read_sites_with_geography
 from tidemark.plans.fact import DEFAULT_AS_OF, IS_OBSERVED, RISK_COUNTS, in_years, read_fact, risk_columns
-from tidemark.plans.seasons import SEASON_GROUP, build_season_bounds, read_weekly_tallies, within_season
+from tidemark.plans.seasons import SEASON_GROUP, build_season_bounds, within_season
+from tidemark.scratch import checkpoint
 
 LAST_WEEK = 53
 
@@ -23,13 +24,19 @@ def compare_season_to_date(fact: DataFrame, dimension: DataFrame, as_of: date) -
     """Per region and year: the rates up to the day and month of ``as_of``, beside those of the year before."""
     so_far = in_years(fact, last=as_of.year).where(f"sample_month * 100 + day(sample_date) <= {as_of:%m%d}")
     regions = dimension.withColumnRenamed("nuts2_name", "region")
-    yearly = tally_pairs(so_far, regions, ["region"], ["sample_year"], RISK_COUNTS)
+    yearly = count_pairs(so_far, regions, ["region"], ["sample_year"], RISK_COUNTS)
     year_before = Window.partitionBy("region").orderBy("sample_year").rangeBetween(-1, -1)
     return yearly.select("region", "sample_year", *risk_columns()).withColumns(
         {f"previous_{rate}": F.max(rate).over(year_before) for rate in ("bloom_rate_pct", "bacteria_fail_rate_pct")}
     )
 
 
+def tally_years(fact: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Samples and findings per region, water type, year and week."""
+    counts = {"n_samples": "true", **RISK_COUNTS}
+    return count_pairs(fact.where(IS_OBSERVED), dimension, SEASON_GROUP, ["sample_year", "sample_week"], counts)
+
+
 def yearly_season_shifts(yearly_tallies: DataFrame) -> DataFrame:
     """Each year's own season bounds, and how many weeks later they fall than those of all years pooled."""
     pooled = build_season_bounds(yearly_tallies).selectExpr(
@@ -70,7 +77,7 @@ def find_weekly_anomalies(fact: DataFrame, dimension: DataFrame) -> DataFrame:
     The baseline rate has one event and one non-event added, so that a clean history still allows for chance.
     """
     counties = dimension.where("county IS NOT NULL")
-    tallies = tally_pairs(fact.where(IS_OBSERVED), counties, ["county"], ["sample_year", "sample_week"], RISK_COUNTS)
+    tallies = count_pairs(fact.where(IS_OBSERVED), counties, ["county"], ["sample_year", "sample_week"], RISK_COUNTS)
     indicators = {
         "bloom": {"n_samples": "algae_samples", "n_events": "bloom_events"},
         "bacteria": {"n_samples": "bacteria_samples", "n_events": "bacteria_fails"},
@@ -94,6 +101,11 @@ def find_weekly_anomalies(fact: DataFrame, dimension: DataFrame) -> DataFrame:
     )
 
 
+def read_yearly_tallies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly tallies of a data folder, computed once for both the pooled bounds and the single years."""
+    return checkpoint(tally_years(read_fact(spark, data_dir), read_sites_with_geography(spark, data_dir)))
+
+
 def season_to_date_comparison(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Each region's season so far against the same stretch of every earlier year."""
     return compare_season_to_date(read_fact(spark, data_dir), read_sites_with_geography(spark, data_dir), as_of)
@@ -101,12 +113,12 @@ def season_to_date_comparison(spark: SparkSession, data_dir: str, as_of: date =
 
 def season_bounds_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the bathing season of each region and water type moves from year to year."""
-    return yearly_season_shifts(read_weekly_tallies(spark, data_dir, by=["sample_year"]))
+    return yearly_season_shifts(read_yearly_tallies(spark, data_dir))
 
 
 def weekly_rates_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gapless weekly risk series per year, fit for line charts."""
-    tallies = read_weekly_tallies(spark, data_dir, by=["sample_year"])
+    tallies = read_yearly_tallies(spark, data_dir)
     return fill_weekly_series(tallies, build_season_bounds(tallies))
 
 

@@ -67,24 +67,21 @@ def _checked(responses: Mapping[str, DataFrame]) -> DataFrame:
 
 def load_lineage(results: DataFrame) -> DataFrame:
     """Per past load: what it added, the mark that it met, and how many of its rows lay behind that mark."""
-    loads = results.groupBy("_load_id").agg(F.expr("count(*) AS n_rows"), F.expr("max(taken_at) AS last_taken_at"))
-    marks = over_all_earlier_rows(
-        loads.selectExpr("*", "last_taken_at AS mark_before", "n_rows AS rows_before"),
-        order="_load_id",
-        combine={"mark_before": F.max, "rows_before": F.sum},
-    ).selectExpr("* EXCEPT (rows_before)", "coalesce(rows_before, 0) + n_rows AS total_rows")
-    # Staged, the marks have a known size, so Spark can decide to broadcast them before it shuffles the samples.
-    details = (
-        salted_join(results, stage(marks), ["_load_id"], spread_by=["_row_id"], how="inner")
-        .groupBy(*marks.columns)
-        .agg(
-            F.expr("count(DISTINCT _waters_id) AS n_sites"),
-            F.expr("min(taken_at) AS first_taken_at"),
-            F.expr("count_if(taken_at < mark_before) AS n_behind_mark"),
-        )
+    loads = results.groupBy("_load_id").agg(
+        F.count("*").alias("n_rows"),
+        F.count_distinct("_waters_id").alias("n_sites"),
+        F.min("taken_at").alias("first_taken_at"),
+        F.max("taken_at").alias("last_taken_at"),
     )
-    return details.select(
-        "_load_id", "n_rows", "n_sites", "first_taken_at", "last_taken_at", "mark_before", "n_behind_mark", "total_rows"
+    running = loads.withColumns({"mark_before": F.col("last_taken_at"), "rows_before": F.col("n_rows")})
+    # Staged, the marks have a known size, so Spark can decide to broadcast them before it shuffles the samples.
+    marks = stage(over_all_earlier_rows(running, "_load_id", {"mark_before": F.max, "rows_before": F.sum}))
+    behind = salted_join(results, marks, ["_load_id"], ["_row_id"], "inner", F.col("taken_at") < F.col("mark_before"))
+    return marks.join(behind.groupBy("_load_id").count(), "_load_id", "left").selectExpr(
+        *loads.columns,
+        "mark_before",
+        "coalesce(count, 0) AS n_behind_mark",
+        "coalesce(rows_before, 0) + n_rows AS total_rows",
     )
 
 

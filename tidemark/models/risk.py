@@ -17,10 +17,10 @@ from tidemark.functions.codes import WATER_TYPE
 from tidemark.functions.numbers import temperature_band
 from tidemark.operators.relational import constant_table, one_row_each
 from tidemark.operators.skew import salted_join
-from tidemark.operators.tallies import count_where
+from tidemark.operators.tallies import count_pairs
 from tidemark.plans.dimension import read_sites
 from tidemark.plans.fact import in_years, read_fact
-from tidemark.scratch import checkpoint
+from tidemark.scratch import checkpoint, stage
 
 LAST_TRAINING_YEAR = 2023
 
@@ -30,15 +30,18 @@ PRIOR_SAMPLES = 15
 _VISIT = ("sample_week", "temp_band")
 _TRAITS = ("water_type_id", "algae_bloom_risk", "cyanobacteria_risk")
 _WEEK_ANGLE = f"sample_week * {2 * math.pi / 52.18}D"
-_FEATURES = (
+_VISIT_FEATURES = (
     f"sin({_WEEK_ANGLE})",
     f"cos({_WEEK_ANGLE})",
     "coalesce(temp_band, 0) / 10D",
     "if(temp_band IS NULL, 1D, 0D)",
+)
+_TRAIT_FEATURES = (
     *(f"if(water_type_id = {water_type}, 1D, 0D)" for water_type in WATER_TYPE.ids),
     "if(algae_bloom_risk, 1D, 0D)",
     "if(cyanobacteria_risk, 1D, 0D)",
 )
+_FEATURES = (*_VISIT_FEATURES, *_TRAIT_FEATURES)
 _RIDGE = 1e-4
 _TOLERANCE = 1e-4
 _DIGITS = 6
@@ -46,56 +49,56 @@ _DIGITS = 6
 
 @dataclass(frozen=True)
 class RiskModel:
-    """Regression weights, and one row per known site with its traits and its ``effect`` on the log odds."""
+    """Regression weights by feature, and one row per known site with its ``effect`` on the log odds."""
 
     intercept: float
-    weights: tuple[float, ...]
+    weights: dict[str, float]
     sites: DataFrame
 
     def score(self, samples: DataFrame, output: str) -> DataFrame:
         """Add the probability as ``output``. It depends on the sample's site, week and temperature only."""
         visits = salted_join(_with_band(samples), self.sites, ["id"], spread_by=["_row_id"])
-        log_odds = _log_odds(self.intercept, self.weights) + F.coalesce("effect", F.lit(0.0))
+        log_odds = self.intercept + _weighted(_VISIT_FEATURES, self.weights) + F.coalesce("effect", F.lit(0.0))
         return visits.select(*samples.columns, F.round(_probability(log_odds), _DIGITS).alias(output))
 
 
 def fit_risk_model(samples: DataFrame, label: str, dimension: DataFrame) -> RiskModel:
-    """Learn the boolean column ``label`` from fact rows. Sites without a profile take part with unknown traits."""
+    """Learn the boolean column ``label`` in two passes over fact rows. Sites without a profile have unknown traits."""
+    visits, counts = _with_band(samples), {"n": "true", "events": label}
     traits = dimension.groupBy("id").agg(*(F.max(trait).alias(trait) for trait in _TRAITS))
-    visits = count_where(_with_band(samples), ["id", *_VISIT], {"n": "true", "events": label})
-    history = checkpoint(visits.join(traits, "id", "left"))
-    intercept, weights = _fit_conditions(history)
-
-    record = history.groupBy("id").agg(
-        F.sum("n").alias("n"),
-        F.sum("events").alias("events"),
-        (F.sum(F.col("n") * _probability(_log_odds(intercept, weights))) / F.sum("n")).alias("expected"),
+    intercept, weights = _fit_conditions(count_pairs(visits, traits, _TRAITS, _VISIT, counts, how="left"))
+
+    records = visits.groupBy("id").agg(
+        F.count("*").alias("n"),
+        F.count_if(label).alias("events"),
+        F.avg(F.exp(intercept + _weighted(_VISIT_FEATURES, weights))).alias("mean_odds"),
     )
-    blended = F.expr(f"(events + {PRIOR_SAMPLES} * expected) / (n + {PRIOR_SAMPLES})")
-    effects = record.select("id", (_logit(blended) - _logit(F.col("expected"))).alias("effect"))
-    return RiskModel(intercept, weights, traits.join(effects, "id", "full"))
+    trait_effect = _weighted(_TRAIT_FEATURES, weights)
+    expected = _probability(F.log("mean_odds") + trait_effect)
+    blended = (F.col("events") + PRIOR_SAMPLES * expected) / (F.col("n") + PRIOR_SAMPLES)
+    effect = F.coalesce(_logit(blended) - F.log("mean_odds"), trait_effect)
+    return RiskModel(intercept, weights, stage(traits.join(records, "id", "full").select("id", effect.alias("effect"))))
 
 
-def _fit_conditions(history: DataFrame) -> tuple[float, tuple[float, ...]]:
+def _fit_conditions(cells: DataFrame) -> tuple[float, dict[str, float]]:
     """Fit on one weighted row per combination of conditions and outcome, which equals fitting on the samples."""
-    cells = history.groupBy(*_VISIT, *_TRAITS).agg(F.sum("n").alias("n"), F.sum("events").alias("events"))
     outcomes = one_row_each("label", {1.0: {"weight": "events"}, 0.0: {"weight": F.expr("n - events")}})
     observed = cells.select(F.expr(f"array({', '.join(_FEATURES)}) AS features"), outcomes).where("weight > 0")
     # One imagined sample of each outcome keeps the fit defined when an outcome has never occurred.
-    prior = constant_table(history.sparkSession, observed.schema, [([0.0] * len(_FEATURES), y, 1) for y in (0.0, 1.0)])
+    prior = constant_table(cells.sparkSession, observed.schema, [([0.0] * len(_FEATURES), y, 1) for y in (0.0, 1.0)])
     # Weeks, bands and traits allow some 100,000 rows at most. In one sorted block, the fit is exactly repeatable.
-    training = observed.union(prior).repartition(1).sortWithinPartitions(*observed.columns)
+    training = checkpoint(observed.union(prior).repartition(1).sortWithinPartitions(*observed.columns))
     regression = LogisticRegression(weightCol="weight", regParam=_RIDGE, tol=_TOLERANCE)
     fitted = regression.fit(training.withColumn("features", array_to_vector("features")))
-    return fitted.intercept, tuple(fitted.coefficients.toArray().tolist())
+    return fitted.intercept, dict(zip(_FEATURES, fitted.coefficients.toArray().tolist()))
 
 
 def _with_band(samples: DataFrame) -> DataFrame:
     return samples.withColumn("temp_band", temperature_band(F.col("water_temp")))
 
 
-def _log_odds(intercept: float, weights: tuple[float, ...]) -> Column:
-    return F.expr(" + ".join([f"{intercept}D", *(f"{w}D * ({feature})" for w, feature in zip(weights, _FEATURES))]))
+def _weighted(features: tuple[str, ...], weights: dict[str, float]) -> Column:
+    return F.expr(" + ".join(f"{weights[feature]}D * ({feature})" for feature in features))
 
 
 def _probability(log_odds: Column) -> Column:

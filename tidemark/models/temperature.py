@@ -14,7 +14,7 @@ from tidemark.functions.numbers import COLDEST_WATER, WARMEST_WATER, plausible_t
 from tidemark.operators.skew import salted_join
 from tidemark.plans.dimension import read_sites_with_geography
 from tidemark.plans.fact import read_fact
-from tidemark.scratch import checkpoint, stage_measuring
+from tidemark.scratch import checkpoint, stage, stage_measuring
 
 # An effect counts half once it rests on this many readings.
 PRIOR_READINGS = 2
@@ -67,7 +67,7 @@ def fit_temperature_model(readings: DataFrame, celsius: str, dimension: DataFram
     local_effects = sites.join(F.broadcast(area_effects), "area", "left").select(
         "id", (area_effect + _shrunk_mean(total - n * area_effect, n)).alias("local_effect")
     )
-    return TemperatureModel(mean, periods, local_effects)
+    return TemperatureModel(mean, periods, stage(local_effects))
 
 
 def _shrunk_mean(total: Column, n: Column) -> Column:

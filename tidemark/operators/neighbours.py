@@ -39,8 +39,9 @@ def nearest(
         side /= SUBDIVISION
         searches, members = _descend(visits, filed, k, side)
 
-    ranked = top_per_group(union_all(candidates), ["id"], ["rounded_chord", "target_id"], k, rank="rank")
-    return ranked.select("id", "point", "rank", "target", geo.great_circle_km(F.col("chord")).alias("distance_km"))
+    ranked = top_per_group(union_all(candidates), ["id"], ["chord", "target_id"], k, rank="rank")
+    distance = geo.great_circle_km(geo.chord(point, F.col("target.point")))
+    return ranked.select("id", "point", "rank", "target", distance.alias("distance_km"))
 
 
 def _visit(searches: DataFrame, cells: DataFrame, k: int, side: float) -> DataFrame:
@@ -48,9 +49,8 @@ def _visit(searches: DataFrame, cells: DataFrame, k: int, side: float) -> DataFr
     point, reach = F.col("point"), F.col("reach")
 
     def measured(target: Column) -> Column:
-        chord = geo.chord(point, target["point"])
-        order = [F.rint(chord / geo.RESOLUTION_KM).alias("rounded_chord"), target["id"].alias("target_id")]
-        return F.struct(*order, chord.alias("chord"), target.alias("target"))
+        chord = F.rint(geo.chord(point, target["point"]) / geo.RESOLUTION_KM) * geo.RESOLUTION_KM
+        return F.struct(chord.alias("chord"), target["id"].alias("target_id"), target.alias("target"))
 
     in_reach = F.filter(F.transform("members", measured), lambda candidate: candidate["chord"] <= reach)
     return (

@@ -1,10 +1,17 @@
-"""Counts over a fact-to-dimension join, without forming the join row by row."""
+"""Counts over a fact-to-dimension join.
+
+The dimension is first reduced to one row per join key and group, so a key that it repeats multiplies
+counts, not rows. ``counts`` always maps output names to SQL conditions on a fact.
+"""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators.skew import hot_keys
+from tidemark.scratch import stage
+
 
 def count_where(rows: DataFrame, keys: Sequence[str], counts: Mapping[str, str]) -> DataFrame:
     """Per group, the rows for which each SQL condition is true. A null condition does not count."""
@@ -22,14 +29,37 @@ def tally_pairs(
 ) -> DataFrame:
     """Count the pairs of an inner join, grouped by dimension ``attributes`` and fact ``keys``.
 
-    ``counts`` maps output names to SQL conditions on a fact. ``distinct`` maps further output names to
-    one of those counts, and gives the exact number of join keys that contributed to it.
-
-    Both sides are reduced to one row per join key and group before they meet. A key with a third of all
-    facts therefore joins as a few rows, and a key that the dimension repeats multiplies counts, not rows.
+    ``distinct`` maps further output names to one of the counts, and gives the exact number of join keys
+    that contributed to it. The facts are reduced per join key and group before the join, so a key with a
+    third of them joins as a few rows.
     """
     per_key = count_where(facts, [on, *keys], counts)
     copies = count_where(dimension, [on, *attributes], {"_copies": "true"})
     totals = [F.expr(f"coalesce(sum({name} * _copies), 0) AS {name}") for name in counts]
     contributors = [F.expr(f"count_if({count} > 0) AS {name}") for name, count in (distinct or {}).items()]
     return per_key.join(copies, on).groupBy(*attributes, *keys).agg(*totals, *contributors)
+
+
+def count_pairs(
+    facts: DataFrame,
+    dimension: DataFrame,
+    attributes: Sequence[str],
+    keys: Sequence[str],
+    counts: Mapping[str, str],
+    how: str = "inner",
+    on: str = "id",
+) -> DataFrame:
+    """Like ``tally_pairs`` without distinct counts, for groups in which an ordinary join key has few facts.
+
+    Reducing those per key would cost a shuffle and save next to nothing, so only hot keys are reduced
+    before the join. A dimension that is small enough to broadcast leaves no large shuffle at all.
+    """
+    # Staged, the dimension has a known size, so Spark can choose the join before it shuffles the facts.
+    copies = stage(count_where(dimension, [on, *attributes], {"_copies": "true"}))
+    counted = facts.selectExpr(on, *keys, *(f"if({test}, 1L, 0L) AS {name}" for name, test in counts.items()))
+    if hot := hot_keys(facts, on):
+        is_hot = F.col(on).isin(hot)
+        reduced = count_where(facts.where(is_hot), [on, *keys], counts)
+        counted = counted.where(~is_hot | F.isnull(on)).unionByName(reduced)
+    totals = [F.expr(f"sum({name} * coalesce(_copies, 1)) AS {name}") for name in counts]
+    return counted.join(copies, on, how).groupBy(*attributes, *keys).agg(*totals)

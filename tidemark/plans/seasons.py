@@ -21,8 +21,8 @@ SEASON_GROUP = ("nuts2_name", "water_type_status_code")
 START_PERCENTILE, END_PERCENTILE = 10, 90
 
 
-def weekly_tallies(fact: DataFrame, dimension: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Samples, findings and distinct sites per region, water type, further fact columns ``by`` and week.
+def weekly_tallies(fact: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Samples, findings and distinct sites per region, water type and week number.
 
     Samples without a current site vanish, and those of a site with two dimension rows count twice.
     """
@@ -30,7 +30,7 @@ def weekly_tallies(fact: DataFrame, dimension: DataFrame, by: Sequence[str] = ()
         fact.where(IS_OBSERVED),
         dimension,
         attributes=SEASON_GROUP,
-        keys=[*by, "sample_week"],
+        keys=["sample_week"],
         counts={"n_samples": "true", **RISK_COUNTS, "bacteria_warnings": "is_bacteria_warning"},
         distinct={"algae_locations": "algae_samples", "bacteria_locations": "bacteria_samples"},
     )
@@ -70,6 +70,6 @@ def within_season(tallies: DataFrame, bounds: DataFrame) -> DataFrame:
     )
 
 
-def read_weekly_tallies(spark: SparkSession, data_dir: str, by: Sequence[str] = ()) -> DataFrame:
+def read_weekly_tallies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tallies of a data folder, computed once for both the bounds and what they are applied to."""
-    return checkpoint(weekly_tallies(read_fact(spark, data_dir), read_sites_with_geography(spark, data_dir), by))
+    return checkpoint(weekly_tallies(read_fact(spark, data_dir), read_sites_with_geography(spark, data_dir)))

@@ -9,7 +9,7 @@ from tidemark.functions.times import utc_date, utc_midnight, verdict, verdict_se
 from tidemark.jobs.common import open_warehouse
 from tidemark.operators.intervals import merge_intervals
 from tidemark.operators.skew import gathered_by, salted_join
-from tidemark.operators.tallies import tally_pairs
+from tidemark.operators.tallies import count_pairs
 from tidemark.operators.upsert import upsert
 from tidemark.plans.dimension import read_sites_with_geography
 from tidemark.plans.fact import IS_OBSERVED, RISK_COUNTS, build_fact, findings, risk_columns
@@ -49,15 +49,15 @@ def keep_alerts(warehouse: Warehouse, samples: DataFrame, dimension: DataFrame)
 def keep_rolling_rates(warehouse: Warehouse, samples: DataFrame, dimension: DataFrame) -> DataFrame:
     """Keep counts and rates per region, water type and 21-day window, one of which starts every Monday.
 
-    Counts add up, so the stored table is the only state. That lets a batch be reduced to site weeks
-    before it meets the dimension, which a join in the stream itself would not allow.
+    Counts add up, so the stored table is the only state. That lets each batch reduce its hot sites
+    before they meet the dimension, which a join in the stream itself would not allow.
     """
     monday = utc_midnight(F.trunc("sample_date", "week")).alias("monday")
     observed = samples.where(IS_OBSERVED).select("id", monday, *RISK_COUNTS.values())
     places = dimension.selectExpr("id", "nuts2_name AS region", "water_type_status_code AS water_type").dropna()
 
     def add(batch: DataFrame) -> Replace:
-        weeks = tally_pairs(batch, places, ["region", "water_type"], ["monday"], RISK_COUNTS)
+        weeks = count_pairs(batch, places, ["region", "water_type"], ["monday"], RISK_COUNTS)
         # Windows count from 1970-01-01, which was four days before a Monday.
         windows = weeks.withColumn("window_start", F.window("monday", "21 days", "7 days", "4 days")["start"])
         both = windows.unionByName(warehouse.read_or_empty(ROLLING_RATES, _WINDOW_SCHEMA), allowMissingColumns=True)
