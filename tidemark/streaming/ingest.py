@@ -34,12 +34,27 @@ def profiles_history_stream(spark: SparkSession, data_dir: str, location: str |
     return PROFILES.summary(warehouse)
 
 
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """In update mode, each distinct row once: in the batch that is both the first and the latest to bring it.
+
+    ``dropDuplicates`` would send every copy of a row to one task, whereas an aggregate combines them
+    map-side. In a stream the current time is that of the batch, and a replayed batch keeps it.
+    """
+    return (
+        stream.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+        .where("_is_new")
+        .drop("_is_new")
+    )
+
+
 def distinct_results_stream(
     spark: SparkSession, data_dir: str, location: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Store every distinct sample once, late ones and corrections included, and return them."""
     warehouse = open_warehouse(spark, location)
     records = result_records(stream_table(spark, data_dir, "result_responses", files_per_batch), keep_copies=True)
-    unseen = records.where(F.col("taken_at") >= FIRST_SAMPLE_TIME).select(*SAMPLE_COLUMNS).dropDuplicates()
-    drain_once(unseen, warehouse, DISTINCT_RESULTS, lambda batch: Append(DISTINCT_RESULTS, batch))
+    unseen = first_arrivals(records.where(F.col("taken_at") >= FIRST_SAMPLE_TIME).select(*SAMPLE_COLUMNS))
+    drain_once(unseen, warehouse, DISTINCT_RESULTS, lambda batch: Append(DISTINCT_RESULTS, batch), mode="update")
     return warehouse.read_or_empty(DISTINCT_RESULTS, unseen.schema)
