@@ -133,6 +133,23 @@ def test_results_that_cannot_be_loaded_are_set_aside(spark, tmp_path, location):
     assert rows_of(rejected) == [("A", 200, "no_sampling_time", "unknown"), ("B", 503, "failed_response", None)]
 
 
+def test_later_loads_know_the_samples_at_the_mark_without_reading_the_results(spark, tmp_path, location, monkeypatch):
+    data_dir = write_tables(tmp_path / "data", raw_results=[sample("A", "2025-07-12", 4, None, None)])
+
+    def load(day: str, *algal_ids: int) -> None:
+        body = {"results": [{"takenAt": "2025-07-12T00:00:00Z", "algalId": algal_id} for algal_id in algal_ids]}
+        land(data_dir, "result_responses", [response(day, "A", body)])
+        results.update_results(Warehouse(spark, location), data_dir)
+
+    load("2025-07-16", 3)
+    with monkeypatch.context() as patch:
+        patch.delattr(results, "stored_results")
+        load("2025-07-17")
+        load("2025-07-18", 3, 4, 5)
+    appended = results.appended_results(Warehouse(spark, location)).select("algal_id", "load_ts")
+    assert rows_of(appended) == [(3, at("2025-07-16")), (5, at("2025-07-18"))]
+
+
 def test_upserting_load_by_load_gives_the_same_values(spark, messy, warehouse):
     responses, initial = read_table(spark, messy, "result_responses"), read_table(spark, messy, "raw_results")
     latest = results.upsert_results(warehouse, responses, initial, loads_per_commit=2)

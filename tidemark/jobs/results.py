@@ -22,9 +22,10 @@ from tidemark.operators.upsert import upsert_with_action
 from tidemark.scratch import checkpoint
 from tidemark.sources.results import FIRST_SAMPLE_TIME, result_records, untyped_result_records, with_sample_id
 from tidemark.sources.tables import SAMPLE_COLUMNS, SAMPLE_KEY, SCHEMAS, read_table
-from tidemark.warehouse import Append, ReplaceParts, Warehouse
+from tidemark.warehouse import Append, Replace, ReplaceParts, Warehouse
 
 RESULTS = "raw.results"
+RESULTS_AT_MARK = "raw.results_at_mark"
 LATEST_RESULTS = "raw.latest_results"
 ARCHIVE = "raw.results_archive"
 
@@ -49,23 +50,32 @@ def load_results(warehouse: Warehouse, responses: DataFrame, loads_per_commit: i
 
     Late samples and corrections lie below the mark and are dropped; ``upsert_results`` keeps them.
     """
+    taken_at = F.col("taken_at")
     for loads in pending_loads(warehouse, RESULTS, responses, loads_per_commit):
-        stored = stored_results(warehouse)
-        saved = warehouse.bookmark(_MARK)
-        mark = datetime.fromisoformat(saved) if saved else high_water_mark(stored, "taken_at", FIRST_SAMPLE_TIME)
-
-        taken_at = F.col("taken_at")
+        mark, at_mark = _stored_mark(warehouse)
         parsed = result_records(loads.responses, keep_copies=True, keep_failed=True)
-        records = checkpoint(parsed.where(F.coalesce(taken_at >= mark, F.lit(True))))
+        records = with_sample_id(checkpoint(parsed.where(F.coalesce(taken_at >= mark, F.lit(True)))))
         marks = advance_marks(records, "taken_at", mark)
-        at_mark = with_sample_id(stored.where(taken_at == mark))
         # Most records repeat old samples, so copies of a response are dropped only after those are gone.
-        fresh = new_records(with_sample_id(records), "taken_at", marks, at_mark).distinct()
+        fresh = new_records(records, "taken_at", marks, at_mark).distinct()
+        at_new_mark = at_mark.unionByName(records.select(at_mark.columns)).where(taken_at == marks.final).distinct()
         rejected = records.where(taken_at.isNull()).selectExpr(
             "*", "if(_list_idx IS NULL, 'failed_response', 'no_sampling_time') AS reason", "taken_at_text AS detail"
         )
-        append = Append(RESULTS, fresh.select("_row_id", *SAMPLE_COLUMNS, "_load_id", "load_ts"))
-        commit_loads(warehouse, loads, [append], rejected, {_MARK: marks.final.isoformat()})
+        writes = [
+            Append(RESULTS, fresh.select("_row_id", *SAMPLE_COLUMNS, "_load_id", "load_ts")),
+            Replace(RESULTS_AT_MARK, at_new_mark),
+        ]
+        commit_loads(warehouse, loads, writes, rejected, {_MARK: marks.final.isoformat()})
+
+
+def _stored_mark(warehouse: Warehouse) -> tuple[datetime, DataFrame]:
+    """The mark, and the ids of the samples stored at it. Only the first load has to search the results for them."""
+    if saved := warehouse.bookmark(_MARK):
+        return datetime.fromisoformat(saved), warehouse.read(RESULTS_AT_MARK)
+    stored = stored_results(warehouse)
+    mark = high_water_mark(stored, "taken_at", FIRST_SAMPLE_TIME)
+    return mark, with_sample_id(stored.where(F.col("taken_at") == mark)).select("_row_id", "taken_at")
 
 
 def update_results(warehouse: Warehouse, data_dir: str) -> None:

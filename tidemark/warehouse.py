@@ -127,10 +127,11 @@ class Warehouse:
     def report(self, table: str) -> TableReport:
         """Log and return the table's row count and ordered column types."""
         entry = self._table(table)
-        row_count = self.read(table).count() if entry.row_count is None else entry.row_count
+        if entry.row_count is None:
+            entry.row_count = self.read(table).count()
         types = {field.name: field.dataType.simpleString() for field in entry.schema}
-        log.info("%s: %d rows, %d columns %s", table, row_count, len(types), types)
-        return TableReport(table, row_count, types)
+        log.info("%s: %d rows, %d columns %s", table, entry.row_count, len(types), types)
+        return TableReport(table, entry.row_count, types)
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or abandoned writes. They may be removed while no job or reader is running."""
