@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidemark.functions import geo
 from tidemark.operators.cells import CELL_CAPACITY, SUBDIVISION, for_each_cell, list_members
 from tidemark.operators.relational import top_per_group, union_all
-from tidemark.operators.skew import splittable
+from tidemark.operators.skew import salted_join, splittable
 from tidemark.scratch import stage, stage_measuring
 
 
@@ -53,10 +53,9 @@ def _visit(searches: DataFrame, cells: DataFrame, k: int, side: float) -> DataFr
         return F.struct(chord.alias("chord"), target["id"].alias("target_id"), target.alias("target"))
 
     in_reach = F.filter(F.transform("members", measured), lambda candidate: candidate["chord"] <= reach)
-    return (
-        searches.where(geo.point_to_cell(point, F.col("cell"), side) <= reach)
-        .join(splittable(cells), "cell")
-        .select("id", "point", "reach", "cell", "crowded", F.slice(F.sort_array(in_reach), 1, k).alias("closest"))
+    worthwhile = searches.where(geo.point_to_cell(point, F.col("cell"), side) <= reach)
+    return salted_join(worthwhile, cells, ["cell"], spread_by=["id"], how="inner").select(
+        "id", "point", "reach", "cell", "crowded", F.slice(F.sort_array(in_reach), 1, k).alias("closest")
     )
 
 

@@ -11,6 +11,8 @@ BODY = """struct<waters: array<struct<
     bathingWater: struct<id: string, name: string>,
     advisories: array<struct<typeId: bigint, startsAt: string, endsAt: string, description: string>>>>>"""
 
+ADVISORIES = "array<struct<type_id: bigint, starts_at: string, ends_at: string, description: string>>"
+
 
 def listing_records(responses: DataFrame, keep_copies: bool = False, keep_failed: bool = False) -> DataFrame:
     """One row per site record, with the nested site id promoted to ``id``.
@@ -23,9 +25,7 @@ def listing_records(responses: DataFrame, keep_copies: bool = False, keep_failed
         "* EXCEPT (record)",
         "nullif(record.bathingWater.id, '') AS id",
         "record.bathingWater.name AS name",
-        """transform(coalesce(record.advisories, array()), a -> struct(
-               a.typeId AS type_id, a.startsAt AS starts_at, a.endsAt AS ends_at, a.description AS description
-           )) AS advisories""",
+        f"coalesce(CAST(record.advisories AS {ADVISORIES}), array()) AS advisories",
         """CASE WHEN _list_idx IS NULL THEN 'failed_response'
                 WHEN record.bathingWater IS NULL THEN 'no_object'
                 WHEN record.bathingWater.id IS NULL THEN 'no_id'

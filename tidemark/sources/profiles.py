@@ -17,12 +17,13 @@ BODY = """struct<
     cyano: boolean,
     lastFourClassifications: array<struct<year: bigint, qualityClassId: bigint>>>"""
 
+CLASSIFICATIONS = "array<struct<year: bigint, quality_class_id: bigint>>"
+
 
 def profile_answers(responses: DataFrame, keep_copies: bool = False) -> DataFrame:
     """One row per response: whether it is ``good``, its flat profile fields and its ``classifications``."""
     parsed = parse_bodies(responses, BODY, keep_copies)
-    classifications = """transform(
-        coalesce(doc.lastFourClassifications, array()),
-        entry -> struct(entry.year AS year, entry.qualityClassId AS quality_class_id)) AS classifications"""
-    flat = parsed.select("*", F.expr("doc IS NOT NULL AS good"), *flat_columns(parsed, "doc"), F.expr(classifications))
+    entries = F.coalesce(F.col("doc.lastFourClassifications").cast(CLASSIFICATIONS), F.array())
+    good = F.isnotnull("doc").alias("good")
+    flat = parsed.select("*", good, *flat_columns(parsed, "doc"), entries.alias("classifications"))
     return flat.drop("doc")
