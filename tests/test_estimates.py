@@ -45,7 +45,7 @@ def test_site_estimates_are_close_at_every_level(spark, data_dir):
 
 
 @pytest.mark.usefixtures("every_busy_key_is_hot")
-def test_sketched_quantiles_are_counts_at_nearly_the_right_rank(spark, data_dir):
+def test_regional_quantiles_are_counts_at_nearly_the_right_rank(spark, data_dir):
     counts = run_sql(
         data_dir,
         """SELECT nuts2_name, sample_year, indicator, list(value ORDER BY value)
