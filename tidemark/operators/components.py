@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tidemark.scratch import stage, stage_measuring
 
 EDGES_PER_TASK = 250_000
+STALLED = 0.9
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
@@ -30,7 +31,11 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         labels = stage(stars.groupBy("node").agg(F.min("component").alias("label")))
         contractions.append(labels)
         bridges = stars.join(labels, "node").where("component != label").selectExpr("component AS src", "label AS dst")
-        edges, n_edges = stage_measuring(bridges.distinct(), F.count("*"))
+        edges, n_left = stage_measuring(bridges.distinct(), F.count("*"))
+        # Larger shares contract more, so the loop ends even if the names say nothing about who is a neighbour.
+        if n_left > STALLED * n_edges:
+            edges_per_task *= 2
+        n_edges = n_left
 
     components = edges.coalesce(1).mapInArrow(_contract, schema)
     for labels in reversed(contractions):
@@ -45,10 +50,15 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return
     ends = pa.concat_arrays([batch.column(side) for side in (0, 1) for batch in batches])
     nodes = ends.unique().sort()
-    src, dst = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
-    root = np.arange(len(nodes))
+    roots = least_connected(len(nodes), *pc.index_in(ends, nodes).to_numpy().reshape(2, -1))
+    yield pa.record_batch({"node": nodes, "component": nodes.take(roots)})
+
+
+def least_connected(n_nodes: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
+    """For each node of a task's share of a graph, numbered from 0, the least node that it is connected to."""
+    root = np.arange(n_nodes)
     while (root[src] != root[dst]).any():
         np.minimum.at(root, np.maximum(root[src], root[dst]), np.minimum(root[src], root[dst]))
         while (root != root[root]).any():
             root = root[root]
-    yield pa.record_batch({"node": nodes, "component": nodes.take(root)})
+    return root

@@ -3,11 +3,12 @@
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-import tidemark
+PACKAGES = ("sources", "jobs", "plans", "streaming", "audits", "analytics", "models")
 
 # Functions with these prefixes only open an input.
 _READERS = ("read_", "stream_", "has_", "_")
@@ -15,9 +16,16 @@ _READERS = ("read_", "stream_", "has_", "_")
 
 def entry_points() -> dict[str, Callable[..., DataFrame]]:
     found = {}
-    for module in pkgutil.walk_packages(tidemark.__path__, "tidemark."):
-        for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
+    for module in _modules():
+        for name, function in inspect.getmembers(module, inspect.isfunction):
             takes_folder = list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
             if takes_folder and not name.startswith(_READERS):
                 found[name] = function
     return dict(sorted(found.items()))
+
+
+def _modules() -> Iterator[ModuleType]:
+    for name in PACKAGES:
+        package = importlib.import_module(f"tidemark.{name}")
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            yield importlib.import_module(module.name)
