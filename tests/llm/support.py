@@ -3,11 +3,14 @@
 import random
 from collections import Counter
 
+import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidemark.llm.corpus import SCHEMAS
+from tidemark.statements import statement
 
 # Columns that an input may carry, named like those that the operators make for themselves.
 CLASHING = (
@@ -51,5 +54,12 @@ def bag(rows: DataFrame, *columns: str) -> Counter:
     return Counter(map(tuple, rows.select(*columns or rows.columns).collect()))
 
 
+def run_statement(name: str, **inputs: DataFrame) -> Counter:
+    with duckdb.connect() as connection:
+        for table_name, rows in inputs.items():
+            connection.register(table_name, rows.select(StructType.fromDDL(SCHEMAS[table_name]).names).toArrow())
+        return Counter(connection.execute(statement(name)).fetchall())
+
+
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()

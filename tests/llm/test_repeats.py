@@ -50,13 +50,14 @@ def test_factors_are_the_longest_matches_with_any_smaller_position(suffixes):
 
 def test_fifty_bytes_go_and_forty_nine_stay(spark):
     passage = prose(1, 30, "abcdefgh")[:50]
-    rows = [(3, f"<{passage}>"), (1, f"[{passage}]{passage}"), (2, f"({passage[:49]})"), (4, passage[:25]), (5, passage[25:])]
+    rows = [(3, f"<{passage}>"), (1, f"[{passage}]{passage}"), (2, f"({passage[:49]})")]
+    rows += [(4, passage[:25]), (5, passage[25:])]
     assert bag(remove_repeats(documents(spark, rows)), "doc_id", "text") == Counter([(3, "<>"), *rows[1:]])
 
 
 @pytest.mark.parametrize(
     "options",
-    [{"min_bytes": 50}, {"min_bytes": 50, "shard_bytes": 30_000, "hot_segments": 3}, {"min_bytes": 9, "hot_segments": 20}],
+    [{}, {"shard_bytes": 30_000, "hot_segments": 3}, {"min_bytes": 9, "hot_segments": 20}],
 )
 def test_equals_brute_force(spark, options):
     pick, passages = random.Random(5), [prose(seed, 40) for seed in range(6)] + ["ab " * 90, "é" * 70]
@@ -64,9 +65,10 @@ def test_equals_brute_force(spark, options):
     def excerpt() -> str:
         return pick.choice(passages)[pick.randrange(60) : pick.randrange(60, 240)]
 
-    rows = [(doc_id, excerpt() + prose(doc_id, pick.randrange(4)) + excerpt()) for doc_id in pick.sample(range(-50, 900), 300)]
+    ids = pick.sample(range(-50, 900), 300)
+    rows = [(doc_id, excerpt() + prose(doc_id, pick.randrange(4)) + excerpt()) for doc_id in ids]
     rows += [*odd_rows(), (9_900, "a" * 80_000), (9_901, prose(900, 40_000)[7:-9])]
-    assert results(spark, rows, **options) == brute_force(rows, options["min_bytes"])
+    assert results(spark, rows, **options) == brute_force(rows, options.get("min_bytes", 50))
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")], [(1, "short"), (2, "short")]])

@@ -1,13 +1,10 @@
-"""Sparse logistic regression on a bounded training sample, by coordinate descent on a growing working set."""
+"""Sparse logistic regression on a bounded training sample, by accelerated projected gradient descent."""
 
 from typing import NamedTuple
 
 import numpy as np
 
-MAX_PASSES = 60
-ADDED_PER_PASS = 16
-SWEEPS_PER_PASS = 4
-TOLERANCE = 0.05
+N_STEPS = 500
 MAX_LOGIT = 30.0
 
 
@@ -26,52 +23,35 @@ class Design(NamedTuple):
         kept, numbers = chosen[self.rows], np.cumsum(chosen) - 1
         return Design(numbers[self.rows[kept]], self.features[kept], self.n_features, self.dense[chosen])
 
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        """Each row's weighted sum. The weights are those of the features, those of the dense inputs, and the bias."""
+        of_features = np.bincount(self.rows, weights.take(self.features), len(self.dense))
+        return of_features + self.dense @ weights[self.n_features : -1] + weights[-1]
+
+    def transposed_times(self, values: np.ndarray) -> np.ndarray:
+        of_features = np.bincount(self.features, values.take(self.rows), self.n_features)
+        return np.concatenate([of_features, values @ self.dense, [values.sum()]])
+
 
 class Logistic(NamedTuple):
-    feature_weights: np.ndarray
-    dense_weights: np.ndarray
-    bias: float
+    weights: np.ndarray
 
     def predict(self, design: Design) -> np.ndarray:
-        logits = np.bincount(design.rows, self.feature_weights[design.features], len(design.dense))
-        return _sigmoid(logits + design.dense @ self.dense_weights + self.bias)
+        return 1 / (1 + np.exp(-np.clip(design.times(self.weights), -MAX_LOGIT, MAX_LOGIT)))
 
 
 def fit_logistic(design: Design, target: np.ndarray, penalty: float) -> Logistic:
-    """Minimize the summed log loss plus ``penalty`` times the absolute weights. Feature weights are not negative."""
-    n_features, n_dense = design.n_features, design.dense.shape[1]
-    weights = np.zeros(n_features + n_dense + 1)
+    """Minimize the summed log loss plus ``penalty`` times half the squared weights. No feature weight is negative."""
+    weights = np.zeros(design.n_features + design.dense.shape[1] + 1)
     if not target.any():
-        return Logistic(weights[:n_features], weights[n_features:-1], -MAX_LOGIT)
-    weights[-1] = np.log(target.sum() / (len(target) - target.sum() + 1))
-    logits = np.full(len(target), weights[-1])
-
-    def descend(at: int, rows: np.ndarray | slice, values: np.ndarray | float) -> float:
-        """One damped Newton step on one weight."""
-        predicted = _sigmoid(logits[rows])
-        curvature = np.sum(values * values * predicted * (1 - predicted)) + 1e-6
-        aim = weights[at] + np.sum(values * (target[rows] - predicted)) / curvature
-        if at < len(weights) - 1:
-            aim = np.sign(aim) * max(0.0, abs(aim) - penalty / curvature)
-        step = np.clip((max(aim, 0.0) if at < n_features else aim) - weights[at], -1, 1)
-        weights[at] += step
-        logits[rows] += step * values
-        return abs(step)
-
-    inputs = {n_features + at: (slice(None), column) for at, column in enumerate([*design.dense.T.copy(), 1.0])}
-    for _ in range(MAX_PASSES):
-        working = {at: column for at, column in inputs.items() if at >= n_features or weights[at]}
-        predicted = _sigmoid(logits)
-        pull = np.bincount(design.features, (target - predicted)[design.rows], n_features) - penalty
-        spread = np.sqrt(np.bincount(design.features, (predicted * (1 - predicted))[design.rows], n_features) + 1)
-        gain = np.where(weights[:n_features] == 0, pull / spread, 0)
-        added = [at for at in np.argsort(-gain, kind="stable")[:ADDED_PER_PASS] if gain[at] > TOLERANCE]
-        inputs = {at: (design.rows[design.features == at], 1.0) for at in added} | working
-        steps = [max(descend(at, *column) for at, column in inputs.items()) for _ in range(SWEEPS_PER_PASS)]
-        if not added and steps[-1] < TOLERANCE:
-            break
-    return Logistic(weights[:n_features], weights[n_features:-1], weights[-1])
-
-
-def _sigmoid(logits: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(logits, -MAX_LOGIT, MAX_LOGIT)))
+        return Logistic(np.append(weights[:-1], -MAX_LOGIT))
+    ridge = np.append(np.full(len(weights) - 1, penalty), 0)
+    # No input is negative, so this bounds the curvature along each weight and no step can overshoot.
+    curvature = design.transposed_times(design.times(weights + 1)) / 4 + ridge
+    previous = weights
+    for step in range(N_STEPS):
+        ahead = weights + step / (step + 3) * (weights - previous)
+        gradient = design.transposed_times(Logistic(ahead).predict(design) - target) + ridge * ahead
+        previous, weights = weights, ahead - gradient / curvature
+        np.maximum(weights[: design.n_features], 0, out=weights[: design.n_features])
+    return Logistic(weights)

@@ -21,7 +21,9 @@ from tidemark.llm.corpus import or_empty, text_key, texts
 from tidemark.llm.logistic import Design, Logistic, fit_logistic
 from tidemark.scratch import stage
 
-STEM_BYTES = 4
+STEM_BYTES = (4, 7)
+# A feature is used if it is this many standard deviations commoner in a category than chance would make it.
+MIN_EXCESS = 4
 
 # Words that show which kind of abuse a text that is known to be toxic contains.
 CATEGORY_WORDS = {
@@ -60,13 +62,13 @@ def train_chain(
     max_rows: int = 30_000,
     n_features: int = 4_096,
     n_folds: int = 3,
-    penalty: float = 0.5,
+    penalty: float = 0.1,
 ) -> Chain:
     """Fit a chain on rows with a ``text`` and a 0/1 column per category, in which null means 0.
 
-    Copies of a text count once, with the greater of their labels. Spark picks the ``n_features`` that are most
+    Copies of a text count once, with the greater of their labels. Spark picks up to ``n_features`` that are most
     associated with a category. The models are then fitted on the presence of those in at most ``max_rows`` texts,
-    with an L1 ``penalty``. Without examples of a category, no text is put in it.
+    with a ridge ``penalty``. Without examples of a category, no text is put in it.
     """
     labels = F.array(*(F.coalesce(F.max(name), F.lit(0)).cast("int") for name in categories))
     rows = sample.select(text_key("text").alias("key"), *categories, or_empty("text").alias("text"))
@@ -106,11 +108,11 @@ def out_of_fold(design: Design, target: np.ndarray, folds: np.ndarray, penalty:
     return predictions
 
 
-def score_toxicity(docs: DataFrame, chain: Chain, threshold: float = 0.5) -> DataFrame:
+def score_toxicity(docs: DataFrame, chain: Chain, threshold: float = 0.25) -> DataFrame:
     """For every input row: ``doc_id``, a probability ``p_<category>`` for each link, and ``is_toxic`` by the last.
 
     Whole texts are scored, row by row and without a shuffle. A null or empty text gets the base rate of texts
-    without any telling word.
+    without any telling word. The default ``threshold`` takes a missed text to cost three times a false alarm.
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,12 +135,12 @@ def _associated_features(examples: DataFrame, n_categories: int, n_features: int
     shares = [((n or 0) + 1) / (n_examples + 2) for n in positives]
     n_texts = F.count("*")
     excesses = [
-        (n - share * n_texts) / F.sqrt(share * (1 - share) * n_texts + 1)
+        (n - share * n_texts) / F.sqrt(share * (1 - share) * n_texts + 0.25)
         for n, share in zip(_label_sums(n_categories), shares)
     ]
     by_feature = examples.select("labels", F.explode("features").alias("feature")).groupBy("feature")
-    ranked = by_feature.agg(F.array_max(F.array(*excesses)).alias("excess"), n_texts.alias("n_texts"))
-    best = ranked.where("excess > 0 AND n_texts > 1").orderBy(F.desc("excess"), "feature").take(n_features)
+    ranked = by_feature.agg(F.array_max(F.array(*excesses)).alias("excess"))
+    best = ranked.where(F.col("excess") > MIN_EXCESS).orderBy(F.desc("excess"), "feature").take(n_features)
     return pa.array([row.feature for row in best], pa.int64())
 
 
@@ -149,8 +151,9 @@ def _label_sums(n_categories: int) -> list[Column]:
 def _features(texts: pa.Array) -> pa.ListArray:
     """For each text, the hash of every word and of its first bytes."""
     words = find_words(texts)
-    stems = ~hash_stretches(words.data, words.starts, np.minimum(words.lengths, STEM_BYTES))
-    return pa.ListArray.from_arrays(2 * words.bounds, np.column_stack([words.hashes(), stems]).view(np.int64).ravel())
+    stems = [~hash_stretches(words.data, words.starts, np.minimum(words.lengths, size)) for size in STEM_BYTES]
+    hashes = np.column_stack([words.hashes(), *stems])
+    return pa.ListArray.from_arrays(hashes.shape[1] * words.bounds, hashes.view(np.int64).ravel())
 
 
 def _known(features: pa.ListArray, vocabulary: pa.Array) -> pa.ListArray:
