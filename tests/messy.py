@@ -41,8 +41,8 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
     contents = {site: [_content(rng) for _ in range(2)] for site in SITES}
     profiles, classifications = _history(rng, contents)
     return {
-        "raw_results": _results(rng),
-        "raw_profiles": profiles,
+        "raw_results": [*_results(rng), sample("never listed", "2025-07-01", algal=3)],
+        "raw_profiles": [*profiles, profile("never listed")],
         "raw_classifications": classifications,
         "municipality_master": [municipality(name, region) for name, region in PLACES.items()],
         "municipality_aliases": [{"source_name": name, "canonical_name": to} for name, to in ALIASES.items()],

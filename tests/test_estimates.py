@@ -5,6 +5,7 @@ from collections import defaultdict
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same, read_rows, rows_of, run_sql, sample, write_tables
 from tidemark.analytics.counts import approx_count_quantiles
@@ -14,6 +15,8 @@ from tidemark.models.segments import site_risk_segments
 from tidemark.models.temperature import water_temp_model
 from tidemark.operators.kmeans import with_segments
 from tidemark.operators.relational import constant_table
+from tidemark.operators.sketches import build_sketches, estimate, merge_sketches
+from tidemark.scratch import stage
 
 SHARES = ["bloom_share", "warning_share", "fail_share"]
 
@@ -166,3 +169,14 @@ def test_segments_explain_most_of_the_spread(spark, data_dir):
 def test_fewer_distinct_points_than_segments(spark):
     points = constant_table(spark, "share double", [(1.0,), (0.0,), (1.0,)])
     assert rows_of(with_segments(points, ["share"], 5)) == [(0.0, 0), (1.0, 1), (1.0, 1)]
+
+
+def test_sketches_depend_only_on_the_set_of_values(spark):
+    sizes = [1, 40, 6_000, 170_000, 230_000, 700_000]
+    rows = spark.range(sizes[-1]).select("id", F.explode(F.lit(sizes)).alias("size")).where("id < size")
+    shuffled = rows.union(rows.where("id % 2 = 0")).repartition(13)
+    plain, repeated = (stage(build_sketches(some, ["size"], "id")) for some in (rows, shuffled))
+    assert plain.select("size", "sketch").subtract(repeated.select("size", "sketch")).isEmpty()
+    estimates = rows_of(plain.select("size", estimate("sketch")))
+    assert all(abs(estimated - size) <= 0.02 * size for size, estimated in estimates)
+    assert rows_of(merge_sketches(plain, []).select("n_rows", estimate("sketch"))) == [(sum(sizes), estimates[-1][1])]

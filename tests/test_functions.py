@@ -38,9 +38,9 @@ def test_numbers_are_decimal_or_scientific_text(apply):
 
 
 def test_instants_need_a_time_and_a_zone(apply):
-    noon = ["2025-07-01T12:00:00Z", "2025-07-01T14:00:00+02:00", "2025-07-01T10:30:00.000-0130"]
+    noon = ["2025-07-01T12:00:00Z", "2025-07-01T14:00:00+02:00", "2025-07-01T10:30:00.000-0130", "2025-07-01T12:00Z"]
     others = ["2025-07-01", "2025-07-01T12:00:00", "2025-07-01 12:00:00Z", "2025-02-30T12:00:00Z", f"{noon[0]}\n", ""]
-    assert apply(parse_instant, "string", noon) == [at("2025-07-01T12:00")] * 3
+    assert apply(parse_instant, "string", noon) == [at("2025-07-01T12:00")] * 4
     assert apply(parse_instant, "string", others) == [None] * len(others)
 
 

@@ -4,13 +4,17 @@ import random
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same, at, land, profile, response, rows_of, run_sql, sample, write_tables
+from tidemark.audits.loads import cursor_lost_results
+from tidemark.functions.times import from_micros
 from tidemark.jobs import histories, results
 from tidemark.jobs.common import REJECTED
 from tidemark.jobs.forecasts import FORECASTS, forecasts_replace_load
 from tidemark.jobs.histories import PROFILES, WATERS
 from tidemark.operators.cursor import advance_marks, new_records
+from tidemark.operators.evolution import AS_SENT
 from tidemark.operators.history import MAX_LOADS_PER_MERGE, merge_snapshots
 from tidemark.operators.nested import NameCollision
 from tidemark.operators.relational import constant_table
@@ -66,10 +70,10 @@ def test_filtering_many_loads_at_once_equals_loading_them_one_by_one(spark):
 
     schema = "_row_id string, time timestamp, load_ts timestamp"
     delivered = constant_table(spark, schema, records)
-    marks = advance_marks(delivered, "time", START)
+    marks = advance_marks(delivered, "time", int(START.timestamp()) * 10**6)
     kept = new_records(delivered, "time", marks, constant_table(spark, "_row_id string", [stored[0][:1]]))
     assert_same(kept.select(delivered.columns), constant_table(spark, schema, appended))
-    assert marks.final == max(time for _, time in stored)
+    assert from_micros(marks.final) == max(time for _, time in stored)
 
 
 @pytest.mark.parametrize(
@@ -150,10 +154,31 @@ def test_later_loads_know_the_samples_at_the_mark_without_reading_the_results(sp
     assert rows_of(appended) == [(3, at("2025-07-16")), (5, at("2025-07-18"))]
 
 
-def test_upserting_load_by_load_gives_the_same_values(spark, messy, warehouse):
+def test_upserting_load_by_load_gives_the_same_table(spark, messy, warehouse):
     responses, initial = read_table(spark, messy, "result_responses"), read_table(spark, messy, "raw_results")
     latest = results.upsert_results(warehouse, responses, initial, loads_per_commit=2)
-    assert_same(latest.drop("action"), run_sql(messy, "SELECT * EXCLUDE (action) FROM results_late_upsert"))
+    assert_same(latest, run_sql(messy, "FROM results_late_upsert"))
+
+
+@pytest.mark.parametrize("loads_per_commit", [1, 2, 32, 40])
+def test_the_action_does_not_depend_on_the_size_of_the_backlog(spark, tmp_path, warehouse, loads_per_commit):
+    def answer(day: int, site: str, algal_id: int) -> dict:
+        body = {"results": [{"takenAt": "2024-07-01T00:00:00Z", "algalId": algal_id}]}
+        return response(f"{START + DAY * day:%F}", site, body)
+
+    last = max(2, min(loads_per_commit, 32))
+    answers = [answer(day, site, 3) for day in range(last) for site in ("new", "back", "changed")]
+    answers += [answer(last, "new", 5), answer(last, "back", 4)]
+    stored = [sample(site, "2024-07-01", 4, None, None) for site in ("back", "changed", "untouched")]
+    data_dir = write_tables(tmp_path / "data", raw_results=stored, result_responses=answers)
+    responses, initial = read_table(spark, data_dir, "result_responses"), read_table(spark, data_dir, "raw_results")
+    latest = results.upsert_results(warehouse, responses, initial, loads_per_commit)
+    assert rows_of(latest.select("_waters_id", "algal_id", "action")) == [
+        ("back", 4, "unchanged"),
+        ("changed", 3, "updated"),
+        ("new", 5, "inserted"),
+        ("untouched", 4, "unchanged"),
+    ]
 
 
 def test_an_upsert_rewrites_only_the_years_that_it_touches(spark, tmp_path, location, stop_at_commit):
@@ -163,7 +188,7 @@ def test_an_upsert_rewrites_only_the_years_that_it_touches(spark, tmp_path, loca
     land(data_dir, "result_responses", [response("2025-07-16", "A", correction)])
     with stop_at_commit(1):
         results.results_late_upsert(spark, data_dir, location)
-    assert_same(Warehouse(spark, location).read(results.LATEST_RESULTS), before)
+    assert_same(results.latest_results(Warehouse(spark, location)), before)
 
     after = results.results_late_upsert(spark, data_dir, location)
     values = after.select("algal_id", "escherichia_coli_assess_id", "action")
@@ -179,13 +204,13 @@ def test_the_archive_keeps_earlier_values_as_types_widen(spark, tmp_path, locati
     def archive(load: str, *records: dict) -> dict[str, str]:
         land(data_dir, "result_responses", [response(load, "A", {"results": records})])
         results.results_evolving_append(spark, data_dir, location)
-        return dict(Warehouse(spark, location).read(results.ARCHIVE).dtypes[4:])
+        return dict(Warehouse(spark, location).read(results.ARCHIVE).dtypes[5:])
 
     assert archive("2025-07-01", {"labCode": 12, "salinity": 4}) == {"lab_code": "bigint", "salinity": "bigint"}
     archive("2025-07-02", {"salinity": 4.5, "analysedAt": "2025-07-02T02:00:00+02:00"}, {"salinity": 5})
     types = archive("2025-07-03", {"labCode": "L7", "probe.id": {"n": [1]}})
     assert types == {"lab_code": "string", "salinity": "double", "analysed_at": "timestamp", "probe.id": "string"}
-    assert [row[4:] for row in rows_of(Warehouse(spark, location).read(results.ARCHIVE))] == [
+    assert [row[4:] for row in rows_of(Warehouse(spark, location).read(results.ARCHIVE).drop(AS_SENT))] == [
         ("12", 4.0, None, None),
         (None, 4.5, at("2025-07-02"), None),
         (None, 5.0, None, None),
@@ -205,3 +230,65 @@ def test_forecasts_are_replaced_even_by_an_empty_load(spark, tmp_path, location,
         forecasts_replace_load(spark, data_dir, location)
     assert rows_of(Warehouse(spark, location).read(FORECASTS)) == stored
     assert rows_of(forecasts_replace_load(spark, data_dir, location)) == []
+
+
+def test_values_that_become_text_read_as_they_were_sent(spark, tmp_path, location):
+    numbers, instant = ["9007199254740993", "12345678.5", "0.0005"], "2025-07-02T02:00:00+02:00"
+    records = ", ".join(f'{{"labCode": {number}, "seenAt": "{instant}"}}' for number in numbers)
+    loads = [response("2025-07-01", "A", f'{{"results": [{records}]}}')]
+    loads += [response("2025-07-02", "A", {"results": [{"labCode": "L7", "seenAt": "soon"}]})]
+    archive = results.results_evolving_append(spark, write_tables(tmp_path / "data", result_responses=loads), location)
+    assert [row[4] for row in rows_of(archive)] == [*numbers, "L7"]
+    assert rows_of(Warehouse(spark, location).read(results.ARCHIVE).select("seen_at")) == [(instant,)] * 3 + [("soon",)]
+
+
+def test_a_body_with_thousands_of_fields_is_archived(spark, tmp_path, location):
+    record = {f"f{number}": number for number in range(5_000)} | {"labCode": 12}
+    data_dir = write_tables(tmp_path / "data", result_responses=[response("2025-07-01", "A", {"results": [record]})])
+    assert rows_of(results.results_evolving_append(spark, data_dir, location).select("lab_code")) == [("12",)]
+    archive = Warehouse(spark, location).read(results.ARCHIVE)
+    assert len(archive.columns) == 5 + len(record) and rows_of(archive.select("f0", "f4999")) == [(0, 4999)]
+
+
+@pytest.mark.parametrize("loads_per_commit", [1, 32])
+def test_fields_without_a_column_are_kept_alike_in_any_backlog(spark, tmp_path, warehouse, loads_per_commit):
+    loads = [response("2025-07-01", "A", {"results": [{"a": 1, "b": 2, "it's ${x}": 3}, {"b": 4}]})]
+    loads += [response("2025-07-02", "A", {"results": [{"c": 5}]})]
+    responses = read_table(spark, write_tables(tmp_path / "data", result_responses=loads), "result_responses")
+    results.archive_results(warehouse, responses, loads_per_commit, columns_per_load=1)
+    assert [row[4:] for row in rows_of(warehouse.read(results.ARCHIVE))] == [
+        ([("KEY a", "1"), ("KEY it's ${x}", "3")], 2, None),
+        ([], 4, None),
+        ([], None, 5),
+    ]
+
+
+def test_a_placeholder_time_does_not_jam_the_load(spark, tmp_path, location, caplog):
+    times = ["9999-12-31T23:59:59Z", "9999-12-31T23:59:59-12:00", "0000-01-01T00:00:00+12:00"]
+    body, data_dir = {"results": [{"takenAt": time} for time in times]}, write_tables(tmp_path / "data")
+    for load in ("2025-07-16", "2025-07-17"):
+        land(data_dir, "result_responses", [response(load, "A", body)])
+        appended = results.results_incremental_load(spark, data_dir, location)
+        assert rows_of(appended.select(F.unix_seconds("taken_at"))) == [(253_402_300_799,), (253_402_343_999,)]
+    assert "A sample from the future" in caplog.text
+    assert rows_of(cursor_lost_results(spark, data_dir).select("reason")) == [("before_start",)]
+
+
+def test_a_response_that_lands_after_its_load_is_loaded_or_set_aside(spark, tmp_path, location):
+    def answer(load: str, site: str, algal_id: int) -> dict:
+        body = {"results": [{"takenAt": "2025-07-01T00:00:00Z", "algalId": algal_id}], "forecasts": [{}]}
+        return response(load, site, body)
+
+    data_dir = write_tables(tmp_path / "data")
+    jobs = [results.results_late_upsert, results.results_evolving_append, forecasts_replace_load]
+    jobs += [results.results_incremental_load, histories.profiles_history_load]
+    on_time = answer("2025-07-17", "A", 4)
+    for landing in ([on_time], [on_time, answer("2025-07-16", "A", 3), answer("2025-07-17", "B", 5)], []):
+        for table in ("result_responses", "profile_responses", "forecast_responses"):
+            land(data_dir, table, landing)
+        upserted, *others = (job(spark, data_dir, location) for job in jobs)
+    assert rows_of(upserted.select("_waters_id", "algal_id")) == [("A", 4), ("B", 5)]
+    assert [table.count() for table in others] == [3, 2, 1, 1]
+    assert rows_of(Warehouse(spark, location).read(REJECTED).select("target", "_waters_id", "reason")) == [
+        (table, site, "late_response") for table in ("raw.profiles", "raw.results") for site in "AB"
+    ]

@@ -3,12 +3,17 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support import assert_same, plan_of
-from tidemark.jobs.star import fact_water_samples
+from tests.support import assert_same, at, plan_of
+from tidemark.analytics.counts import site_rolling_geomean
+from tidemark.analytics.episodes import fail_recovery_times
+from tidemark.jobs.star import fact_water_samples, store_fact
+from tidemark.names import RESULTS
+from tidemark.operators.history import merge_snapshots
 from tidemark.operators.running import SLICE_MICROS, over_all_earlier_rows, over_earlier_rows, up_to_each_time
-from tidemark.operators.skew import HOT_ROWS_SETTING, hot_keys, salted_join, splittable, spread_tiny_scan
+from tidemark.operators.skew import HOT_ROWS_SETTING, hot_keys, salted_join, spread_tiny_scan
 from tidemark.operators.tallies import count_pairs, tally_pairs
 from tidemark.plans.dashboard import season_kpis
 from tidemark.plans.dimension import read_sites_with_geography
@@ -16,6 +21,7 @@ from tidemark.plans.fact import in_years, read_fact
 from tidemark.plans.seasons import weekly_tallies
 from tidemark.sources.results import result_records
 from tidemark.sources.tables import read_table
+from tidemark.warehouse import Append
 
 ROWS = 60_000
 
@@ -44,8 +50,51 @@ def largest_share(frame) -> float:
     return sizes.max() / sizes.sum()
 
 
-def test_the_fact_needs_neither_join_nor_shuffle(spark, realistic):
+@pytest.fixture
+def executed(spark, monkeypatch) -> list[str]:
+    """The plans of everything that is written, checkpointed or collected during a test."""
+    plans = []
+
+    def record(owner, method: str, frame_of) -> None:
+        run = getattr(owner, method)
+
+        def recorded(self, *args, **kwargs):
+            plans.append(plan_of(frame_of(self)))
+            return run(self, *args, **kwargs)
+
+        monkeypatch.setattr(owner, method, recorded)
+
+    record(DataFrameWriter, "parquet", lambda writer: writer._df)
+    for method in ("checkpoint", "collect", "toArrow"):
+        record(type(spark.range(0)), method, lambda frame: frame)
+    return plans
+
+
+def test_the_fact_needs_neither_join_nor_shuffle(spark, realistic, warehouse, executed):
     assert not re.search("Exchange|Join", plan_of(read_fact(spark, realistic)))
+    warehouse.commit(Append(RESULTS, read_table(spark, realistic, "raw_results")))
+    store_fact(warehouse)
+    assert "is_bloom" in executed[-1] and not re.search("Exchange|Join", executed[-1])
+
+
+@pytest.mark.parametrize("query", [site_rolling_geomean, fail_recovery_times])
+def test_a_busy_site_does_not_make_reports_reread_the_results(spark, realistic, configure, executed, query):
+    configure({HOT_ROWS_SETTING: "1000"})
+    query(spark, realistic).toArrow()
+    assert "_slice" in executed[-1] and len(re.findall(r"Location: .*raw_results", "".join(executed))) == 1
+
+
+def test_copies_of_a_response_are_dropped_without_shuffling_its_body(spark, realistic, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "16k"})
+    plan = plan_of(result_records(read_table(spark, realistic, "result_responses")))
+    (exchange,) = re.findall(r"\) Exchange\n.*\n.*", plan)
+    assert "body" not in exchange and "hashpartitioning(response_id" in exchange
+
+
+def test_a_history_is_merged_in_one_shuffle_on_the_digest(spark):
+    rows = spark.range(9).selectExpr("id", "'r' _row_id", "'l' _load_id", "now() _valid_from", "now() load_ts")
+    plan = plan_of(merge_snapshots(rows, rows, ["id"], [at("2025-07-16")]))
+    assert re.findall(r"hashpartitioning\((\w+)#\d+, \d+\)", plan) == ["_content_id"]
 
 
 def test_bounds_and_marts_scan_five_result_columns_once(spark, realistic):
@@ -100,9 +149,10 @@ def test_pairs_are_counted_without_forming_those_of_a_key_that_both_sides_repeat
     assert counted.agg(F.sum("n")).first()[0] == ROWS // 3 * 198_001 + ordinary
 
 
-def test_a_join_to_an_aggregate_is_split_once_made_splittable(skewed):
+def test_a_join_to_an_aggregate_is_split_by_probing_its_input(skewed):
     sizes = skewed.groupBy("key").count()
-    assert largest_share(skewed.join(splittable(sizes), "key")) < 0.1 < 0.3 < largest_share(skewed.join(sizes, "key"))
+    salted = salted_join(skewed.distinct(), sizes, ["key"], spread_by=["id"], probe=skewed)
+    assert largest_share(salted) < 0.1 < 0.3 < largest_share(skewed.join(sizes, "key"))
 
 
 @pytest.mark.parametrize("scan", [over_earlier_rows, up_to_each_time])

@@ -1,14 +1,15 @@
 """The scheduled jobs and the command line, end to end."""
 
+import re
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same, land, read_rows, rows_of, run_sql, write_tables
+from tests.support import assert_same, land, read_rows, response, rows_of, run_sql, sample, write_tables
 from tidemark.cli import main
 from tidemark.jobs import refresh, star
-from tidemark.jobs.star import BLOOM_MART, DIMENSION, FACT, SEASON_BOUNDS
+from tidemark.names import BLOOM_MART, DIMENSION, FACT, SEASON_BOUNDS
 from tidemark.plans.seasons import weekly_tallies
 from tidemark.registry import entry_points
 from tidemark.sources.tables import SCHEMAS
@@ -47,6 +48,19 @@ def test_extending_the_fact_equals_rebuilding_it(spark, messy, tmp_path, warehou
     assert {report.row_count for report in reports} == {expected.num_rows}
 
 
+def test_a_file_added_to_an_adopted_folder_is_seen(spark, tmp_path, warehouse):
+    def answer(load: str, day: str) -> dict:
+        return response(load, "A", {"results": [{"takenAt": f"{day}T00:00:00Z"}]})
+
+    first = {"raw_results": [sample("A", "2025-07-01")], "result_responses": [answer("2025-07-16", "2025-07-02")]}
+    data_dir = write_tables(tmp_path / "data", **first)
+    run = refresh.Refresh(warehouse, data_dir, incremental=True)
+    assert [report.row_count for report in run.core_facts()] == [2, 2]
+    land(data_dir, "raw_results", [sample("A", "2025-07-09")])
+    land(data_dir, "result_responses", [answer("2025-07-17", "2025-07-08")])
+    assert [report.row_count for report in run.core_facts()] == [3, 3]
+
+
 def test_a_full_refresh_resumes_after_stops(spark, messy, location, stop_at_commit, caplog):
     for commits in (3, 6, 5):
         with stop_at_commit(commits):
@@ -112,7 +126,15 @@ def test_command_line(spark, messy, location, tmp_path, capsys):
     assert not warehouse.exists(FACT)
     assert_same(spark.table(f"cli_{DIMENSION}"), warehouse.read(DIMENSION))
 
-    main(["run", "season_kpis", *folders, "--as-of", "1990-07-01", "--output", str(tmp_path / "kpis")])
+    with pytest.raises(LookupError, match=FACT):
+        main(["run", "season_kpis", *folders])
+    with pytest.raises(SystemExit, match="no use for --warehouse"):
+        main(["run", "service_failure_report", *folders])
+    main(["dashboard", *folders[2:], "--panels", "site_map_center"])
+    main(["publish", *folders[2:], "--sql", f"SELECT count(*) AS n_sites FROM cli_{DIMENSION}"])
+    assert re.search("(?s)site_map_center.*n_sites", capsys.readouterr().out)
+
+    main(["run", "season_kpis", *folders[:2], "--as-of", "1990-07-01", "--output", str(tmp_path / "kpis")])
     assert rows_of(spark.read.parquet(str(tmp_path / "kpis"))) == [(0, 0, 0, 0, None, 0, 0, None)]
     main(["list"])
     assert "shoreline_groups" in capsys.readouterr().out

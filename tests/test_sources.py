@@ -19,11 +19,12 @@ def test_only_one_complete_object_with_status_200_is_good(spark, tmp_path):
     # Bodies that are broken on purpose, made up for the test.
     broken = ["", None, "null", "12", '"x"', "[]", "[{}]", "{} x", "{}{}", "{},{}", "{}]}", '{"a": 1', "{'a': 1}"]
     broken += ['{"x": NaN}', '{"x": tru}', '{"x": [1,}', '{"x": "\\q"}', '{"a": 1,}', "<html>503</html>"]
+    broken += ['{"a": 1}],"x":[1', '{},null],"x":[1', "{},null]}"]
     rows = [response("2025-07-16", "good", body) for body in good]
     rows += [response("2025-07-16", "failed", body) for body in broken]
     rows += [response("2025-07-16", "failed", "{}", status) for status in (None, 201, 500)]
     responses = read_table(spark, write_tables(tmp_path, result_responses=rows + rows), "result_responses")
-    for body_type in ("struct<a: bigint>", "struct<>"):
+    for body_type in ("struct<a: bigint>", "struct<unused: string>", "map<string, variant>"):
         verdicts = parse_bodies(responses, body_type).selectExpr("response_id", "if(doc IS NULL, 'failed', 'good')")
         assert rows_of(verdicts) == [(row["response_id"], row["_waters_id"]) for row in rows]
 

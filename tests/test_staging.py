@@ -7,8 +7,8 @@ from collections import Counter
 import pytest
 
 from tests.support import at, response, rows_of, run_sql, write_tables
+from tidemark.audits.drift import result_schema_inference
 from tidemark.jobs.staging import nested_tables_normalize, profile_struct_flatten
-from tidemark.operators.inference import TooManyColumns, collect_fields
 from tidemark.operators.nested import NameCollision, flat_columns
 from tidemark.warehouse import Warehouse
 
@@ -143,9 +143,14 @@ def test_two_paths_with_one_name_fail_before_anything_is_stored(spark, tmp_path,
     assert Warehouse(spark, location).tables() == []
 
 
-def test_keys_that_are_data_are_refused(spark):
-    with pytest.raises(TooManyColumns):
-        collect_fields(spark.range(4), limit=3)
+def test_a_repeated_key_keeps_its_last_value_and_its_response(spark, tmp_path, location):
+    # Made up for the test.
+    record = '{"algae": false, "algae": true, "x": {"a": 1, "a": 2}}'
+    flat = staged(spark, tmp_path, location, record, job=profile_struct_flatten)
+    assert [row[1:] for row in rows_of(flat)] == [("algae", "true"), ("x__a", "2")]
+    answer = response("2025-07-20", "A", f'{{"results": [{record}]}}')
+    fields = result_schema_inference(spark, write_tables(tmp_path / "results", result_responses=[answer]))
+    assert [row[:3] for row in rows_of(fields)] == [("algae", "boolean", 1), ("x", "json", 1)]
 
 
 def test_typed_structs_flatten_to_the_same_names(spark):

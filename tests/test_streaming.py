@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import assert_same, at, land, read_rows, rows_of, run_sql, sample, write_tables
 from tidemark.streaming import ingest, monitors
+from tidemark.streaming.monitors import SITE_STATUS
 
 STATIC_TABLES = ("raw_profiles", "municipality_master", "municipality_aliases")
 
@@ -61,3 +62,14 @@ def test_a_late_sample_joins_two_spells_across_new_year(spark, tmp_path, warehou
     after = monitors.keep_spells(warehouse, monitors.stream_fact(spark, data_dir))
     assert rows_of(after)[1] == ("A", at("2024-12-15"), at("2025-02-13"), 3, 1) and after.count() == 3
     assert len(set(before.inputFiles()) & set(after.inputFiles())) == 1
+
+
+def test_a_batch_stores_only_its_own_sites_until_the_changes_are_compacted(spark, tmp_path, warehouse):
+    data_dir = write_tables(tmp_path / "data", raw_results=[sample(site, "2025-07-01") for site in "BCDE"])
+    stored_rows = []
+    for day in (3, 2, 4):
+        land(data_dir, "raw_results", [sample("A", f"2025-07-0{day}", algal=day)])
+        statuses = monitors.keep_site_status(warehouse, monitors.stream_fact(spark, data_dir), batches_per_compaction=2)
+        stored_rows.append([warehouse.read(SITE_STATUS, [part]).count() for part in warehouse.parts(SITE_STATUS)])
+    assert stored_rows == [[5], [5, 1], [5]]
+    assert rows_of(statuses.select("id", "n_samples", "algae_status"))[0] == ("A", 3, "no_bloom")

@@ -65,7 +65,8 @@ def test_appends_admit_columns_and_widen_types(spark, warehouse):
 
 def test_tables_are_published_to_the_catalog(spark, location, tmp_path):
     spark.range(2).write.parquet(str(tmp_path / "existing"))
-    warehouse = Warehouse(spark, location, catalog_prefix="published_")
+    warehouse = Warehouse(spark, location)
+    warehouse.publish("published_")
     warehouse.adopt("raw.t", str(tmp_path / "existing"), spark.range(0).schema)
     for start in (2, 3):
         warehouse.commit(Append("raw.t", spark.range(start, start + 1).withColumn("note", F.lit("new"))))
@@ -81,7 +82,9 @@ def test_superseded_folders_are_listed_but_left_alone(spark, warehouse):
     assert warehouse.unused_folders() == []
     old_reader = warehouse.read("core.t")
     warehouse.commit(Replace("core.t", spark.range(2)), ReplaceParts("raw.t", spark.range(1), F.col("id"), ["0"]))
-    assert [Path(folder).parent.parent.name for folder in warehouse.unused_folders()] == ["core"]
+    whole, part = map(Path, warehouse.unused_folders())
+    assert (whole.parent.parent.name, part.name) == ("core", "table_part=0")
+    assert not any(f"{part.parent.name}/{part.name}" in file for file in warehouse.read("raw.t").inputFiles())
     assert ids(old_reader) == [0]
 
 

@@ -1,5 +1,5 @@
 """Analyses on top of the fact and the dimension.
 
 Each has a function of DataFrames, which works as well on a warehouse's stored tables, and one of
-``(spark, data_dir)`` that applies it to a folder of raw tables.
+``(spark, data_dir)`` that applies it to a folder of raw tables, or with a ``location`` to that warehouse.
 """

@@ -1,20 +1,20 @@
 """Advice against bathing, as the site listing publishes it."""
 
-from datetime import date
+from datetime import UTC, date, datetime, time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.times import hours_between
+from tidemark.functions.times import at_micros, hours_between
 from tidemark.operators.intervals import first_covered, totals_during
 from tidemark.operators.relational import one_row_each, top_per_group
 from tidemark.operators.skew import hot_keys
-from tidemark.plans.dimension import read_sites_with_geography
-from tidemark.plans.fact import DEFAULT_AS_OF, findings, in_years, latest_findings, read_fact
-from tidemark.scratch import stage_measuring
+from tidemark.operators.tallies import count_where
+from tidemark.plans.fact import DEFAULT_AS_OF, findings, in_years, latest_findings
+from tidemark.plans.source import open_source
+from tidemark.scratch import stage, stage_measuring
 from tidemark.sources.listings import listed_advisories
 from tidemark.sources.responses import newest_load
-from tidemark.sources.tables import read_table
 
 # The advisory types that answer each finding: 1 is for bacteria, 2 for algae and 3 for the whole season.
 ANSWERING_TYPES = {"bacteria_fail": (1, 3), "bloom": (2, 3)}
@@ -23,37 +23,59 @@ ANSWERING_TYPES = {"bacteria_fail": (1, 3), "bloom": (2, 3)}
 def advisories_in_force(listings: DataFrame, dimension: DataFrame) -> DataFrame:
     """The distinct advisories that were in force when the newest listing was fetched, with their place."""
     places = dimension.selectExpr("id", "municipality", "nuts2_name AS region")
-    return _in_force(listings).distinct().join(places, "id", "left")
+    newest = listed_advisories(newest_load(listings))
+    return _in_force(newest, F.col("load_ts")).drop("load_ts").distinct().join(places, "id", "left")
 
 
 def findings_under_advisories(listings: DataFrame, fact: DataFrame) -> DataFrame:
     """Every advisory ever listed, ending as last reported, with the samples taken while it was in force."""
     advisories, first_start = stage_measuring(_as_last_reported(listings), F.min(F.unix_micros("starts_at")))
     # Listings reach back a season and samples decades, so this lets the scan skip most of them.
-    samples = fact.where(F.col("taken_at") >= F.timestamp_micros(F.lit(first_start).cast("long"))).selectExpr(
+    samples = fact.where(F.col("taken_at") >= at_micros(first_start)).selectExpr(
         "id", "taken_at", "1 AS n_samples", "int(is_bloom) AS n_blooms", "int(is_bacteria_fail) AS n_fails"
     )
     return totals_during(advisories, "starts_at", "ends_at", samples, "taken_at", "id", hot_keys(samples, "id"))
 
 
-def unadvised_sites(listings: DataFrame, fact: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Current sites whose latest samples show a bloom or a fail, but for which no advisory is in force."""
-    unsafe = latest_findings(fact).where("is_bloom OR is_bacteria_fail")
+def unadvised_sites(listings: DataFrame, fact: DataFrame, dimension: DataFrame, as_of: date) -> DataFrame:
+    """Current sites whose latest samples show a bloom or a fail, but for which no advisory is in force.
+
+    Samples and advisories are judged at one instant, the last of the UTC day ``as_of``. Advisories count with
+    their times as last reported, so one that was lifted or left the listing afterwards was still in force.
+    """
+    then = datetime.combine(as_of, time.max, UTC)
+    unsafe = latest_findings(fact.where(F.col("taken_at") <= then)).where("is_bloom OR is_bacteria_fail")
+    advised = _in_force(_as_last_reported(listings), F.lit(then)).select("id").distinct()
     places = dimension.selectExpr("id", "name", "municipality", "nuts2_name AS region")
-    return unsafe.join(_in_force(listings).select("id").distinct(), "id", "left_anti").join(places, "id")
+    return unsafe.join(advised, "id", "left_anti").join(places, "id")
 
 
 def advisory_delays(listings: DataFrame, fact: DataFrame) -> DataFrame:
-    """For each bloom and each failed test: from when an advisory of a fitting type was in force, if ever.
+    """For each bloom and each failed test: from when an advisory of a fitting type was in force, if it ever was.
 
-    The delay is zero if one was in force already when the sample was taken.
+    The delay is zero if one was in force already when the sample was taken. The search ends at ``cleared_at``,
+    when the site was next tested for the same thing and found clean: a later advisory answers something else.
     """
     fitting = {finding: {"fits": F.col("type_id").isin(*types)} for finding, types in ANSWERING_TYPES.items()}
     answers = _as_last_reported(listings).select("*", one_row_each("finding", fitting)).where("fits")
-    topic = F.concat_ws(":", "finding", "id")
-    events, answers = findings(fact).withColumn("topic", topic), answers.withColumn("topic", topic)
-    advised = first_covered(events, "taken_at", answers, "starts_at", "ends_at", "topic", output="advised_at")
-    return advised.drop("topic").withColumn("hours_to_advisory", hours_between("taken_at", "advised_at"))
+    events, answers, clean = (
+        rows.withColumn("topic", F.concat_ws(":", "finding", "id")) for rows in (findings(fact), answers, _clean(fact))
+    )
+    cleared = stage(first_covered(events, "taken_at", clean, "taken_at", "ends_at", "topic", output="cleared_at"))
+    advised = first_covered(cleared, "taken_at", answers, "starts_at", "ends_at", "topic", output="advised_at")
+    in_time = advised.withColumn("advised_at", F.expr("if(advised_at >= cleared_at, NULL, advised_at)"))
+    return in_time.drop("topic").withColumn("hours_to_advisory", hours_between("taken_at", "advised_at"))
+
+
+def _clean(fact: DataFrame) -> DataFrame:
+    """The instants, as intervals of a microsecond, at which a site was tested for a finding and no sample had it."""
+    tests = {
+        "bloom": {"tested": "has_algae_data", "found": "is_bloom"},
+        "bacteria_fail": {"tested": "has_bacteria_data", "found": "is_bacteria_fail"},
+    }
+    outcomes = fact.select("id", "taken_at", one_row_each("finding", tests)).where("tested")
+    visits = count_where(outcomes, ["id", "finding", "taken_at"], {"n_found": "found"})
+    return visits.where("n_found = 0").withColumn("ends_at", F.timestamp_micros(F.unix_micros("taken_at") + 1))
 
 
 def _as_last_reported(listings: DataFrame) -> DataFrame:
@@ -62,30 +84,37 @@ def _as_last_reported(listings: DataFrame) -> DataFrame:
     return latest.select("id", "type_id", "starts_at", "ends_at")
 
 
-def _in_force(listings: DataFrame) -> DataFrame:
-    advisories = listed_advisories(newest_load(listings))
-    return advisories.where("starts_at <= load_ts AND (ends_at IS NULL OR ends_at > load_ts)").drop("load_ts")
+def _in_force(advisories: DataFrame, instant: Column) -> DataFrame:
+    return advisories.where((F.col("starts_at") <= instant) & (F.isnull("ends_at") | (F.col("ends_at") > instant)))
 
 
-def current_advisories(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_advisories(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Where bathing is advised against right now."""
-    listings = read_table(spark, data_dir, "listing_responses")
-    return advisories_in_force(listings, read_sites_with_geography(spark, data_dir))
+    source = open_source(spark, data_dir, location)
+    listings = source.table("listing_responses")
+    return advisories_in_force(listings, source.placed_sites())
 
 
-def samples_under_advisory(spark: SparkSession, data_dir: str) -> DataFrame:
+def samples_under_advisory(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Whether the water was tested during each advisory, and what was found."""
-    return findings_under_advisories(read_table(spark, data_dir, "listing_responses"), read_fact(spark, data_dir))
+    source = open_source(spark, data_dir, location)
+    return findings_under_advisories(source.table("listing_responses"), source.fact())
 
 
-def unsafe_sites_without_advisory(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Where this year's latest sample was bad and bathers have not been told."""
-    this_year = in_years(read_fact(spark, data_dir), as_of.year, as_of.year)
-    listings = read_table(spark, data_dir, "listing_responses")
-    return unadvised_sites(listings, this_year, read_sites_with_geography(spark, data_dir))
+def unsafe_sites_without_advisory(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, location: str | None = None
+) -> DataFrame:
+    """Where, at the end of ``as_of``, the latest sample of that year was bad and bathers had not been told."""
+    source = open_source(spark, data_dir, location)
+    this_year = in_years(source.fact(), as_of.year, as_of.year)
+    listings = source.table("listing_responses")
+    return unadvised_sites(listings, this_year, source.placed_sites(), as_of)
 
 
-def advisory_response_times(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def advisory_response_times(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, location: str | None = None
+) -> DataFrame:
     """How long it took until bathers were told about each of this year's blooms and failed tests."""
-    this_year = in_years(read_fact(spark, data_dir), as_of.year, as_of.year)
-    return advisory_delays(read_table(spark, data_dir, "listing_responses"), this_year)
+    source = open_source(spark, data_dir, location)
+    this_year = in_years(source.fact(), as_of.year, as_of.year)
+    return advisory_delays(source.table("listing_responses"), this_year)

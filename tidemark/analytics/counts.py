@@ -11,8 +11,9 @@ from tidemark.operators.relational import one_row_each
 from tidemark.operators.running import up_to_each_time
 from tidemark.operators.skew import hot_keys
 from tidemark.operators.tallies import count_pairs, count_where
-from tidemark.plans.dimension import read_sites_with_geography
-from tidemark.plans.fact import DEFAULT_AS_OF, in_years, read_fact
+from tidemark.plans.fact import DEFAULT_AS_OF, in_years
+from tidemark.plans.source import open_source
+from tidemark.scratch import stage
 
 INDICATORS = ("ecoli", "enterococci")
 ASSESSMENT_SEASONS = 4
@@ -75,18 +76,14 @@ def rolling_geomean(fact: DataFrame, hours: int = GEOMEAN_HOURS) -> DataFrame:
     window, so the cost does not depend on how many counts a window holds. Logarithms are summed as whole
     numbers, which cancel exactly.
     """
-    positive = fact.where("ecoli_count > 0")
-    samples = positive.selectExpr(
-        "_row_id",
-        "id",
-        "unix_micros(taken_at) AS taken",
-        f"CAST(bigint(rint(ln(ecoli_count) * {_LOG_UNITS})) AS decimal(18, 0)) AS log",
-    )
+    log = f"CAST(bigint(rint(ln(ecoli_count) * {_LOG_UNITS})) AS decimal(18, 0)) AS log"
+    # A busy site takes several passes. They read these narrow rows, and the fact is read once.
+    samples = stage(fact.where("ecoli_count > 0").selectExpr("_row_id", "id", "unix_micros(taken_at) AS taken", log))
     enters = "struct(_row_id, taken AS micros, 1 AS n_window, log AS logs)"
     expiry = f"taken + {hours * MICROS_PER_HOUR + 1}"
     leaves = f"struct(string(NULL) AS _row_id, {expiry} AS micros, -1 AS n_window, -log AS logs)"
     changes = samples.selectExpr("id", f"inline(array({enters}, {leaves}))")
-    totals = up_to_each_time(changes, "id", "micros", {"n_window": F.sum, "logs": F.sum}, hot_keys(positive, "id"))
+    totals = up_to_each_time(changes, "id", "micros", {"n_window": F.sum, "logs": F.sum}, hot_keys(samples, "id"))
     return totals.where("_row_id IS NOT NULL").selectExpr(
         "_row_id",
         "id",
@@ -125,21 +122,24 @@ def ecoli_trends(fact: DataFrame, min_years: int = MIN_TREND_YEARS) -> DataFrame
     )
 
 
-def bacteria_count_percentiles(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def bacteria_count_percentiles(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, location: str | None = None
+) -> DataFrame:
     """The evidence behind a quality class: each site's count percentiles over the last four full seasons."""
-    return site_percentiles(assessment_period(read_fact(spark, data_dir), as_of))
+    return site_percentiles(assessment_period(open_source(spark, data_dir, location).fact(), as_of))
 
 
-def approx_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_count_quantiles(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """A quick view of the whole distribution of counts, per region and year."""
-    return regional_quantiles(read_fact(spark, data_dir), read_sites_with_geography(spark, data_dir))
+    source = open_source(spark, data_dir, location)
+    return regional_quantiles(source.fact(), source.placed_sites())
 
 
-def site_rolling_geomean(spark: SparkSession, data_dir: str) -> DataFrame:
+def site_rolling_geomean(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """The trailing 30-day geometric mean of the E. coli count, at every sample of every site."""
-    return rolling_geomean(read_fact(spark, data_dir))
+    return rolling_geomean(open_source(spark, data_dir, location).fact())
 
 
-def site_quality_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+def site_quality_trends(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """The sites whose typical E. coli level is rising or falling, unswayed by single spikes."""
-    return ecoli_trends(read_fact(spark, data_dir))
+    return ecoli_trends(open_source(spark, data_dir, location).fact())

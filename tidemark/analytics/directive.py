@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tidemark.analytics.counts import ASSESSMENT_SEASONS, INDICATORS, assessment_period
 from tidemark.analytics.quality_classes import read_yearly_classes
 from tidemark.functions.codes import QUALITY_CLASS
-from tidemark.plans.dimension import read_sites
-from tidemark.plans.fact import DEFAULT_AS_OF, in_years, read_fact
+from tidemark.plans.fact import DEFAULT_AS_OF, in_years
+from tidemark.plans.source import open_source
 
 MIN_SAMPLES = 16
 
@@ -112,13 +112,19 @@ def check_sampling_plans(
     )
 
 
-def sampling_plan_compliance(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def sampling_plan_compliance(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, location: str | None = None
+) -> DataFrame:
     """Which EU bathing waters were monitored as required in each season that their next class rests on."""
+    source = open_source(spark, data_dir, location)
     years = range(as_of.year - ASSESSMENT_SEASONS, as_of.year)
-    return check_sampling_plans(read_fact(spark, data_dir), read_sites(spark, data_dir), years)
+    return check_sampling_plans(source.fact(), source.sites(), years)
 
 
-def directive_quality_classes(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def directive_quality_classes(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, location: str | None = None
+) -> DataFrame:
     """The class that each site's last four full seasons earn it, beside the one published for last year."""
-    official = read_yearly_classes(spark, data_dir).where(F.col("year") == as_of.year - 1)
-    return assess_sites(assessment_period(read_fact(spark, data_dir), as_of), read_sites(spark, data_dir), official)
+    source = open_source(spark, data_dir, location)
+    official = read_yearly_classes(source).where(F.col("year") == as_of.year - 1)
+    return assess_sites(assessment_period(source.fact(), as_of), source.sites(), official)

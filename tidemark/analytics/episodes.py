@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tidemark.functions.times import hours_between
 from tidemark.operators.running import over_earlier_rows
 from tidemark.operators.skew import hot_keys, salted_join
-from tidemark.plans.fact import read_fact
+from tidemark.plans.source import open_source
+from tidemark.scratch import stage
 
 
 def find_bloom_episodes(fact: DataFrame) -> DataFrame:
@@ -40,8 +41,11 @@ def find_bloom_episodes(fact: DataFrame) -> DataFrame:
 
 def recovery_after_fails(fact: DataFrame) -> DataFrame:
     """For each failed test: when the site was next tested, and when it next had no failing test."""
+    # Several passes follow. They read these narrow rows, and the fact is read once.
+    narrow = ("id", "taken_at", "is_bacteria_fail", "if(is_bacteria_fail, _row_id, NULL) AS _row_id")
+    tests = stage(fact.where("has_bacteria_data").selectExpr(*narrow))
     # Time is negated, so that the rows "before" a visit are the later ones.
-    tests = fact.where("has_bacteria_data").withColumn("backwards", -F.unix_micros("taken_at"))
+    tests = tests.withColumn("backwards", -F.unix_micros("taken_at"))
     visits = tests.groupBy("id", "backwards").agg(
         F.expr("timestamp_micros(-backwards) AS resampled_at"),
         F.expr("if(count_if(is_bacteria_fail) = 0, timestamp_micros(-backwards), NULL) AS cleared_at"),
@@ -62,11 +66,11 @@ def recovery_after_fails(fact: DataFrame) -> DataFrame:
     )
 
 
-def bloom_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def bloom_episodes(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Each site's algae blooms: when they began, how long they were seen and when the water was clear."""
-    return find_bloom_episodes(read_fact(spark, data_dir))
+    return find_bloom_episodes(open_source(spark, data_dir, location).fact())
 
 
-def fail_recovery_times(spark: SparkSession, data_dir: str) -> DataFrame:
+def fail_recovery_times(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """How soon each failed bacteria test was followed up, and when the site stopped failing."""
-    return recovery_after_fails(read_fact(spark, data_dir))
+    return recovery_after_fails(open_source(spark, data_dir, location).fact())

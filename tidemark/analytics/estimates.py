@@ -8,17 +8,15 @@ from pyspark.sql import functions as F
 from tidemark.functions.numbers import percent
 from tidemark.jobs.common import open_warehouse
 from tidemark.operators.relational import union_all
+from tidemark.operators.sketches import build_sketches, estimate, merge_sketches
 from tidemark.operators.tallies import count_where, tally_pairs
-from tidemark.plans.dimension import read_sites_with_geography
 from tidemark.plans.fact import IS_OBSERVED, read_fact
+from tidemark.plans.source import open_source
 from tidemark.scratch import checkpoint
 from tidemark.warehouse import Replace
 
 SITE_SKETCHES = "mart.weekly_site_sketches"
 
-# 2**14 HyperLogLog registers: at most 16 kB per sketch, for a standard error below 1%.
-SKETCH_BITS = 14
-
 REPLICATES = 1_000
 MIN_BOOTSTRAP_SITES = 20
 INTERVAL = (0.025, 0.975)
@@ -26,25 +24,16 @@ INTERVAL = (0.025, 0.975)
 
 def weekly_site_sketches(fact: DataFrame) -> DataFrame:
     """Per year and week: the number of observed samples, and a mergeable sketch of their sites."""
-    return (
-        fact.where(IS_OBSERVED)
-        .groupBy("sample_year", "sample_week")
-        .agg(F.count("*").alias("n_samples"), F.hll_sketch_agg(F.xxhash64("id"), SKETCH_BITS).alias("sites"))
-    )
+    return build_sketches(fact.where(IS_OBSERVED), ["sample_year", "sample_week"], "id")
 
 
 def coverage_from_sketches(sketches: DataFrame) -> DataFrame:
     """Samples and estimated distinct sites per week, per year and in total, without touching the samples."""
-    levels = {"week": ["sample_year", "sample_week"], "year": ["sample_year"], "total": []}
-    totals = union_all(
-        sketches.groupBy(*keys).agg(
-            F.lit(level).alias("level"),
-            F.expr("coalesce(sum(n_samples), 0) AS n_samples"),
-            F.expr("hll_sketch_estimate(hll_union_agg(sites)) AS approx_locations"),
-        )
-        for level, keys in levels.items()
-    )
-    return totals.select("level", "sample_year", "sample_week", "n_samples", "approx_locations")
+    years = merge_sketches(sketches, ["sample_year"])
+    levels = {"week": sketches, "year": years, "total": merge_sketches(years, [])}
+    stacked = union_all(merged.withColumn("level", F.lit(level)) for level, merged in levels.items())
+    figures = F.col("n_rows").alias("n_samples"), estimate("sketch").alias("approx_locations")
+    return stacked.select("level", "sample_year", "sample_week", *figures)
 
 
 def bootstrap_fail_rates(fact: DataFrame, dimension: DataFrame, replicates: int = REPLICATES) -> DataFrame:
@@ -95,6 +84,7 @@ def approx_site_coverage(spark: SparkSession, data_dir: str, location: str | Non
     return coverage_from_sketches(warehouse.read(SITE_SKETCHES))
 
 
-def fail_rate_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
+def fail_rate_bootstrap(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """How certain each regional fail rate is, given that the samples of one site are alike."""
-    return bootstrap_fail_rates(read_fact(spark, data_dir), read_sites_with_geography(spark, data_dir))
+    source = open_source(spark, data_dir, location)
+    return bootstrap_fail_rates(source.fact(), source.placed_sites())

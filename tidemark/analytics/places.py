@@ -11,8 +11,8 @@ from tidemark.operators.clusters import with_clusters
 from tidemark.operators.neighbours import nearest
 from tidemark.operators.propagation import propagate_labels
 from tidemark.operators.skew import salted_join
-from tidemark.plans.dimension import read_sites, read_sites_with_geography
-from tidemark.plans.fact import DEFAULT_AS_OF, in_years, latest_findings, read_fact
+from tidemark.plans.fact import DEFAULT_AS_OF, in_years, latest_findings
+from tidemark.plans.source import open_source
 from tidemark.scratch import checkpoint
 
 ZOOM_LEVELS = (1, 8, 64)
@@ -98,26 +98,30 @@ def spread_regions(dimension: DataFrame, radius_km: float = REGION_RADIUS_KM) ->
     return regions.withColumnsRenamed({"label": "region", "wave": "round_no"})
 
 
-def map_grid_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+def map_grid_cells(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """The site map at three zoom levels, for when there are too many sites to draw."""
-    return grid_cells(read_sites(spark, data_dir))
+    return grid_cells(open_source(spark, data_dir, location).sites())
 
 
-def nearest_safe_sites(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def nearest_safe_sites(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, location: str | None = None
+) -> DataFrame:
     """Where to bathe instead: up to three safe sites within 10 km of each site that is unsafe this year."""
-    return safe_alternatives(in_years(read_fact(spark, data_dir), as_of.year, as_of.year), read_sites(spark, data_dir))
+    source = open_source(spark, data_dir, location)
+    return safe_alternatives(in_years(source.fact(), as_of.year, as_of.year), source.sites())
 
 
-def shoreline_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def shoreline_groups(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Connected stretches of shore, whose sites share the same water."""
-    return group_shorelines(read_sites(spark, data_dir))
+    return group_shorelines(open_source(spark, data_dir, location).sites())
 
 
-def bloom_outbreaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def bloom_outbreaks(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Algae outbreaks across neighbouring sites, with their extent and duration."""
-    return find_outbreaks(read_fact(spark, data_dir), read_sites(spark, data_dir))
+    source = open_source(spark, data_dir, location)
+    return find_outbreaks(source.fact(), source.sites())
 
 
-def unmapped_site_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+def unmapped_site_regions(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """A region for each site whose municipality is unknown, so that it could enter the marts."""
-    return spread_regions(read_sites_with_geography(spark, data_dir))
+    return spread_regions(open_source(spark, data_dir, location).placed_sites())

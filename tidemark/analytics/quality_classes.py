@@ -7,8 +7,7 @@ from tidemark.functions.numbers import percent
 from tidemark.operators.relational import top_per_group
 from tidemark.operators.tallies import count_where
 from tidemark.plans.dimension import settled_classifications
-from tidemark.plans.fact import read_fact
-from tidemark.sources.tables import read_table
+from tidemark.plans.source import FolderSource, open_source
 
 
 def yearly_classes(profiles: DataFrame, classifications: DataFrame) -> DataFrame:
@@ -55,16 +54,17 @@ def rates_by_prior_class(fact: DataFrame, classes: DataFrame) -> DataFrame:
     )
 
 
-def read_yearly_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    profiles = read_table(spark, data_dir, "raw_profiles")
-    return yearly_classes(profiles, read_table(spark, data_dir, "raw_classifications"))
+def read_yearly_classes(source: FolderSource) -> DataFrame:
+    profiles = source.table("raw_profiles")
+    return yearly_classes(profiles, source.table("raw_classifications"))
 
 
-def quality_class_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_class_transitions(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """How sites move between quality classes from one year to the next."""
-    return class_transitions(read_yearly_classes(spark, data_dir))
+    return class_transitions(read_yearly_classes(open_source(spark, data_dir, location)))
 
 
-def quality_class_fail_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_class_fail_rates(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Whether last year's official class foretells this year's fails and warnings."""
-    return rates_by_prior_class(read_fact(spark, data_dir), read_yearly_classes(spark, data_dir))
+    source = open_source(spark, data_dir, location)
+    return rates_by_prior_class(source.fact(), read_yearly_classes(source))

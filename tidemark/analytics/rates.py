@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tidemark.functions.numbers import confidence_tier, percent, temperature_band
 from tidemark.operators.relational import one_row_each, top_per_group
 from tidemark.operators.tallies import tally_pairs
-from tidemark.plans.dimension import read_sites, read_sites_with_geography
-from tidemark.plans.fact import RISK_COUNTS, read_fact, risk_columns
+from tidemark.plans.fact import RISK_COUNTS, risk_columns
+from tidemark.plans.source import open_source
 
 GEOGRAPHY_LEVELS = ("municipality", "county", "land", "nuts2_name", "nuts1_name")
 
@@ -68,21 +68,25 @@ def rank_failing_sites(fact: DataFrame, dimension: DataFrame, per_region: int =
     return ranked.select("region", "site_rank", "id", "n_samples", "n_fails", "fail_rate_pct", "last_fail_at")
 
 
-def geography_rollup_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def geography_rollup_rates(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Yearly sampling totals and risk rates, from municipality up to the whole country."""
-    return rates_by_area(read_fact(spark, data_dir), read_sites_with_geography(spark, data_dir))
+    source = open_source(spark, data_dir, location)
+    return rates_by_area(source.fact(), source.placed_sites())
 
 
-def indicator_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def indicator_agreement(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Which of the two bacteria drives the fails and warnings in each kind of water."""
-    return verdict_crosstab(read_fact(spark, data_dir), read_sites(spark, data_dir))
+    source = open_source(spark, data_dir, location)
+    return verdict_crosstab(source.fact(), source.sites())
 
 
-def bloom_rate_by_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+def bloom_rate_by_temperature(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """How the chance of finding a bloom rises with the water's temperature."""
-    return blooms_by_temperature(read_fact(spark, data_dir), read_sites(spark, data_dir))
+    source = open_source(spark, data_dir, location)
+    return blooms_by_temperature(source.fact(), source.sites())
 
 
-def worst_sites_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
+def worst_sites_per_region(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """The ten sites per region that most often fail bacteria tests."""
-    return rank_failing_sites(read_fact(spark, data_dir), read_sites_with_geography(spark, data_dir))
+    source = open_source(spark, data_dir, location)
+    return rank_failing_sites(source.fact(), source.placed_sites())

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tidemark.functions.numbers import percent
 from tidemark.operators.relational import one_row_each
 from tidemark.operators.tallies import count_pairs
-from tidemark.plans.dimension import read_sites_with_geography
-from tidemark.plans.fact import DEFAULT_AS_OF, IS_OBSERVED, RISK_COUNTS, in_years, read_fact, risk_columns
+from tidemark.plans.fact import DEFAULT_AS_OF, IS_OBSERVED, RISK_COUNTS, in_years, risk_columns
 from tidemark.plans.seasons import SEASON_GROUP, build_season_bounds, within_season
+from tidemark.plans.source import FolderSource, open_source
 from tidemark.scratch import checkpoint
 
 LAST_WEEK = 53
@@ -101,27 +101,32 @@ def find_weekly_anomalies(fact: DataFrame, dimension: DataFrame) -> DataFrame:
     )
 
 
-def read_yearly_tallies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The yearly tallies of a data folder, computed once for both the pooled bounds and the single years."""
-    return checkpoint(tally_years(read_fact(spark, data_dir), read_sites_with_geography(spark, data_dir)))
+def read_yearly_tallies(source: FolderSource) -> DataFrame:
+    """The yearly tallies, computed once for both the pooled bounds and the single years."""
+    return checkpoint(tally_years(source.fact(), source.placed_sites()))
 
 
-def season_to_date_comparison(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def season_to_date_comparison(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, location: str | None = None
+) -> DataFrame:
     """Each region's season so far against the same stretch of every earlier year."""
-    return compare_season_to_date(read_fact(spark, data_dir), read_sites_with_geography(spark, data_dir), as_of)
+    source = open_source(spark, data_dir, location)
+    return compare_season_to_date(source.fact(), source.placed_sites(), as_of)
 
 
-def season_bounds_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def season_bounds_by_year(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """How the bathing season of each region and water type moves from year to year."""
-    return yearly_season_shifts(read_yearly_tallies(spark, data_dir))
+    return yearly_season_shifts(read_yearly_tallies(open_source(spark, data_dir, location)))
 
 
-def weekly_rates_filled(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_rates_filled(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Gapless weekly risk series per year, fit for line charts."""
-    tallies = read_yearly_tallies(spark, data_dir)
-    return fill_weekly_series(tallies, build_season_bounds(tallies))
+    source = open_source(spark, data_dir, location)
+    tallies = read_yearly_tallies(source)
+    return fill_weekly_series(tallies, source.bounds(tallies))
 
 
-def weekly_rate_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_rate_anomalies(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Every county week, flagged if its blooms or fails far exceed what that week usually brings."""
-    return find_weekly_anomalies(read_fact(spark, data_dir), read_sites_with_geography(spark, data_dir))
+    source = open_source(spark, data_dir, location)
+    return find_weekly_anomalies(source.fact(), source.placed_sites())

@@ -5,9 +5,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.numbers import percent, round_half_even
 from tidemark.operators.tallies import count_where
-from tidemark.plans.dimension import read_sites_with_geography
-from tidemark.plans.fact import read_fact
-from tidemark.sources.tables import read_table
+from tidemark.plans.source import open_source
 
 MAX_EDIT_DISTANCE = 3
 
@@ -67,17 +65,19 @@ def find_orphan_samples(fact: DataFrame, profiles: DataFrame) -> DataFrame:
     return orphans.selectExpr("id", reason, "retired_at", *sampled.columns[1:])
 
 
-def municipality_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def municipality_coverage(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Whether every current site maps to a known municipality."""
-    return coverage_report(read_sites_with_geography(spark, data_dir))
+    return coverage_report(open_source(spark, data_dir, location).placed_sites())
 
 
-def municipality_alias_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def municipality_alias_candidates(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """The aliases worth adding, with how much data each would bring back."""
-    municipalities = read_table(spark, data_dir, "municipality_master")
-    return suggest_aliases(read_sites_with_geography(spark, data_dir), read_fact(spark, data_dir), municipalities)
+    source = open_source(spark, data_dir, location)
+    municipalities = source.table("municipality_master")
+    return suggest_aliases(source.placed_sites(), source.fact(), municipalities)
 
 
-def orphan_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_samples(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """The samples that no mart or indicator counts, because their site has no current profile."""
-    return find_orphan_samples(read_fact(spark, data_dir), read_table(spark, data_dir, "raw_profiles"))
+    source = open_source(spark, data_dir, location)
+    return find_orphan_samples(source.fact(), source.table("raw_profiles"))

@@ -9,11 +9,12 @@ from tidemark.functions.numbers import percent
 from tidemark.operators.cursor import advance_marks, high_water_mark
 from tidemark.operators.relational import union_all
 from tidemark.operators.running import over_all_earlier_rows
-from tidemark.operators.skew import salted_join, splittable
+from tidemark.operators.skew import salted_join
 from tidemark.operators.tallies import count_where
+from tidemark.plans.source import open_source
 from tidemark.scratch import checkpoint, stage
 from tidemark.sources.listings import listed_sites
-from tidemark.sources.responses import parse_bodies
+from tidemark.sources.responses import judge_responses
 from tidemark.sources.results import FIRST_SAMPLE_TIME, result_records
 from tidemark.sources.tables import RESOURCES, SAMPLE_COLUMNS, SAMPLE_KEY, SITE_RESOURCES, read_responses, read_table
 
@@ -23,7 +24,7 @@ def load_completeness(listings: DataFrame, responses: Mapping[str, DataFrame]) -
 
     A history reads a missing site as a deletion, so check this before merging a snapshot.
     """
-    asked = _checked(responses).groupBy("resource", "load_ts", "_waters_id").agg(F.expr("count(doc) > 0 AS good"))
+    asked = _checked(responses).groupBy("resource", "load_ts", "_waters_id").agg(F.expr("bool_or(good) AS good"))
     listed = listed_sites(listings)
     outcomes = count_where(
         asked.join(listed.withColumn("listed", F.lit(True)), ["load_ts", "_waters_id"], "left"),
@@ -49,7 +50,7 @@ def load_completeness(listings: DataFrame, responses: Mapping[str, DataFrame]) -
 
 def response_outcomes(responses: Mapping[str, DataFrame]) -> DataFrame:
     """Per resource and load: how many requests were answered well, and how many failed in each way."""
-    outcome = """CASE WHEN doc IS NOT NULL THEN 'good' WHEN status IS NULL THEN 'timeout'
+    outcome = """CASE WHEN good THEN 'good' WHEN status IS NULL THEN 'timeout'
                       WHEN status = 200 THEN 'unreadable_body' ELSE concat('http_', status) END AS outcome"""
     outcomes = _checked(responses).selectExpr("resource", "load_ts", outcome, "response_id").distinct()
     counts = count_where(outcomes, ["resource", "load_ts", "outcome"], {"n_responses": "true"})
@@ -58,10 +59,9 @@ def response_outcomes(responses: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _checked(responses: Mapping[str, DataFrame]) -> DataFrame:
-    """All responses, copies included, with their ``resource`` and a ``doc`` that is null unless they are good."""
+    """All responses, copies included, with their ``resource`` and whether they are ``good``."""
     return union_all(
-        parse_bodies(landed, "struct<>", keep_copies=True).withColumn("resource", F.lit(resource))
-        for resource, landed in responses.items()
+        judge_responses(landed).withColumn("resource", F.lit(resource)) for resource, landed in responses.items()
     )
 
 
@@ -113,7 +113,7 @@ def find_lost_results(results: DataFrame, responses: DataFrame) -> DataFrame:
         .when(F.col("stored"), "correction")
         .otherwise("late")
     )
-    explained = lost.join(splittable(occupied), list(SAMPLE_KEY), "left")
+    explained = salted_join(lost, occupied, SAMPLE_KEY, spread_by=SAMPLE_COLUMNS, probe=records)
     return explained.select(*SAMPLE_COLUMNS, "first_load_ts", reason.alias("reason"))
 
 
@@ -128,12 +128,12 @@ def service_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return response_outcomes({name: read_responses(spark, data_dir, name) for name in RESOURCES})
 
 
-def load_lineage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_lineage_audit(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """The history of the stored results, load by load."""
-    return load_lineage(read_table(spark, data_dir, "raw_results"))
+    return load_lineage(open_source(spark, data_dir, location).table("raw_results"))
 
 
-def cursor_lost_results(spark: SparkSession, data_dir: str) -> DataFrame:
+def cursor_lost_results(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """The late samples and corrections that the high-water mark drops."""
-    results, responses = read_table(spark, data_dir, "raw_results"), read_table(spark, data_dir, "result_responses")
-    return find_lost_results(results, responses)
+    source = open_source(spark, data_dir, location)
+    return find_lost_results(source.table("raw_results"), source.table("result_responses"))

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from tidemark.functions.numbers import percent
 from tidemark.operators.relational import one_row_each
 from tidemark.operators.tallies import count_where
-from tidemark.plans.dimension import read_sites_with_geography
-from tidemark.plans.fact import read_fact
-from tidemark.plans.seasons import SEASON_GROUP, build_season_bounds, read_weekly_tallies
+from tidemark.plans.seasons import SEASON_GROUP
+from tidemark.plans.source import open_source
 
 # What can become of a sample that has the mart's kind of data, from the earliest loss to none.
 FATES = ("no_current_site", "no_region", "no_water_type", "out_of_season", "counted")
@@ -48,7 +47,7 @@ def reconcile_marts(fact: DataFrame, dimension: DataFrame, bounds: DataFrame) ->
     )
 
 
-def mart_sample_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def mart_sample_reconciliation(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Why the marts' totals differ from the number of samples taken, accounting for every sample."""
-    bounds = build_season_bounds(read_weekly_tallies(spark, data_dir))
-    return reconcile_marts(read_fact(spark, data_dir), read_sites_with_geography(spark, data_dir), bounds)
+    source = open_source(spark, data_dir, location)
+    return reconcile_marts(source.fact(), source.placed_sites(), source.bounds())

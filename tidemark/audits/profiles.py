@@ -8,7 +8,8 @@ from tidemark.operators.nested import with_child_list
 from tidemark.operators.relational import one_row_each
 from tidemark.operators.running import over_earlier_rows
 from tidemark.operators.skew import hot_keys, salted_join
-from tidemark.sources.tables import PROFILE_FIELDS, read_table
+from tidemark.plans.source import open_source
+from tidemark.sources.tables import PROFILE_FIELDS
 
 
 def profile_changes(profiles: DataFrame, classifications: DataFrame) -> DataFrame:
@@ -55,13 +56,15 @@ def with_profile_at_sampling(results: DataFrame, profiles: DataFrame) -> DataFra
     )
 
 
-def profile_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_change_log(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Every change to a site profile, field by field."""
-    profiles = read_table(spark, data_dir, "raw_profiles")
-    return profile_changes(profiles, read_table(spark, data_dir, "raw_classifications"))
+    source = open_source(spark, data_dir, location)
+    profiles = source.table("raw_profiles")
+    return profile_changes(profiles, source.table("raw_classifications"))
 
 
-def samples_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def samples_point_in_time(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Every sample with the site's name and water type as they were then, rather than today."""
-    results, profiles = read_table(spark, data_dir, "raw_results"), read_table(spark, data_dir, "raw_profiles")
+    source = open_source(spark, data_dir, location)
+    results, profiles = source.table("raw_results"), source.table("raw_profiles")
     return with_profile_at_sampling(results, profiles)

@@ -7,7 +7,7 @@ WITH fields AS (
         WHEN kind IN ('OBJECT', 'ARRAY') THEN 'json'
         WHEN kind IN ('BIGINT', 'UBIGINT') AND TRY_CAST(text AS BIGINT) IS NOT NULL THEN 'bigint'
         WHEN kind <> 'VARCHAR' THEN 'double'
-        WHEN regexp_full_match(text, '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)')
+        WHEN regexp_full_match(text, '\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)')
             AND TRY_CAST(text AS TIMESTAMPTZ) IS NOT NULL THEN 'timestamp'
         ELSE 'string' END AS inferred_type
     FROM fields WHERE kind <> 'NULL'

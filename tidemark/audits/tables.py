@@ -10,15 +10,9 @@ from tidemark.operators.history import open_versions
 from tidemark.operators.profiling import profile_table
 from tidemark.operators.relational import one_row_each, union_all
 from tidemark.operators.skew import salted_join
+from tidemark.plans.source import open_source
 from tidemark.scratch import stage
-from tidemark.sources.tables import (
-    CODED_COLUMNS,
-    MEASUREMENTS,
-    NUMERIC_TEXT_COLUMNS,
-    SAMPLE_KEY,
-    read_table,
-    table_path,
-)
+from tidemark.sources.tables import CODED_COLUMNS, MEASUREMENTS, NUMERIC_TEXT_COLUMNS, SAMPLE_KEY
 
 PROFILED_TABLES = ("raw_results", "raw_profiles", "raw_classifications", "municipality_master")
 
@@ -59,15 +53,16 @@ def find_repeated_samples(results: DataFrame) -> DataFrame:
     )
 
 
-def constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def constraint_check(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """How the raw tables fare under the key and not-null rules that one might expect of them.
 
     This only reports. To stop a write instead, pass such rules to ``Warehouse.replace``.
     """
-    aliases = "municipality_aliases", read_table(spark, data_dir, "municipality_aliases")
-    profiles = "raw_profiles", open_versions(read_table(spark, data_dir, "raw_profiles"))
-    classifications = "raw_classifications", read_table(spark, data_dir, "raw_classifications")
-    results = "raw_results", read_table(spark, data_dir, "raw_results")
+    source = open_source(spark, data_dir, location)
+    aliases = "municipality_aliases", source.table("municipality_aliases")
+    profiles = "raw_profiles", open_versions(source.table("raw_profiles"))
+    classifications = "raw_classifications", source.table("raw_classifications")
+    results = "raw_results", source.table("raw_results")
     return check_rules(
         [
             primary_key(*aliases, "source_name"),
@@ -82,16 +77,18 @@ def constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_profile(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Size, column types and null counts of the raw tables. Types are read from the files, not assumed."""
-    return union_all(profile_table(table, spark.read.parquet(table_path(data_dir, table))) for table in PROFILED_TABLES)
+    source = open_source(spark, data_dir, location)
+    return union_all(profile_table(table, source.as_stored(table)) for table in PROFILED_TABLES)
 
 
-def decode_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def decode_loss_report(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """The raw values that the dimension and the fact silently turn into nulls."""
-    return union_all(lost_values(table, read_table(spark, data_dir, table)) for table in CODED_COLUMNS)
+    source = open_source(spark, data_dir, location)
+    return union_all(lost_values(table, source.table(table)) for table in CODED_COLUMNS)
 
 
-def repeated_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeated_samples(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """The samples that the keyless append has stored more than once."""
-    return find_repeated_samples(read_table(spark, data_dir, "raw_results"))
+    return find_repeated_samples(open_source(spark, data_dir, location).table("raw_results"))

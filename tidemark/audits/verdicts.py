@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.relational import one_row_each
-from tidemark.plans.fact import read_fact
+from tidemark.plans.source import open_source
 
 VERDICTS = ("pass", "warning", "fail")
 
@@ -47,6 +47,6 @@ def _limits_exceeded(count: Column) -> Column:
     return (count > F.col("warning_limit")).cast("int") + (count > F.col("fail_limit")).cast("int")
 
 
-def verdict_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def verdict_count_check(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """How often a reported pass, warning or fail contradicts the bacteria count reported with it."""
-    return compare_verdicts_with_counts(read_fact(spark, data_dir))
+    return compare_verdicts_with_counts(open_source(spark, data_dir, location).fact())

@@ -3,13 +3,20 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.jobs.common import open_warehouse
+from tidemark.jobs.compaction import MAX_FILE_ROWS, compact_results
 from tidemark.jobs.fetch import poll_service
+from tidemark.jobs.poll import service_poll_load
 from tidemark.jobs.refresh import DEFAULT_JOBS, JOBS, Refresh
+from tidemark.jobs.rollback import roll_back
+from tidemark.jobs.serving import warehouse_dashboard
+from tidemark.plans.dashboard import PANELS
 from tidemark.registry import entry_points
 from tidemark.session import build_session
 from tidemark.sources.listings import validate_landed_listings
@@ -31,21 +38,57 @@ def _list(_: argparse.Namespace) -> None:
 
 
 def _poll(options: argparse.Namespace) -> None:
-    warehouse = Warehouse(build_session(), options.warehouse)
+    warehouse = open_warehouse(build_session(), options.warehouse)
     service = LiveService(options.base_url, options.requests_per_second)
     poll_service(warehouse, service, options.data_dir, options.load_ts, options.resources, options.instalments)
 
 
+def _poll_load(options: argparse.Namespace) -> None:
+    service = LiveService(options.base_url, options.requests_per_second)
+    _deliver(service_poll_load(build_session(), None, options.warehouse, service, options.instalments), options)
+
+
 def _refresh(options: argparse.Namespace) -> None:
-    warehouse = Warehouse(build_session(), options.warehouse, options.catalog_prefix)
+    warehouse = Warehouse(build_session(), options.warehouse)
+    warehouse.publish(options.catalog_prefix)
     Refresh(warehouse, options.data_dir, options.seed_file, options.incremental).run(options.jobs)
 
 
 def _run(options: argparse.Namespace) -> None:
     function = entry_points()[options.name]
-    offered = {"location": options.warehouse, "as_of": options.as_of}
-    accepted = {name: value for name, value in offered.items() if name in inspect.signature(function).parameters}
-    result = function(build_session(), options.data_dir, **accepted)
+    parameters = inspect.signature(function).parameters
+    arguments = {"as_of": _today()} if "as_of" in parameters else {}
+    for flag, name, value in (("--warehouse", "location", options.warehouse), ("--as-of", "as_of", options.as_of)):
+        if value is not None and name not in parameters:
+            raise SystemExit(f"{options.name} has no use for {flag}")
+        arguments |= {} if value is None else {name: value}
+    if options.warehouse and "restore_to" in parameters:
+        raise SystemExit("To roll a warehouse back, use the rollback command, which asks for the instant")
+    _deliver(function(build_session(), options.data_dir, **arguments), options)
+
+
+def _dashboard(options: argparse.Namespace) -> None:
+    _deliver(warehouse_dashboard(build_session(), None, options.warehouse, options.panels, options.as_of), options)
+
+
+def _publish(options: argparse.Namespace) -> None:
+    warehouse = Warehouse(build_session(), options.warehouse)
+    catalog = warehouse.publish(options.catalog_prefix)
+    if options.sql:
+        _deliver(warehouse.spark.sql(options.sql), options)
+    else:
+        print(*map(catalog.view_name, warehouse.tables()), sep="\n")
+
+
+def _rollback(options: argparse.Namespace) -> None:
+    roll_back(open_warehouse(build_session(), options.warehouse), options.to)
+
+
+def _compact(options: argparse.Namespace) -> None:
+    compact_results(open_warehouse(build_session(), options.warehouse), options.max_rows)
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -62,6 +105,10 @@ def _unused(options: argparse.Namespace) -> None:
         print(folder)
 
 
+def _today() -> date:
+    return datetime.now(UTC).date()
+
+
 def _instant(text: str) -> datetime:
     parsed = datetime.fromisoformat(text)
     return parsed.astimezone(UTC) if parsed.tzinfo else parsed.replace(tzinfo=UTC)
@@ -70,39 +117,56 @@ def _instant(text: str) -> datetime:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tidemark", description="Bathing-water monitoring on Spark")
     commands = parser.add_subparsers(required=True)
-    commands.add_parser("list", help="name every job and report").set_defaults(command=_list)
 
-    poll = commands.add_parser("poll", help="fetch one load from the service into the data folder")
-    poll.add_argument("--base-url", required=True)
+    def command(name: str, action: Callable[[argparse.Namespace], None], purpose: str) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=purpose)
+        added.set_defaults(command=action)
+        return added
+
+    command("list", _list, "name every job and report")
+    unused = command("unused", _unused, "list the folders of superseded table versions")
+    poll_load = command("poll-load", _poll_load, "fetch profiles and results straight into the warehouse")
+
+    poll = command("poll", _poll, "fetch one load from the service into the data folder")
     poll.add_argument("--load-ts", required=True, type=_instant, help="the run's time; repeat it to resume")
     poll.add_argument("--resources", nargs="+", choices=SITE_RESOURCES, default=SITE_RESOURCES)
-    poll.add_argument("--requests-per-second", type=float, default=LiveService.requests_per_second)
-    poll.add_argument("--instalments", type=int, default=10, help="land the replies in this many steps")
-    poll.set_defaults(command=_poll)
 
-    refresh = commands.add_parser("refresh", help="bring the warehouse up to date with the data folder")
+    refresh = command("refresh", _refresh, "bring the warehouse up to date with the data folder")
     refresh.add_argument("--jobs", nargs="+", choices=JOBS, default=DEFAULT_JOBS)
     refresh.add_argument("--seed-file", help="CSV file of municipalities, instead of the data folder's table")
     refresh.add_argument("--incremental", action="store_true", help="extend the fact instead of rebuilding it")
-    refresh.add_argument("--catalog-prefix", default="", help="prefix of the schemas published to the catalog")
-    refresh.set_defaults(command=_refresh)
 
-    run = commands.add_parser("run", help="run one job or report over the data folder")
+    run = command("run", _run, "run one job or report over the warehouse, or without one over the data folder")
     run.add_argument("name", choices=entry_points(), metavar="NAME")
-    run.add_argument("--as-of", type=date.fromisoformat, default=datetime.now(UTC).date())
-    run.add_argument("--output", help="a new folder for the result; without it the first rows are shown")
-    run.set_defaults(command=_run)
+    run.add_argument("--as-of", type=date.fromisoformat, help="the day to report on, by default today")
+
+    dashboard = command("dashboard", _dashboard, "the dashboard's panels, from the stored tables")
+    dashboard.add_argument("--panels", nargs="+", choices=PANELS, default=PANELS)
+    dashboard.add_argument("--as-of", type=date.fromisoformat, default=_today())
+
+    publish = command("publish", _publish, "give the stored tables their names in the catalog")
+    publish.add_argument("--sql", help="a query to run over these names")
 
-    listings = commands.add_parser("check-listings", help="count the listed sites that lack an id, newest load first")
+    rollback = command("rollback", _rollback, "undo every profile and result load after an instant")
+    rollback.add_argument("--to", required=True, type=_instant)
+
+    compact = command("compact", _compact, "rewrite the stored results into a few files per year")
+    compact.add_argument("--max-rows", type=int, default=MAX_FILE_ROWS)
+
+    listings = command("check-listings", _check_listings, "count the listed sites that lack an id, newest load first")
     listings.add_argument("folder", help="listing responses that were landed as JSON lines")
     listings.add_argument("--strict", action="store_true", help="fail at the first such site, and name it")
-    listings.set_defaults(command=_check_listings)
-
-    unused = commands.add_parser("unused", help="list the folders of superseded table versions")
-    unused.add_argument("--warehouse", required=True)
-    unused.set_defaults(command=_unused)
 
-    for command in (poll, refresh, run):
-        command.add_argument("--data-dir", required=True, help="the folder of input tables")
-        command.add_argument("--warehouse", required=command is not run, help="the warehouse's location")
+    for each in (poll, poll_load):
+        each.add_argument("--base-url", required=True)
+        each.add_argument("--requests-per-second", type=float, default=LiveService.requests_per_second)
+        each.add_argument("--instalments", type=int, default=10, help="land the replies in this many steps")
+    for each in (poll, refresh, run):
+        each.add_argument("--data-dir", required=True, help="the folder of input tables")
+    for each in (poll, poll_load, refresh, run, dashboard, publish, rollback, compact, unused):
+        each.add_argument("--warehouse", required=each is not run, help="the warehouse's location")
+    for each in (refresh, publish):
+        each.add_argument("--catalog-prefix", help="prefix of the schemas in the catalog, by default the last one used")
+    for each in (poll_load, run, dashboard, publish):
+        each.add_argument("--output", help="a new folder for the result; without it the first rows are shown")
     return parser

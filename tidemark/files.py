@@ -1,6 +1,7 @@
 """The few file operations that DataFrames do not offer, on any file system that Spark can reach."""
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -28,9 +29,15 @@ class Folder:
         """Full paths of the entries that match a glob pattern, in sorted order."""
         return [entry.getPath().toString() for entry in self._matches(pattern)]
 
-    def last_name(self, pattern: str) -> str | None:
-        entries = self._matches(pattern)
-        return entries[len(entries) - 1].getPath().getName() if entries else None
+    def decode(self, file: str) -> str:
+        """The full path of a file that Spark has named by its URI."""
+        return self._path(unquote(file)).toString()
+
+    def summary(self, name: str) -> str:
+        """The path of a file or folder, with the number and total size of its files."""
+        content = self._path(self.resolve(name))
+        content = content.getFileSystem(self._fs.getConf()).getContentSummary(content)
+        return f"{name} ({content.getFileCount()} files, {content.getLength()} bytes)"
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._path(self.resolve(name)))

@@ -25,3 +25,8 @@ def snake_case(key: str) -> str:
 def quote_name(name: str) -> str:
     """An SQL identifier for any name, including those taken from JSON keys."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def quote_text(text: str) -> str:
+    """An SQL expression for any text. In hexadecimal, nothing in it can be taken for a quote or a variable."""
+    return f"string(X'{text.encode().hex()}')"

@@ -1,6 +1,6 @@
 """Instants and their UTC calendar."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,8 +9,8 @@ SECONDS_PER_DAY = 86_400
 MICROS_PER_HOUR = 3_600_000_000
 END_OF_TIME_MICROS = 2**63 - 1
 
-# Date, "T", time with an optional fraction, then "Z" or an offset. Valid in Java and in Python.
-INSTANT_PATTERN = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-](?:0\d|1[0-7])(?::?[0-5]\d)?)"
+# Date, "T", time with optional seconds and fraction, then "Z" or an offset. Valid in Java and in Python.
+INSTANT_PATTERN = r"\d{4}-\d\d-\d\dT\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|[+-](?:0\d|1[0-7])(?::?[0-5]\d)?)"
 EXACT_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 _SEVERITY_BITS = 2
@@ -18,7 +18,18 @@ _SEVERITY_BITS = 2
 
 def parse_instant(text: Column) -> Column:
     """An ISO 8601 instant as a timestamp. Other text gives null, dates and zoneless times included."""
-    return F.when(text.rlike(rf"\A{INSTANT_PATTERN}\z"), text.try_cast("timestamp"))
+    after_minutes = len("2025-07-15T08:00") + 1
+    lacks_seconds = F.substring(text, after_minutes, 1) != ":"
+    whole = F.when(lacks_seconds, F.overlay(text, F.lit(":00"), after_minutes, 0)).otherwise(text)
+    return F.when(text.rlike(rf"\A{INSTANT_PATTERN}\z"), whole.try_cast("timestamp"))
+
+
+def at_micros(micros: int | None) -> Column:
+    return F.timestamp_micros(F.lit(micros).cast("long"))
+
+
+def from_micros(micros: int) -> datetime:
+    return new_year(1970) + timedelta(microseconds=micros)
 
 
 def utc_date(instant: Column | str) -> Column:

@@ -3,18 +3,21 @@
 import logging
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemark.files import Folder
-from tidemark.sources.tables import SCHEMAS, table_path
-from tidemark.warehouse import Append, Warehouse, Write
+from tidemark.functions.times import from_micros
+from tidemark.operators.relational import constant_table
+from tidemark.sources.tables import SCHEMAS, read_table, table_path
+from tidemark.warehouse import ADOPTED_PART, Append, Replace, Warehouse, Write
 
 log = logging.getLogger(__name__)
 
+LEDGER = "raw.loaded_responses"
 REJECTED = "raw.rejected"
 _REJECTED_COLUMNS = {
     "load_ts": "timestamp",
@@ -32,15 +35,20 @@ LOADS_PER_COMMIT = 32
 
 @dataclass(frozen=True)
 class LoadGroup:
-    """Consecutive loads that ``table`` has not taken in yet, with their responses."""
+    """Loads that ``table`` has not taken in yet, with their responses and its bookmarks for when it has."""
 
     table: str
     times: list[datetime]
     responses: DataFrame
+    bookmarks: Mapping[str, object]
 
 
 def open_warehouse(spark: SparkSession, location: str | None) -> Warehouse:
-    return Warehouse(spark, location) if location else Warehouse.scratch(spark)
+    """Open a warehouse for a job. Its published names are renewed, in case the last job stopped before it did so."""
+    warehouse = Warehouse(spark, location) if location else Warehouse.scratch(spark)
+    if warehouse.catalog:
+        warehouse.publish()
+    return warehouse
 
 
 def has_input(spark: SparkSession, data_dir: str, source: str) -> bool:
@@ -48,7 +56,15 @@ def has_input(spark: SparkSession, data_dir: str, source: str) -> bool:
     return folder.exists(table_path(folder.uri, source))
 
 
-def start_from(warehouse: Warehouse, table: str, data_dir: str, source: str, part: str = "adopted") -> None:
+def read_landed(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
+    """A table of responses, which is empty if nothing has ever landed in the data folder."""
+    if has_input(spark, data_dir, source):
+        return read_table(spark, data_dir, source)
+    log.warning("%s has no %s, so there is nothing to load", data_dir, source)
+    return constant_table(spark, SCHEMAS[source], [])
+
+
+def start_from(warehouse: Warehouse, table: str, data_dir: str, source: str, part: str = ADOPTED_PART) -> None:
     """On a first run, let ``table`` begin as the data folder's ``source``, if there is one. Nothing is copied."""
     if not warehouse.exists(table) and has_input(warehouse.spark, data_dir, source):
         warehouse.adopt(table, table_path(data_dir, source), StructType.fromDDL(SCHEMAS[source]), part)
@@ -59,18 +75,50 @@ def last_load(warehouse: Warehouse, table: str) -> datetime | None:
     return bookmark and datetime.fromisoformat(bookmark)
 
 
-def pending_loads(warehouse: Warehouse, table: str, responses: DataFrame, group_size: int) -> Iterator[LoadGroup]:
-    """The loads after the last one that ``table`` has taken in, oldest first."""
+def responses_checksum() -> Column:
+    """An aggregate that changes when a further response lands."""
+    return F.sum(F.pmod(F.xxhash64("response_id"), F.lit(2**20)) + 1)
+
+
+def pending_loads(
+    warehouse: Warehouse, table: str, responses: DataFrame, group_size: int, takes_late: bool = False
+) -> Iterator[LoadGroup]:
+    """The loads after the last one that ``table`` has taken in, oldest first.
+
+    A response that lands when its load, or a later one, has been taken in is *late*. A table that ``takes_late``
+    gets those first. For any other, the order of loads matters, and they are set aside as ``late_response``.
+    """
+    done, name = last_load(warehouse, table), f"{table}:checksum"
+    # Loads that are done form one group with a null time, so this is one row more than there are pending loads.
+    pending_time = F.when(F.col("load_ts") > done, F.col("load_ts")) if done else F.col("load_ts")
+    groups = responses.groupBy(F.unix_micros(pending_time)).agg(responses_checksum()).collect()
+    checksums = {None if micros is None else from_micros(micros): checksum for micros, checksum in groups}
+
+    checksum = checksums.pop(None, 0)
+    if checksum and checksum != warehouse.bookmark(name):
+        taken = warehouse.read(LEDGER).where(F.col("target") == table)
+        late = responses.where(F.col("load_ts") <= done).join(taken, "response_id", "left_anti")
+        times = sorted(from_micros(micros) for (micros,) in late.select(F.unix_micros("load_ts")).distinct().collect())
+        loads = LoadGroup(table, times, late, {name: checksum})
+        if takes_late:
+            yield loads
+        else:
+            commit_loads(warehouse, loads, [], late.withColumn("reason", F.lit("late_response")))
+
+    pending = sorted(checksums)
+    for times in (pending[first : first + group_size] for first in range(0, len(pending), group_size)):
+        checksum += sum(checksums[time] for time in times)
+        bookmarks = {f"{table}:last_load": times[-1].isoformat(), name: checksum}
+        yield LoadGroup(table, times, responses.where(F.col("load_ts").between(times[0], times[-1])), bookmarks)
+
+
+def forget_loads(warehouse: Warehouse, table: str, after: datetime) -> tuple[list[Write], dict[str, object]]:
+    """The writes and bookmarks by which the loads after an instant become pending again."""
     done = last_load(warehouse, table)
-    while True:
-        waiting = responses.where(F.col("load_ts") > done) if done else responses
-        oldest = waiting.select("load_ts").distinct().orderBy("load_ts").limit(group_size).collect()
-        times = [row.load_ts.astimezone(UTC) for row in oldest]
-        if times:
-            done = times[-1]
-            yield LoadGroup(table, times, waiting.where(F.col("load_ts") <= done))
-        if len(times) < group_size:
-            return
+    if done is None or done <= after:
+        return [], {}
+    kept = warehouse.read(LEDGER).where((F.col("target") != table) | (F.col("load_ts") <= after))
+    return [Replace(LEDGER, kept)], {f"{table}:last_load": after.isoformat()}
 
 
 def commit_loads(
@@ -88,8 +136,8 @@ def commit_loads(
             for name, data_type in _REJECTED_COLUMNS.items()
         ]
         writes = [*writes, Append(REJECTED, rejected.selectExpr(f"'{loads.table}' AS target", *columns).distinct())]
-    done = {f"{loads.table}:last_load": loads.times[-1].isoformat()}
-    written = warehouse.commit(*writes, bookmarks={**done, **(bookmarks or {})})
-    log.info("%s: took in %d loads, up to %s", loads.table, len(loads.times), loads.times[-1])
+    taken = Append(LEDGER, loads.responses.selectExpr(f"'{loads.table}' AS target", "load_ts", "response_id"))
+    written = warehouse.commit(*writes, taken, bookmarks={**loads.bookmarks, **(bookmarks or {})})
+    log.info("%s: dealt with %d responses of %d loads", loads.table, written[LEDGER], len(loads.times))
     if written.get(REJECTED):
         log.warning("%s: set %d responses or records aside in %s", loads.table, written[REJECTED], REJECTED)

@@ -27,6 +27,13 @@ def landed_replies(warehouse: Warehouse, load_ts: datetime | None) -> DataFrame:
     return warehouse.read_or_empty(REPLIES, _REPLY).where(F.col("load_ts") == F.lit(load_ts))
 
 
+def fetch_listing(warehouse: Warehouse, service: Service, load_ts: datetime) -> DataFrame:
+    """Land the site listing of ``load_ts``, unless it has landed, and return it as a response."""
+    request = constant_table(warehouse.spark, _REQUEST, [(load_ts, None, "waters", RESOURCES["waters"].path)])
+    _land(warehouse, service, request, load_ts)
+    return landed_responses(warehouse, "waters", load_ts)
+
+
 def fetch_sites(
     warehouse: Warehouse,
     service: Service,
@@ -62,12 +69,10 @@ def poll_service(
     Rerun it with the same ``load_ts`` after a stop, before the loads run. Responses that are then handed
     over a second time are copies, which every load ignores.
     """
-    listing_request = constant_table(warehouse.spark, _REQUEST, [(load_ts, None, "waters", RESOURCES["waters"].path)])
-    _land(warehouse, service, listing_request, load_ts)
-    fetch_sites(warehouse, service, _responses(warehouse, "waters", load_ts), load_ts, resources, instalments)
+    fetch_sites(warehouse, service, fetch_listing(warehouse, service, load_ts), load_ts, resources, instalments)
     for resource in ("waters", *resources):
         target = table_path(data_dir, RESOURCES[resource].responses_table)
-        _responses(warehouse, resource, load_ts).write.parquet(target, mode="append")
+        landed_responses(warehouse, resource, load_ts).write.parquet(target, mode="append")
 
 
 def _land(warehouse: Warehouse, service: Service, requests: DataFrame, load_ts: datetime | None) -> None:
@@ -75,7 +80,8 @@ def _land(warehouse: Warehouse, service: Service, requests: DataFrame, load_ts:
     warehouse.commit(Append(REPLIES, service.answer(missing.select(*requests.columns))))
 
 
-def _responses(warehouse: Warehouse, resource: str, load_ts: datetime) -> DataFrame:
+def landed_responses(warehouse: Warehouse, resource: str, load_ts: datetime) -> DataFrame:
+    """One resource's replies in the form in which the loads take them."""
     site = [] if resource == "waters" else ["_waters_id"]
     replies = landed_replies(warehouse, load_ts).where(F.col("resource") == resource)
     return replies.selectExpr("xxhash64(load_ts, request_path) AS response_id", "load_ts", *site, "status", "body")

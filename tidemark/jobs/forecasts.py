@@ -3,22 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.jobs.common import LoadGroup, commit_loads, last_load, open_warehouse
+from tidemark.functions.times import at_micros
+from tidemark.jobs.common import open_warehouse, responses_checksum
 from tidemark.sources.forecasts import forecast_records
-from tidemark.sources.responses import newest_load_time
 from tidemark.sources.tables import read_table
 from tidemark.warehouse import Replace, Warehouse
 
 FORECASTS = "raw.forecasts"
+_STORED_LOAD = f"{FORECASTS}:stored_load"
 _SCHEMA = "_waters_id string, load_ts timestamp, valid_at timestamp, water_temp string, wind_speed double"
 
 
 def load_forecasts(warehouse: Warehouse, responses: DataFrame) -> None:
-    """Store the newest load, even if it has no records. Loads before it are never parsed."""
-    newest, stored = newest_load_time(responses), last_load(warehouse, FORECASTS)
-    if newest and (stored is None or newest > stored):
-        load = LoadGroup(FORECASTS, [newest], responses.where(F.col("load_ts") == newest))
-        commit_loads(warehouse, load, [Replace(FORECASTS, forecast_records(load.responses))])
+    """Store the newest load, even if it has no records, and again if more of it lands. Others are never parsed."""
+    newest = responses.groupBy(F.unix_micros("load_ts").alias("micros")).agg(responses_checksum())
+    if found := newest.orderBy(F.desc("micros")).first():
+        stored = warehouse.bookmark(_STORED_LOAD)
+        if stored is None or (found.micros >= stored[0] and list(found) != stored):
+            records = forecast_records(responses.where(F.col("load_ts") == at_micros(found.micros)))
+            warehouse.commit(Replace(FORECASTS, records), bookmarks={_STORED_LOAD: list(found)})
 
 
 def forecasts_replace_load(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

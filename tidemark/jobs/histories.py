@@ -13,7 +13,8 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.jobs.common import LOADS_PER_COMMIT, commit_loads, open_warehouse, pending_loads, start_from
+from tidemark.jobs.common import LOADS_PER_COMMIT, commit_loads, open_warehouse, pending_loads, read_landed, start_from
+from tidemark.names import PROFILE_CLASSIFICATIONS, PROFILE_HISTORY
 from tidemark.operators.history import merge_snapshots, open_versions
 from tidemark.operators.nested import child_rows, with_child_list
 from tidemark.operators.relational import union_all
@@ -88,11 +89,11 @@ WATERS = History(
 )
 
 PROFILES = History(
-    table="raw.profiles",
+    table=PROFILE_HISTORY,
     schema=SCHEMAS["raw_profiles"],
     fields=("_waters_id", *PROFILE_FIELDS),
     items="classifications",
-    child_table="raw.profiles__last_four_classifications",
+    child_table=PROFILE_CLASSIFICATIONS,
     child_schema=SCHEMAS["raw_classifications"],
 )
 
@@ -125,11 +126,16 @@ def load_profiles(warehouse: Warehouse, responses: DataFrame, loads_per_commit:
         commit_loads(warehouse, loads, writes, failed.withColumn("reason", F.lit("failed_response")))
 
 
-def update_profiles(warehouse: Warehouse, data_dir: str) -> None:
-    """Merge a data folder's profile loads. A first run starts from its raw profiles and classifications."""
+def start_profiles(warehouse: Warehouse, data_dir: str) -> None:
+    """Let a warehouse without a profile history begin with a data folder's raw profiles and classifications."""
     start_from(warehouse, PROFILES.child_table, data_dir, "raw_classifications")
     start_from(warehouse, PROFILES.table, data_dir, "raw_profiles", OPEN_PART)
-    load_profiles(warehouse, read_table(warehouse.spark, data_dir, "profile_responses"))
+
+
+def update_profiles(warehouse: Warehouse, data_dir: str) -> None:
+    """Merge a data folder's profile loads. A first run starts from its raw profiles and classifications."""
+    start_profiles(warehouse, data_dir)
+    load_profiles(warehouse, read_landed(warehouse.spark, data_dir, "profile_responses"))
 
 
 def waters_history_load(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

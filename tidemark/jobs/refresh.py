@@ -12,27 +12,24 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.audits.coverage import coverage_report
-from tidemark.jobs.common import has_input, open_warehouse
+from tidemark.jobs.common import has_input, open_warehouse, read_landed, start_from
 from tidemark.jobs.forecasts import FORECASTS, load_forecasts
-from tidemark.jobs.histories import PROFILES, WATERS, load_waters, update_profiles
-from tidemark.jobs.results import RESULTS, update_results
-from tidemark.jobs.seeds import ALIASES, MUNICIPALITIES, load_seed_file, store_geography, store_lookups
+from tidemark.jobs.histories import PROFILES, WATERS, load_waters, start_profiles, update_profiles
+from tidemark.jobs.results import appended_results, update_results
+from tidemark.jobs.seeds import load_seed_file, store_geography, store_lookups
 from tidemark.jobs.star import (
-    BACTERIA_MART,
-    BLOOM_MART,
-    DIMENSION,
-    FACT,
-    SEASON_BOUNDS,
     current_tallies,
     store_dimension,
     store_fact,
     store_marts,
     store_raw_dimension,
     store_season_bounds,
+    update_marts,
 )
+from tidemark.names import ALIASES, BACTERIA_MART, BLOOM_MART, DIMENSION, FACT, MUNICIPALITIES, RESULTS, SEASON_BOUNDS
 from tidemark.parallel import run_together
 from tidemark.plans.fact import read_fact
-from tidemark.plans.marts import stack_marts
+from tidemark.plans.marts import last_loads, stack_marts
 from tidemark.plans.seasons import build_season_bounds
 from tidemark.sources.tables import read_table
 from tidemark.warehouse import Replace, TableReport, Warehouse
@@ -71,6 +68,24 @@ class Refresh:
         core = run_together(self.warehouse.spark, [partial(run_chain, chain) for chain in _CORE_CHAINS])
         return [report for reports in core for report in reports] + run_chain(_ANALYTICS_CHAIN)
 
+    def start(self) -> None:
+        """Give the warehouse the data folder's raw tables and geography where it lacks its own. No load is applied."""
+        start_from(self.warehouse, RESULTS, self.data_dir, "raw_results")
+        start_profiles(self.warehouse, self.data_dir)
+        if not self.warehouse.exists(MUNICIPALITIES):
+            self.seed_data()
+
+    def build_missing(self) -> None:
+        """Like ``start``, and then build those of dimension, fact, season bounds and marts that are missing."""
+        warehouse = self.warehouse
+        self.start()
+        layers = {DIMENSION: rebuild_dimension, FACT: store_fact}, {SEASON_BOUNDS: rebuild_season_bounds}
+        for layer in layers:
+            missing = [partial(build, warehouse) for table, build in layer.items() if not warehouse.exists(table)]
+            run_together(warehouse.spark, missing)
+        if not (warehouse.exists(BACTERIA_MART) and warehouse.exists(BLOOM_MART)):
+            update_marts(warehouse)
+
     def seed_data(self) -> list[TableReport]:
         """On demand: geography from the seed file or the master table, and the aliases."""
         aliases = self._input("municipality_aliases") if self._has_input("municipality_aliases") else None
@@ -84,7 +99,7 @@ class Refresh:
 
     def waters(self) -> list[TableReport]:
         """Daily: the history of listed sites and their advisories."""
-        load_waters(self.warehouse, self._input("listing_responses"))
+        load_waters(self.warehouse, read_landed(self.warehouse.spark, self.data_dir, "listing_responses"))
         return self._reports(WATERS.table, WATERS.child_table)
 
     def forecasts(self) -> list[TableReport]:
@@ -96,8 +111,7 @@ class Refresh:
         """Weekly: merge the profiles, rebuild the dimension and warn about sites without a municipality."""
         warehouse = self.warehouse
         update_profiles(warehouse, self.data_dir)
-        geography = warehouse.read(MUNICIPALITIES), warehouse.read(ALIASES)
-        reports = store_dimension(warehouse, PROFILES.open_part(warehouse), PROFILES.children(warehouse), *geography)
+        reports = rebuild_dimension(warehouse)
         coverage = coverage_report(warehouse.read(DIMENSION)).first()
         if not coverage.passed:
             log.warning("Some sites map to no municipality: %s", coverage.asDict())
@@ -110,10 +124,12 @@ class Refresh:
 
     def season_bounds(self) -> list[TableReport]:
         """Weekly: derive the seasons from the stored fact and dimension."""
-        return self.warehouse.replace(Replace(SEASON_BOUNDS, build_season_bounds(current_tallies(self.warehouse))))
+        return rebuild_season_bounds(self.warehouse)
 
     def mart_analytics(self) -> list[TableReport]:
         """Daily: rebuild both marts from the stored fact and dimension, within the stored seasons."""
+        if self.incremental:
+            return update_marts(self.warehouse)
         return store_marts(self.warehouse, current_tallies(self.warehouse), self.warehouse.read(SEASON_BOUNDS))
 
     def _input(self, table: str) -> DataFrame:
@@ -126,8 +142,17 @@ class Refresh:
         return [self.warehouse.report(table) for table in tables if self.warehouse.exists(table)]
 
 
-def stored_marts(warehouse: Warehouse) -> DataFrame:
-    return stack_marts(warehouse.read(BACTERIA_MART), warehouse.read(BLOOM_MART))
+def rebuild_dimension(warehouse: Warehouse) -> list[TableReport]:
+    geography = warehouse.read(MUNICIPALITIES), warehouse.read(ALIASES)
+    return store_dimension(warehouse, PROFILES.open_part(warehouse), PROFILES.children(warehouse), *geography)
+
+
+def rebuild_season_bounds(warehouse: Warehouse) -> list[TableReport]:
+    return warehouse.replace(Replace(SEASON_BOUNDS, build_season_bounds(current_tallies(warehouse))))
+
+
+def stored_marts(warehouse: Warehouse, *bacteria_only: str) -> DataFrame:
+    return stack_marts(warehouse.read(BACTERIA_MART), warehouse.read(BLOOM_MART), *bacteria_only)
 
 
 def core_dimensions_refresh(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -174,6 +199,20 @@ def mart_analytics_refresh(spark: SparkSession, data_dir: str, location: str | N
     return stored_marts(warehouse)
 
 
+def mart_incremental_refresh(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Append the landed results, recount only their weeks, and return both marts with each cell's last load.
+
+    Dimension and season bounds stand still. Tables that the warehouse lacks are first built from the raw ones.
+    """
+    warehouse = open_warehouse(spark, location)
+    refresh = Refresh(warehouse, data_dir, incremental=True)
+    refresh.build_missing()
+    refresh.run(["core_facts", "mart_analytics"])
+    marts = stored_marts(warehouse, "n_warnings", "warning_rate_pct", "warning_rate_week_pct")
+    touched = last_loads(appended_results(warehouse), warehouse.read(DIMENSION))
+    return marts.join(touched, ["mart", "region", "water_type", "week"], "left")
+
+
 def warehouse_full_refresh(
     spark: SparkSession, data_dir: str, location: str | None = None, jobs: Collection[str] = DEFAULT_JOBS
 ) -> DataFrame | None:

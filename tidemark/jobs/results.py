@@ -1,35 +1,42 @@
 """Three ways to store landed sample results: by high-water mark, by key, and as a growing archive."""
 
+import logging
 from collections import defaultdict
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import DataType, DoubleType, StructType, TimestampType
 
 from tidemark.functions.numbers import parse_number
-from tidemark.functions.text import snake_case
-from tidemark.functions.times import parse_instant, utc_date
-from tidemark.functions.variants import member_at
-from tidemark.jobs.common import LOADS_PER_COMMIT, commit_loads, open_warehouse, pending_loads, start_from
+from tidemark.functions.text import quote_name, quote_text, snake_case
+from tidemark.functions.times import SECONDS_PER_DAY, at_micros, parse_instant, utc_date
+from tidemark.jobs.common import LOADS_PER_COMMIT, commit_loads, open_warehouse, pending_loads, read_landed, start_from
+from tidemark.names import RESULTS
 from tidemark.operators.cursor import advance_marks, high_water_mark, new_records
-from tidemark.operators.evolution import conforming_expressions
-from tidemark.operators.inference import MAX_COLUMNS, collect_fields, column_type, field_kinds
+from tidemark.operators.evolution import AS_SENT, conforming_expressions
+from tidemark.operators.inference import column_type, field_kinds
 from tidemark.operators.nested import require_distinct_names
-from tidemark.operators.relational import project, top_per_group
+from tidemark.operators.relational import top_per_group
 from tidemark.operators.skew import gathered_by
-from tidemark.operators.upsert import upsert_with_action
+from tidemark.operators.upsert import never_upserted, upsert_with_action
 from tidemark.scratch import checkpoint
 from tidemark.sources.results import FIRST_SAMPLE_TIME, result_records, untyped_result_records, with_sample_id
 from tidemark.sources.tables import SAMPLE_COLUMNS, SAMPLE_KEY, SCHEMAS, read_table
-from tidemark.warehouse import Append, Replace, ReplaceParts, Warehouse
+from tidemark.warehouse import ADOPTED_PART, Append, Replace, ReplaceParts, Warehouse
+
+log = logging.getLogger(__name__)
 
-RESULTS = "raw.results"
 RESULTS_AT_MARK = "raw.results_at_mark"
 LATEST_RESULTS = "raw.latest_results"
 ARCHIVE = "raw.results_archive"
 
-_MARK = f"{RESULTS}:mark"
+# More fields than this in one load means that keys are being used as data.
+ARCHIVE_COLUMNS_PER_LOAD = 10_000
+
+_MARK = f"{RESULTS}:mark_micros"
+_ADOPTED_AT_MARK = f"{RESULTS}:adopted_at_mark"
+_REPORTED = "struct<load_ts: timestamp, response_id: bigint, _list_idx: int>"
 _ARCHIVE_LINKS = "response_id bigint, _list_idx int, load_ts timestamp, _waters_id string"
 
 
@@ -54,51 +61,68 @@ def load_results(warehouse: Warehouse, responses: DataFrame, loads_per_commit: i
     for loads in pending_loads(warehouse, RESULTS, responses, loads_per_commit):
         mark, at_mark = _stored_mark(warehouse)
         parsed = result_records(loads.responses, keep_copies=True, keep_failed=True)
-        records = with_sample_id(checkpoint(parsed.where(F.coalesce(taken_at >= mark, F.lit(True)))))
+        records = with_sample_id(checkpoint(parsed.where(F.coalesce(taken_at >= at_micros(mark), F.lit(True)))))
         marks = advance_marks(records, "taken_at", mark)
         # Most records repeat old samples, so copies of a response are dropped only after those are gone.
         fresh = new_records(records, "taken_at", marks, at_mark).distinct()
-        at_new_mark = at_mark.unionByName(records.select(at_mark.columns)).where(taken_at == marks.final).distinct()
+        at_new_mark = at_mark.unionByName(records.select(at_mark.columns)).where(taken_at == at_micros(marks.final))
         rejected = records.where(taken_at.isNull()).selectExpr(
             "*", "if(_list_idx IS NULL, 'failed_response', 'no_sampling_time') AS reason", "taken_at_text AS detail"
         )
         writes = [
             Append(RESULTS, fresh.select("_row_id", *SAMPLE_COLUMNS, "_load_id", "load_ts")),
-            Replace(RESULTS_AT_MARK, at_new_mark),
+            Replace(RESULTS_AT_MARK, at_new_mark.distinct()),
         ]
-        commit_loads(warehouse, loads, writes, rejected, {_MARK: marks.final.isoformat()})
+        commit_loads(warehouse, loads, writes, rejected, {_MARK: marks.final, _ADOPTED_AT_MARK: _adopted(warehouse)})
+        if marks.final / 1e6 > loads.times[-1].timestamp() + SECONDS_PER_DAY:
+            log.warning("A sample from the future has moved the mark, so new samples are dropped. Roll its load back.")
+
+
+def _adopted(warehouse: Warehouse) -> str | None:
+    return warehouse.contents(RESULTS).get(ADOPTED_PART)
+
+
+def _stored_mark(warehouse: Warehouse) -> tuple[int, DataFrame]:
+    """Only the first load has to search the results, and one after files were added to an adopted folder."""
+    if warehouse.bookmark(_MARK) and warehouse.bookmark(_ADOPTED_AT_MARK) == _adopted(warehouse):
+        return warehouse.bookmark(_MARK), warehouse.read(RESULTS_AT_MARK)
+    return _find_mark(stored_results(warehouse))
 
 
-def _stored_mark(warehouse: Warehouse) -> tuple[datetime, DataFrame]:
-    """The mark, and the ids of the samples stored at it. Only the first load has to search the results for them."""
-    if saved := warehouse.bookmark(_MARK):
-        return datetime.fromisoformat(saved), warehouse.read(RESULTS_AT_MARK)
-    stored = stored_results(warehouse)
-    mark = high_water_mark(stored, "taken_at", FIRST_SAMPLE_TIME)
-    return mark, with_sample_id(stored.where(F.col("taken_at") == mark)).select("_row_id", "taken_at")
+def _find_mark(results: DataFrame) -> tuple[int, DataFrame]:
+    """The mark, and the ids of the samples at it."""
+    mark = high_water_mark(results, "taken_at", FIRST_SAMPLE_TIME)
+    return mark, with_sample_id(results.where(F.col("taken_at") == at_micros(mark))).select("_row_id", "taken_at")
+
+
+def reset_mark(remaining: DataFrame) -> tuple[Replace, dict[str, object]]:
+    """The write and the bookmark that put the mark where these results have it."""
+    mark, at_mark = _find_mark(remaining)
+    return Replace(RESULTS_AT_MARK, at_mark.distinct()), {_MARK: mark}
 
 
 def update_results(warehouse: Warehouse, data_dir: str) -> None:
     """Append a data folder's result loads. A first run starts from its raw results."""
     start_from(warehouse, RESULTS, data_dir, "raw_results")
-    load_results(warehouse, read_table(warehouse.spark, data_dir, "result_responses"))
+    load_results(warehouse, read_landed(warehouse.spark, data_dir, "result_responses"))
 
 
 def upsert_results(
     warehouse: Warehouse, responses: DataFrame, initial: DataFrame, loads_per_commit: int = LOADS_PER_COMMIT
 ) -> DataFrame:
-    """Keep one row per site and sampling time, the one reported last, and return that table.
+    """Keep one row per site and sampling time, the one reported last, whenever it landed. Returns that table.
 
     A first run starts from the newest row per key of the raw results ``initial``. The table is stored by
     sampling year, and only the years that the loads mention are read and rewritten.
     """
     year = F.year(utc_date("taken_at")).cast("string")
     newest = top_per_group(initial, SAMPLE_KEY, [F.desc("_load_id"), F.desc("_row_id")])
-    first_state = newest.selectExpr(*SAMPLE_COLUMNS, "'unchanged' AS action")
-    for loads in pending_loads(warehouse, LATEST_RESULTS, responses, loads_per_commit):
+    first_state = never_upserted(newest.select(*SAMPLE_COLUMNS), _REPORTED)
+    reported = StructType.fromDDL(_REPORTED).names
+    for loads in pending_loads(warehouse, LATEST_RESULTS, responses, loads_per_commit, takes_late=True):
         records = result_records(loads.responses, keep_copies=True).where(F.col("taken_at") >= FIRST_SAMPLE_TIME)
-        last_reported = [F.desc("load_ts"), F.desc("response_id"), F.desc("_list_idx")]
-        incoming = top_per_group(records, SAMPLE_KEY, last_reported).select(*SAMPLE_COLUMNS)
+        last_reported = top_per_group(records, SAMPLE_KEY, [F.desc(name) for name in reported])
+        incoming = last_reported.select(*SAMPLE_COLUMNS, F.struct(*reported).alias("_version"))
         stored, years = first_state, []
         if warehouse.exists(LATEST_RESULTS):
             incoming = checkpoint(incoming)
@@ -108,23 +132,38 @@ def upsert_results(
         commit_loads(warehouse, loads, [ReplaceParts(LATEST_RESULTS, merged, year, years)])
     if not warehouse.exists(LATEST_RESULTS):
         warehouse.commit(ReplaceParts(LATEST_RESULTS, gathered_by(first_state, year), year, []))
-    return warehouse.read(LATEST_RESULTS)
+    return latest_results(warehouse)
+
 
+def latest_results(warehouse: Warehouse) -> DataFrame:
+    return warehouse.read(LATEST_RESULTS).select(*SAMPLE_COLUMNS, "action")
 
-def archive_results(warehouse: Warehouse, responses: DataFrame, loads_per_commit: int = LOADS_PER_COMMIT) -> None:
-    """Append every record with all its fields. Each load is stored under the types inferred from it alone."""
-    for loads in pending_loads(warehouse, ARCHIVE, responses, loads_per_commit):
+
+def archive_results(
+    warehouse: Warehouse,
+    responses: DataFrame,
+    loads_per_commit: int = LOADS_PER_COMMIT,
+    columns_per_load: int = ARCHIVE_COLUMNS_PER_LOAD,
+) -> None:
+    """Append every record with all its fields, late ones too. Each load is stored under its own inferred types.
+
+    Doubles and timestamps cannot give back what was sent, so their text is kept as well, in the map ``_as_sent``.
+    So are the values of a load's rarest fields if it has more than ``columns_per_load``.
+    """
+    for loads in pending_loads(warehouse, ARCHIVE, responses, loads_per_commit, takes_late=True):
         records = checkpoint(untyped_result_records(loads.responses))
         writes = [
             Append(ARCHIVE, _typed_records(records.where(F.col("load_ts").isin(times)), dict(fields)))
-            for fields, times in _loads_by_fields(records, loads.times).items()
+            for fields, times in _loads_by_fields(records, loads.times, columns_per_load).items()
         ]
         commit_loads(warehouse, loads, writes)
 
 
-def _loads_by_fields(records: DataFrame, times: list[datetime]) -> dict[tuple, list[datetime]]:
+def _loads_by_fields(records: DataFrame, times: list[datetime], columns_per_load: int) -> dict[tuple, list[datetime]]:
+    commonest_first = [F.expr("aggregate(map_values(kinds), 0L, (total, n) -> total + n)").desc(), "path"]
+    columns = top_per_group(field_kinds(records, by=["load_ts"]), ["load_ts"], commonest_first, columns_per_load)
     fields_of = {time: [] for time in times}
-    for load, (field,), kinds in collect_fields(field_kinds(records, by=["load_ts"]), MAX_COLUMNS * len(times)):
+    for load, (field,), kinds in columns.collect():
         fields_of[load.astimezone(UTC)].append((field, column_type(kinds)))
     alike = defaultdict(list)
     for time, fields in fields_of.items():
@@ -134,9 +173,22 @@ def _loads_by_fields(records: DataFrame, times: list[datetime]) -> dict[tuple, l
 
 def _typed_records(records: DataFrame, fields: dict[str, DataType]) -> DataFrame:
     links = StructType.fromDDL(_ARCHIVE_LINKS).names
-    require_distinct_names([(link, "a link column") for link in links] + [(snake_case(key), key) for key in fields])
-    typed = {snake_case(key): member_at("record", [key]).cast(data_type) for key, data_type in fields.items()}
-    return project(records, {link: link for link in links} | typed)
+    own = [(name, "a column of the archive") for name in (*links, AS_SENT)]
+    require_distinct_names(own + [(snake_case(key), key) for key in fields])
+    typed = [
+        f"CAST(try_element_at(record, {quote_text(key)}) AS {kind.simpleString()}) AS {quote_name(snake_case(key))}"
+        for key, kind in fields.items()
+    ]
+    inexact = [
+        f"{quote_text(snake_case(key))}, string(try_element_at(record, {quote_text(key)}))"
+        for key, kind in fields.items()
+        if isinstance(kind, DoubleType | TimestampType)
+    ]
+    has_no_column = f"key NOT IN ({', '.join(map(quote_text, fields))})" if fields else "true"
+    # The prefix keeps the keys without a column apart from the names of columns, which have no capitals.
+    others = f"transform_keys(map_filter(record, (key, _) -> {has_no_column}), (key, _) -> 'KEY ' || key)"
+    as_sent = f"map_concat(map({', '.join(inexact)}), CAST({others} AS map<string, string>))"
+    return records.selectExpr(*links, f"map_filter({as_sent}, (_, text) -> text IS NOT NULL) AS {AS_SENT}", *typed)
 
 
 def results_incremental_load(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -147,7 +199,7 @@ def results_incremental_load(spark: SparkSession, data_dir: str, location: str |
 
 
 def results_late_upsert(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Upsert the landed results, and return one row per site and time with what last happened to it."""
+    """Upsert the landed results, and return one row per site and time with how it differs from the raw results."""
     responses, initial = read_table(spark, data_dir, "result_responses"), read_table(spark, data_dir, "raw_results")
     return upsert_results(open_warehouse(spark, location), responses, initial)
 

@@ -7,15 +7,13 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.codes import ALGAL, ASSESS, QUALITY_CLASS, WATER_TYPE, Lookup
 from tidemark.jobs.common import open_warehouse
+from tidemark.names import ALIASES, MUNICIPALITIES
 from tidemark.operators.constraints import not_null, primary_key, unique
 from tidemark.operators.relational import constant_table, union_all
 from tidemark.plans.dimension import GEOGRAPHY_COLUMNS
 from tidemark.sources.tables import CODED_COLUMNS, SCHEMAS, read_municipality_csv, read_table
 from tidemark.warehouse import Replace, TableReport, Warehouse
 
-MUNICIPALITIES = "core.ref_municipalities"
-ALIASES = "core.ref_municipalities_aliases"
-
 # Each lookup's table and the name of its id column.
 LOOKUP_TABLES = {
     ALGAL: ("core.ref_lookup_algal_id", "algal_id"),

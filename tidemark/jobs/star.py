@@ -1,29 +1,28 @@
 """Store the derived tables: dimension, fact, season bounds and marts."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.times import utc_date
 from tidemark.jobs.common import open_warehouse, start_from
-from tidemark.jobs.results import RESULTS, stored_results
-from tidemark.operators.skew import spread_tiny_scan
+from tidemark.names import BACTERIA_MART, BLOOM_MART, DIMENSION, FACT, RESULTS, SEASON_BOUNDS
+from tidemark.operators.skew import gathered_by
 from tidemark.plans.dimension import build_dimension, read_sites_with_geography
 from tidemark.plans.fact import build_fact, read_fact
-from tidemark.plans.marts import build_bacteria_mart, build_bloom_mart
+from tidemark.plans.marts import MART_BUILDERS
 from tidemark.plans.seasons import build_season_bounds, read_weekly_tallies, weekly_tallies
-from tidemark.sources.tables import read_table
-from tidemark.warehouse import Append, Replace, TableReport, Warehouse
+from tidemark.sources.tables import SCHEMAS, read_table
+from tidemark.warehouse import ADOPTED_PART, Append, Replace, TableReport, Warehouse
 
-DIMENSION = "core.dim_bathing_waters"
-FACT = "core.fact_water_samples"
 WEEKLY_TALLIES = "core.int_weekly_tallies"
-SEASON_BOUNDS = "core.int_effective_season_bounds"
-BACTERIA_MART = "mart.mart_weekly_bacteria_metrics"
-BLOOM_MART = "mart.mart_weekly_bloom_metrics"
 
-_DECODED_PARTS = f"{FACT}:decoded_parts"
-_TALLIED_PARTS = f"{WEEKLY_TALLIES}:tallied_parts"
-_MART_BUILDERS = {BACTERIA_MART: build_bacteria_mart, BLOOM_MART: build_bloom_mart}
+# Each derived table remembers the contents of the tables that it was built from.
+_DECODED = f"{FACT}:built_from"
+_TALLIED = f"{WEEKLY_TALLIES}:built_from"
+_MARTS_FROM = "marts:built_from"
 
 
 def store_dimension(
@@ -41,20 +40,30 @@ def store_raw_dimension(warehouse: Warehouse, data_dir: str) -> list[TableReport
 def store_fact(warehouse: Warehouse, incremental: bool = False) -> list[TableReport]:
     """Rebuild the fact from the stored results, in one folder per year.
 
-    Results are stored in load order, so a task meets few years and no shuffle is needed. A fact row
-    depends on its result row alone, so ``incremental`` gives the same table by decoding only the results
-    appended since the last build. Leave it off once after the decoding rules have changed.
+    Loaded results lie in load order, so a task meets few years. Only adopted ones may lie in any order, and are
+    gathered by year first. A fact row depends on its result row alone, so ``incremental`` gives the same table by
+    decoding only the results appended since the last build. Leave it off once after the decoding rules have changed.
     """
-    parts, decoded = set(warehouse.parts(RESULTS)), warehouse.bookmark(_DECODED_PARTS)
-    if incremental and decoded and parts.issuperset(decoded):
-        write = Append(FACT, build_fact(warehouse.read(RESULTS, parts.difference(decoded))))
-    else:
-        results = spread_tiny_scan(stored_results(warehouse), F.year(utc_date("taken_at")))
-        write = Replace(FACT, build_fact(results), partition_by="sample_year")
-    warehouse.commit(write, bookmarks={_DECODED_PARTS: sorted(parts)})
+    contents, decoded = warehouse.contents(RESULTS), warehouse.bookmark(_DECODED)
+    if not (incremental and decoded is not None and decoded.items() <= contents.items()):
+        results = warehouse.read_or_empty(RESULTS, SCHEMAS["raw_results"], contents.keys() - {ADOPTED_PART})
+        if ADOPTED_PART in contents:
+            results = gathered_by(warehouse.read(RESULTS, [ADOPTED_PART]), F.year(utc_date("taken_at"))).union(results)
+        warehouse.commit(Replace(FACT, build_fact(results), partition_by="sample_year"), bookmarks={_DECODED: contents})
+    elif added := contents.keys() - decoded.keys():
+        warehouse.commit(Append(FACT, build_fact(warehouse.read(RESULTS, added))), bookmarks={_DECODED: contents})
     return [warehouse.report(FACT)]
 
 
+@contextmanager
+def moving_results(warehouse: Warehouse) -> Iterator[None]:
+    """Around a change to the files of the results, but not to their rows: a fact that was current stays so."""
+    before = warehouse.contents(RESULTS)
+    yield
+    if warehouse.bookmark(_DECODED) == before != warehouse.contents(RESULTS):
+        warehouse.commit(bookmarks={_DECODED: warehouse.contents(RESULTS)})
+
+
 def current_tallies(warehouse: Warehouse) -> DataFrame:
     """Bring the stored weekly tallies up to date with the stored fact and dimension, and return them.
 
@@ -62,7 +71,7 @@ def current_tallies(warehouse: Warehouse) -> DataFrame:
     the fact is only extended, the weeks that have new samples are therefore all that is counted again.
     """
     inputs = {table: sorted(warehouse.parts(table)) for table in (FACT, DIMENSION)}
-    tallied = warehouse.bookmark(_TALLIED_PARTS)
+    tallied = warehouse.bookmark(_TALLIED)
     if tallied != inputs:
         fact, dimension = warehouse.read(FACT), warehouse.read(DIMENSION)
         if tallied and tallied[DIMENSION] == inputs[DIMENSION] and set(tallied[FACT]) <= set(inputs[FACT]):
@@ -72,7 +81,7 @@ def current_tallies(warehouse: Warehouse) -> DataFrame:
             tallies = kept.unionByName(weekly_tallies(fact.where(is_stale), dimension))
         else:
             tallies = weekly_tallies(fact, dimension)
-        warehouse.commit(Replace(WEEKLY_TALLIES, tallies), bookmarks={_TALLIED_PARTS: inputs})
+        warehouse.commit(Replace(WEEKLY_TALLIES, tallies), bookmarks={_TALLIED: inputs})
     return warehouse.read(WEEKLY_TALLIES)
 
 
@@ -81,10 +90,22 @@ def store_season_bounds(warehouse: Warehouse, fact: DataFrame, dimension: DataFr
 
 
 def store_marts(
-    warehouse: Warehouse, tallies: DataFrame, bounds: DataFrame, marts: tuple[str, ...] = tuple(_MART_BUILDERS)
+    warehouse: Warehouse, tallies: DataFrame, bounds: DataFrame, marts: tuple[str, ...] = tuple(MART_BUILDERS)
 ) -> list[TableReport]:
     """Replace the marts together, from weekly tallies and the season bounds to apply to them."""
-    return warehouse.replace(*(Replace(mart, _MART_BUILDERS[mart](tallies, bounds)) for mart in marts))
+    return warehouse.replace(*(Replace(mart, MART_BUILDERS[mart](tallies, bounds)) for mart in marts))
+
+
+def update_marts(warehouse: Warehouse) -> list[TableReport]:
+    """Make both marts equal a rebuild from the stored fact, dimension and bounds. If they do, nothing is written."""
+
+    def state() -> dict[str, dict[str, str]]:
+        return {table: warehouse.contents(table) for table in (FACT, DIMENSION, SEASON_BOUNDS, *MART_BUILDERS)}
+
+    if warehouse.bookmark(_MARTS_FROM) != state():
+        store_marts(warehouse, current_tallies(warehouse), warehouse.read(SEASON_BOUNDS))
+        warehouse.commit(bookmarks={_MARTS_FROM: state()})
+    return [warehouse.report(mart) for mart in MART_BUILDERS]
 
 
 def dim_bathing_waters(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

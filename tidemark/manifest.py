@@ -19,6 +19,11 @@ class Part:
     schema: int
     partitioned: bool
 
+    @property
+    def is_adopted(self) -> bool:
+        """Whether the part lies outside the warehouse, where others may add files to it."""
+        return ":/" in self.path
+
 
 @dataclass
 class Table:
@@ -55,6 +60,7 @@ class Manifest:
     version: int = 0
     tables: dict[str, Table] = field(default_factory=dict)
     bookmarks: dict[str, object] = field(default_factory=dict)
+    catalog_prefix: str | None = None
 
     def to_json(self) -> str:
         return json.dumps(asdict(self))

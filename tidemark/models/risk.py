@@ -18,8 +18,8 @@ from tidemark.functions.numbers import temperature_band
 from tidemark.operators.relational import constant_table, one_row_each
 from tidemark.operators.skew import salted_join
 from tidemark.operators.tallies import count_pairs
-from tidemark.plans.dimension import read_sites
-from tidemark.plans.fact import in_years, read_fact
+from tidemark.plans.fact import in_years
+from tidemark.plans.source import open_source
 from tidemark.scratch import checkpoint, stage
 
 LAST_TRAINING_YEAR = 2023
@@ -115,14 +115,20 @@ def score_later_seasons(samples: DataFrame, label: str, dimension: DataFrame, ou
     return model.score(in_years(samples, first=last_year + 1), output).select("_row_id", "id", label, output)
 
 
-def bloom_risk_model(spark: SparkSession, data_dir: str, train_until: int = LAST_TRAINING_YEAR) -> DataFrame:
+def bloom_risk_model(
+    spark: SparkSession, data_dir: str, train_until: int = LAST_TRAINING_YEAR, location: str | None = None
+) -> DataFrame:
     """Learn from past seasons how likely a visit is to find a bloom, and score the visits since."""
-    samples = read_fact(spark, data_dir).where("has_algae_data")
-    return score_later_seasons(samples, "is_bloom", read_sites(spark, data_dir), "bloom_probability", train_until)
+    source = open_source(spark, data_dir, location)
+    samples = source.fact().where("has_algae_data")
+    return score_later_seasons(samples, "is_bloom", source.sites(), "bloom_probability", train_until)
 
 
-def bacteria_risk_model(spark: SparkSession, data_dir: str, train_until: int = LAST_TRAINING_YEAR) -> DataFrame:
+def bacteria_risk_model(
+    spark: SparkSession, data_dir: str, train_until: int = LAST_TRAINING_YEAR, location: str | None = None
+) -> DataFrame:
     """Predict, from what is known before the laboratory answers, which samples get a warning or a fail."""
+    source = open_source(spark, data_dir, location)
     exceeds = F.expr("(is_bacteria_fail OR is_bacteria_warning) IS TRUE")
-    samples = read_fact(spark, data_dir).where("has_bacteria_data").withColumn("is_exceedance", exceeds)
-    return score_later_seasons(samples, "is_exceedance", read_sites(spark, data_dir), "probability", train_until)
+    samples = source.fact().where("has_bacteria_data").withColumn("is_exceedance", exceeds)
+    return score_later_seasons(samples, "is_exceedance", source.sites(), "probability", train_until)

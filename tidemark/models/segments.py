@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators.kmeans import with_segments
 from tidemark.operators.tallies import count_where
-from tidemark.plans.fact import RISK_COUNTS, read_fact
+from tidemark.plans.fact import RISK_COUNTS
+from tidemark.plans.source import open_source
 
 SEGMENTS = 5
 MIN_SAMPLES = 10
@@ -21,7 +22,9 @@ def risk_profiles(fact: DataFrame, min_samples: int = MIN_SAMPLES) -> DataFrame:
     )
 
 
-def site_risk_segments(spark: SparkSession, data_dir: str, segments: int = SEGMENTS) -> DataFrame:
+def site_risk_segments(
+    spark: SparkSession, data_dir: str, segments: int = SEGMENTS, location: str | None = None
+) -> DataFrame:
     """Each well-sampled site with its shares and its segment, numbered from the least troubled one."""
-    sites = risk_profiles(read_fact(spark, data_dir))
+    sites = risk_profiles(open_source(spark, data_dir, location).fact())
     return with_segments(sites, ["bloom_share", "warning_share", "fail_share"], segments)

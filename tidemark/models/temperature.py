@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.numbers import COLDEST_WATER, WARMEST_WATER, plausible_temperature
 from tidemark.operators.skew import salted_join
-from tidemark.plans.dimension import read_sites_with_geography
-from tidemark.plans.fact import read_fact
+from tidemark.plans.source import open_source
 from tidemark.scratch import checkpoint, stage, stage_measuring
 
 # An effect counts half once it rests on this many readings.
@@ -98,6 +97,7 @@ def fill_temperatures(fact: DataFrame, dimension: DataFrame) -> DataFrame:
     )
 
 
-def water_temp_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def water_temp_model(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """A usable water temperature for every sample."""
-    return fill_temperatures(read_fact(spark, data_dir), read_sites_with_geography(spark, data_dir))
+    source = open_source(spark, data_dir, location)
+    return fill_temperatures(source.fact(), source.placed_sites())

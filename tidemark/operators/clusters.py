@@ -56,12 +56,11 @@ def _node_links(spots: DataFrame, side: float, reach: float, max_days: int, capa
         undecided = verdicts.where("crowded AND NOT linked").join(links[-1], ["src", "dst"], "left_anti")
         side /= SUBDIVISION
         spots = _refile(spots, undecided, side)
-        parts = list_members(spots, ["parent", *_CELL_KEYS], side, capacity, "member")
-        pairs = (
-            undecided.join(parts.selectExpr("parent AS a_parent", "struct(*) AS a"), "a_parent")
-            .join(parts.selectExpr("parent AS b_parent", "struct(*) AS b"), "b_parent")
-            .where(F.abs(F.col("a.period") - F.col("b.period")) <= max_days)
-        )
+        parts = stage(list_members(spots, ["parent", *_CELL_KEYS], side, capacity, "member"))
+        a_parts, b_parts = (parts.selectExpr(f"parent AS {end}_parent", f"struct(*) AS {end}") for end in "ab")
+        halves = salted_join(undecided, a_parts, ["a_parent"], ["b_parent"], "inner")
+        pairs = salted_join(halves, b_parts, ["b_parent"], ["a.period", "a.cell"], "inner")
+        pairs = pairs.where(F.abs(F.col("a.period") - F.col("b.period")) <= max_days)
 
 
 def _neighbouring_cells(cells: DataFrame, next_period: bool) -> DataFrame:
@@ -100,4 +99,4 @@ def _refile(spots: DataFrame, undecided: DataFrame, side: float) -> DataFrame:
     parents = undecided.select(F.explode(F.array("a_parent", "b_parent")).alias("parent"))
     finer = {"period": F.col("member.day").cast("long"), "cell": geo.cell_of(F.col("member.point"), side)}
     members = spots.select(F.struct(*_CELL_KEYS).alias("parent"), "node", "member")
-    return stage(members.join(parents, "parent", "left_semi").withColumns(finer))
+    return stage(salted_join(members, parents.distinct(), ["parent"], ["member"], "inner").withColumns(finer))

@@ -5,7 +5,7 @@ follow from one aggregate, and a backlog of loads is filtered in one pass.
 """
 
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,28 +13,31 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Marks:
-    """The mark that each load met, and the mark that the last one left."""
+    """The mark that each load met, and the mark that the last one left.
 
-    before_load: dict[datetime, datetime]
-    final: datetime
+    All times are microseconds since 1970, because a record's time may lie beyond what a ``datetime`` can hold.
+    """
+
+    before_load: dict[int, int]
+    final: int
 
     def met_by(self, load_ts: str) -> Column:
         """The mark that the load in this column met. A join would put each load's records in one task."""
-        loads = F.lit(list(self.before_load.keys())).cast("array<timestamp>")
-        marks = F.lit(list(self.before_load.values())).cast("array<timestamp>")
-        return F.try_element_at(F.map_from_arrays(loads, marks), F.col(load_ts))
+        loads = F.lit(list(self.before_load.keys())).cast("array<bigint>")
+        marks = F.lit(list(self.before_load.values())).cast("array<bigint>")
+        return F.timestamp_micros(F.try_element_at(F.map_from_arrays(loads, marks), F.unix_micros(load_ts)))
 
 
-def high_water_mark(stored: DataFrame, cursor: str, initial: datetime) -> datetime:
+def high_water_mark(stored: DataFrame, cursor: str, initial: datetime) -> int:
     """The greatest stored time, but at least ``initial``."""
-    return stored.agg(F.greatest(F.max(cursor), F.lit(initial))).first()[0].astimezone(UTC)
+    return stored.agg(F.unix_micros(F.greatest(F.max(cursor), F.lit(initial)))).first()[0]
 
 
-def advance_marks(records: DataFrame, cursor: str, start: datetime) -> Marks:
+def advance_marks(records: DataFrame, cursor: str, start: int) -> Marks:
     """Follow the mark from ``start`` through the loads of ``records``. One row per load is collected."""
-    newest = records.where(F.isnotnull(cursor)).groupBy("load_ts").agg(F.greatest(F.max(cursor), F.lit(start)))
+    newest = records.where(F.isnotnull(cursor)).groupBy(F.unix_micros("load_ts")).agg(F.unix_micros(F.max(cursor)))
     mark, before_load = start, {}
-    for load, reached in sorted((load.astimezone(UTC), time.astimezone(UTC)) for load, time in newest.collect()):
+    for load, reached in sorted(newest.collect()):
         before_load[load] = mark
         mark = max(mark, reached)
     return Marks(before_load, mark)
@@ -47,7 +50,7 @@ def new_records(records: DataFrame, cursor: str, marks: Marks, stored_at_mark: D
     below the mark are dropped, and equal records within one load are all kept.
     """
     time, mark = F.col(cursor), marks.met_by("load_ts")
-    delivered = records.where(time.isin(*set(marks.before_load.values())))
+    delivered = records.where(F.unix_micros(time).isin(*set(marks.before_load.values())))
     known = (
         delivered.selectExpr("_row_id AS _known_id", "load_ts AS _known_since")
         .unionByName(stored_at_mark.selectExpr("_row_id AS _known_id"), allowMissingColumns=True)

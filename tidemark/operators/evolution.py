@@ -14,9 +14,12 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from tidemark.functions.text import quote_name
+from tidemark.functions.text import quote_name, quote_text
 from tidemark.functions.times import instant_text_sql
 
+# A table may keep, in a map of this name, the text from which a typed value was read.
+AS_SENT = "_as_sent"
+
 
 def widest_type(types: Iterable[DataType]) -> DataType:
     """Whole numbers mixed with fractions become doubles. Any other mixture becomes text."""
@@ -39,13 +42,19 @@ def widen_schema(older: StructType, newer: StructType) -> StructType:
 
 
 def conforming_expressions(stored: StructType, wanted: StructType) -> list[str]:
-    """SQL select items that show rows of the ``stored`` schema under the wider ``wanted`` one."""
+    """SQL select items that show rows of the ``stored`` schema under the wider ``wanted`` one.
+
+    A column that has become text shows the text in ``AS_SENT``, where there is one, instead of respelling its value.
+    """
     stored_types = {field.name: field.dataType for field in stored}
-    return [
-        f"{_converted(quote_name(field.name), stored_types.get(field.name), field.dataType)}"
-        f" AS {quote_name(field.name)}"
-        for field in wanted
-    ]
+
+    def shown(name: str, wanted_type: DataType) -> str:
+        value = _converted(quote_name(name), stored_types.get(name), wanted_type)
+        if AS_SENT in stored_types and wanted_type == StringType() != stored_types.get(name):
+            value = f"coalesce(try_element_at({AS_SENT}, {quote_text(name)}), {value})"
+        return f"{value} AS {quote_name(name)}"
+
+    return [shown(field.name, field.dataType) for field in wanted]
 
 
 def _converted(column: str, stored: DataType | None, wanted: DataType) -> str:

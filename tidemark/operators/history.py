@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.lineage import content_id, load_id
-from tidemark.operators.skew import splittable
+from tidemark.operators.relational import union_all
+from tidemark.operators.skew import salted_join
 
 # Each load that is merged in one pass takes one bit of a long.
 MAX_LOADS_PER_MERGE = 63
@@ -41,12 +42,13 @@ def merge_snapshots(
     """
     if len(loads) > MAX_LOADS_PER_MERGE:
         raise ValueError(f"At most {MAX_LOADS_PER_MERGE} loads can be merged at once")
-    candidates = _beside_open_rows(_with_load_set(records, content, loads, "_shown_in"), open_rows, content)
+    candidates = _beside_open_rows(records, open_rows, content, loads)
     if unanswered is None:
         candidates = candidates.withColumn("_skipped_in", F.lit(0))
     else:
         keys = [name for name in unanswered.columns if name != "load_ts"]
-        candidates = candidates.join(splittable(_with_load_set(unanswered, keys, loads, "_skipped_in")), keys, "left")
+        skipped = unanswered.groupBy(*keys).agg(F.bit_or(_load_bit(loads)).alias("_skipped_in"))
+        candidates = salted_join(candidates, skipped, keys, spread_by=["_content_id"], probe=records)
 
     not_absent = F.col("_shown_in").bitwiseOR(F.coalesce("_skipped_in", F.lit(0)))
     timed = candidates.withColumns(
@@ -63,30 +65,35 @@ def merge_snapshots(
     )
 
 
-def _with_load_set(rows: DataFrame, keys: Sequence[str], loads: Sequence[datetime], name: str) -> DataFrame:
-    """One row per value of ``keys``, with the loads in which it occurs as the bits of the column ``name``."""
-    numbered = rows.withColumn("_bit", F.array_position(F.lit(list(loads)), F.col("load_ts")) - 1)
-    return numbered.groupBy(*keys).agg(F.expr("bit_or(shiftleft(1L, int(_bit)))").alias(name))
+def _load_bit(loads: Sequence[datetime]) -> Column:
+    """The one bit that stands for a row's load in a set of loads."""
+    number = F.array_position(F.lit(list(loads)), F.col("load_ts")) - 1
+    return F.call_function("shiftleft", F.lit(1).cast("long"), number.cast("int"))
 
 
 def _load_times(load_set: Column, loads: Sequence[datetime]) -> Column:
     return F.filter(F.lit(list(loads)), lambda _, bit: F.bit_get(load_set, bit) == 1)
 
 
-def _beside_open_rows(delivered: DataFrame, open_rows: DataFrame, content: Sequence[str]) -> DataFrame:
-    """Stack both, and tell each row which loads showed its content and whether that content ``_was_open``."""
-    same_content = Window.partitionBy("_content_id")
-    return (
-        with_content_id(open_rows.drop("_valid_to"), content)
-        .unionByName(with_content_id(delivered, content), allowMissingColumns=True)
-        .withColumn("_is_new", F.isnotnull("_shown_in"))
-        .withColumns(
-            {
-                "_shown_in": F.coalesce(F.max("_shown_in").over(same_content), F.lit(0)),
-                "_was_open": ~F.min("_is_new").over(same_content),
-            }
-        )
+def _beside_open_rows(
+    records: DataFrame, open_rows: DataFrame, content: Sequence[str], loads: Sequence[datetime]
+) -> DataFrame:
+    """Every open row, and one row per delivered content, with the loads that showed it and whether it ``_was_open``.
+
+    One aggregate by digest does it all. A content has more than one open row only in an adopted history.
+    """
+    kept_content = [name for name in content if name in open_rows.columns]
+    lineage = "struct(_row_id, _load_id, _valid_from) AS _stored"
+    stored = with_content_id(open_rows, content).selectExpr("_content_id", *kept_content, lineage)
+    delivered = with_content_id(records, content).select("_content_id", *content, _load_bit(loads).alias("_bit"))
+    contents = union_all([stored, delivered]).groupBy("_content_id").agg(
+        *(F.expr(f"first({name}) IGNORE NULLS AS {name}") for name in content),
+        F.expr("coalesce(bit_or(_bit), 0) AS _shown_in"),
+        F.expr("collect_list(_stored) AS _all_stored"),
     )
+    rows = "explode(if(_shown_in = 0, _all_stored, concat(_all_stored, array(NULL)))) AS _stored"
+    flags = ("_stored IS NULL AS _is_new", "size(_all_stored) > 0 AS _was_open")
+    return contents.selectExpr("*", rows).selectExpr(*content, "_content_id", "_shown_in", "_stored.*", *flags)
 
 
 def _validity_spans() -> Column:

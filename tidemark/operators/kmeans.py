@@ -4,6 +4,7 @@ MLlib's k-means samples its first centres per partition, so its segments change
 Here the first centres come from a coarse grid of the data, and all sums are whole numbers.
 """
 
+import logging
 from collections.abc import Sequence
 
 import numpy as np
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 
 from tidemark.scratch import checkpoint
 
+log = logging.getLogger(__name__)
+
 GRID_CELLS = 20_000
 RESTARTS = 8
 MAX_PASSES = 30
@@ -34,6 +37,8 @@ def with_segments(rows: DataFrame, shares: Sequence[str], k: int) -> DataFrame:
         previous, (centres, _) = centres, _group_means(rows, shares, _nearest_centre(shares, centres))
         if centres.shape == previous.shape and np.abs(centres - previous).max() <= TOLERANCE:
             break
+    else:
+        log.warning("The centres of the segments still moved in the last of %d passes", MAX_PASSES)
     return rows.withColumn("segment", _nearest_centre(shares, centres[np.argsort(centres.sum(axis=1))]))
 
 

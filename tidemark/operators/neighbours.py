@@ -4,47 +4,55 @@ Each origin visits the few cells within its reach. A visit to an ordinary cell s
 visit to a crowded one sees enough of them to shorten the reach, and goes on to the parts still within it.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions import geo
 from tidemark.operators.cells import CELL_CAPACITY, SUBDIVISION, for_each_cell, list_members
 from tidemark.operators.relational import top_per_group, union_all
-from tidemark.operators.skew import salted_join, splittable
+from tidemark.operators.skew import salted_join
 from tidemark.scratch import stage, stage_measuring
 
 
 def nearest(
-    origins: DataFrame, targets: DataFrame, k: int, radius_km: float, capacity: int = CELL_CAPACITY
+    origins: DataFrame,
+    targets: DataFrame,
+    k: int,
+    radius_km: float,
+    capacity: int = CELL_CAPACITY,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """For each origin, the ``k`` nearest targets within the radius; ties go to the least target id.
 
     Both sides have a unique ``id`` and a ``point``. Returns the origin's ``id`` and ``point``, ``rank``
-    from 1, the whole ``target`` row as a struct, and the great-circle ``distance_km``.
+    from 1, the whole ``target`` row as a struct, and the great-circle ``distance_km``. With ``by``, each
+    group of rows that agree in these columns is a search of its own, and the columns are returned too.
     """
     reach, point = geo.reach_km(radius_km), F.col("point")
     side = 2 * reach
-    searching = origins.select("id", "point", F.lit(reach).alias("reach"))
+    searching = origins.select(*by, "id", "point", F.lit(reach).alias("reach"))
     searches = for_each_cell(searching, "cell", geo.cell_of(point, side, -reach), geo.cell_of(point, side, reach))
-    members = targets.select(F.struct("*").alias("member"))
+    members = targets.select(*by, F.struct("*").alias("member"))
 
     candidates = []
     while True:
         filed = members.withColumn("cell", geo.cell_of(F.col("member.point"), side))
-        cells = list_members(filed, ["cell"], side, max(capacity, k), "member.id")
-        visits, n_crowded = stage_measuring(_visit(searches, cells, k, side), F.count_if("crowded"))
-        candidates.append(visits.where("NOT crowded").select("id", "point", F.inline("closest")))
+        cells = list_members(filed, [*by, "cell"], side, max(capacity, k), "member.id")
+        visits, n_crowded = stage_measuring(_visit(searches, cells, k, side, by), F.count_if("crowded"))
+        candidates.append(visits.where("NOT crowded").select(*by, "id", "point", F.inline("closest")))
         if not n_crowded:
             break
         side /= SUBDIVISION
-        searches, members = _descend(visits, filed, k, side)
+        searches, members = _descend(visits, filed, k, side, by)
 
-    ranked = top_per_group(union_all(candidates), ["id"], ["chord", "target_id"], k, rank="rank")
+    ranked = top_per_group(union_all(candidates), [*by, "id"], ["chord", "target_id"], k, rank="rank")
     distance = geo.great_circle_km(geo.chord(point, F.col("target.point")))
-    return ranked.select("id", "point", "rank", "target", distance.alias("distance_km"))
+    return ranked.select(*by, "id", "point", "rank", "target", distance.alias("distance_km"))
 
 
-def _visit(searches: DataFrame, cells: DataFrame, k: int, side: float) -> DataFrame:
+def _visit(searches: DataFrame, cells: DataFrame, k: int, side: float, by: Sequence[str]) -> DataFrame:
     """Per origin and occupied cell within its reach: the ``closest`` of the targets that the cell lists."""
     point, reach = F.col("point"), F.col("reach")
 
@@ -54,20 +62,23 @@ def _visit(searches: DataFrame, cells: DataFrame, k: int, side: float) -> DataFr
 
     in_reach = F.filter(F.transform("members", measured), lambda candidate: candidate["chord"] <= reach)
     worthwhile = searches.where(geo.point_to_cell(point, F.col("cell"), side) <= reach)
-    return salted_join(worthwhile, cells, ["cell"], spread_by=["id"], how="inner").select(
-        "id", "point", "reach", "cell", "crowded", F.slice(F.sort_array(in_reach), 1, k).alias("closest")
+    return salted_join(worthwhile, cells, [*by, "cell"], spread_by=["id"], how="inner").select(
+        *by, "id", "point", "reach", "cell", "crowded", F.slice(F.sort_array(in_reach), 1, k).alias("closest")
     )
 
 
-def _descend(visits: DataFrame, filed: DataFrame, k: int, side: float) -> tuple[DataFrame, DataFrame]:
+def _descend(
+    visits: DataFrame, filed: DataFrame, k: int, side: float, by: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
     """Turn the visits to crowded cells into searches of their parts. Also gives the targets still in question."""
+    origin, cell = [*by, "id"], [*by, "cell"]
     # Any k targets bound the distance to the kth nearest, so a search narrows as it descends.
     kth = F.get("closest", k - 1)["chord"] + geo.RESOLUTION_KM
-    narrowed = visits.groupBy("id").agg(F.min(F.least("reach", kth)).alias("reach"))
-    unfinished = visits.where("crowded").select("id", "point", "cell")
+    narrowed = visits.groupBy(origin).agg(F.min(F.least("reach", kth)).alias("reach"))
+    unfinished = visits.where("crowded").select(*origin, "point", "cell")
     # No subdivision separates targets at one point, but only the k least of them can win.
-    contenders = top_per_group(filed, ["member.point"], ["member.id"], k)
-    inside = stage(contenders.join(splittable(unfinished.select("cell").distinct()), "cell"))
-    parts = inside.select("cell", geo.cell_of(F.col("member.point"), side).alias("part")).distinct()
-    searches = unfinished.join(narrowed, "id").join(parts, "cell").selectExpr("id", "point", "reach", "part AS cell")
-    return searches, inside.select("member")
+    contenders = top_per_group(filed, [*by, "member.point"], ["member.id"], k)
+    inside = stage(salted_join(contenders, unfinished.select(cell).distinct(), cell, ["member"], "inner", probe=filed))
+    parts = inside.select(*cell, geo.cell_of(F.col("member.point"), side).alias("part")).distinct()
+    searches = salted_join(unfinished.join(narrowed, origin), parts, cell, ["id"], "inner", probe=unfinished)
+    return searches.selectExpr(*origin, "point", "reach", "part AS cell"), inside.select(*by, "member")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.variants import JSON_LIST, JSON_OBJECT, member_at, object_as_written, scalar_as_written
-from tidemark.operators.inference import collect_fields, column_type, field_kinds, leaves
+from tidemark.operators.inference import column_type, field_kinds, leaves
 from tidemark.operators.nested import MAX_DEPTH, path_name, require_distinct_names
 from tidemark.operators.relational import constant_table, project
 
@@ -56,8 +56,7 @@ def flatten(records: DataFrame, name: str) -> FlatTable:
 def long_form(records: DataFrame, table: FlatTable, carry: Sequence[str]) -> DataFrame:
     """One row per non-null value of a table's columns: the ``carry`` columns, ``column_name`` and ``value`` as text."""
     names = constant_table(records.sparkSession, "column_name string, path array<string>", table.paths.items())
-    # One row per column of the table, and so ``MAX_COLUMNS`` at most.
-    named = leaves(records, carry, MAX_DEPTH).join(F.broadcast(names), "path")
+    named = leaves(records, carry, MAX_DEPTH).join(names, "path")
     value = F.col("value")
     text = F.when(F.size(value.try_cast(JSON_OBJECT)) > 0, object_as_written(value)).when(
         value.try_cast(JSON_OBJECT).isNull() & value.try_cast(JSON_LIST).isNull(), scalar_as_written(value)
@@ -67,7 +66,7 @@ def long_form(records: DataFrame, table: FlatTable, carry: Sequence[str]) -> Dat
 
 
 def _tables(records: DataFrame, route: tuple[Path, ...]) -> Iterator[FlatTable]:
-    found = {tuple(path): kinds for path, kinds in collect_fields(field_kinds(records, max_depth=MAX_DEPTH))}
+    found = {tuple(path): kinds for path, kinds in field_kinds(records, max_depth=MAX_DEPTH).collect()}
     links = {name: name for name in records.columns if name != "record"}
     named = sorted((path_name(path), path) for path, kinds in found.items() if kinds.keys() - _NO_COLUMN)
     require_distinct_names([(link, "a link column") for link in links] + named)

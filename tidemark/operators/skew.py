@@ -48,15 +48,6 @@ def shuffle_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def splittable(lookup: DataFrame) -> DataFrame:
-    """Let Spark split a skewed join with ``lookup``, which has just been aggregated by the join key.
-
-    Adaptive execution does that only if both sides come straight from a shuffle, and such an aggregate
-    would skip its own. Rebalancing it first costs a shuffle of the small side only.
-    """
-    return lookup.hint("rebalance")
-
-
 def gathered_by(rows: DataFrame, folder: Column) -> DataFrame:
     """Bring together the rows that will be written to one folder, so that not every task writes to every folder.
 
@@ -72,14 +63,16 @@ def salted_join(
     spread_by: Sequence[str],
     how: str = "left",
     condition: Column | None = None,
+    probe: DataFrame | None = None,
 ) -> DataFrame:
     """Inner or left join on ``keys`` and an optional further ``condition``, with the hot keys of ``rows`` split up.
 
     Rows of a hot key are dealt out by a hash of ``spread_by``, which a retried task repeats exactly, and
-    only that key's lookup rows are copied to match. Spark remains free to broadcast a small lookup.
+    only that key's lookup rows are copied to match. Spark remains free to broadcast a small lookup. Where ``rows``
+    are costly to compute, the hot keys can be looked for in a cheaper ``probe`` that has the same ones.
     """
     fingerprint = F.xxhash64(*keys)
-    if hot := hot_keys(rows.select(fingerprint.alias("key")), "key"):
+    if hot := hot_keys((rows if probe is None else probe).select(fingerprint.alias("key")), "key"):
         n_salts = F.when(fingerprint.isin(hot), max(MIN_SALTS, shuffle_tasks(rows))).otherwise(1).cast("long")
         rows = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), n_salts))
         lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))

@@ -34,7 +34,8 @@ def tally_pairs(
     third of them joins as a few rows.
     """
     per_key = count_where(facts, [on, *keys], counts)
-    copies = count_where(dimension, [on, *attributes], {"_copies": "true"})
+    # Partitioned by the join key first, the dimension needs one shuffle for both its aggregate and the join.
+    copies = count_where(dimension.repartition(on), [on, *attributes], {"_copies": "true"})
     totals = [F.expr(f"coalesce(sum({name} * _copies), 0) AS {name}") for name in counts]
     contributors = [F.expr(f"count_if({count} > 0) AS {name}") for name, count in (distinct or {}).items()]
     return per_key.join(copies, on).groupBy(*attributes, *keys).agg(*totals, *contributors)

@@ -1,25 +1,47 @@
-"""Replace or insert rows by key."""
+"""Replace or insert rows by key, and tell for each how it differs from the table that one started with."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
-def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Incoming rows, and the stored rows whose key they lack. Both sides have one row per non-null key."""
-    return stored.join(incoming, list(keys), "left_anti").unionByName(incoming)
+from tidemark.functions.lineage import content_id
 
 
 def upsert_with_action(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Like ``upsert``, for a table whose ``action`` column tells what last happened to each row.
+    """Both sides have one row per non-null key. An incoming row wins unless the stored one has a greater ``_version``.
 
-    A new key is ``inserted`` and a differing row ``updated``. A row that arrives as it is stored keeps
-    its action, so applying the same rows again changes nothing.
+    ``action`` compares a row with the table as it was before the first upsert: ``inserted``, ``updated`` or
+    ``unchanged``. For that, a row that has been replaced keeps a digest of its ``_original`` values. So the
+    result does not depend on how the incoming rows are divided among upserts, nor on their order.
     """
-    values = F.struct(*(name for name in incoming.columns if name not in keys))
-    paired = stored.select(*keys, values.alias("_old"), "action").join(
-        incoming.select(*keys, values.alias("_new")), list(keys), "full"
+    names = [name for name in incoming.columns if name not in (*keys, "_version")]
+    row = F.struct(F.struct(*names).alias("values"), "_version")
+    paired = stored.select(*keys, row.alias("old"), "_original").join(
+        incoming.select(*keys, row.alias("new")), list(keys), "full"
+    )
+    is_first_replacement = F.expr("old IS NOT NULL AND old._version IS NULL AND new IS NOT NULL")
+    merged = paired.withColumns(
+        {
+            "row": F.expr("if(new IS NULL OR old._version > new._version, old, new)"),
+            "_original": F.when(is_first_replacement, _digest("old", names)).otherwise(F.col("_original")),
+        }
+    )
+    action = (
+        F.when(F.isnull("row._version"), "unchanged")
+        .when(F.isnull("_original"), "inserted")
+        .when(F.col("_original") == _digest("row", names), "unchanged")
+        .otherwise("updated")
+    )
+    return merged.select(*keys, "row.values.*", action.alias("action"), "row._version", "_original")
+
+
+def never_upserted(rows: DataFrame, version_type: str) -> DataFrame:
+    """Rows as the starting point of ``upsert_with_action``."""
+    return rows.selectExpr(
+        "*", "'unchanged' AS action", f"CAST(NULL AS {version_type}) AS _version", "string(NULL) AS _original"
     )
-    action = "CASE WHEN _old IS NULL THEN 'inserted' WHEN _new != _old THEN 'updated' ELSE action END AS action"
-    return paired.selectExpr(*keys, "coalesce(_new, _old) AS _row", action).select(*keys, "_row.*", "action")
+
+
+def _digest(row: str, names: Sequence[str]) -> Column:
+    return content_id(*(F.col(f"{row}.values.{name}").alias(name) for name in names))

@@ -1,5 +1,6 @@
 """The data behind the dashboard: headline figures, two heatmaps and the site map."""
 
+from collections.abc import Collection
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,15 +8,33 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.numbers import rounded_percent
 from tidemark.functions.text import capitalize
+from tidemark.names import BACTERIA_MART, BLOOM_MART
+from tidemark.operators.relational import constant_table, one_row_each, union_all
 from tidemark.operators.tallies import tally_pairs
-from tidemark.plans.dimension import read_sites, read_sites_with_geography
-from tidemark.plans.fact import DEFAULT_AS_OF, RISK_COUNTS, in_years, read_fact
-from tidemark.plans.marts import build_bacteria_mart, build_bloom_mart
-from tidemark.plans.seasons import build_season_bounds, read_weekly_tallies
+from tidemark.plans.fact import DEFAULT_AS_OF, RISK_COUNTS, in_years
+from tidemark.plans.source import FolderSource, open_source
 
 # A heatmap cell of low confidence is shown only from this many samples.
 MIN_CELL_SAMPLES = 5
 
+PANELS = ("season_kpis", "bloom_risk_cells", "bacteria_risk_cells", "site_map_points", "site_map_center")
+PANEL_SCHEMA = (
+    "panel string, region string, water_type string, week int, n_locations bigint, n_samples bigint, n_events bigint,"
+    " rate_pct double, rate_week_pct double, warning_rate_pct double, confidence string, id string, name string,"
+    " municipality string, county string, latitude double, longitude double"
+)
+
+# The three rows of headline figures, and the figure in each of their columns.
+_KPI_ROWS = {
+    "kpi_total": {"n_locations": "total_locations", "n_samples": "total_samples"},
+    "kpi_bloom": {"n_samples": "algae_samples", "n_events": "bloom_events", "rate_pct": "bloom_rate_pct"},
+    "kpi_bacteria": {
+        "n_samples": "bacteria_samples",
+        "n_events": "bacteria_fails",
+        "rate_pct": "bacteria_fail_rate_pct",
+    },
+}
+
 
 def headline_figures(fact: DataFrame, dimension: DataFrame, as_of: date | None = None) -> DataFrame:
     """One row of totals and rates for the whole calendar year of ``as_of``, by default today."""
@@ -68,28 +87,56 @@ def map_center(dimension: DataFrame) -> DataFrame:
     return located(dimension).selectExpr("avg(latitude) AS latitude", "avg(longitude) AS longitude")
 
 
-def season_kpis(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def serve_panels(source: FolderSource, panels: Collection[str] = PANELS, as_of: date | None = None) -> DataFrame:
+    """The named panels in one long table. Each reads only the tables that it shows, and leaves other columns null.
+
+    ``season_kpis`` stands for its three rows, which can also be named one by one.
+    """
+    if unknown := set(panels) - {*PANELS, *_KPI_ROWS}:
+        raise ValueError(f"Unknown panels {sorted(unknown)}; choose from {PANELS}")
+
+    def heatmap(mart: str, event: str) -> DataFrame:
+        names = {f"n_{event}s": "n_events", f"{event}_rate_pct": "rate_pct", f"{event}_rate_week_pct": "rate_week_pct"}
+        return reliable_cells(source.mart(mart)).withColumnsRenamed(names)
+
+    views = {
+        "bloom_risk_cells": lambda: heatmap(BLOOM_MART, "bloom"),
+        "bacteria_risk_cells": lambda: heatmap(BACTERIA_MART, "fail"),
+        "site_map_points": lambda: map_points(source.placed_sites()),
+        "site_map_center": lambda: map_center(source.sites()),
+    }
+    frames = [view().withColumn("panel", F.lit(name)) for name, view in views.items() if name in panels]
+    if kpis := {name: row for name, row in _KPI_ROWS.items() if name in panels or "season_kpis" in panels}:
+        blank = {column: F.lit(None) for row in kpis.values() for column in row}
+        rows = one_row_each("panel", {name: blank | row for name, row in kpis.items()})
+        frames.append(headline_figures(source.fact(), source.sites(), as_of).select(rows))
+    layout = constant_table(source.spark, PANEL_SCHEMA, [])
+    return union_all([layout, *frames]).select(layout.columns)
+
+
+def season_kpis(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, location: str | None = None
+) -> DataFrame:
     """This year's sampling totals, bloom rate and bacteria fail rate."""
-    return headline_figures(read_fact(spark, data_dir), read_sites(spark, data_dir), as_of)
+    source = open_source(spark, data_dir, location)
+    return headline_figures(source.fact(), source.sites(), as_of)
 
 
-def bacteria_risk_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+def bacteria_risk_cells(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """The cells of the bacteria heatmap."""
-    tallies = read_weekly_tallies(spark, data_dir)
-    return reliable_cells(build_bacteria_mart(tallies, build_season_bounds(tallies)))
+    return reliable_cells(open_source(spark, data_dir, location).mart(BACTERIA_MART))
 
 
-def bloom_risk_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+def bloom_risk_cells(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """The cells of the algae heatmap."""
-    tallies = read_weekly_tallies(spark, data_dir)
-    return reliable_cells(build_bloom_mart(tallies, build_season_bounds(tallies)))
+    return reliable_cells(open_source(spark, data_dir, location).mart(BLOOM_MART))
 
 
-def site_map_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def site_map_points(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Every current site that can be drawn on the map."""
-    return map_points(read_sites_with_geography(spark, data_dir))
+    return map_points(open_source(spark, data_dir, location).placed_sites())
 
 
-def site_map_center(spark: SparkSession, data_dir: str) -> DataFrame:
+def site_map_center(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """The mean position of the mapped sites, on which the map opens."""
-    return map_center(read_sites(spark, data_dir))
+    return map_center(open_source(spark, data_dir, location).sites())

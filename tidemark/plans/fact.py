@@ -1,5 +1,6 @@
 """The sample fact: one decoded row per stored result, built without a join or a shuffle."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,7 +27,7 @@ RISK_COUNTS = {
 }
 
 
-def build_fact(results: DataFrame) -> DataFrame:
+def build_fact(results: DataFrame, lineage: Sequence[str] = ("_load_id", "_row_id")) -> DataFrame:
     """Decode results, from a table or a stream. No row is dropped, not even a repeated one.
 
     Flags are three-valued: null means that the code was missing or unknown. A fail of either bacterium
@@ -56,8 +57,7 @@ def build_fact(results: DataFrame) -> DataFrame:
             "is_bacteria_fail": fails,
             "is_bacteria_warning": F.when(fails, False).otherwise(warns),
             "water_temp": parse_number(F.col("water_temp")),
-            "_load_id": "_load_id",
-            "_row_id": "_row_id",
+            **{name: name for name in lineage},
         },
     )
 

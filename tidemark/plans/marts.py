@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.numbers import confidence_tier, rounded_percent
-from tidemark.operators.relational import project
+from tidemark.names import BACTERIA_MART, BLOOM_MART
+from tidemark.operators.relational import one_row_each, project, union_all
+from tidemark.plans.fact import build_fact
 from tidemark.plans.seasons import SEASON_GROUP, within_season
 
 RATE_DIGITS = 2
@@ -39,6 +41,9 @@ def build_bloom_mart(tallies: DataFrame, bounds: DataFrame) -> DataFrame:
     return _mart(tallies, bounds, measures, "algae_locations")
 
 
+MART_BUILDERS = {BACTERIA_MART: build_bacteria_mart, BLOOM_MART: build_bloom_mart}
+
+
 def _rolling_rate(events: str, samples: str) -> Column:
     neighbours = Window.partitionBy(*SEASON_GROUP).orderBy("sample_week").rowsBetween(-1, 1)
     return rounded_percent(F.sum(events).over(neighbours), F.sum(samples).over(neighbours), RATE_DIGITS)
@@ -51,10 +56,10 @@ def _mart(tallies: DataFrame, bounds: DataFrame, measures: dict[str, Column | st
     return project(weeks, cell | measures | support).orderBy(*cell)
 
 
-def stack_marts(bacteria: DataFrame, bloom: DataFrame) -> DataFrame:
+def stack_marts(bacteria: DataFrame, bloom: DataFrame, *bacteria_only: str) -> DataFrame:
     """Both marts in one long table, with each one's main event under common column names."""
 
-    def common(mart: DataFrame, name: str, event: str) -> DataFrame:
+    def common(mart: DataFrame, name: str, event: str, *further: str) -> DataFrame:
         return mart.selectExpr(
             f"'{name}' AS mart",
             "region",
@@ -66,6 +71,18 @@ def stack_marts(bacteria: DataFrame, bloom: DataFrame) -> DataFrame:
             f"{event}_rate_week_pct AS rate_week_pct",
             "n_locations",
             "confidence",
+            *further,
         )
 
-    return common(bacteria, "bacteria", "fail").unionByName(common(bloom, "bloom", "bloom"))
+    return union_all([common(bacteria, "bacteria", "fail", *bacteria_only), common(bloom, "bloom", "bloom")])
+
+
+def last_loads(appended: DataFrame, dimension: DataFrame) -> DataFrame:
+    """For each cell of the stacked marts that ``appended`` results count in, the greatest ``load_ts`` among them."""
+    samples = build_fact(appended, lineage=["load_ts"])
+    flags = {"bacteria": {"counts": "has_bacteria_data"}, "bloom": {"counts": "has_algae_data"}}
+    counted = samples.select("id", F.col("sample_week").alias("week"), "load_ts", one_row_each("mart", flags))
+    by_site = counted.where("counts").groupBy("id", "mart", "week").agg(F.max("load_ts").alias("load_ts"))
+    places = dimension.selectExpr("id", "nuts2_name AS region", "water_type_status_code AS water_type")
+    cells = by_site.join(places, "id").groupBy("mart", "region", "water_type", "week")
+    return cells.agg(F.max("load_ts").alias("last_load_ts"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 PACKAGES = ("sources", "jobs", "plans", "streaming", "audits", "analytics", "models")
 
 # Functions with these prefixes only open an input.
-_READERS = ("read_", "stream_", "has_", "_")
+_READERS = ("read_", "stream_", "has_", "open_", "_")
 
 
 def entry_points() -> dict[str, Callable[..., DataFrame]]:

@@ -4,10 +4,12 @@ A response is good if its status is 200 and its body is one complete JSON object
 share a ``load_ts`` form one load.
 """
 
+import uuid
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidemark.operators.skew import spread_tiny_scan
 
@@ -17,29 +19,42 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "_error",
 }
 
-
-def once_each(responses: DataFrame) -> DataFrame:
-    """Drop the copies of responses that landed more than once."""
-    return spread_tiny_scan(responses, "response_id").distinct()
+# No body can know this text, so none can imitate the end of its envelope.
+_SEAL = f"seal_{uuid.uuid4().hex}"
 
 
 def parse_bodies(responses: DataFrame, body_type: str, keep_copies: bool = False) -> DataFrame:
-    """Replace ``body`` by ``doc``: the body read as the struct ``body_type``, or null if the response is not good.
+    """Replace ``body`` by ``doc``: the body read as ``body_type``, or null if the response is not good.
 
-    Dropping copies of a response shuffles every body. Callers that collapse repeats anyway, or can do so
-    on far fewer rows later, save that with ``keep_copies``.
+    Copies of a response are dropped by its id, which shuffles every parsed body. Callers that collapse
+    repeats anyway, or can do so on far fewer rows later, save that with ``keep_copies``.
 
     ``from_json`` stops after the first value and returns what it could read of a cut-off one. Parsing the
-    body inside an envelope shows both faults, because the envelope then does not end as it should.
+    body inside an envelope shows both faults, because a seal then does not follow it as it should. Of a key
+    that an object repeats, the last value counts. For variants Spark allows that only by a session setting.
     """
-    wrapped = F.expr("""CASE WHEN status = 200 THEN concat('{"_docs":[', body, '],"_ended":true}') END""")
-    envelope = F.from_json(wrapped, f"_docs array<{body_type}>, _ended boolean, _error string", _STRICT_JSON)
-    landed = spread_tiny_scan(responses) if keep_copies else once_each(responses)
+    if "variant" in body_type:
+        responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+        element, doc = "variant", f"try_cast(get({_SEAL}, 0) AS {body_type})"
+        is_sealed = f"try_variant_get(get({_SEAL}, 1), '$.{_SEAL}', 'boolean')"
+    else:
+        element, doc = StructType.fromDDL(body_type).add(_SEAL, "boolean").simpleString(), f"get({_SEAL}, 0)"
+        is_sealed = f"get({_SEAL}, 1).{_SEAL}"
+    opening, closing = f'{{"{_SEAL}":[', f',{{"{_SEAL}":true}}]}}'
+    wrapped = F.expr(f"CASE WHEN status = 200 THEN concat('{opening}', body, '{closing}') END")
+    envelope = F.from_json(wrapped, f"{_SEAL} array<{element}>, _error string", _STRICT_JSON)
+    good = F.expr(f"CASE WHEN _error IS NULL AND {is_sealed} THEN {doc} END")
     # Behind a generator the body is parsed once; as a plain column, again for every filter pushed below it.
-    return landed.select("*", F.inline_outer(F.array(envelope))).selectExpr(
-        *(name for name in responses.columns if name != "body"),
-        "CASE WHEN _ended AND _error IS NULL AND size(_docs) = 1 THEN get(_docs, 0) END AS doc",
-    )
+    opened = spread_tiny_scan(responses, "response_id").select("*", F.inline_outer(F.array(envelope)))
+    carried = [name for name in responses.columns if name != "body"]
+    parsed = opened.select(*carried, (good if element == "variant" else good.dropFields(_SEAL)).alias("doc"))
+    return parsed if keep_copies else parsed.dropDuplicates(["response_id"])
+
+
+def judge_responses(responses: DataFrame) -> DataFrame:
+    """Replace ``body`` by whether the response is ``good``. Copies stay."""
+    parsed = parse_bodies(responses, "struct<anything: string>", keep_copies=True)
+    return parsed.withColumn("good", F.isnotnull("doc")).drop("doc")
 
 
 def list_records(parsed: DataFrame, field: str, keep_failed: bool = False) -> DataFrame:

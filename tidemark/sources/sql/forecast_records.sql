@@ -1,6 +1,6 @@
 SELECT
     _waters_id, load_ts,
-    CASE WHEN regexp_full_match(record ->> 'validAt', '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)')
+    CASE WHEN regexp_full_match(record ->> 'validAt', '\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)')
         THEN TRY_CAST(record ->> 'validAt' AS TIMESTAMPTZ) END AS valid_at,
     record ->> 'waterTemp' AS water_temp,
     (record ->> 'windSpeed')::DOUBLE AS wind_speed

@@ -1,6 +1,6 @@
 """Streams of samples into alerts and always-current summaries. Samples may arrive in any order."""
 
-from datetime import UTC, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,22 +8,22 @@ from pyspark.sql import functions as F
 from tidemark.functions.times import utc_date, utc_midnight, verdict, verdict_severity, verdict_time
 from tidemark.jobs.common import open_warehouse
 from tidemark.operators.intervals import merge_intervals
+from tidemark.operators.relational import top_per_group
 from tidemark.operators.skew import gathered_by, salted_join
 from tidemark.operators.tallies import count_pairs
-from tidemark.operators.upsert import upsert
 from tidemark.plans.dimension import read_sites_with_geography
 from tidemark.plans.fact import IS_OBSERVED, RISK_COUNTS, build_fact, findings, risk_columns
-from tidemark.scratch import checkpoint
 from tidemark.sources.tables import stream_table
 from tidemark.streaming.runner import drain_once
 from tidemark.warehouse import Append, Replace, ReplaceParts, Warehouse
 
 ALERTS = "mart.risk_alerts"
 ROLLING_RATES = "mart.rolling_rates"
-SITE_STATUS = "mart.site_status"
+SITE_STATUS = "mart.site_status_changes"
 SPELLS = "mart.sampling_spells"
 
 SPELL_GAP = timedelta(hours=720)
+BATCHES_PER_COMPACTION = 32
 
 _ALERT_SCHEMA = (
     "_row_id string, id string, taken_at timestamp, alert string, name string, municipality string, region string"
@@ -83,17 +83,27 @@ def latest_verdicts(samples: DataFrame) -> DataFrame:
     )
 
 
-def keep_site_status(warehouse: Warehouse, samples: DataFrame) -> DataFrame:
-    """Keep ``latest_verdicts`` in the stream's state, a few numbers per site, and upsert the sites that change."""
+def current_statuses(changes: DataFrame) -> DataFrame:
+    """The last stored status of each site. Its count of samples grows with every change."""
+    return top_per_group(changes, ["id"], [F.desc("n_samples")])
+
+
+def keep_site_status(
+    warehouse: Warehouse, samples: DataFrame, batches_per_compaction: int = BATCHES_PER_COMPACTION
+) -> DataFrame:
+    """Keep ``latest_verdicts`` in the stream's state, a few numbers per site, and upsert the sites that change.
+
+    A batch only appends its sites, and readers apply ``current_statuses``. Superseded rows are dropped now and then.
+    """
     statuses = latest_verdicts(samples)
 
-    def merge(changed: DataFrame) -> Replace:
-        if warehouse.exists(SITE_STATUS):
-            changed = upsert(warehouse.read(SITE_STATUS), checkpoint(changed), ["id"])
-        return Replace(SITE_STATUS, changed)
+    def upsert(changed: DataFrame) -> Append | Replace:
+        if len(warehouse.parts(SITE_STATUS)) < batches_per_compaction:
+            return Append(SITE_STATUS, changed)
+        return Replace(SITE_STATUS, current_statuses(changed.unionByName(warehouse.read(SITE_STATUS))))
 
-    drain_once(statuses, warehouse, SITE_STATUS, merge, mode="update")
-    return warehouse.read_or_empty(SITE_STATUS, statuses.schema)
+    drain_once(statuses, warehouse, SITE_STATUS, upsert, mode="update")
+    return current_statuses(warehouse.read_or_empty(SITE_STATUS, statuses.schema))
 
 
 def keep_spells(warehouse: Warehouse, samples: DataFrame, gap: timedelta = SPELL_GAP) -> DataFrame:
@@ -113,8 +123,8 @@ def keep_spells(warehouse: Warehouse, samples: DataFrame, gap: timedelta = SPELL
     def merge(batch: DataFrame) -> ReplaceParts:
         years = warehouse.parts(SPELLS)
         if years:
-            oldest = batch.agg(F.min("first_taken_at")).first()[0]
-            years = [year for year in years if oldest and int(year) >= (oldest.astimezone(UTC) - gap).year]
+            first_year = batch.agg(F.year(utc_date(F.min("first_taken_at")) - (gap.days + 1))).first()[0]
+            years = [year for year in years if first_year is not None and int(year) >= first_year]
         both = batch.unionByName(warehouse.read_or_empty(SPELLS, lone_spells.schema, years))
         spells = merge_intervals(both, "id", "first_taken_at", "last_taken_at", gap, ["n_samples", "n_fails"])
         year = F.year(utc_date("last_taken_at"))

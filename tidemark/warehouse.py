@@ -7,20 +7,23 @@ were, so a job can stop at any point, and can read the table that it is replacin
 
 import copy
 import logging
+import re
 import threading
 import uuid
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from bisect import bisect_left
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
+from itertools import accumulate, count
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidemark.catalog import Catalog
 from tidemark.files import Folder
-from tidemark.functions.text import quote_name
 from tidemark.manifest import Manifest, Table
 from tidemark.operators.constraints import Rule, enforce
 from tidemark.operators.evolution import conforming_expressions
@@ -30,6 +33,7 @@ from tidemark.scratch import fresh_folder
 
 log = logging.getLogger(__name__)
 
+ADOPTED_PART = "adopted"
 MANIFESTS = "_manifests"
 PART_COLUMN = "table_part"
 WRITE_PREFIX = "write-"
@@ -60,6 +64,7 @@ class ReplaceParts:
     rows: DataFrame
     part: Column
     replaced: Collection[str]
+    max_file_rows: int | None = None
 
 
 Write = Replace | Append | ReplaceParts
@@ -79,18 +84,18 @@ class ConcurrentWriteError(RuntimeError):
 class Warehouse:
     """Tables named ``schema.table``, as they stood when this object was made or last committed.
 
-    With a ``catalog_prefix`` (which may be empty), every commit also publishes its tables to the
-    session's catalog as views named ``<prefix><schema>.<table>``, for SQL users and dashboards.
+    Once it has been published, every commit also keeps the tables' names in the session's catalog current.
     """
 
-    def __init__(self, spark: SparkSession, location: str, catalog_prefix: str | None = None):
+    def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.folder = Folder(spark, location)
-        self._catalog_prefix = catalog_prefix
         self._lock = threading.Lock()
         self._manifest = Manifest()
-        if newest := self.folder.last_name(f"{MANIFESTS}/*.json"):
-            self._manifest = Manifest.from_json(self.folder.read_text(f"{MANIFESTS}/{newest}"))
+        if version := self._newest_version():
+            self._manifest = Manifest.from_json(self.folder.read_text(_manifest_name(version)))
+        prefix = self._manifest.catalog_prefix
+        self.catalog = None if prefix is None else Catalog(spark, self.folder, prefix)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -106,20 +111,28 @@ class Warehouse:
     def parts(self, table: str) -> list[str]:
         return list(self._table(table).parts) if self.exists(table) else []
 
+    def contents(self, table: str) -> dict[str, str]:
+        """For each part of a table, a text that changes whenever the part does, even by a file added from outside."""
+        parts = self._table(table).parts if self.exists(table) else {}
+        return {name: self.folder.summary(part.path) if part.is_adopted else part.path for name, part in parts.items()}
+
     def bookmark(self, name: str):
         """The value that a job last committed under ``name``, or None."""
         return self._manifest.bookmarks.get(name)
 
-    def read(self, table: str, parts: Collection[str] | None = None) -> DataFrame:
-        """The table, or only the named parts of it, under its newest schema."""
+    def read(self, table: str, parts: Collection[str] | None = None, file_column: str | None = None) -> DataFrame:
+        """The table, or only the named parts of it, under its newest schema and optionally with each row's file."""
         entry = self._table(table)
+        schema, files = entry.schema, [f"_metadata.file_path AS {file_column}"] if file_column else []
         scans = [
             self.spark.read.schema(stored)
             .parquet(*map(self.folder.resolve, paths))
-            .selectExpr(*conforming_expressions(stored, entry.schema))
+            .selectExpr(*conforming_expressions(stored, schema), *files)
             for stored, paths in entry.scans(parts)
         ]
-        return union_all(scans) if scans else constant_table(self.spark, entry.schema, [])
+        if scans:
+            return union_all(scans)
+        return constant_table(self.spark, schema.add(file_column, "string") if file_column else schema, [])
 
     def read_or_empty(self, table: str, schema: StructType | str, parts: Collection[str] | None = None) -> DataFrame:
         return self.read(table, parts) if self.exists(table) else constant_table(self.spark, schema, [])
@@ -127,19 +140,61 @@ class Warehouse:
     def report(self, table: str) -> TableReport:
         """Log and return the table's row count and ordered column types."""
         entry = self._table(table)
-        if entry.row_count is None:
-            entry.row_count = self.read(table).count()
+        row_count = self.read(table).count() if entry.row_count is None else entry.row_count
         types = {field.name: field.dataType.simpleString() for field in entry.schema}
-        log.info("%s: %d rows, %d columns %s", table, entry.row_count, len(types), types)
-        return TableReport(table, entry.row_count, types)
+        log.info("%s: %d rows, %d columns %s", table, row_count, len(types), types)
+        return TableReport(table, row_count, types)
+
+    def parts_holding(self, table: str, files: Iterable[str]) -> set[str]:
+        """The parts that these files, as ``read`` names them, belong to."""
+        by_path = {self.folder.resolve(part.path): name for name, part in self._table(table).parts.items()}
+        paths = (self.folder.decode(file).split("/") for file in files)
+        return {by_path[above] for path in paths for above in accumulate(path, "{}/{}".format) if above in by_path}
+
+    def split_into_files(self, table: str, parts: Collection[str]) -> None:
+        """Make every file of these parts a part of its own, so that it can be replaced alone. No row moves."""
+        files = {name: self.read(table, [name]).inputFiles() for name in parts}
+        with self._changing([table]) as manifest:
+            entries = manifest.tables[table].parts
+            for name, its_files in files.items():
+                part = entries.pop(name)
+                paths = (self.folder.decode(file).removeprefix(f"{self.folder.uri}/") for file in sorted(its_files))
+                entries |= {f"{name}-{number}": replace(part, path=path) for number, path in enumerate(paths)}
 
     def unused_folders(self) -> list[str]:
-        """Folders of superseded or abandoned writes. They may be removed while no job or reader is running."""
-        parts = (part for table in self._manifest.tables.values() for part in table.parts.values())
-        in_use = {self.folder.resolve(part.path.partition(f"/{PART_COLUMN}=")[0]) for part in parts}
-        return [folder for folder in self.folder.find(f"*/*/{WRITE_PREFIX}*") if folder not in in_use]
+        """Folders of superseded or abandoned writes. They may be removed while no job or reader is running.
 
-    def adopt(self, table: str, path: str, schema: StructType, part: str = "adopted") -> None:
+        A folder counts as in use while a published name reads it, as one may after a stop in the middle of a commit.
+        """
+        readers = [part.path for table in self._manifest.tables.values() for part in table.parts.values()]
+        readers += [self.catalog.definition(table) for table in self.tables()] if self.catalog else []
+        in_use = set(re.findall(rf"({WRITE_PREFIX}\w+)(/{PART_COLUMN}=[\w-]+)?", " ".join(readers)))
+        whole, in_part = ({write for write, part in in_use if bool(part) == filed} for filed in (False, True))
+        unused = []
+        for folder in self.folder.find(f"*/*/{WRITE_PREFIX}*"):
+            write = folder.rpartition("/")[2]
+            if write in in_part:
+                parts = self.folder.find(f"{folder}/{PART_COLUMN}=*")
+                unused += [part for part in parts if (write, part.removeprefix(folder)) not in in_use]
+            elif write not in whole:
+                unused.append(folder)
+        return unused
+
+    def publish(self, prefix: str | None = None) -> Catalog:
+        """Give every table a name in the session's catalog, now and after every later commit by any job.
+
+        The ``prefix`` of the schemas keeps warehouses apart. It is remembered: a new session needs only the location.
+        """
+        if prefix is None:
+            prefix = self._manifest.catalog_prefix or ""
+        if prefix == self._manifest.catalog_prefix:
+            self.catalog.show(self._manifest.tables)
+        else:
+            with self._changing([]) as manifest:
+                manifest.catalog_prefix, self.catalog = prefix, Catalog(self.spark, self.folder, prefix)
+        return self.catalog
+
+    def adopt(self, table: str, path: str, schema: StructType, part: str = ADOPTED_PART) -> None:
         """Start a table from existing Parquet files, which are read where they lie and never changed."""
         with self._changing([table]) as manifest:
             if table in manifest.tables:
@@ -155,11 +210,12 @@ class Warehouse:
         written = run_together(self.spark, [partial(self._write, write) for write in writes])
         with self._changing({write.table for write in writes}) as manifest:
             for write, (paths, row_count) in zip(writes, written):
-                if isinstance(write, Replace):
-                    manifest.tables.pop(write.table, None)
-                table = manifest.tables.setdefault(write.table, Table())
+                table = manifest.tables.get(write.table, Table())
                 if isinstance(write, ReplaceParts):
                     table.parts = {name: part for name, part in table.parts.items() if name not in write.replaced}
+                if isinstance(write, Replace) or (isinstance(write, ReplaceParts) and not table.parts):
+                    table = Table()
+                manifest.tables[write.table] = table
                 table.add(paths, write.rows.schema, row_count, partitioned=_layout(write) is not None)
             manifest.bookmarks.update(bookmarks or {})
         return {write.table: row_count for write, (_, row_count) in zip(writes, written)}
@@ -183,7 +239,9 @@ class Warehouse:
         path = f"{schema_name}/{quote(table_name, safe='')}/{name}"
         target = self.folder.resolve(path)
         if isinstance(write, ReplaceParts):
-            write.rows.withColumn(PART_COLUMN, write.part).write.parquet(target, partitionBy=PART_COLUMN)
+            options = {"maxRecordsPerFile": write.max_file_rows} if write.max_file_rows else {}
+            filed = write.rows.withColumn(PART_COLUMN, write.part)
+            filed.write.options(**options).parquet(target, partitionBy=PART_COLUMN)
             parts = (folder.rpartition("=")[2] for folder in self.folder.find(f"{path}/{PART_COLUMN}=*"))
             return {part: f"{path}/{PART_COLUMN}={part}" for part in parts}, None
         counted = Observation()
@@ -198,32 +256,28 @@ class Warehouse:
             manifest = copy.deepcopy(self._manifest)
             yield manifest
             for schema_name in {table.partition(".")[0] for table in tables}:
-                self._create_schema(schema_name)
+                self.folder.make(schema_name)
             manifest.version += 1
             try:
-                self.folder.create_text(f"{MANIFESTS}/{manifest.version:012d}.json", manifest.to_json())
+                self.folder.create_text(_manifest_name(manifest.version), manifest.to_json())
             except FileExistsError as error:
                 raise ConcurrentWriteError(f"Another writer has changed {self.folder.uri}") from error
             self._manifest = manifest
-            if self._catalog_prefix is not None:
-                for table in tables:
-                    self._create_view(table)
+            if self.catalog:
+                self.catalog.show(manifest.tables)
 
-    def _create_schema(self, name: str) -> None:
-        self.folder.make(name)
-        if self._catalog_prefix is not None:
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quote_name(self._catalog_prefix + name)}")
+    def _newest_version(self) -> int:
+        """Versions are numbered from 1 without gaps, so a few probes find the last without listing them all."""
 
-    def _create_view(self, table: str) -> None:
-        entry = self._table(table)
-        selects = [f"SELECT {', '.join(conforming_expressions(StructType(), entry.schema))} WHERE false"]
-        for stored, paths in entry.scans():
-            source = self.folder.resolve(paths[0] if len(paths) == 1 else "{" + ",".join(paths) + "}")
-            columns = ", ".join(conforming_expressions(stored, entry.schema))
-            selects.append(f"SELECT {columns} FROM parquet.{quote_name(source)}")
-        schema_name, _, table_name = table.partition(".")
-        view = f"{quote_name(self._catalog_prefix + schema_name)}.{quote_name(table_name)}"
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {' UNION ALL '.join(selects)}")
+        def is_missing(version: int) -> bool:
+            return not self.folder.exists(_manifest_name(version))
+
+        beyond = next(2**power for power in count() if is_missing(2**power))
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1
+
+
+def _manifest_name(version: int) -> str:
+    return f"{MANIFESTS}/{version:012d}.json"
 
 
 def _layout(write: Write) -> str | None:
