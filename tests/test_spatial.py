@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same, rows_of
 from tidemark.functions.geo import point_in_space
+from tidemark.operators import propagation
 from tidemark.operators.clusters import with_clusters
 from tidemark.operators.components import connected_components
 from tidemark.operators.neighbours import nearest
@@ -52,7 +53,7 @@ def points_table(spark, positions, extra: str = "day int", values=None):
 
 
 @pytest.mark.parametrize("capacity", [4, 64])
-def test_nearest(spark, capacity):
+def test_nearest(spark, every_busy_key_is_hot, capacity):
     positions = awkward_positions(0)
     far = distances(positions)
     expected = []
@@ -94,8 +95,8 @@ def test_components_of_chains_stars_and_tangles(spark, edges_per_task):
     assert rows_of(found) == [(node, labels[node]) for node in sorted({node for edge in edges for node in edge})]
 
 
-@pytest.mark.parametrize("points_per_task", [45, 2_000])
-def test_labels_spread_along_long_chains_and_through_crowds(spark, points_per_task):
+@pytest.mark.parametrize("points_per_tile", [15, 2_000])
+def test_labels_spread_along_long_chains_and_through_crowds(spark, points_per_tile):
     rng = random.Random(0)
     chain = [(57.0 + 0.008 * step + rng.random() * 0.0005, 12.0) for step in range(40)]
     positions = chain + scatter(rng, 120, 59.0, 18.0, 0.03) + scatter(rng, 60, 61.0, 15.0, 0.15)
@@ -107,5 +108,14 @@ def test_labels_spread_along_long_chains_and_through_crowds(spark, points_per_ta
         sources = {i: min(sorted(known), key=far[i].__getitem__) for i in range(len(positions)) if i not in known}
         known |= {i: (known[source][0], f"{source:04d}", wave) for i, source in sources.items() if far[i, source] <= 1}
 
-    found = propagate_labels(points_table(spark, positions, "label string", labels), 1.0, points_per_task)
+    found = propagate_labels(points_table(spark, positions, "label string", labels), 1.0, points_per_tile)
     assert rows_of(found) == [(f"{i:04d}", *known.get(i, (None,) * 3)) for i, label in enumerate(labels) if not label]
+
+
+def test_a_long_chain_takes_far_fewer_rounds_than_waves(spark, monkeypatch):
+    rounds, search = [], propagation._from_neighbours
+    monkeypatch.setattr(propagation, "_from_neighbours", lambda *arguments: rounds.append(1) or search(*arguments))
+    chain = [(20.0 + 0.008 * step, 12.0) for step in range(5_001)]
+    found = propagate_labels(points_table(spark, chain, "label string", ["start"] + [None] * 5_000), 1.0)
+    assert rows_of(found) == [(f"{step:04d}", "start", f"{step - 1:04d}", step) for step in range(1, 5_001)]
+    assert len(rounds) < 20

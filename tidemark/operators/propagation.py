@@ -1,88 +1,94 @@
-"""Spread labels outward from labelled points, one wave of near neighbours at a time.
+"""Spread labels outward from labelled points, in waves of near neighbours.
 
-Only the first wave involves the labelled points. After it, each cluster of unlabelled points is a
-problem of its own. Small clusters are finished inside one task each, so that a long thin chain does not
-cost a Spark job per link. Only clusters too large for a task go on wave by wave.
+A point's wave is the number of links on its shortest chain from a labelled point. Two steps alternate until these
+numbers settle. One is an exact neighbour search, which carries every number one link further, across all borders
+and however crowded the place. The other cuts space into tiles of a bounded number of points, and runs all the waves
+that fit inside each. So a long chain costs one round for each tile that it crosses, and not one for each link.
 """
 
-from itertools import count
+import math
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions import geo
-from tidemark.operators.clusters import with_clusters
+from tidemark.operators.cells import for_each_cell
+from tidemark.operators.components import connected_components
 from tidemark.operators.neighbours import nearest
-from tidemark.operators.relational import union_all
 from tidemark.operators.skew import salted_join
 from tidemark.scratch import stage, stage_measuring
 
-POINTS_PER_TASK = 2_000
+POINTS_PER_TILE = 2_000
 
-_OUTPUT = ("id", "label", "source_id", "wave")
+# Tiles are runs of points, taken cube by cube and within a cube from south to north.
+_RADII_PER_CUBE = 32
+_UNREACHED = np.iinfo(np.int32).max
 
 
-def propagate_labels(points: DataFrame, radius_km: float, points_per_task: int = POINTS_PER_TASK) -> DataFrame:
+def propagate_labels(points: DataFrame, radius_km: float, points_per_tile: int = POINTS_PER_TILE) -> DataFrame:
     """Label the rows of (``id``, ``point``, ``label``) whose label is null.
 
     In each wave, a point takes the label of the nearest one within the radius that had a label before
     the wave; ties go to the least id. Returns ``id``, ``label``, ``source_id`` and ``wave`` from 1 for every
     unlabelled point, the last three null if it is never reached.
     """
-    points = stage(points)
+    points, n_unlabelled = stage_measuring(points, F.expr("count_if(label IS NULL)"))
     unlabelled = points.where("label IS NULL").drop("label")
-    first_wave = _next_wave(unlabelled, points.where("label IS NOT NULL"), 1, radius_km)
-    started, n_points = stage_measuring(unlabelled.join(first_wave.drop("point"), "id", "left"), F.count("*"))
-
-    def finish_in_tasks(clustered: DataFrame) -> DataFrame:
-        reach = geo.reach_km(radius_km)
-        clusters = clustered.select("cluster", "point.*", *_OUTPUT).groupBy("cluster")
-        return clusters.applyInPandas(lambda rows: _finish_cluster(rows, reach), started.select(*_OUTPUT).schema)
-
-    if n_points <= points_per_task:
-        return finish_in_tasks(started.withColumn("cluster", F.lit("all")))
-    clustered = stage(with_clusters(started, radius_km))
-    routes = clustered.groupBy("cluster").agg(
-        F.expr(
-            f"""CASE WHEN count(wave) IN (0, count(*)) THEN 'settled'
-                     WHEN count(*) <= {points_per_task} THEN 'small' ELSE 'large' END AS route"""
-        )
+    beside_labelled = nearest(unlabelled, points.where("label IS NOT NULL"), 1, radius_km)
+    first_wave = stage(beside_labelled.selectExpr("id", "target.label", "target.id AS source_id", "1 AS wave"))
+
+    waves, n_lowered = unlabelled.join(first_wave, "id", "left"), None
+    while n_lowered != 0:
+        spread = stage(_spread_in_tiles(waves, radius_km, max(1, math.ceil(n_unlabelled / points_per_tile))))
+        waves, n_lowered = stage_measuring(_from_neighbours(spread, radius_km), F.count_if("lowered"))
+    return first_wave.unionByName(_inherit(waves.where("wave IS DISTINCT FROM 1"), first_wave))
+
+
+def _spread_in_tiles(waves: DataFrame, radius_km: float, n_tiles: int) -> DataFrame:
+    cube = geo.cell_of(F.col("point"), _RADII_PER_CUBE * radius_km)
+    tiles = waves.select("id", "point", "wave").repartitionByRange(n_tiles, cube, "point.z", "id")
+    # Links at the very limit of the radius are left to the exact search.
+    sure_reach = geo.reach_km(radius_km) - 4 * geo.RESOLUTION_KM
+    return tiles.mapInArrow(partial(_spread_in_tile, sure_reach), tiles.schema.toNullable())
+
+
+def _spread_in_tile(reach: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if not (batches := list(batches)):
+        return
+    tile = pa.Table.from_batches(batches)
+    positions = np.column_stack(tile["point"].flatten())
+    waves = tile["wave"].fill_null(_UNREACHED).to_numpy().copy()
+    wave = waves.min()
+    while wave < _UNREACHED:
+        later = np.flatnonzero(waves > wave + 1)
+        chords = np.linalg.norm(positions[later, None] - positions[waves == wave], axis=2)
+        waves[later[(chords <= reach).any(axis=1)]] = wave + 1
+        wave = waves.min(where=waves > wave, initial=_UNREACHED)
+    yield from tile.set_column(2, "wave", pa.array(waves, mask=waves == _UNREACHED)).to_batches()
+
+
+def _from_neighbours(waves: DataFrame, radius_km: float) -> DataFrame:
+    """Each point with the nearest of its earliest neighbours as ``source_id``, and if that ``lowered`` its wave."""
+    reach, point = geo.reach_km(radius_km), F.col("point")
+    reached = waves.where("wave IS NOT NULL").withColumnRenamed("wave", "earlier")
+    touching = for_each_cell(reached, "cell", *(geo.cell_of(point, 2 * reach, shift) for shift in (-reach, reach)))
+    nearby = touching.select("cell", "earlier").distinct()
+    placed = waves.withColumn("cell", geo.cell_of(point, 2 * reach))
+    searches = salted_join(placed, nearby, ["cell"], ["id"], "inner", F.expr("wave IS NULL OR earlier < wave"))
+    found = nearest(stage(searches), reached, 1, radius_km, by=["earlier"]).groupBy("id")
+    best = found.agg(F.expr("min(earlier) + 1 AS best"), F.expr("min_by(target.id, earlier) AS source_id"))
+    return waves.join(best, "id", "left").selectExpr(
+        "id", "point", "least(best, wave) AS wave", "source_id", f"best < coalesce(wave, {_UNREACHED}) AS lowered"
     )
-    routes, n_large = stage_measuring(routes, F.expr("count_if(route = 'large')"))
-    routed = salted_join(clustered, routes, ["cluster"], spread_by=["id"])
-    results = [routed.where("route = 'settled'").select(*_OUTPUT), finish_in_tasks(routed.where("route = 'small'"))]
-    if n_large:
-        results.append(_finish_by_waves(routed.where("route = 'large'").select(*started.columns), radius_km))
-    return union_all(results)
-
-
-def _next_wave(waiting: DataFrame, front: DataFrame, wave: int, radius_km: float) -> DataFrame:
-    found = nearest(waiting, front.select("id", "point", "label"), 1, radius_km)
-    return found.selectExpr("id", "point", "target.label", "target.id AS source_id", f"{wave} AS wave")
-
-
-def _finish_by_waves(started: DataFrame, radius_km: float) -> DataFrame:
-    """A point that is still waiting had no labelled neighbour a wave ago, so only the last wave can reach it."""
-    waiting, front, waves = started.select("id", "point"), started.where("wave IS NOT NULL"), []
-    for wave in count(2):
-        waves.append(front.select(*_OUTPUT))
-        waiting = stage(waiting.join(front, "id", "left_anti"))
-        front, n_reached = stage_measuring(_next_wave(waiting, front, wave, radius_km), F.count("*"))
-        if not n_reached:
-            return union_all([*waves, waiting.select("id")])
-
-
-def _finish_cluster(cluster: pd.DataFrame, reach: float) -> pd.DataFrame:
-    cluster = cluster.sort_values("id")
-    positions = cluster[list(geo.AXES)].to_numpy()
-    ids, labels, sources, waves = (cluster[name].to_numpy(copy=True) for name in _OUTPUT)
-    front, waiting = np.flatnonzero(cluster["wave"].notna()), np.flatnonzero(cluster["wave"].isna())
-    while len(front) and len(waiting):
-        chords = np.linalg.norm(positions[waiting, None] - positions[front], axis=2)
-        in_reach = chords.min(axis=1) <= reach
-        source = front[np.rint(chords[in_reach] / geo.RESOLUTION_KM).argmin(axis=1)]
-        front, waiting = waiting[in_reach], waiting[~in_reach]
-        labels[front], sources[front], waves[front] = labels[source], ids[source], waves[source] + 1
-    return pd.DataFrame(dict(zip(_OUTPUT, (ids, labels, sources, waves))))
+
+
+def _inherit(later: DataFrame, first_wave: DataFrame) -> DataFrame:
+    """The sources form trees, each with one point of the first wave at its root and that point's label."""
+    trees = stage(connected_components(later.where("wave > 1").selectExpr("id AS src", "source_id AS dst")))
+    trees = trees.withColumnRenamed("node", "id")
+    labels = salted_join(trees, trees.join(first_wave, "id").select("component", "label"), ["component"], ["id"])
+    return later.join(labels, "id", "left").select(first_wave.columns)
