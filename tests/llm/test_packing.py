@@ -55,6 +55,11 @@ def test_ids_agree_on_every_script(tokenizer, encoder):
     assert encoded(encoder, texts) == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def test_a_million_blanks_are_no_obstacle(tokenizer, encoder):
+    text = "a" + " \n" * 600_000 + "b"
+    assert encoded(encoder, [text]) == [tokenizer.encode(text, add_special_tokens=False).ids]
+
+
 def test_other_kinds_of_vocabulary_work_too():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     expected = Tokenizer.from_file(path).encode("Two  words", add_special_tokens=False).ids

@@ -63,6 +63,7 @@ class _ByteLevelEncoder:
     """
 
     def __init__(self, spec: dict):
+        self._source = json.dumps(spec)
         # The vocabulary spells printable bytes as themselves, and the others as the characters from U+0100 on.
         printable = [byte for byte in range(256) if chr(byte).isprintable() and byte != ord(" ")]
         others = {0x100 + number: byte for number, byte in enumerate(sorted({*range(256)} - {*printable}))}
@@ -91,9 +92,16 @@ class _ByteLevelEncoder:
         data, bounds = flatten(chunks)
         joins = self._word_starts(data)[bounds[:-1]] & (np.diff(bounds) > 1)
         runs = np.split(data, bounds[:-1][~joins])
-        ids = np.concatenate([self._merger.encode_to_numpy(str(run, "utf-8"), allowed_special="all") for run in runs])
+        ids = np.concatenate([self._encode_text(str(run, "utf-8")) for run in runs])
         return cut(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))
 
+    def _encode_text(self, text: str) -> np.ndarray:
+        try:
+            return self._merger.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            # Its pattern matcher gives up on a run of a million blanks.
+            return np.array(Tokenizer.from_str(self._source).encode(text, add_special_tokens=False).ids, np.uint32)
+
     def _word_starts(self, data: np.ndarray) -> np.ndarray:
         spaces = np.flatnonzero(data[:-1] == ord(" "))
         starts = np.zeros(len(data) + 1, bool)
