@@ -22,8 +22,8 @@ from tidemark.llm.logistic import Design, Logistic, fit_logistic
 from tidemark.scratch import stage
 
 STEM_BYTES = (4, 7)
-# A feature is used if it is this many standard deviations commoner in a category than chance would make it.
-MIN_EXCESS = 4
+# A feature is used if it makes some category this many times likelier, by this many standard deviations.
+MIN_ODDS_RATIO, MIN_EXCESS = 8, 4
 
 # Words that show which kind of abuse a text that is known to be toxic contains.
 CATEGORY_WORDS = {
@@ -33,6 +33,8 @@ CATEGORY_WORDS = {
 }
 CATEGORIES = (*CATEGORY_WORDS, "veiled", "toxic")
 
+_EXAMPLES = "key bigint, labels array<int>, features array<bigint>"
+
 
 class Chain(NamedTuple):
     """The hashes of the features in use, and the model of each category in the order of prediction."""
@@ -66,21 +68,23 @@ def train_chain(
 ) -> Chain:
     """Fit a chain on rows with a ``text`` and a 0/1 column per category, in which null means 0.
 
-    Copies of a text count once, with the greater of their labels. Spark picks up to ``n_features`` that are most
-    associated with a category. The models are then fitted on the presence of those in at most ``max_rows`` texts,
-    with a ridge ``penalty``. Without examples of a category, no text is put in it.
+    Near copies with the same labels mostly count once. Spark picks up to ``n_features`` that are most associated
+    with a category. The models are then fitted on the presence of those in at most ``max_rows`` texts, with a
+    ridge ``penalty``. Without examples of a category, no text is put in it.
     """
-    labels = F.array(*(F.coalesce(F.max(name), F.lit(0)).cast("int") for name in categories))
-    rows = sample.select(text_key("text").alias("key"), *categories, or_empty("text").alias("text"))
-    schema = rows.drop("text").withColumn("features", F.array().cast("array<bigint>")).schema.toNullable()
-    featured = rows.mapInArrow(_list_features, schema).withColumn("features", F.array_distinct("features"))
-    examples = stage(featured.groupBy("key").agg(labels.alias("labels"), F.first("features").alias("features")))
+    labels = F.array(*(F.coalesce(F.col(name).cast("int"), F.lit(0)) for name in categories)).alias("labels")
+    rows = sample.select(text_key("text").alias("key"), labels, or_empty("text").alias("text"))
+    featured = rows.mapInArrow(_list_features, f"{_EXAMPLES}, family bigint")
+    # Otherwise every word of a toxic text that was copied a thousand times would look toxic.
+    families = featured.withColumn("features", F.array_distinct("features")).groupBy("family", "labels")
+    one_each = families.agg(F.min("key").alias("key"), F.min_by("features", "key").alias("features"))
+    examples = stage(one_each.select("key", "labels", "features"))
 
     vocabulary = _associated_features(examples, len(categories), n_features)
     last_key = examples.select("key").orderBy("key").limit(max_rows).agg(F.max("key")).first()[0]
     table = (
         examples.where(F.col("key") <= F.lit(last_key))
-        .mapInArrow(partial(_number_features, vocabulary), "key bigint, labels array<int>, features array<int>")
+        .mapInArrow(partial(_number_features, vocabulary), _EXAMPLES)
         .toArrow()
         .sort_by("key")
     )
@@ -134,10 +138,12 @@ def _associated_features(examples: DataFrame, n_categories: int, n_features: int
     n_examples, *positives = examples.agg(F.count("*"), *_label_sums(n_categories)).first()
     shares = [((n or 0) + 1) / (n_examples + 2) for n in positives]
     n_texts = F.count("*")
-    excesses = [
-        (n - share * n_texts) / F.sqrt(share * (1 - share) * n_texts + 0.25)
-        for n, share in zip(_label_sums(n_categories), shares)
-    ]
+
+    def excess(n: Column, share: float) -> Column:
+        is_telling = n * (1 - share) >= MIN_ODDS_RATIO * share * (n_texts - n)
+        return F.when(is_telling, (n - share * n_texts) / F.sqrt(share * (1 - share) * n_texts + 0.25))
+
+    excesses = map(excess, _label_sums(n_categories), shares)
     by_feature = examples.select("labels", F.explode("features").alias("feature")).groupBy("feature")
     ranked = by_feature.agg(F.array_max(F.array(*excesses)).alias("excess"))
     best = ranked.where(F.col("excess") > MIN_EXCESS).orderBy(F.desc("excess"), "feature").take(n_features)
@@ -161,12 +167,21 @@ def _known(features: pa.ListArray, vocabulary: pa.Array) -> pa.ListArray:
     numbers = pc.index_in(features.flatten(), vocabulary)
     known = np.flatnonzero(numbers.is_valid().to_numpy(zero_copy_only=False))
     bounds = features.offsets.to_numpy()
-    return pa.ListArray.from_arrays(np.searchsorted(known, bounds - bounds[0]), numbers.take(known))
+    return pa.ListArray.from_arrays(np.searchsorted(known, bounds - bounds[0]), numbers.take(known).cast(pa.int64()))
 
 
 def _list_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        yield batch.drop_columns("text").append_column("features", _features(batch["text"]))
+        words = find_words(batch["text"])
+        families = [_family(hashes) for hashes in np.split(words.hashes(), words.bounds[1:-1])]
+        listed = batch.drop_columns("text").append_column("features", _features(batch["text"]))
+        yield listed.append_column("family", pa.array(families, pa.int64()))
+
+
+def _family(words: np.ndarray) -> int:
+    """The least hash of any three words in a row, which near copies tend to share."""
+    triples = words[:-2] + 3 * words[1:-1] + 9 * words[2:] if len(words) > 2 else words.sum(keepdims=True)
+    return triples.view(np.int64).min()
 
 
 def _number_features(vocabulary: pa.Array, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
