@@ -11,14 +11,22 @@ import pyarrow.compute as pc
 from tidemark.llm.buffers import bounds_of, run_bounds
 
 SCHEMA = "receiver bigint, kind string, n_records bigint, records binary"
+COMPRESSION_LEVEL = 3
 
 
 class Kind(NamedTuple):
-    """A named type of record. Parcels of several kinds can share a shuffle."""
+    """A named type of record: numbers, and last an optional ``text``. Parcels of several kinds can share a shuffle.
+
+    Numbers are stored byte by byte across the records, so that the bytes which hardly vary take hardly any room.
+    """
 
     name: str
     dtype: np.dtype
 
+    @property
+    def _number_bytes(self) -> int:
+        return self.dtype.fields["text"][1] if "text" in self.dtype.names else self.dtype.itemsize
+
     def records(self, **fields: np.ndarray | int) -> np.ndarray:
         records = np.zeros(len(next(iter(fields.values()))), self.dtype)
         for name, values in fields.items():
@@ -28,9 +36,10 @@ class Kind(NamedTuple):
     def send(self, records: np.ndarray, receivers: np.ndarray) -> pa.Table:
         order = pc.array_sort_indices(pa.array(receivers)).to_numpy()
         bounds = run_bounds(receivers[order])
-        columns = [records[name][order] for name in self.dtype.names]
-        codec = pa.Codec("zstd", compression_level=1)
-        contents = (b"".join(column[first:end].tobytes() for column in columns) for first, end in pairwise(bounds))
+        rows = records.view(np.uint8).reshape(-1, self.dtype.itemsize).take(order, axis=0)
+        numbers, text = np.hsplit(rows, [self._number_bytes])
+        contents = (numbers[first:end].T.tobytes() + text[first:end].tobytes() for first, end in pairwise(bounds))
+        codec = pa.Codec("zstd", compression_level=COMPRESSION_LEVEL)
         return pa.table(
             {
                 "receiver": receivers[order[bounds[:-1]]].astype(np.int64),
@@ -43,13 +52,13 @@ class Kind(NamedTuple):
     def receive(self, parcels: pa.Table) -> np.ndarray:
         parcels = parcels.filter(pc.equal(parcels["kind"], self.name))
         bounds = bounds_of(parcels["n_records"].to_numpy()).tolist()
-        records, codec = np.empty(bounds[-1], self.dtype), pa.Codec("zstd")
+        rows, codec = np.empty((bounds[-1], self.dtype.itemsize), np.uint8), pa.Codec("zstd")
         for (first, end), parcel in zip(pairwise(bounds), parcels["records"]):
-            content, at = codec.decompress(parcel.as_buffer(), (end - first) * self.dtype.itemsize), 0
-            for name in self.dtype.names:
-                records[name][first:end] = column = np.frombuffer(content, self.dtype[name], end - first, at)
-                at += column.nbytes
-        return records
+            numbers, text = rows[first:end, : self._number_bytes].T, rows[first:end, self._number_bytes :]
+            content = np.frombuffer(codec.decompress(parcel.as_buffer(), numbers.size + text.size), np.uint8)
+            numbers[:] = content[: numbers.size].reshape(numbers.shape)
+            text[:] = content[numbers.size :].reshape(text.shape)
+        return rows.view(self.dtype).ravel()
 
     def others(self, parcels: pa.Table) -> pa.Table:
         """The parcels of all other kinds, to be passed on unopened."""

@@ -50,6 +50,8 @@ REPEAT = Kind("repeat", np.dtype([("start", "u4"), ("n_suffixes", "u2")]))
 # A segment that its document holds more than once is sent once. Its twins share its fate.
 TWIN = Kind("twin", np.dtype([("start", "u4"), ("source", "u4"), ("n_suffixes", "u2")]))
 
+# An anchor is cut down to its bucket's number and so many more bits. A chance match only costs a little work.
+TAG_BITS = 32
 POSITIONS_PER_STEP = 1 << 15
 SEGMENTS_PER_SORT = 512
 
@@ -136,7 +138,7 @@ class _Search:
             n_docs=1 + doc_changes[bounds[1:] - 1] - doc_changes[bounds[:-1]],
             n_segments=np.diff(bounds),
         )
-        return COUNT.send(counts, counts["anchor"] % self.n_buckets)
+        return COUNT.send(counts, counts["anchor"] >> TAG_BITS)
 
     def find_shared_anchors(self, received: pa.Table) -> pa.Table:
         counts = COUNT.receive(received)
@@ -246,7 +248,7 @@ class _Search:
             least = self._anchors(shard.data[first : first + POSITIONS_PER_STEP + self.min_bytes - 1])
             here = breaks[first : first + len(least)]
             here[1:] |= least[1:] != least[:-1]
-            anchors.append(mix(least[np.flatnonzero(here)]))
+            anchors.append(mix(least[np.flatnonzero(here)]) % (self.n_buckets << TAG_BITS))
         starts = np.flatnonzero(breaks[:n_positions])
         runs = _Segments(starts, np.diff(starts, append=n_positions), np.concatenate(anchors), shard.row_at(starts))
 
