@@ -57,7 +57,12 @@ def test_fifty_bytes_go_and_forty_nine_stay(spark):
 
 @pytest.mark.parametrize(
     "options",
-    [{}, {"shard_bytes": 30_000, "hot_segments": 3}, {"min_bytes": 9, "hot_segments": 20}],
+    [
+        {},
+        {"shard_bytes": 30_000, "hot_segments": 3},
+        {"shard_bytes": 30_000, "hot_segments": 3, "max_fan_out": 4},
+        {"min_bytes": 9, "hot_segments": 20},
+    ],
 )
 def test_equals_brute_force(spark, options):
     pick, passages = random.Random(5), [prose(seed, 40) for seed in range(6)] + ["ab " * 90, "é" * 70]

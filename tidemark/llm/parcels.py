@@ -1,5 +1,6 @@
 """Shuffle many small NumPy records as few rows: one compressed parcel per sender and receiver."""
 
+import math
 from collections.abc import Iterable
 from itertools import pairwise
 from typing import NamedTuple
@@ -7,6 +8,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
 
 from tidemark.llm.buffers import bounds_of, run_bounds
 
@@ -65,5 +67,46 @@ class Kind(NamedTuple):
         return parcels.filter(pc.not_equal(parcels["kind"], self.name))
 
 
+class Post:
+    """Carries records of some kinds among n addresses.
+
+    With very many receivers, a parcel would hold a single record. Beyond ``max_fan_out`` addresses, parcels therefore
+    go through hubs, each of which gathers from √n senders for √n receivers. That costs one more shuffle.
+    """
+
+    def __init__(self, kinds: Iterable[Kind], n_addresses: int, max_fan_out: int):
+        self._side = math.isqrt(n_addresses) + 1 if n_addresses > max_fan_out else None
+        self._in_transit = {
+            kind: Kind(f"{kind.name} in transit", np.dtype([("receiver", "u4"), *kind.dtype.descr])) for kind in kinds
+        }
+
+    def send(self, kind: Kind, records: np.ndarray, sender: int, receivers: np.ndarray) -> pa.Table:
+        if not self._side:
+            return kind.send(records, receivers)
+        transit, hubs = self._in_transit[kind], sender // self._side * self._side + receivers // self._side
+        return transit.send(transit.records(receiver=receivers, **_fields(records, kind)), hubs)
+
+    def delivered(self, sent: DataFrame) -> GroupedData:
+        """The parcels, grouped by their final receiver."""
+        if self._side:
+            sent = sent.groupBy("receiver").applyInArrow(lambda parcels: self._relay(parcels), SCHEMA)
+        return sent.groupBy("receiver")
+
+    def _relay(self, parcels: pa.Table) -> pa.Table:
+        for kind, transit in self._in_transit.items():
+            records = transit.receive(parcels)
+            repacked = kind.send(kind.records(**_fields(records, kind)), records["receiver"])
+            parcels = together([transit.others(parcels), repacked])
+        return parcels
+
+
+def _fields(records: np.ndarray, kind: Kind) -> dict[str, np.ndarray]:
+    return {name: records[name] for name in kind.dtype.names}
+
+
+def address_of(received: pa.Table) -> int:
+    return received["receiver"][0].as_py()
+
+
 def together(parcels: Iterable[pa.Table]) -> pa.Table:
     return pa.concat_tables(parcels).combine_chunks()

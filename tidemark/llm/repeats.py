@@ -39,7 +39,7 @@ from tidemark.llm.buffers import (
     run_bounds,
 )
 from tidemark.llm.corpus import sharded
-from tidemark.llm.parcels import Kind
+from tidemark.llm.parcels import Kind, Post
 from tidemark.llm.suffix_array import longest_previous_factors
 
 RESULT = "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary"
@@ -57,7 +57,11 @@ SEGMENTS_PER_SORT = 512
 
 
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = 50, shard_bytes: int = 4 << 20, hot_segments: int = 2_000
+    docs: DataFrame,
+    min_bytes: int = 50,
+    shard_bytes: int = 4 << 20,
+    hot_segments: int = 2_000,
+    max_fan_out: int = 16_384,
 ) -> DataFrame:
     """Remove each byte covered by a string of ``min_bytes`` that also starts in a document with a smaller id.
 
@@ -67,19 +71,20 @@ def remove_repeats(
     Strings are judged on the input and never cross documents. Repeats within a document stay, and so do those
     between rows with the same id. A null id comes after all others, and a null text is empty. A task holds a
     shard or a bucket at a time, so its memory follows ``shard_bytes``, or the longest text if that is more.
-    Neither that size nor ``hot_segments``, above which an anchor is split, changes the result.
+    That size changes only the plan, as do ``hot_segments``, above which an anchor is split, and ``max_fan_out``,
+    the most buckets that a shard sends to directly.
     """
     if not 8 <= min_bytes <= 10_000:
         raise ValueError("min_bytes must be between 8 and 10,000")
     shards = sharded(docs, shard_bytes)
-    search = _Search(min_bytes, shards.count, hot_segments)
+    search = _Search(min_bytes, shards.count, hot_segments, max_fan_out)
     by_shard = shards.rows.groupBy("shard")
 
     def in_buckets(sent: DataFrame, step: Callable[[pa.Table], pa.Table]) -> DataFrame:
-        return sent.groupBy("receiver").applyInArrow(lambda received: step(received), parcels.SCHEMA)
+        return search.post.delivered(sent).applyInArrow(lambda received: step(received), parcels.SCHEMA)
 
     def in_shards(sent: DataFrame, step: Callable[[_Shard, pa.Table], pa.Table], schema: str) -> DataFrame:
-        both = by_shard.cogroup(sent.groupBy("receiver"))
+        both = by_shard.cogroup(search.post.delivered(sent))
         return both.applyInArrow(lambda rows, received: step(_Shard.of(rows), received), schema)
 
     counts = by_shard.applyInArrow(lambda rows: search.count_anchors(_Shard.of(rows)), parcels.SCHEMA)
@@ -119,13 +124,14 @@ class _Segments(NamedTuple):
 class _Search:
     """What the tasks do, step by step. There are as many buckets as shards."""
 
-    def __init__(self, min_bytes: int, n_buckets: int, hot_segments: int):
+    def __init__(self, min_bytes: int, n_buckets: int, hot_segments: int, max_fan_out: int):
         self.min_bytes, self.n_buckets, self.hot_segments = min_bytes, n_buckets, hot_segments
         self.anchor_bytes = 8 * min(4, max(1, min_bytes // 16))
         self.window = min_bytes - self.anchor_bytes + 1
         self.width = self.window + min_bytes - 1
         address = [("doc_id", "i8"), ("shard", "u4"), ("start", "u4"), ("n_suffixes", "u2")]
         self.segment = Kind("segment", np.dtype([*address, ("cell", "u2"), ("split", "?"), ("text", "u1", self.width)]))
+        self.post = Post([COUNT, SHARED, self.segment, REPEAT], n_buckets, max_fan_out)
 
     def count_anchors(self, shard: _Shard) -> pa.Table:
         segments = self._segments(shard)
@@ -138,7 +144,7 @@ class _Search:
             n_docs=1 + doc_changes[bounds[1:] - 1] - doc_changes[bounds[:-1]],
             n_segments=np.diff(bounds),
         )
-        return COUNT.send(counts, counts["anchor"] >> TAG_BITS)
+        return self.post.send(COUNT, counts, shard.number, counts["anchor"] >> TAG_BITS)
 
     def find_shared_anchors(self, received: pa.Table) -> pa.Table:
         counts = COUNT.receive(received)
@@ -147,7 +153,7 @@ class _Search:
         n_splits = np.where(n_segments > self.hot_segments, np.ceil(np.sqrt(n_segments)), 1)
         shared = (np.bincount(anchor, counts["n_docs"]) > 1)[anchor]
         answers = SHARED.records(anchor=counts["anchor"][shared], n_splits=n_splits[anchor[shared]])
-        return SHARED.send(answers, counts["shard"][shared])
+        return self.post.send(SHARED, answers, parcels.address_of(received), counts["shard"][shared])
 
     def send_segments(self, shard: _Shard, received: pa.Table) -> pa.Table:
         segments, shared = self._segments(shard), SHARED.receive(received)
@@ -171,11 +177,11 @@ class _Search:
             text=text,
         )
         to_self = TWIN.send(twins[~sent], records["shard"][~sent])
-        return parcels.together([self._route(records[sent], routes[sent]), to_self])
+        return parcels.together([self._route(records[sent], shard.number, routes[sent]), to_self])
 
     def factorize(self, received: pa.Table) -> pa.Table:
         """Report a bucket's repeated suffixes, and send on those of split anchors that are first so far."""
-        segments = self.segment.receive(received)
+        segments, bucket = self.segment.receive(received), parcels.address_of(received)
         if not len(segments):
             return received
         segments = segments[np.argsort(segments["cell"], kind="stable")]
@@ -183,8 +189,8 @@ class _Search:
         unsettled = np.concatenate(unsettled)
         starts = self.width * np.arange(len(unsettled))
         routes = hash_stretches(unsettled["text"].ravel(), starts, np.full(len(starts), self.min_bytes))
-        repeats = REPEAT.send(np.concatenate(reports), np.concatenate(receivers))
-        return parcels.together([self.segment.others(received), repeats, self._route(unsettled, routes)])
+        repeats = self.post.send(REPEAT, np.concatenate(reports), bucket, np.concatenate(receivers))
+        return parcels.together([self.segment.others(received), repeats, self._route(unsettled, bucket, routes)])
 
     def cut_out(self, shard: _Shard, received: pa.Table) -> pa.Table:
         repeats, twins = REPEAT.receive(received), TWIN.receive(received)
@@ -227,10 +233,10 @@ class _Search:
         unsettled["text"] = self._padded(data, at[waiting], unsettled["n_suffixes"])
         return report, segments["shard"][segment[first]], unsettled
 
-    def _route(self, segments: np.ndarray, routes: np.ndarray) -> pa.Table:
+    def _route(self, segments: np.ndarray, sender: int, routes: np.ndarray) -> pa.Table:
         """Segments with the same route reach the same *cell* of the same bucket."""
         segments["cell"] = routes >> 48
-        return self.segment.send(segments, routes % self.n_buckets)
+        return self.post.send(self.segment, segments, sender, routes % self.n_buckets)
 
     def _padded(self, data: np.ndarray, starts: np.ndarray, n_suffixes: np.ndarray) -> np.ndarray:
         """The bytes of each segment, filled up with zeros to the greatest width."""
