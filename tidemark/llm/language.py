@@ -59,7 +59,7 @@ class Fusion(NamedTuple):
     declared_odds: float = 20.0
     suffix_odds: float = 5.0
     smoothing: float = 10.0
-    min_confidence: float = 0.5
+    min_confidence: float = 0.65
 
 
 def train_language_model(docs: DataFrame, rows_per_language: int = 5_000, max_languages: int = 128) -> LanguageModel:
