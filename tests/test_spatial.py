@@ -95,6 +95,12 @@ def test_components_of_chains_stars_and_tangles(spark, edges_per_task):
     assert rows_of(found) == [(node, labels[node]) for node in sorted({node for edge in edges for node in edge})]
 
 
+def test_components_of_a_large_graph_whose_names_say_nothing_about_neighbours(spark):
+    edges = spark.range(200_000).selectExpr("xxhash64(id) AS src", "xxhash64(id + 4) AS dst")
+    sizes = connected_components(edges, edges_per_task=20_000).groupBy("component").count()
+    assert [row["count"] for row in sizes.collect()] == [50_001] * 4
+
+
 @pytest.mark.parametrize("points_per_tile", [15, 2_000])
 def test_labels_spread_along_long_chains_and_through_crowds(spark, points_per_tile):
     rng = random.Random(0)

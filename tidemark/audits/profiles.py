@@ -1,8 +1,9 @@
 """Uses of the profile history: what changed, and which version held when a sample was taken."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.times import utc_date
 from tidemark.operators.history import validity_timeline
 from tidemark.operators.nested import with_child_list
 from tidemark.operators.relational import one_row_each
@@ -45,8 +46,17 @@ def with_profile_at_sampling(results: DataFrame, profiles: DataFrame) -> DataFra
     """
     timeline = validity_timeline(profiles, "_waters_id", ["bathing_water__name", "bathing_water__water_type_id"])
     samples = results.select("_row_id", "_waters_id", "taken_at")
+    opened = F.year(utc_date("_valid_from"))
+    first, last = (F.lit(year or 0) for year in profiles.agg(F.min(opened), F.max(opened)).first())
+
+    def year(instant: str, if_null: Column) -> Column:
+        return F.least(F.greatest(F.coalesce(F.year(utc_date(instant)), if_null), first), last)
+
+    # A sample meets only its site's stretches of the same year. Years outside the history count as its first or last.
+    by_year = timeline.withColumn("year", F.explode(F.sequence(year("starts", first), year("ends", last))))
     during = F.expr("(starts IS NULL OR starts <= taken_at) AND (ends IS NULL OR taken_at < ends)")
-    return salted_join(samples, timeline, ["_waters_id"], spread_by=["_row_id"], condition=during).selectExpr(
+    dated = samples.withColumn("year", year("taken_at", first))
+    return salted_join(dated, by_year, ["_waters_id", "year"], spread_by=["_row_id"], condition=during).selectExpr(
         *samples.columns,
         "CASE WHEN version IS NULL THEN 'none' WHEN starts IS NULL THEN 'earliest' ELSE 'valid' END AS match_kind",
         "version._row_id AS profile_row_id",

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.lineage import content_id, load_id
 from tidemark.operators.relational import union_all
 from tidemark.operators.skew import salted_join
+from tidemark.scratch import stage
 
 # Each load that is merged in one pass takes one bit of a long.
 MAX_LOADS_PER_MERGE = 63
@@ -123,30 +124,21 @@ def validity_timeline(history: DataFrame, key: str, fields: Sequence[str]) -> Da
     the valid version with the greatest ``_valid_from`` and ``_row_id``. One more stretch, with a null
     start, covers the time before the key's first version and holds that version.
 
-    Versions open and close only when a load runs, so a key has at most one cut per load.
+    Versions open and close only when a load runs, so a key has at most one cut per load. The cuts are numbered,
+    and a version claims only those that it spans.
     """
     version = F.max(F.struct("_valid_from", "_row_id", *fields)).alias("version")
     spans = history.groupBy(key, "_valid_from", "_valid_to").agg(version)
-    same_key = Window.partitionBy(key)
-    cuts = F.array_union(F.collect_set("_valid_from").over(same_key), F.collect_set("_valid_to").over(same_key))
-    return (
-        spans.withColumns({"_cuts": F.sort_array(cuts), "_first": F.min("_valid_from").over(same_key)})
-        .select(key, "version", F.inline(_claimed_stretches()))
-        .groupBy(key, "starts", "ends")
-        .agg(F.max("version").alias("version"))
-    )
-
-
-def _claimed_stretches() -> Column:
-    """The stretches between ``_cuts`` in which a version is valid, and for a first version the time before it."""
-
-    def stretch(starts: Column, ends: Column) -> Column:
-        return F.struct(starts.alias("starts"), ends.alias("ends"))
-
-    def is_valid(during: Column) -> Column:
-        starts = during["starts"]
-        return (F.col("_valid_from") <= starts) & (F.isnull("_valid_to") | (starts < F.col("_valid_to")))
-
-    valid = F.filter(F.transform("_cuts", lambda cut, i: stretch(cut, F.get("_cuts", i + 1))), is_valid)
-    before_history = stretch(F.lit(None).cast("timestamp"), F.col("_first"))
-    return F.when(F.col("_valid_from") == F.col("_first"), F.array_append(valid, before_history)).otherwise(valid)
+    in_time = Window.partitionBy(key).orderBy(F.asc_nulls_last("time"))
+    ends = spans.select("*", F.explode(F.array("_valid_from", "_valid_to")).alias("time"))
+    ends = stage(ends.withColumn("cut", F.dense_rank().over(in_time)))
+
+    first, last = F.min("cut"), F.max("cut")
+    spanned = F.when(F.expr("_valid_to IS NULL OR _valid_from < _valid_to"), F.sequence(first, last - 1))
+    before_history = F.when(first == 1, F.array(F.lit(0)))
+    claimed = F.flatten(F.array_compact(F.array(spanned, before_history))).alias("cuts")
+    claims = ends.groupBy(spans.columns).agg(claimed).select(key, "version", F.explode("cuts").alias("cut"))
+    limits = ends.selectExpr(key, "cut", "time AS starts"), ends.selectExpr(key, "cut - 1 AS cut", "time AS ends")
+    stretches = union_all([claims, *limits]).groupBy(key, "cut")
+    greatest = (F.max(name).alias(name) for name in ("starts", "ends", "version"))
+    return stretches.agg(*greatest).where("version IS NOT NULL").drop("cut")
