@@ -12,20 +12,23 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial, reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.buffers import find_words, mix, ranges, slices
+from tidemark.llm.buffers import find_words, ranges, run_bounds, slices
 from tidemark.llm.corpus import keyed_texts, or_empty, without
 from tidemark.llm.hamming import HammingIndex, window_fingerprints
 from tidemark.scratch import stage, stage_measuring
 
 LEAKS = "doc_id bigint, text_key bigint, item_id bigint, similarity double"
 WINDOWS_PER_STEP = 1 << 14
+WORDS_PER_CHECK = 1 << 18
 
 
 class Matching(NamedTuple):
@@ -55,6 +58,8 @@ def find_leaks(
 
     The benchmark is indexed in blocks of about ``block_words``, which bounds what is sent to the executors. Each
     block takes one pass over the documents, and no text is shuffled.
+
+    Other columns are ignored, and an empty table gives an empty result.
     """
     rows = benchmark.select(F.col("item_id").cast("long").alias("item_id"), or_empty("text").alias("text")).distinct()
     hashed = rows.mapInArrow(
@@ -83,7 +88,7 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
 def _shingles(words: np.ndarray, length: int) -> np.ndarray:
     hashes = np.zeros(max(0, len(words) - length + 1), np.uint64)
     for skip in range(length):
-        hashes = mix(hashes) + words[skip : skip + len(hashes)]
+        hashes = hashes * 0x9E3779B97F4A7C15 + words[skip : skip + len(hashes)]
     return hashes.view(np.int64)
 
 
@@ -114,13 +119,19 @@ class _Scanner:
 
     def __init__(self, items: pa.Table, shingle_counts: dict[int, int], matching: Matching):
         self._matching, self._item_ids = matching, items["item_id"].combine_chunks()
-        self._shingles = [item.values.to_numpy().copy() for item in items["shingles"]]
-        self._weights = [1 / (1 + np.log([shingle_counts.get(one, 1) for one in its])) for its in self._shingles]
-        self._lengths, prints = [], defaultdict(dict)
+        self._lengths = pc.list_value_length(items["words"]).to_numpy()
+
+        lists = items["shingles"].combine_chunks()
+        owners, shingles = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
+        weights = 1 / (1 + np.log([shingle_counts.get(shingle, 1) for shingle in shingles.tolist()]))
+        order = np.argsort(shingles + owners)
+        # A shingle's hash plus its item's number names the pair, and gives its share of that item's weight.
+        self._pairs, self._shares = (shingles + owners)[order], (weights / np.bincount(owners, weights)[owners])[order]
+
+        prints = defaultdict(dict)
         for number, words in enumerate(items["words"]):
             size = matching.window(len(words))
             prints[size][number] = next(window_fingerprints(words.values.to_numpy().view(np.uint64), [size]))
-            self._lengths.append(len(words))
         self._windows = {}
         for size, by_item in prints.items():
             counts = np.array([len(some) for some in by_item.values()])
@@ -130,33 +141,42 @@ class _Scanner:
     def scan(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 1 << 19):
             words = find_words(batch["text"])
-            hashes, best = words.hashes(), defaultdict(float)
-            for row, item, start in self._candidates(hashes, words.bounds):
-                if best[row, item] < 1:
-                    document = hashes[words.bounds[row] : words.bounds[row + 1]]
-                    best[row, item] = max(best[row, item], self._similarity(item, document, start))
-            if leaks := [(*pair, score) for pair, score in best.items() if score >= self._matching.min_similarity]:
-                rows, items, scores = map(pa.array, zip(*leaks))
-                keys = batch.select(["doc_id", "text_key"]).take(rows)
-                yield keys.append_column("item_id", self._item_ids.take(items)).append_column("similarity", scores)
-
-    def _candidates(self, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """The row, the item, and the word of the row at which the item would start; nearest fingerprints first."""
+            hashes = words.hashes()
+            shingles = _shingles(hashes, self._matching.shingle_words)
+            for rows, items, starts in self._candidates(hashes, words.bounds):
+                scores = self._similarities(shingles, items, starts, words.bounds[rows], words.bounds[rows + 1])
+                if len(leaks := np.flatnonzero(scores >= self._matching.min_similarity)):
+                    found = batch.select(["doc_id", "text_key"]).take(rows[leaks])
+                    found = found.append_column("item_id", self._item_ids.take(items[leaks]))
+                    yield found.append_column("similarity", pa.array(scores[leaks]))
+
+    def _candidates(self, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
+        """Some candidates at a time: their rows, their items, and the words at which these would start."""
         sizes = [*self._windows]
-        for first in range(0, len(hashes), WINDOWS_PER_STEP):
-            some = hashes[first : first + WINDOWS_PER_STEP + max(sizes) - 1]
+        for first in range(0, len(hashes) if sizes else 0, WINDOWS_PER_STEP):
+            some, found = hashes[first : first + WINDOWS_PER_STEP + max(sizes) - 1], []
             for size, prints in zip(sizes, window_fingerprints(some, sizes)):
                 index, items, offsets = self._windows[size]
-                near = index.search(prints[:WINDOWS_PER_STEP])
-                position, entry, _ = near[:, np.argsort(near[2])]
-                row = np.searchsorted(bounds, first + position, "right") - 1
-                found = np.column_stack([row, items[entry], first + position - bounds[row] - offsets[entry]])
-                yield from dict.fromkeys(map(tuple, found[first + position + size <= bounds[row + 1]].tolist()))
-
-    def _similarity(self, item: int, document: np.ndarray, start: int) -> float:
-        """The passage has a margin on both sides, for words that were put into the copy."""
-        length, weights = self._lengths[item], self._weights[item]
-        margin = math.ceil((1 - self._matching.min_similarity) * length)
-        passage = document[max(0, start - margin) : start + length + margin]
-        held = set(_shingles(passage, self._matching.shingle_words).tolist())
-        return round(weights[[one in held for one in self._shingles[item].tolist()]].sum() / weights.sum(), 6)
+                window, entry = index.search(prints[:WINDOWS_PER_STEP])
+                row = np.searchsorted(bounds, first + window, "right") - 1
+                within_row = first + window + size <= bounds[row + 1]
+                found.append(np.stack([row, items[entry], first + window - offsets[entry]])[:, within_row])
+            found = np.concatenate(found, axis=1)
+            found = found[:, np.lexsort(found)]
+            found = found[:, np.diff(found, prepend=-1).any(axis=0)]
+            for start, end in pairwise(run_bounds(np.cumsum(self._lengths[found[1]]) // WORDS_PER_CHECK)):
+                yield found[:, start:end]
+
+    def _similarities(
+        self, shingles: np.ndarray, items: np.ndarray, starts: np.ndarray, row_starts: np.ndarray, row_ends: np.ndarray
+    ) -> np.ndarray:
+        """Each passage has a margin on both sides, for words that were put into the copy."""
+        margins = np.ceil((1 - self._matching.min_similarity) * self._lengths[items]).astype(np.int64)
+        firsts = np.maximum(row_starts, starts - margins)
+        ends = np.minimum(row_ends, starts + self._lengths[items] + margins) - self._matching.shingle_words + 1
+        passage = np.repeat(np.arange(len(items)), ends - firsts)
+        pairs = shingles[ranges(firsts, ends - firsts)] + items[passage]
+        at = np.searchsorted(self._pairs, pairs) % len(self._pairs)
+        distinct_hits = np.unique((passage * len(self._pairs) + at)[self._pairs[at] == pairs])
+        passage, at = np.divmod(distinct_hits, len(self._pairs))
+        return np.bincount(passage, self._shares[at], len(items)).round(6)

@@ -43,7 +43,7 @@ class HammingIndex:
             self._tables.append((sizes > 0, bounds_of(sizes).astype(np.int32), entries))
 
     def search(self, queries: np.ndarray) -> np.ndarray:
-        """The query, the indexed fingerprint and the distance of all pairs within the radius, some more than once."""
+        """The numbers of the query and of the indexed fingerprint of all pairs within the radius, some repeatedly."""
         found = []
         for block, (occupied, bounds, entries) in zip(_blocks(queries), self._tables):
             query = np.flatnonzero(occupied.take(block))
@@ -53,7 +53,7 @@ class HammingIndex:
             query, entry = np.repeat(query, sizes), entries.take(ranges(starts, sizes))
             distance = np.bitwise_count(queries.take(query) ^ self._fingerprints.take(entry))
             near = np.flatnonzero(distance <= self._radius)
-            found.append([query[near], entry[near], distance[near]])
+            found.append([query[near], entry[near]])
         return np.concatenate(found, axis=1)
 
 
