@@ -22,7 +22,7 @@ CLASHING = (
 def table(spark, name: str, rows: list[tuple]) -> DataFrame:
     """Rows of one of the corpus tables. Columns that are left out at the end are null."""
     fields = [field.split() for field in SCHEMAS[name].split(", ")]
-    types = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}
+    types = {"bigint": pa.int64(), "string": pa.string()}
     schema = pa.schema([(column, types[kind]) for column, kind in fields])
     if not rows:
         return spark.createDataFrame([], SCHEMAS[name])

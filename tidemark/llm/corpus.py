@@ -1,7 +1,7 @@
 """The tables of a text corpus, and the steps that all operators on documents share.
 
 A document is a row with a ``doc_id`` and a ``text``. A null text counts as empty. Operators select the columns
-that they need before anything else, so further columns may have any name.
+that they need before anything else, so further columns may have any name. An empty table gives an empty result.
 """
 
 import math
@@ -18,7 +18,7 @@ from tidemark.sources.tables import table_path
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "pages": "page_id bigint, url string, html string",
-    "labels": "doc_id bigint, quality int, toxic int",
+    "labels": "doc_id bigint, quality bigint, toxic bigint",
     "benchmark": "item_id bigint, text string",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }

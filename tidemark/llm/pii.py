@@ -34,6 +34,9 @@ CONTEXT = {
     "against": "version isbn order invoice serial sku tracking commit checksum sha md",
 }
 
+# How the access keys of some large services begin.
+KEY_PREFIXES = ("AKIA", "AIza", "ghp_", "gho_", "sk_live_", "xoxb-", "xoxp-")
+
 
 class Span(NamedTuple):
     kind: str
@@ -101,7 +104,11 @@ def is_swedish_id(value: str) -> bool:
 
 def looks_random(value: str) -> bool:
     shares = [count / len(value) for count in Counter(value).values()]
-    return bool(_digits(value)) and -sum(share * log2(share) for share in shares) >= 2.3
+    return -sum(share * log2(share) for share in shares) >= 2.3
+
+
+def looks_like_password(value: str) -> bool:
+    return bool(_digits(value)) and looks_random(value)
 
 
 def _matches(pattern: str) -> Callable[[str], Iterator[tuple[int, int]]]:
@@ -141,6 +148,7 @@ _AREA_CODE_PHONE = r"\([0-9]{3}\) ?[0-9]{3}[ .-][0-9]{4}"
 _NATIONAL_PHONE = rf"{_DIGIT}[0-9]{{1,4}}(?:[ ./-][0-9]{{2,8}}){{1,4}}"
 _IPV6 = r"[0-9Ff](?<![\w:].)[0-9A-Fa-f]{3}(?::[0-9A-Fa-f]{0,4}){2,7}(?<!:)"
 _ASSIGNED = r"""[=:][ \t]{0,4}["']?([A-Za-z0-9_+-][A-Za-z0-9_/+-]{11,}+={0,2})(?![@.%]\w)"""
+_PREFIXED_KEY = rf"(?:{'|'.join(KEY_PREFIXES)})[A-Za-z0-9_-]{{16,}}"
 
 RECOGNIZERS = (
     Recognizer("email", _emails, bool, 0.9, "email", is_base=True),
@@ -155,7 +163,8 @@ RECOGNIZERS = (
     Recognizer("local_phone", _matches(_AREA_CODE_PHONE + _END), is_phone, 0.55, "phone"),
     Recognizer("local_phone", _matches(_NATIONAL_PHONE + _END), is_phone, 0.25, "phone"),
     Recognizer("ipv6", _matches(_IPV6 + _END), is_ipv6, 0.6, "ip"),
-    Recognizer("secret", _matches(_ASSIGNED), looks_random, 0.3, "secret"),
+    Recognizer("secret", _matches(_PREFIXED_KEY), looks_random, 0.85, "secret"),
+    Recognizer("secret", _matches(_ASSIGNED), looks_like_password, 0.3, "secret"),
 )
 
 
@@ -164,8 +173,8 @@ def find_spans(text: str, min_score: float = MIN_SCORE) -> list[Span]:
 
     A span of a further kind is added if it scores ``min_score`` and is not covered by what is found already.
     """
-    # Every kind has a digit or an at sign.
-    if not re.search("[0-9@]", text):
+    # Every span has a digit, an at sign or a key's prefix.
+    if not re.search("[0-9@]", text) and not any(prefix in text for prefix in KEY_PREFIXES):
         return []
     spans, covered = [], bytearray(len(text))
     for recognizer in RECOGNIZERS:
@@ -207,7 +216,7 @@ def personal_data(text: Column | str, min_score: float = MIN_SCORE) -> Column:
 
 
 def find_personal_data(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-    """``doc_id`` and ``spans`` for every input row, repeated or not. Nothing is shuffled."""
+    """``doc_id`` and ``spans`` for every input row, repeated or not, and none for an empty table. No shuffle."""
     return docs.select("doc_id", personal_data("text", min_score).alias("spans"))
 
 

@@ -68,7 +68,7 @@ def write_warc(
     empty and a null url is ``about:blank``. Returns the ``path`` and ``n_records`` of each file.
 
     A file appears under its name only when it is complete, and a retried task writes the same name, so no record is
-    lost or doubled with an executor.
+    lost or doubled with an executor. Other columns are ignored, and an empty table gives an empty folder.
     """
     target = Folder(pages.sparkSession, folder)
     if target.find("*"):
