@@ -57,8 +57,8 @@ def has_input(spark: SparkSession, data_dir: str, source: str) -> bool:
 
 
 def read_landed(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
-    """A table of responses, which is empty if nothing has ever landed in the data folder."""
-    if has_input(spark, data_dir, source):
+    """A table of responses, which is empty if nothing has ever landed in the data folder, which must exist."""
+    if has_input(spark, data_dir, source) or not Folder(spark, data_dir).exists(""):
         return read_table(spark, data_dir, source)
     log.warning("%s has no %s, so there is nothing to load", data_dir, source)
     return constant_table(spark, SCHEMAS[source], [])

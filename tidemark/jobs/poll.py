@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.files import Folder
 from tidemark.functions.times import new_year
 from tidemark.jobs.common import REJECTED, has_input, last_load, open_warehouse
 from tidemark.jobs.fetch import fetch_listing, fetch_sites, landed_replies, landed_responses
@@ -94,7 +95,7 @@ def service_poll_load(
     newest landed listing, and is one poll however often it is played. After a stop, call this again.
     """
     warehouse = open_warehouse(spark, location)
-    if data_dir:
+    if data_dir and Folder(spark, data_dir).exists(""):
         run_together(spark, [partial(update, warehouse, data_dir) for update in (update_profiles, update_results)])
 
     service = service or RecordedService(read_table(spark, data_dir, "service_replies"))
