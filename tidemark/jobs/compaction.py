@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.times import utc_date
-from tidemark.jobs.common import last_load, open_warehouse
+from tidemark.jobs.common import open_warehouse
 from tidemark.jobs.results import update_results
 from tidemark.jobs.star import moving_results
 from tidemark.names import RESULTS
@@ -104,9 +104,8 @@ def _rewrite(warehouse: Warehouse, layout: Layout, years: set[int], max_rows: in
 def results_compaction(
     spark: SparkSession, data_dir: str, location: str | None = None, max_rows: int = MAX_FILE_ROWS
 ) -> DataFrame:
-    """Compact the stored results, and return every row with its file. A warehouse without any loads them first."""
+    """Append the landed results, compact the stored ones, and return every row with its file."""
     warehouse = open_warehouse(spark, location)
-    if not last_load(warehouse, RESULTS):
-        update_results(warehouse, data_dir)
+    update_results(warehouse, data_dir)
     compact_results(warehouse, max_rows)
     return warehouse.read(RESULTS, file_column="file_id").select(*SAMPLE_COLUMNS, "_load_id", "_row_id", "file_id")

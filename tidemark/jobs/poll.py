@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from tidemark.files import Folder
 from tidemark.functions.times import new_year
 from tidemark.jobs.common import REJECTED, has_input, last_load, open_warehouse
-from tidemark.jobs.fetch import fetch_listing, fetch_sites, landed_replies, landed_responses
+from tidemark.jobs.fetch import fetch_listing, fetch_sites, landed_responses
 from tidemark.jobs.histories import PROFILES, WATERS, load_profiles, load_waters, update_profiles
 from tidemark.jobs.results import appended_results, load_results, stored_results, update_results
 from tidemark.names import RESULTS
+from tidemark.operators.relational import union_all
 from tidemark.parallel import run_together
 from tidemark.sources.responses import judge_responses, newest_load, newest_load_time
 from tidemark.sources.service import RecordedService, Service
@@ -54,9 +55,10 @@ def _accepted_listing(warehouse: Warehouse, service: Service, load_ts: datetime)
 def poll_outcome(warehouse: Warehouse, load_ts: datetime) -> DataFrame:
     """What the poll did for each site that it asked for, or that had an open version just before it."""
     then = F.lit(load_ts)
-    replies = judge_responses(landed_replies(warehouse, load_ts).withColumnRenamed("request_path", "response_id"))
-    verdicts = (F.bool_or(F.when(F.col("resource") == name, F.col("good"))) for name in _LOADERS)
-    asked = replies.where(F.col("resource").isin(*_LOADERS)).groupBy("_waters_id").agg(*verdicts)
+    replies = union_all(
+        judge_responses(landed_responses(warehouse, name, load_ts)).withColumnRenamed("good", name) for name in _LOADERS
+    )
+    asked = replies.groupBy("_waters_id").agg(*map(F.bool_or, _LOADERS))
 
     concerned = (F.col("_valid_from") <= then) & F.coalesce(F.col("_valid_to") >= then, F.lit(True))
     changes = (F.count_if(F.col(end) == then) for end in ("_valid_from", "_valid_to"))
