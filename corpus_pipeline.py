@@ -4,6 +4,9 @@ Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the d
 All but the last return rows of ``docs`` with all their columns. An empty input gives an empty result.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +17,7 @@ from tidemark.llm.packing import pack_documents
 from tidemark.llm.pii import redact_personal_data
 from tidemark.llm.simhash import drop_near_duplicates
 from tidemark.scratch import stage
+from tidemark.session import build_session
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,3 +60,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn a folder's documents into packed training sequences")
+    parser.add_argument("data_dir", help="the folder of corpus tables")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    options = parser.parse_args(arguments)
+    run(build_session(), options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
