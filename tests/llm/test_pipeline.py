@@ -33,7 +33,8 @@ def test_stages_take_odd_rows_and_empty_tables(spark, realistic, name, apply):
     assert not apply(spark, documents(spark, []), realistic).collect()
 
 
-def test_run_packs_most_documents(spark, realistic):
-    pieces = corpus_pipeline.run(spark, realistic)
+def test_run_packs_most_documents(spark, realistic, tmp_path):
+    corpus_pipeline.main([realistic, str(tmp_path / "packed")])
+    pieces = spark.read.parquet(str(tmp_path / "packed"))
     n_docs, fill = pieces.selectExpr("count(DISTINCT doc_id)", "sum(length) / count(DISTINCT sequence_id)").first()
     assert 0.8 < n_docs / read_corpus(spark, realistic, "documents").count() < 0.95 and fill > 1_020
