@@ -128,7 +128,8 @@ def validity_timeline(history: DataFrame, key: str, fields: Sequence[str]) -> Da
     and a version claims only those that it spans.
     """
     version = F.max(F.struct("_valid_from", "_row_id", *fields)).alias("version")
-    spans = history.groupBy(key, "_valid_from", "_valid_to").agg(version)
+    never_before_start = F.expr("if(_valid_to < _valid_from, _valid_from, _valid_to) AS _valid_to")
+    spans = history.groupBy(key, "_valid_from", never_before_start).agg(version)
     in_time = Window.partitionBy(key).orderBy(F.asc_nulls_last("time"))
     ends = spans.select("*", F.explode(F.array("_valid_from", "_valid_to")).alias("time"))
     ends = stage(ends.withColumn("cut", F.dense_rank().over(in_time)))
