@@ -74,7 +74,7 @@ def load_results(warehouse: Warehouse, responses: DataFrame, loads_per_commit: i
             Replace(RESULTS_AT_MARK, at_new_mark.distinct()),
         ]
         commit_loads(warehouse, loads, writes, rejected, {_MARK: marks.final, _ADOPTED_AT_MARK: _adopted(warehouse)})
-        if marks.final / 1e6 > loads.times[-1].timestamp() + SECONDS_PER_DAY:
+        if marks.final / 1e6 > datetime.now(UTC).timestamp() + SECONDS_PER_DAY:
             log.warning("A sample from the future has moved the mark, so new samples are dropped. Roll its load back.")
 
 
