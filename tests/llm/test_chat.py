@@ -52,5 +52,19 @@ def test_report_equals_its_statement_without_python(spark, realistic):
     assert not any(word in plan_of(report) for word in ("Python", "Arrow", "Pandas", "RDD"))
 
 
+def test_a_step_per_conversation_does_not_shuffle_ordinary_examples(spark):
+    shuffles = []
+
+    def count_examples(examples):
+        counts = examples.groupBy("conv_id").count()
+        shuffles.append(plan_of(counts).count("Exchange"))
+        return counts
+
+    long = [(5, turn, "assistant", "reply") for turn in range(100)]
+    counts = expand_conversations(table(spark, "conversations", TURNS + long), per_conversation=count_examples)
+    assert bag(counts) == Counter([(1, 2), (5, 100)])
+    assert shuffles[0] == 1
+
+
 def test_empty_table(spark):
     assert not chat_report(table(spark, "conversations", [])).collect()

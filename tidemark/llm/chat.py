@@ -5,10 +5,13 @@ is put after the first character of each control string, so ``</s>`` becomes ``<
 backslashes there gets one more, which makes the escape reversible. Roles are percent-encoded.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.corpus import or_empty
+from tidemark.operators.relational import union_all
 from tidemark.operators.skew import shuffle_tasks
 
 ROLE_START, ROLE_END, TURN_END = "<|", "|>\n", "</s>\n"
@@ -29,7 +32,11 @@ def unescape(text: Column) -> Column:
 
 
 def expand_conversations(
-    turns: DataFrame, target_role: str = "assistant", train_turn_end: bool = False, keep_unanswered: bool = False
+    turns: DataFrame,
+    target_role: str = "assistant",
+    train_turn_end: bool = False,
+    keep_unanswered: bool = False,
+    per_conversation: Callable[[DataFrame], DataFrame] = lambda examples: examples,
 ) -> DataFrame:
     """One training example for every reply in ``turns`` (``conv_id``, ``turn``, ``role``, ``text``).
 
@@ -43,6 +50,9 @@ def expand_conversations(
     which is no larger than its last example. Its examples together grow with the square of its length, so those
     of a long one are made by many tasks.
 
+    A further step that groups the examples by ``conv_id`` can be given as ``per_conversation``. It runs while those
+    of an ordinary conversation still lie together, and so shuffles only those of the long ones.
+
     Other columns are ignored, and an empty table gives an empty result.
     """
     role, text = or_empty("role").alias("role"), or_empty("text").alias("text")
@@ -59,25 +69,7 @@ def expand_conversations(
         F.transform("turns", _render).alias("rendered"),
         F.array_compact(F.transform("turns", ends_example)).alias("ends"),
     )
-    examples = _spread(conversations).select("conv_id", "rendered", "last_end", F.explode("ends").alias("n_turns"))
-    examples = examples.select(
-        "conv_id",
-        F.col("n_turns").cast("long").alias("n_turns"),
-        (F.col("n_turns") == F.col("last_end")).alias("is_last"),
-        F.array_join(F.slice("rendered", 1, F.col("n_turns") - 1), "").alias("context"),
-        F.element_at("rendered", F.col("n_turns")).alias("target"),
-    )
-    header = _header(F.lit(target_role))
-    is_reply, n_context, n_target = F.col("target").startswith(header), F.length("context"), F.length("target")
-    untrained_end = len("\n" if train_turn_end else TURN_END)
-    return examples.select(
-        "conv_id",
-        "n_turns",
-        "is_last",
-        F.concat("context", "target").alias("text"),
-        (n_context + F.when(is_reply, F.length(header)).otherwise(n_target)).cast("long").alias("loss_start"),
-        (n_context + n_target - F.when(is_reply, untrained_end).otherwise(0)).cast("long").alias("loss_end"),
-    )
+    return union_all(per_conversation(_examples(part, target_role, train_turn_end)) for part in _spread(conversations))
 
 
 def parse_turns(text: Column | str) -> Column:
@@ -106,8 +98,8 @@ def _render(turn: Column) -> Column:
     return F.concat(_header(turn["role"]), escape(turn["text"]), F.lit(TURN_END))
 
 
-def _spread(conversations: DataFrame) -> DataFrame:
-    """Deal out the examples of long conversations in portions, each with just the turns that it needs."""
+def _spread(conversations: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ordinary conversations where they lie, and the long ones dealt out in portions with the turns they need."""
     conversations = conversations.withColumn("last_end", F.array_max("ends"))
     is_long = F.size("ends") > EXAMPLES_PER_ROW
     firsts = F.sequence(F.lit(1), F.size("ends"), F.lit(EXAMPLES_PER_ROW))
@@ -117,4 +109,27 @@ def _spread(conversations: DataFrame) -> DataFrame:
         .withColumn("rendered", F.slice("rendered", 1, F.array_max("ends")))
         .repartition(shuffle_tasks(conversations), "conv_id", "ends")
     )
-    return conversations.where(~is_long).unionByName(portions)
+    return conversations.where(~is_long), portions
+
+
+def _examples(conversations: DataFrame, target_role: str, train_turn_end: bool) -> DataFrame:
+    """For each of a row's ``ends``, the text of its ``rendered`` turns up to there and the range that is trainable."""
+    examples = conversations.select("conv_id", "rendered", "last_end", F.explode("ends").alias("n_turns"))
+    examples = examples.select(
+        "conv_id",
+        F.col("n_turns").cast("long").alias("n_turns"),
+        (F.col("n_turns") == F.col("last_end")).alias("is_last"),
+        F.array_join(F.slice("rendered", 1, F.col("n_turns") - 1), "").alias("context"),
+        F.element_at("rendered", F.col("n_turns")).alias("target"),
+    )
+    header = _header(F.lit(target_role))
+    is_reply, n_context, n_target = F.col("target").startswith(header), F.length("context"), F.length("target")
+    untrained_end = len("\n" if train_turn_end else TURN_END)
+    return examples.select(
+        "conv_id",
+        "n_turns",
+        "is_last",
+        F.concat("context", "target").alias("text"),
+        (n_context + F.when(is_reply, F.length(header)).otherwise(n_target)).cast("long").alias("loss_start"),
+        (n_context + n_target - F.when(is_reply, untrained_end).otherwise(0)).cast("long").alias("loss_end"),
+    )

@@ -89,7 +89,10 @@ def chat_report(turns: DataFrame) -> DataFrame:
 
     The turns and ``formatted_chars`` are those of its last example, and the loss is that of all its examples in order.
     """
-    examples = expand_conversations(turns, keep_unanswered=True)
+    return expand_conversations(turns, keep_unanswered=True, per_conversation=_conversation_digests)
+
+
+def _conversation_digests(examples: DataFrame) -> DataFrame:
     whole = F.when(F.col("is_last"), F.col("text"))
     read_back = examples.select(
         "conv_id",
