@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 import xxhash
 
-from tests.llm.support import bag, documents, odd_rows, prose
+from tests.llm.support import bag, documents, odd_rows, plan_of, prose
 from tidemark.llm.queries import near_duplicate_report
 from tidemark.llm.simhash import drop_near_duplicates, near_duplicates
 
@@ -58,6 +58,15 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert bag(kept, "doc_id", "text") == Counter([rows[1], (7, second), (7, third), (8, None), (None, "alone")])
 
 
+def test_only_repeated_rows_are_shuffled_and_each_task_sends_one(spark):
+    rows = [(doc_id, prose(doc_id, 30)) for doc_id in range(20)]
+    kept = drop_near_duplicates(documents(spark, rows + 500 * rows[:1]))
+    ordinary, repeated = plan_of(kept).split("Window ", 1)
+    assert "LeftAnti" in ordinary and "Exchange hashpartitioning" not in ordinary
+    assert re.search(r"(?s)Exchange hashpartitioning.*WindowGroupLimit .*Partial.*LeftSemi", repeated)
+    assert bag(kept, "doc_id", "text") == Counter(rows)
+
+
 def test_empty_table(spark):
     assert drop_near_duplicates(documents(spark, [])).isEmpty()
 

@@ -11,8 +11,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.skew import spread_tiny_scan
-from tidemark.scratch import stage
+from tidemark.operators.skew import shuffle_tasks, spread_tiny_scan
+from tidemark.scratch import stage, stage_measuring
 from tidemark.sources.tables import table_path
 
 SCHEMAS = {
@@ -60,9 +60,18 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
     The keys are written out first. Spark then knows their true size, and moves no text while they are few.
     """
-    keys = stage(dropped.select("doc_id", "text_key").distinct())
+    return _by_keys(docs, dropped, "left_anti")
+
+
+def only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``without`` would drop."""
+    return _by_keys(docs, chosen, "left_semi")
+
+
+def _by_keys(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+    keys = stage(listed.select("doc_id", "text_key").distinct())
     same_row = docs["doc_id"].eqNullSafe(keys["doc_id"]) & (text_key(docs["text"]) == keys["text_key"])
-    return docs.join(keys, same_row, "left_anti")
+    return docs.join(keys, same_row, how)
 
 
 class Shards(NamedTuple):
@@ -73,9 +82,29 @@ class Shards(NamedTuple):
 def sharded(docs: DataFrame, shard_bytes: int) -> Shards:
     """Give every document a ``shard``, such that each shard holds about ``shard_bytes`` of text.
 
-    The choice is a hash of the row, so it survives retries and scatters the copies of a text.
+    The choice is a hash of the row, so it survives retries and scatters the copies of a text. A row that is repeated,
+    id and all, often enough to fill a shard is dealt to one shard after another.
     """
-    rows = texts(docs)
-    total = rows.agg(F.sum(F.octet_length("text").cast("long") + ROW_BYTES)).first()[0]
+    rows = texts(docs).withColumn("row_key", F.xxhash64("text", "doc_id"))
+    weight = F.sum(F.octet_length("text").cast("long") + ROW_BYTES)
+    is_crowded = (F.count("*") > 1) & (weight > shard_bytes)
+    weights = rows.groupBy("row_key").agg(weight.alias("weight"), is_crowded.alias("is_crowded"))
+    by_crowd = weights.groupBy(F.when(F.col("is_crowded"), F.col("row_key")).alias("row_key"))
+    totals, total = stage_measuring(by_crowd.agg(F.sum("weight").alias("weight")), F.sum("weight"))
     count = math.ceil((total or 1) / shard_bytes)
-    return Shards(rows.withColumn("shard", F.pmod(F.xxhash64("text", "doc_id"), F.lit(count))), count)
+
+    crowded, shard = totals.dropna(), F.pmod("row_key", F.lit(count))
+    if not crowded.isEmpty():
+        ordinary = rows.join(crowded, "row_key", "left_anti").withColumn("copy", F.lit(0))
+        rows = ordinary.unionByName(_numbered_copies(rows.join(crowded, "row_key", "left_semi")))
+        shard = (shard + F.col("copy")) % count
+    return Shards(rows.select("doc_id", "text", shard.alias("shard")), count)
+
+
+def _numbered_copies(rows: DataFrame) -> DataFrame:
+    """Number the equal rows from 0 as ``copy``. They are counted where they lie, and many tasks write them out again."""
+    n_tasks, last = shuffle_tasks(rows), F.col("count") - 1
+    counted = rows.groupBy(*rows.columns).count()
+    shares = counted.withColumn("first", F.explode(F.sequence(F.lit(0), F.least(last, F.lit(n_tasks - 1)))))
+    copies = F.explode(F.sequence("first", last, F.lit(n_tasks))).alias("copy")
+    return shares.repartition(n_tasks, "row_key", "first").select(*rows.columns, copies)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tidemark.llm.buffers import slices
-from tidemark.llm.corpus import keyed_texts, text_key, without
+from tidemark.llm.corpus import keyed_texts, only, text_key, without
 from tidemark.operators.components import connected_components, least_connected
 from tidemark.operators.skew import salted_join, shuffle_tasks
 from tidemark.scratch import stage, stage_measuring
@@ -64,12 +64,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2, ti
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
     """Keep exactly one row of each group of ``near_duplicates``, that with the smallest id, with all its columns."""
     groups = stage(near_duplicates(docs, shingle_words, radius))
-    kept = without(docs, groups.where(~F.col("is_first")))
-    if groups.where("is_first").groupBy("doc_id", "text_key").count().where("count > 1").isEmpty():
-        return kept
-    # No key tells repeated rows apart, so only here do the texts have to be shuffled.
+    later = groups.where(~F.col("is_first")).select("doc_id", "text_key")
+    repeated = stage(groups.where("is_first").groupBy("doc_id", "text_key").count().where("count > 1").drop("count"))
+    if repeated.isEmpty():
+        return without(docs, later)
+    # No key tells repeated rows apart, so their texts alone are shuffled. Each task sends one copy of each.
     copy = F.row_number().over(Window.partitionBy("doc_id", text_key("text")).orderBy(F.to_json(F.struct("*"))))
-    return kept.select(F.struct("*").alias("row"), copy.alias("copy")).where("copy = 1").select("row.*")
+    copies = only(docs, repeated).select(F.struct("*").alias("row"), copy.alias("copy"))
+    return without(docs, later.union(repeated)).union(copies.where("copy = 1").select("row.*"))
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
