@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.support import bag, documents, odd_rows, prose
-from tidemark.llm.packing import Cost, pack_documents, place
+from tidemark.llm.packing import Cost, assemble_sequences, pack_documents, place
 from tidemark.llm.queries import packing_report
 from tidemark.llm.tokens import default_vocabulary, load_encoder
 
@@ -93,8 +93,27 @@ def test_odd_rows_come_back_whole_in_any_input_order(spark, tokenizer):
     assert bag(pack_documents(reordered, capacity=64, shard_bytes=100_000)) == Counter(map(tuple, pieces))
 
 
+def test_sequences_hold_their_pieces_in_order_and_then_padding(spark):
+    rows = [(None, None), (1, ""), *((doc_id, prose(doc_id, doc_id)) for doc_id in range(30))]
+    pieces = pack_documents(documents(spark, rows), capacity=64)
+    expected = defaultdict(list)
+    for piece in sorted(pieces.collect(), key=lambda piece: piece.offset):
+        expected[piece.sequence_id].append(piece)
+
+    sequences = assemble_sequences(pieces, capacity=64, pad_id=70_000).collect()
+    assert len(sequences) == len(expected) and any(sequence.n_tokens < 64 for sequence in sequences)
+    for sequence in sequences:
+        own = expected[sequence.sequence_id]
+        ids = np.frombuffer(b"".join(piece.ids for piece in own), "<u4").tolist()
+        assert np.frombuffer(sequence.ids, "<u4").tolist() == ids + [70_000] * (64 - len(ids))
+        assert [*zip(sequence.doc_ids, sequence.lengths)] == [(piece.doc_id, piece.length) for piece in own]
+    with pytest.raises(Exception, match="more than 32 tokens"):
+        assemble_sequences(pieces, capacity=32).collect()
+
+
 def test_empty_table(spark):
-    assert not pack_documents(documents(spark, [])).collect()
+    pieces = pack_documents(documents(spark, []))
+    assert not pieces.collect() and not assemble_sequences(pieces).collect()
 
 
 def test_report_covers_every_token_once_with_little_padding(spark, realistic, tokenizer):

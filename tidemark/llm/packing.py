@@ -18,6 +18,7 @@ from tidemark.llm.corpus import sharded
 from tidemark.llm.tokens import Encoder, default_vocabulary, load_encoder
 
 PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
+ID_BYTES = 4
 
 
 class Cost(NamedTuple):
@@ -70,6 +71,26 @@ def pack_documents(
     return pieces.withColumn("cost", cost.of(F.col("length")))
 
 
+def assemble_sequences(pieces: DataFrame, capacity: int = 1024, pad_id: int = 0) -> DataFrame:
+    """One row per sequence of the pieces that ``pack_documents`` gave for this ``capacity``, as a trainer reads it.
+
+    ``ids`` holds its ``n_tokens`` and then ``pad_id`` up to the capacity. ``doc_ids`` and ``lengths`` list its pieces
+    in order, which gives the bounds of attention. No pieces give no sequences; one that is too long is an error.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
+    sequences = pieces.groupBy("sequence_id").agg(in_order.alias("pieces"), F.sum("length").alias("n_tokens"))
+    joined = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
+    padded = F.rpad(joined, ID_BYTES * capacity, F.lit(pad_id.to_bytes(ID_BYTES, "little")))
+    too_long = F.raise_error(f"A sequence has more than {capacity} tokens")
+    return sequences.select(
+        "sequence_id",
+        "n_tokens",
+        F.when(F.col("n_tokens") <= capacity, padded).otherwise(too_long).alias("ids"),
+        F.col("pieces.doc_id").alias("doc_ids"),
+        F.col("pieces.length").alias("lengths"),
+    )
+
+
 def place(doc_tokens: list[int], capacity: int, cost: Cost) -> Iterator[Piece]:
     """Fill the fewest sequences that can hold the documents.
 
