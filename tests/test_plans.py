@@ -9,7 +9,11 @@ from pyspark.sql import functions as F
 from tests.support import assert_same, at, plan_of
 from tidemark.analytics.counts import site_rolling_geomean
 from tidemark.analytics.episodes import fail_recovery_times
+from tidemark.audits.loads import load_lineage_audit
+from tidemark.audits.tables import repeated_samples
 from tidemark.jobs.star import fact_water_samples, store_fact
+from tidemark.models.risk import bacteria_risk_model, bloom_risk_model
+from tidemark.models.temperature import water_temp_model
 from tidemark.names import RESULTS
 from tidemark.operators.history import merge_snapshots
 from tidemark.operators.running import SLICE_MICROS, over_all_earlier_rows, over_earlier_rows, up_to_each_time
@@ -84,6 +88,25 @@ def test_a_busy_site_does_not_make_reports_reread_the_results(spark, realistic,
     assert "_slice" in executed[-1] and len(re.findall(r"Location: .*raw_results", "".join(executed))) == 1
 
 
+@pytest.mark.parametrize(
+    "query, n_scans",
+    [
+        (load_lineage_audit, 2),
+        (repeated_samples, 2),
+        (water_temp_model, 3),
+        # Once the training years, then a probe of the later years and their scoring.
+        (bloom_risk_model, 3),
+        (bacteria_risk_model, 3),
+    ],
+)
+def test_counts_that_a_query_has_already_take_the_place_of_a_probe(
+    spark, realistic, configure, executed, query, n_scans
+):
+    configure({HOT_ROWS_SETTING: "1"})
+    query(spark, realistic).toArrow()
+    assert "_salt" in executed[-1] and len(re.findall(r"Location: .*raw_results", "".join(executed))) == n_scans
+
+
 def test_copies_of_a_response_are_dropped_without_shuffling_its_body(spark, realistic, configure):
     configure({"spark.sql.files.maxPartitionBytes": "16k"})
     plan = plan_of(result_records(read_table(spark, realistic, "result_responses")))
@@ -155,6 +178,14 @@ def test_a_join_to_an_aggregate_is_split_by_probing_its_input(skewed):
     assert largest_share(salted) < 0.1 < 0.3 < largest_share(skewed.join(sizes, "key"))
 
 
+def test_a_join_to_the_sizes_of_its_keys_is_split_by_these(skewed):
+    sizes = skewed.groupBy("key").count()
+    salted = salted_join(skewed, sizes, ["key"], spread_by=["id"], size="count")
+    assert hot_keys(sizes, "key", size="count") == [0]
+    assert_same(salted, skewed.join(sizes, "key").select(salted.columns))
+    assert largest_share(salted) < 0.1
+
+
 @pytest.mark.parametrize("scan", [over_earlier_rows, up_to_each_time])
 def test_running_totals_spread_the_hot_key(skewed, scan):
     plain, sliced = (scan(skewed, "key", "micros", {"amount": F.sum}, hot) for hot in ([], [0]))

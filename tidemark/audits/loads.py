@@ -76,7 +76,8 @@ def load_lineage(results: DataFrame) -> DataFrame:
     running = loads.withColumns({"mark_before": F.col("last_taken_at"), "rows_before": F.col("n_rows")})
     # Staged, the marks have a known size, so Spark can decide to broadcast them before it shuffles the samples.
     marks = stage(over_all_earlier_rows(running, "_load_id", {"mark_before": F.max, "rows_before": F.sum}))
-    behind = salted_join(results, marks, ["_load_id"], ["_row_id"], "inner", F.col("taken_at") < F.col("mark_before"))
+    is_behind = F.col("taken_at") < F.col("mark_before")
+    behind = salted_join(results, marks, ["_load_id"], ["_row_id"], "inner", is_behind, size="n_rows")
     return marks.join(behind.groupBy("_load_id").count(), "_load_id", "left").selectExpr(
         *loads.columns,
         "mark_before",

@@ -43,7 +43,7 @@ def find_repeated_samples(results: DataFrame) -> DataFrame:
     )
     # Distinct counts are costly, so only the few repeated samples get them.
     return (
-        salted_join(results, stage(repeated), SAMPLE_KEY, spread_by=["_row_id"], how="inner")
+        salted_join(results, stage(repeated), SAMPLE_KEY, spread_by=["_row_id"], how="inner", size="n_rows")
         .groupBy(*repeated.columns)
         .agg(
             F.count_distinct("_load_id").alias("n_loads"),

@@ -17,7 +17,7 @@ from tidemark.functions.codes import WATER_TYPE
 from tidemark.functions.numbers import temperature_band
 from tidemark.operators.relational import constant_table, one_row_each
 from tidemark.operators.skew import salted_join
-from tidemark.operators.tallies import count_pairs
+from tidemark.operators.tallies import count_where
 from tidemark.plans.fact import in_years
 from tidemark.plans.source import open_source
 from tidemark.scratch import checkpoint, stage
@@ -63,16 +63,15 @@ class RiskModel:
 
 
 def fit_risk_model(samples: DataFrame, label: str, dimension: DataFrame) -> RiskModel:
-    """Learn the boolean column ``label`` in two passes over fact rows. Sites without a profile have unknown traits."""
-    visits, counts = _with_band(samples), {"n": "true", "events": label}
-    traits = dimension.groupBy("id").agg(*(F.max(trait).alias(trait) for trait in _TRAITS))
-    intercept, weights = _fit_conditions(count_pairs(visits, traits, _TRAITS, _VISIT, counts, how="left"))
-
-    records = visits.groupBy("id").agg(
-        F.count("*").alias("n"),
-        F.count_if(label).alias("events"),
-        F.avg(F.exp(intercept + _weighted(_VISIT_FEATURES, weights))).alias("mean_odds"),
-    )
+    """Learn the boolean column ``label`` in one pass over fact rows. Sites without a profile have unknown traits."""
+    # However often a site is sampled, it has one row per week and band here.
+    visits = stage(count_where(_with_band(samples), ["id", *_VISIT], {"n": "true", "events": label}))
+    totals = [F.sum(name).alias(name) for name in ("n", "events")]
+    traits = stage(dimension.groupBy("id").agg(*(F.max(trait).alias(trait) for trait in _TRAITS)))
+    intercept, weights = _fit_conditions(visits.join(traits, "id", "left").groupBy(*_TRAITS, *_VISIT).agg(*totals))
+
+    odds = F.exp(intercept + _weighted(_VISIT_FEATURES, weights))
+    records = visits.groupBy("id").agg((F.sum(F.col("n") * odds) / F.sum("n")).alias("mean_odds"), *totals)
     trait_effect = _weighted(_TRAIT_FEATURES, weights)
     expected = _probability(F.log("mean_odds") + trait_effect)
     blended = (F.col("events") + PRIOR_SAMPLES * expected) / (F.col("n") + PRIOR_SAMPLES)

@@ -33,9 +33,12 @@ class TemperatureModel:
     periods: DataFrame
     sites: DataFrame
 
-    def predict(self, samples: DataFrame, output: str) -> DataFrame:
-        """Add the predicted temperature as ``output``. It is never null and always plausible."""
-        placed = salted_join(samples, self.sites, ["id"], spread_by=["_row_id"])
+    def predict(self, samples: DataFrame, output: str, as_fitted: bool = False) -> DataFrame:
+        """Add the predicted temperature as ``output``. It is never null and always plausible.
+
+        ``as_fitted`` says that these are the rows that the model was fitted on, whose busy sites it knows already.
+        """
+        placed = salted_join(samples, self.sites, ["id"], spread_by=["_row_id"], size="_n_rows" if as_fitted else None)
         estimate = F.col("seasonal") + F.coalesce("local_effect", F.lit(0.0))
         clamped = F.least(F.greatest(estimate, F.lit(COLDEST_WATER)), F.lit(WARMEST_WATER))
         return _with_seasonal(placed, self.mean, self.periods).select(*samples.columns, clamped.alias(output))
@@ -52,10 +55,11 @@ def fit_temperature_model(readings: DataFrame, celsius: str, dimension: DataFram
         "week_effect", _shrunk_mean(F.sum(total - n * mean).over(same_week), F.sum(n).over(same_week))
     ).select(*_PERIOD, "week_effect", _shrunk_mean(total - n * (F.col("week_effect") + mean), n).alias("year_effect"))
 
+    residual = F.col(celsius) - F.col("seasonal")
     residuals = (
         _with_seasonal(readings, mean, periods)
         .groupBy("id")
-        .agg(F.sum(F.col(celsius) - F.col("seasonal")).alias("total"), F.count(celsius).alias("n"))
+        .agg(F.sum(residual).alias("total"), F.count(celsius).alias("n"), F.count("*").alias("_n_rows"))
     )
     areas = dimension.groupBy("id").agg(F.expr("max(struct(nuts2_name, water_type_id)) AS area"))
     sites = checkpoint(residuals.join(areas, "id", "full").fillna({"total": 0.0, "n": 0}))
@@ -64,7 +68,7 @@ def fit_temperature_model(readings: DataFrame, celsius: str, dimension: DataFram
     area_effects = sampled.groupBy("area").agg(_shrunk_mean(F.sum(total / n), F.count("*")).alias("effect"))
     area_effect = F.coalesce("effect", F.lit(0.0))
     local_effects = sites.join(F.broadcast(area_effects), "area", "left").select(
-        "id", (area_effect + _shrunk_mean(total - n * area_effect, n)).alias("local_effect")
+        "id", "_n_rows", (area_effect + _shrunk_mean(total - n * area_effect, n)).alias("local_effect")
     )
     return TemperatureModel(mean, periods, stage(local_effects))
 
@@ -92,7 +96,7 @@ def fill_temperatures(fact: DataFrame, dimension: DataFrame) -> DataFrame:
     )
     training = samples.withColumn("known_temp", F.expr("if(role = 'train', measured_temp, NULL)"))
     model = fit_temperature_model(training, "known_temp", dimension)
-    return model.predict(samples, "predicted_temp").selectExpr(
+    return model.predict(samples, "predicted_temp", as_fitted=True).selectExpr(
         "_row_id", "role", "measured_temp", "predicted_temp", "coalesce(measured_temp, predicted_temp) AS filled_temp"
     )
 

@@ -28,16 +28,18 @@ def spread_tiny_scan(scan: DataFrame, *by: Column | str) -> DataFrame:
     return scan.repartition(tasks, *by)
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
+def hot_keys(rows: DataFrame, key: str, size: str | None = None) -> list:
     """The keys that would hold up a shuffle, because each has more rows than an average task gets.
 
     The list only decides how work is spread, never the result, so the sizes may be estimates. They come
     from a probe of one column; exact counts would need nearly as large a shuffle as the one to be spread.
+    Where ``rows`` are such counts already, ``size`` names their column.
     """
     configured = rows.sparkSession.conf.get(HOT_ROWS_SETTING, None)
     least_rows = int(configured or MIN_HOT_ROWS)
-    fraction = PROBES_PER_HOT_KEY / max(least_rows, PROBES_PER_HOT_KEY)
-    sizes = rows.select(key).sample(fraction, seed=0).rollup(key).count()
+    fraction = 1.0 if size else PROBES_PER_HOT_KEY / max(least_rows, PROBES_PER_HOT_KEY)
+    probed = rows.select(key, (F.col(size) if size else F.lit(1)).alias("count")).sample(fraction, seed=0)
+    sizes = probed.rollup(key).agg(F.sum("count").alias("count"))
     heavy = sizes.where(F.col("count") > least_rows * fraction).orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1)
     # The roll-up's grand total is the largest count.
     average_task = 0 if configured or not heavy else heavy[0]["count"] / shuffle_tasks(rows)
@@ -64,15 +66,19 @@ def salted_join(
     how: str = "left",
     condition: Column | None = None,
     probe: DataFrame | None = None,
+    size: str | None = None,
 ) -> DataFrame:
     """Inner or left join on ``keys`` and an optional further ``condition``, with the hot keys of ``rows`` split up.
 
     Rows of a hot key are dealt out by a hash of ``spread_by``, which a retried task repeats exactly, and
     only that key's lookup rows are copied to match. Spark remains free to broadcast a small lookup. Where ``rows``
-    are costly to compute, the hot keys can be looked for in a cheaper ``probe`` that has the same ones.
+    are costly to compute, the hot keys can be looked for in a cheaper ``probe`` that has the same ones. Where
+    the lookup says how many rows each key has, ``size`` names that column, and ``rows`` are read only for the join.
     """
     fingerprint = F.xxhash64(*keys)
-    if hot := hot_keys((rows if probe is None else probe).select(fingerprint.alias("key")), "key"):
+    if probe is None:
+        probe = lookup if size else rows
+    if hot := hot_keys(probe.withColumn("_key", fingerprint), "_key", size):
         n_salts = F.when(fingerprint.isin(hot), max(MIN_SALTS, shuffle_tasks(rows))).otherwise(1).cast("long")
         rows = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), n_salts))
         lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
