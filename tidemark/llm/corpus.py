@@ -102,7 +102,7 @@ def sharded(docs: DataFrame, shard_bytes: int) -> Shards:
 
 
 def _numbered_copies(rows: DataFrame) -> DataFrame:
-    """Number the equal rows from 0 as ``copy``. They are counted where they lie, and many tasks write them out again."""
+    """Number the equal rows from 0 as ``copy``. They are counted where they lie, and remade by many tasks."""
     n_tasks, last = shuffle_tasks(rows), F.col("count") - 1
     counted = rows.groupBy(*rows.columns).count()
     shares = counted.withColumn("first", F.explode(F.sequence(F.lit(0), F.least(last, F.lit(n_tasks - 1)))))
