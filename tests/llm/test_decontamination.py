@@ -1,3 +1,4 @@
+import math
 import random
 from collections import Counter
 
@@ -24,6 +25,30 @@ def brute_force(docs: list[tuple], items: list[tuple]) -> set[tuple]:
     return {(doc_id, item_id) for doc_id, own in held for item_id, its in wanted if len(own & its) >= 0.8 * len(its)}
 
 
+def weighted_brute_force(docs: list[tuple], items: list[tuple]) -> dict[tuple, float]:
+    """Scores every passage of every document, for texts of plain words."""
+    counts, leaks = Counter(shingle for _, text in items for shingle in shingles(text)), {}
+    held = [(doc_id, text.split(), shingles(text)) for doc_id, text in docs]
+    for item_id, text in items:
+        weights = {shingle: 1 / (1 + math.log(counts[shingle])) for shingle in shingles(text)}
+        size = len(text.split()) + 2 * math.ceil(len(text.split()) / 5)
+        for doc_id, words, own in held:
+            if sum(weights.get(shingle, 0) for shingle in own) > sum(weights.values()) / 2:
+                in_order = [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
+                passages = (set(in_order[at : at + size - 4]) for at in range(len(in_order)))
+                best = max(sum(weights.get(shingle, 0) for shingle in passage) for passage in passages)
+                leaks[doc_id, item_id] = round(best / sum(weights.values()), 6)
+    return {pair: similarity for pair, similarity in leaks.items() if similarity >= 0.8}
+
+
+def assert_equals_weighted_brute_force(spark, copies: list[str], items: list[tuple], at_least: int) -> None:
+    docs = [(n, f"{prose(500 + n, n % 3 * 20)} {copy} {prose(900 + n, n % 2 * 30)}") for n, copy in enumerate(copies)]
+    expected = weighted_brute_force(docs, items)
+    leaks = find_leaks(documents(spark, docs), table(spark, "benchmark", items)).collect()
+    assert len(leaks) == len(expected) >= at_least
+    assert {(row.doc_id, row.item_id): row.similarity for row in leaks} == pytest.approx(expected, abs=2e-6)
+
+
 @pytest.mark.parametrize("sizes", [[1, 2, 7, 255], [3, 256, 700]])
 def test_window_fingerprints_are_majorities(sizes):
     hashes = np.random.default_rng(1).integers(0, 2**64, 600, np.uint64) | np.uint64(0xFF00)
@@ -79,6 +104,32 @@ def test_instructions_that_many_items_share_are_no_leak(spark):
     assert bag(kept, "doc_id", "text") == Counter([(1, instructions), (1, instructions), (2, None)])
 
 
+@pytest.mark.parametrize("n_shared", [20, 25, 60])
+def test_questions_quoted_without_their_shared_instruction_are_found(spark, n_shared):
+    questions = [prose(seed, 20 + seed) for seed in range(1, 61)]
+    items = [(item_id, f"{prose(0, n_shared)} {question}") for item_id, question in enumerate(questions)]
+    assert_equals_weighted_brute_force(spark, questions, items, at_least=10)
+
+
+def test_copies_with_clauses_put_in_or_parts_moved_are_found(spark):
+    # The items and their altered copies are made up for the test.
+    items, copies = [(item_id, prose(item_id, 24 + 3 * item_id)) for item_id in range(40)], []
+    items.append((40, " ".join([prose(40, 12)] * 3 + [prose(41, 20)])))
+    for item_id, text in items:
+        words = text.split()
+        half, third, clause = len(words) // 2, len(words) // 3, prose(100 + item_id, len(words) // 6)
+        variants = [
+            [*words[:half], clause, *words[half:]],
+            [*words[:half], clause, clause, *words[half:]],
+            [*words[:third], clause, *words[third:-third], clause, *words[-third:]],
+            [*words[half:], clause, *words[:half]],
+            [*words[:half], *words[:half], *words[:half]],
+            [*words[:half], prose(200 + item_id, len(words)), *words[half:]],
+        ]
+        copies += map(" ".join, variants)
+    assert_equals_weighted_brute_force(spark, copies, items, at_least=140)
+
+
 def test_empty_tables(spark):
     assert drop_leaks(documents(spark, [(1, "text")]), table(spark, "benchmark", [])).count() == 1
     assert drop_leaks(documents(spark, []), table(spark, "benchmark", [(1, prose(1, 20))])).isEmpty()

@@ -3,9 +3,11 @@
 Every window of words in every document gets a SimHash. A multi-index of the items' fingerprints yields all windows
 within the radius, and the exact weighted overlap of shingles decides on these candidates.
 
-An item's windows are as long as the shortest excerpt that could reach the similarity, and the item is indexed at
-every offset, so such an excerpt is always a candidate. Lengths are rounded down to steps of a quarter: a corpus is
-then scanned once for each step, and not once for each length in the benchmark.
+An item's windows are as long as the shortest excerpt that holds enough of its weight. Lengths are rounded down to steps
+of a quarter: a corpus is then scanned once for each step, and not once for each length in the benchmark.
+
+Edits can move every window beyond the radius. So an item also has *anchors*: its heaviest shingles, so many that the
+others cannot reach the similarity. Every leak holds one of them untouched, and each place that does is a candidate too.
 """
 
 import math
@@ -21,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.buffers import find_words, ranges, run_bounds, slices
+from tidemark.llm.buffers import bounds_of, find_words, ranges, run_bounds, slices
 from tidemark.llm.corpus import keyed_texts, or_empty, without
 from tidemark.llm.hamming import HammingIndex, window_fingerprints
 from tidemark.scratch import stage, stage_measuring
@@ -29,6 +31,8 @@ from tidemark.scratch import stage, stage_measuring
 LEAKS = "doc_id bigint, text_key bigint, item_id bigint, similarity double"
 WINDOWS_PER_STEP = 1 << 14
 WORDS_PER_CHECK = 1 << 18
+ANCHOR_SLOTS = 1 << 20
+DECIMALS = 6
 
 
 class Matching(NamedTuple):
@@ -38,9 +42,12 @@ class Matching(NamedTuple):
     min_similarity: float = 0.8
     radius: int = 7
 
-    def window(self, item_words: int) -> int:
-        overhang = self.shingle_words - 1
-        excerpt, size = math.ceil(self.min_similarity * (item_words - overhang) - 1e-9) + overhang, self.shingle_words
+    def window(self, shares: np.ndarray) -> int:
+        """The window size for an item whose shingles, in the order of its text, have these shares of its weight."""
+        totals = np.concatenate([[0], np.cumsum(shares)])
+        ends = np.searchsorted(totals, totals + self.min_similarity - 1e-9)
+        n_shingles = (ends - np.arange(len(ends))).min(where=ends < len(totals), initial=len(shares))
+        excerpt, size = n_shingles + self.shingle_words - 1, self.shingle_words
         while (larger := max(size + 1, size * 5 // 4)) <= excerpt:
             size = larger
         return size
@@ -56,6 +63,9 @@ def find_leaks(
     1 / (1 + ln n), so common instructions count for little. Items shorter than a shingle, and null or empty texts,
     match nothing. Repeated rows give one result.
 
+    A passage is as long as the item, plus a margin of 1 - ``min_similarity`` of that on both sides for words that were
+    put into the copy. The best passage of a document counts, and none that reaches ``min_similarity`` is missed.
+
     The benchmark is indexed in blocks of about ``block_words``, which bounds what is sent to the executors. Each
     block takes one pass over the documents, and no text is shuffled.
 
@@ -107,11 +117,26 @@ def _hash_items(shingle_words: int, batches: Iterator[pa.RecordBatch]) -> Iterat
 
 
 class _Windows(NamedTuple):
-    """The indexed windows of one size: the item that each is from, and where in it each starts."""
+    """The indexed windows of one size, and the item that each is from."""
 
     index: HammingIndex
     items: np.ndarray
-    offsets: np.ndarray
+
+
+class _Anchors:
+    """Finds shingles by their exact hash. A table of their low bits turns most others away at one look."""
+
+    def __init__(self, shingles: np.ndarray, items: np.ndarray):
+        order = np.argsort(shingles)
+        self._shingles, self._items = shingles[order], items[order]
+        self._occupied = np.zeros(ANCHOR_SLOTS, bool)
+        self._occupied[shingles & (ANCHOR_SLOTS - 1)] = True
+
+    def search(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The position of every anchor among the shingles, and its item; once for each item that has it."""
+        at = np.flatnonzero(self._occupied.take(shingles & (ANCHOR_SLOTS - 1)))
+        firsts, ends = (np.searchsorted(self._shingles, shingles[at], side) for side in ("left", "right"))
+        return np.repeat(at, ends - firsts), self._items[ranges(firsts, ends - firsts)]
 
 
 class _Scanner:
@@ -119,7 +144,9 @@ class _Scanner:
 
     def __init__(self, items: pa.Table, shingle_counts: dict[int, int], matching: Matching):
         self._matching, self._item_ids = matching, items["item_id"].combine_chunks()
-        self._lengths = pc.list_value_length(items["words"]).to_numpy()
+        lengths = pc.list_value_length(items["words"]).to_numpy()
+        margins = np.ceil((1 - matching.min_similarity) * lengths).astype(np.int64)
+        self._passage_shingles = lengths + 2 * margins - matching.shingle_words + 1
 
         lists = items["shingles"].combine_chunks()
         owners, shingles = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
@@ -128,55 +155,76 @@ class _Scanner:
         # A shingle's hash plus its item's number names the pair, and gives its share of that item's weight.
         self._pairs, self._shares = (shingles + owners)[order], (weights / np.bincount(owners, weights)[owners])[order]
 
-        prints = defaultdict(dict)
+        prints, is_anchor = defaultdict(dict), np.zeros(len(order), bool)
         for number, words in enumerate(items["words"]):
-            size = matching.window(len(words))
-            prints[size][number] = next(window_fingerprints(words.values.to_numpy().view(np.uint64), [size]))
+            hashes = words.values.to_numpy().view(np.uint64)
+            pairs = np.searchsorted(self._pairs, _shingles(hashes, matching.shingle_words) + number)
+            is_anchor[self._choose_anchors(np.unique(pairs))] = True
+            size = matching.window(self._shares[pairs])
+            # Windows without an anchor are left out, or a shared instruction would make a candidate of every item.
+            so_far, n_shingles = bounds_of(is_anchor[pairs]), size - matching.shingle_words + 1
+            prints[size][number] = next(window_fingerprints(hashes, [size]))[so_far[n_shingles:] > so_far[:-n_shingles]]
+        self._anchors = _Anchors(shingles[order][is_anchor], owners[order][is_anchor])
         self._windows = {}
         for size, by_item in prints.items():
-            counts = np.array([len(some) for some in by_item.values()])
             index = HammingIndex(np.concatenate([*by_item.values()]), matching.radius)
-            self._windows[size] = _Windows(index, np.repeat([*by_item], counts), ranges(0, counts))
+            self._windows[size] = _Windows(index, np.repeat([*by_item], [len(some) for some in by_item.values()]))
 
     def scan(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 1 << 19):
             words = find_words(batch["text"])
             hashes = words.hashes()
             shingles = _shingles(hashes, self._matching.shingle_words)
-            for rows, items, starts in self._candidates(hashes, words.bounds):
-                scores = self._similarities(shingles, items, starts, words.bounds[rows], words.bounds[rows + 1])
+            for rows, items, firsts, ends in self._candidates(hashes, shingles, words.bounds):
+                scores = self._similarities(shingles, items, firsts, ends)
                 if len(leaks := np.flatnonzero(scores >= self._matching.min_similarity)):
                     found = batch.select(["doc_id", "text_key"]).take(rows[leaks])
                     found = found.append_column("item_id", self._item_ids.take(items[leaks]))
                     yield found.append_column("similarity", pa.array(scores[leaks]))
 
-    def _candidates(self, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
-        """Some candidates at a time: their rows, their items, and the words at which these would start."""
+    def _choose_anchors(self, pairs: np.ndarray) -> np.ndarray:
+        """All of an item's pairs but the lightest, which together stay below the similarity even when rounded."""
+        pairs = pairs[np.argsort(self._shares[pairs], kind="stable")]
+        return pairs[np.cumsum(self._shares[pairs]) >= self._matching.min_similarity - 10**-DECIMALS]
+
+    def _candidates(self, hashes: np.ndarray, shingles: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
+        """Some stretches of shingles at a time: their rows, the items they may hold, their starts and their ends."""
         sizes = [*self._windows]
         for first in range(0, len(hashes) if sizes else 0, WINDOWS_PER_STEP):
             some, found = hashes[first : first + WINDOWS_PER_STEP + max(sizes) - 1], []
+            hits = [(self._matching.shingle_words, *self._anchors.search(shingles[first : first + WINDOWS_PER_STEP]))]
             for size, prints in zip(sizes, window_fingerprints(some, sizes)):
-                index, items, offsets = self._windows[size]
+                index, items = self._windows[size]
                 window, entry = index.search(prints[:WINDOWS_PER_STEP])
-                row = np.searchsorted(bounds, first + window, "right") - 1
-                within_row = first + window + size <= bounds[row + 1]
-                found.append(np.stack([row, items[entry], first + window - offsets[entry]])[:, within_row])
-            found = np.concatenate(found, axis=1)
-            found = found[:, np.lexsort(found)]
-            found = found[:, np.diff(found, prepend=-1).any(axis=0)]
-            for start, end in pairwise(run_bounds(np.cumsum(self._lengths[found[1]]) // WORDS_PER_CHECK)):
+                hits.append((size, window, items[entry]))
+            for size, at, items in hits:
+                row = np.searchsorted(bounds, first + at, "right") - 1
+                found.append(np.stack([row, first + at, items])[:, first + at + size <= bounds[row + 1]])
+            found = self._stretches(np.concatenate(found, axis=1), bounds)
+            for start, end in pairwise(run_bounds(np.cumsum(found[3] - found[2]) // WORDS_PER_CHECK)):
                 yield found[:, start:end]
 
+    def _stretches(self, hits: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Widen each hit to all the passages of its row that hold it, and merge those of an item that overlap."""
+        rows, at, items = hits[:, np.lexsort(hits)]
+        firsts = np.maximum(bounds[rows], at - self._passage_shingles[items] + 1)
+        ends = np.minimum(bounds[rows + 1] - self._matching.shingle_words + 1, at + self._passage_shingles[items])
+        apart = np.ones(len(at) + 1, bool)
+        apart[1:-1] = (firsts[1:] >= ends[:-1]) | (items[1:] != items[:-1])
+        return np.stack([rows[apart[:-1]], items[apart[:-1]], firsts[apart[:-1]], ends[apart[1:]]])
+
     def _similarities(
-        self, shingles: np.ndarray, items: np.ndarray, starts: np.ndarray, row_starts: np.ndarray, row_ends: np.ndarray
+        self, shingles: np.ndarray, items: np.ndarray, firsts: np.ndarray, ends: np.ndarray
     ) -> np.ndarray:
-        """Each passage has a margin on both sides, for words that were put into the copy."""
-        margins = np.ceil((1 - self._matching.min_similarity) * self._lengths[items]).astype(np.int64)
-        firsts = np.maximum(row_starts, starts - margins)
-        ends = np.minimum(row_ends, starts + self._lengths[items] + margins) - self._matching.shingle_words + 1
-        passage = np.repeat(np.arange(len(items)), ends - firsts)
-        pairs = shingles[ranges(firsts, ends - firsts)] + items[passage]
-        at = np.searchsorted(self._pairs, pairs) % len(self._pairs)
-        distinct_hits = np.unique((passage * len(self._pairs) + at)[self._pairs[at] == pairs])
-        passage, at = np.divmod(distinct_hits, len(self._pairs))
-        return np.bincount(passage, self._shares[at], len(items)).round(6)
+        """The similarity of the best passage in each stretch."""
+        bounds, stretch = bounds_of(ends - firsts), np.repeat(np.arange(len(items)), ends - firsts)
+        pairs = shingles[ranges(firsts, ends - firsts)] + items[stretch]
+        pair = np.searchsorted(self._pairs, pairs) % len(self._pairs)
+        at = np.flatnonzero(self._pairs[pair] == pairs)
+        at = at[np.argsort(pair[at], kind="stable")]
+        pair, stretch = pair[at], stretch[at]
+        # A shingle counts for the passages that start near enough before it, but after its previous occurrence.
+        since = np.maximum(bounds[stretch], at - self._passage_shingles[items[stretch]] + 1)
+        since[1:] = np.maximum(since[1:], np.where(pair[1:] == pair[:-1], at[:-1] + 1, 0))
+        gains, losses = (np.bincount(edge, self._shares[pair], bounds[-1] + 1) for edge in (since, at + 1))
+        return np.maximum.reduceat(np.cumsum(gains - losses), bounds[:-1]).round(DECIMALS)
