@@ -46,6 +46,18 @@ def test_side_evidence_decides_only_where_the_text_does_not(spark, model):
     assert [page_id for page_id in range(1, 8) if not found[page_id].kept] == [6, 7]
 
 
+def test_rare_languages_beyond_one_block_are_learnt_and_kept(spark):
+    # 140 languages made up for the test. The first twelve are the rarest.
+    texts = {f"l{number:03d}": prose(number, 80) for number in range(140)}
+    rows = [(doc_id, texts[lang], lang) for doc_id, lang in enumerate([*texts, *[*texts][12:]])]
+    docs = documents(spark, [*rows, (-1, None), (-2, "123")]).coalesce(2)
+    model = train_language_model(docs)
+    assert model.languages == [*texts]
+    found = identify_languages(document_evidence(docs), ["doc_id"], model)
+    expected = [(doc_id, lang, True) for doc_id, _, lang in rows] + [(-1, "und", False), (-2, "und", False)]
+    assert bag(found, "doc_id", "language", "kept") == Counter(expected)
+
+
 def test_host_priors_are_smoothed_through_the_domain(spark, model, every_busy_key_is_hot):
     pages = [(page_id, "http://de.example.org/", GERMAN) for page_id in range(100, 160)]
     pages += [(page_id, "http://fr.example.com/", FRENCH) for page_id in range(200, 230)]

@@ -16,7 +16,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
 
 from tidemark.llm.buffers import bounds_of, flatten, slices
 from tidemark.llm.corpus import let, or_empty, text_key, without
@@ -26,6 +25,8 @@ from tidemark.scratch import stage
 UNDETERMINED = "und"
 GRAM_BYTES = 4
 FEATURE_BITS = 17
+# A task holds the 4-gram tables of so many languages at a time.
+LANGUAGES_PER_BLOCK = 128
 # The share of a language's 4-grams that are expected to be new to the model.
 NOVELTY = 0.05
 
@@ -62,25 +63,33 @@ class Fusion(NamedTuple):
     min_confidence: float = 0.65
 
 
-def train_language_model(docs: DataFrame, rows_per_language: int = 5_000, max_languages: int = 128) -> LanguageModel:
+def train_language_model(docs: DataFrame, rows_per_language: int = 5_000) -> LanguageModel:
     """Fit the text likelihoods on the documents that have a ``lang``.
 
-    The commonest ``max_languages`` are learnt, each from a sample of about ``rows_per_language`` documents, or from
-    all if it has fewer. Without labelled rows the model knows no language.
+    Every language is learnt, each from a sample of about ``rows_per_language`` documents, or from all if it has
+    fewer. Training and scoring take one pass for each block of languages. Without labelled rows the model knows none.
     """
     labelled = docs.where(F.col("lang") != UNDETERMINED)
-    sizes = dict(labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(max_languages))
+    sizes = dict(labelled.groupBy("lang").count().collect())
     languages = sorted(sizes)
+    log_ratios = np.zeros((len(languages), 1 << FEATURE_BITS), np.float32)
+    for first in range(0, len(languages), LANGUAGES_PER_BLOCK):
+        block = slice(first, first + LANGUAGES_PER_BLOCK)
+        log_ratios[block] = _train_block(labelled, languages[block], sizes, rows_per_language)
+    return LanguageModel(languages, log_ratios)
+
+
+def _train_block(docs: DataFrame, languages: list[str], sizes: dict[str, int], rows_per_language: int) -> np.ndarray:
     counts = np.zeros((len(languages), 1 << FEATURE_BITS), np.float32)
-    if languages:
-        number = F.array_position(F.lit(languages), F.col("lang")).cast("int") - 1
-        draw = F.pmod(F.xxhash64("doc_id", "text"), F.get(F.lit([sizes[name] for name in languages]), number))
-        sample = labelled.where(draw < rows_per_language).select(number.alias("lang"), or_empty("text").alias("text"))
-        cells = sample.mapInArrow(partial(_count_grams, counts.size), "cell bigint, n bigint").groupBy("cell").sum("n")
-        cell, n = (column.to_numpy() for column in cells.toArrow().columns)
-        counts.flat[cell] = n
+    number = F.array_position(F.lit(languages), F.col("lang")).cast("int") - 1
+    draw = F.pmod(F.xxhash64("doc_id", "text"), F.get(F.lit([sizes[name] for name in languages]), number))
+    drawn = docs.where((number >= 0) & (draw < rows_per_language))
+    sample = drawn.select(number.alias("lang"), or_empty("text").alias("text"))
+    cells = sample.mapInArrow(partial(_count_grams, counts.size), "cell bigint, n bigint").groupBy("cell").sum("n")
+    cell, n = (column.to_numpy() for column in cells.toArrow().columns)
+    counts.flat[cell] = n
     relative = counts / np.maximum(counts.mean(axis=1, keepdims=True), 1e-9)
-    return LanguageModel(languages, np.log((1 - NOVELTY) * relative + NOVELTY))
+    return np.log((1 - NOVELTY) * relative + NOVELTY)
 
 
 def document_evidence(docs: DataFrame) -> DataFrame:
@@ -127,8 +136,7 @@ def identify_languages(
     """
     classes = [*model.languages, UNDETERMINED]
     rows = evidence.select(F.struct(*keys).alias("keys"), "declared", or_empty("host").alias("host"), "text")
-    schema = rows.drop("text").schema.add("log_likelihoods", ArrayType(DoubleType())).toNullable()
-    scored = rows.withColumn("text", or_empty("text")).mapInArrow(partial(_score_texts, model.log_ratios), schema)
+    scored = _log_likelihoods(rows, model)
     scored = stage(scored.withColumn("vote", _softmax(F.col("log_likelihoods"))))
 
     with_hosts = salted_join(scored, _host_votes(scored, len(classes), fusion.smoothing), ["host"], ["keys"])
@@ -160,6 +168,15 @@ def keep_identified(
     return without(docs, verdicts.where(~F.col("kept")))
 
 
+def _log_likelihoods(rows: DataFrame, model: LanguageModel) -> DataFrame:
+    """Replace each ``text`` by its scores. They start as that of ``und``, and each block puts its own in front."""
+    first, *others = np.split(model.log_ratios, range(LANGUAGES_PER_BLOCK, len(model.languages), LANGUAGES_PER_BLOCK))
+    rows = rows.withColumns({"text": or_empty("text"), "log_likelihoods": F.lit([0.0])})
+    for block in reversed(others):
+        rows = stage(rows.mapInArrow(partial(_score_texts, block, is_final=False), rows.schema.toNullable()))
+    return rows.mapInArrow(partial(_score_texts, first, is_final=True), rows.drop("text").schema.toNullable())
+
+
 def _host_votes(scored: DataFrame, n_classes: int, smoothing: float) -> DataFrame:
     """Each host's summed votes, plus ``smoothing`` votes that are divided as in the rest of its domain."""
 
@@ -221,14 +238,17 @@ def _count_grams(n_cells: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
     yield pa.record_batch({"cell": np.flatnonzero(counts), "n": counts[counts > 0]})
 
 
-def _score_texts(log_ratios: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _score_texts(log_ratios: np.ndarray, batches: Iterator[pa.RecordBatch], is_final: bool) -> Iterator[pa.RecordBatch]:
+    """The final pass drops the texts, and makes the scores of those without letters null."""
     for batch in slices(batches):
         grams, bounds = _grams(batch["text"])
         has_letters = np.diff(bounds) > 0
-        scores = np.zeros((len(batch), len(log_ratios) + 1))
+        so_far = batch["log_likelihoods"].flatten().to_numpy().reshape(len(batch), -1)
+        scores = np.hstack([np.zeros((len(batch), len(log_ratios))), so_far])
         for number, ratios in enumerate(log_ratios):
             # Every byte lies in several 4-grams, and must not count several times against the other evidence.
             scores[has_letters, number] = np.add.reduceat(ratios.take(grams), bounds[:-1][has_letters]) / GRAM_BYTES
         offsets = bounds_of(np.full(*scores.shape))
-        lists = pa.ListArray.from_arrays(offsets, scores.ravel(), mask=pa.array(~has_letters))
-        yield batch.drop_columns("text").append_column("log_likelihoods", lists)
+        lists = pa.ListArray.from_arrays(offsets, scores.ravel(), mask=pa.array(~has_letters & is_final))
+        finished = ["log_likelihoods", "text"] if is_final else ["log_likelihoods"]
+        yield batch.drop_columns(finished).append_column("log_likelihoods", lists)
