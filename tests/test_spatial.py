@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same, rows_of
 from tidemark.functions.geo import point_in_space
 from tidemark.operators import propagation
+from tidemark.operators import components
 from tidemark.operators.clusters import with_clusters
 from tidemark.operators.components import connected_components
 from tidemark.operators.neighbours import nearest
@@ -101,6 +102,19 @@ def test_components_of_a_large_graph_whose_names_say_nothing_about_neighbours(sp
     assert [row["count"] for row in sizes.collect()] == [50_001] * 4
 
 
+def test_shares_stay_bounded_on_chains_that_hardly_contract(spark, monkeypatch):
+    contract = components._contract
+
+    def contract_a_bounded_share(batches):
+        batches = list(batches)
+        assert sum(map(len, batches)) <= 150, "a task got too many edges"
+        return contract(batches)
+
+    monkeypatch.setattr(components, "_contract", contract_a_bounded_share)
+    edges = spark.range(1_500).selectExpr("id + 125 AS src", "id AS dst")
+    assert rows_of(connected_components(edges, edges_per_task=100)) == [(node, node % 125) for node in range(1_625)]
+
+
 @pytest.mark.parametrize("points_per_tile", [15, 2_000])
 def test_labels_spread_along_long_chains_and_through_crowds(spark, points_per_tile):
     rng = random.Random(0)

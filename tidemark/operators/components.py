@@ -3,6 +3,9 @@
 Each task merges a bounded share of the edges into stars. A node that two tasks have put under different
 roots leaves one edge between those roots, and these edges form the next, much smaller graph. Edges are
 dealt out by ranges of node names, so names that sort neighbours together make it shrink fastest.
+
+Where it hardly shrinks, a large-star and a small-star step shorten its paths; the shares never grow. See Kiveris and
+others, "Connected components in MapReduce and beyond" (2014).
 """
 
 import math
@@ -32,9 +35,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         contractions.append(labels)
         bridges = stars.join(labels, "node").where("component != label").selectExpr("component AS src", "label AS dst")
         edges, n_left = stage_measuring(bridges.distinct(), F.count("*"))
-        # Larger shares contract more, so the loop ends even if the names say nothing about who is a neighbour.
-        if n_left > STALLED * n_edges:
-            edges_per_task *= 2
+        if n_left > max(STALLED * n_edges, edges_per_task):
+            edges, n_left = stage_measuring(_small_star(stage(_large_star(edges))), F.count("*"))
         n_edges = n_left
 
     components = edges.coalesce(1).mapInArrow(_contract, schema)
@@ -44,6 +46,18 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     return components
 
 
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link each node's greater neighbours to its least one. Edges go in and come out with ``src`` > ``dst``."""
+    least = edges.groupBy(F.col("src").alias("dst")).agg(F.min("dst").alias("least"))
+    return edges.join(least, "dst", "left").selectExpr("src", "coalesce(least, dst) AS dst").distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link each node and its lesser neighbours to the least of them, for edges with ``src`` > ``dst``."""
+    least = edges.groupBy("src").agg(F.min("dst").alias("least"))
+    return edges.join(least, "src").selectExpr("if(dst = least, src, dst) AS src", "least AS dst").distinct()
+
+
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     batches = list(batches)
     if not batches:
