@@ -6,15 +6,16 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support import assert_same, at, plan_of
+from tests.support import assert_same, at, plan_of, sample, write_tables
 from tidemark.analytics.counts import site_rolling_geomean
 from tidemark.analytics.episodes import fail_recovery_times
 from tidemark.audits.loads import load_lineage_audit
 from tidemark.audits.tables import repeated_samples
+from tidemark.jobs.rollback import warehouse_rollback
 from tidemark.jobs.star import fact_water_samples, store_fact
 from tidemark.models.risk import bacteria_risk_model, bloom_risk_model
 from tidemark.models.temperature import water_temp_model
-from tidemark.names import RESULTS
+from tidemark.names import FACT, RESULTS
 from tidemark.operators.history import merge_snapshots
 from tidemark.operators.running import SLICE_MICROS, over_all_earlier_rows, over_earlier_rows, up_to_each_time
 from tidemark.operators.skew import HOT_ROWS_SETTING, hot_keys, salted_join, spread_tiny_scan
@@ -25,7 +26,7 @@ from tidemark.plans.fact import in_years, read_fact
 from tidemark.plans.seasons import weekly_tallies
 from tidemark.sources.results import result_records
 from tidemark.sources.tables import read_table
-from tidemark.warehouse import Append
+from tidemark.warehouse import Append, Warehouse
 
 ROWS = 60_000
 
@@ -81,6 +82,21 @@ def test_the_fact_needs_neither_join_nor_shuffle(spark, realistic, warehouse, ex
     assert "is_bloom" in executed[-1] and not re.search("Exchange|Join", executed[-1])
 
 
+@pytest.mark.parametrize("job, n_samples", [(warehouse_rollback, 5_400), (fact_water_samples, 6_000)])
+def test_no_task_sorts_a_whole_split_of_results_into_the_fact(spark, tmp_path, location, monkeypatch, job, n_samples):
+    monkeypatch.setattr("tidemark.jobs.star.FACT_ROWS_PER_TASK", 300)
+    times = ["2023-07-01"] * 3_000 + [f"2024-07-{day:02d}" for day in range(1, 25)] * 100
+    early = [sample("A", time, _load_id="20240725T020000Z") for time in times]
+    results = early + [sample("A", "2025-07-01") for _ in range(600)]
+    data_dir = write_tables(tmp_path / "data", raw_results=results)
+    job(spark, data_dir, location)
+
+    fact = Warehouse(spark, location).read(FACT, file_column="file")
+    tasks = fact.groupBy(F.regexp_extract("file", r"/part-(\d+)-", 1)).count()
+    assert max(n_rows for _, n_rows in tasks.collect()) <= 450
+    assert_same(fact.drop("file"), read_fact(spark, data_dir).orderBy("taken_at").limit(n_samples))
+
+
 @pytest.mark.parametrize("query", [site_rolling_geomean, fail_recovery_times])
 def test_a_busy_site_does_not_make_reports_reread_the_results(spark, realistic, configure, executed, query):
     configure({HOT_ROWS_SETTING: "1000"})

@@ -1,5 +1,6 @@
 """Store the derived tables: dimension, fact, season bounds and marts."""
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -19,6 +20,9 @@ from tidemark.warehouse import ADOPTED_PART, Append, Replace, TableReport, Wareh
 
 WEEKLY_TALLIES = "core.int_weekly_tallies"
 
+# A task that writes the fact first sorts all its rows by year. This many take about 200 MB.
+FACT_ROWS_PER_TASK = 500_000
+
 # Each derived table remembers the contents of the tables that it was built from.
 _DECODED = f"{FACT}:built_from"
 _TALLIED = f"{WEEKLY_TALLIES}:built_from"
@@ -40,21 +44,35 @@ def store_raw_dimension(warehouse: Warehouse, data_dir: str) -> list[TableReport
 def store_fact(warehouse: Warehouse, incremental: bool = False) -> list[TableReport]:
     """Rebuild the fact from the stored results, in one folder per year.
 
-    Loaded results lie in load order, so a task meets few years. Only adopted ones may lie in any order, and are
-    gathered by year first. A fact row depends on its result row alone, so ``incremental`` gives the same table by
-    decoding only the results appended since the last build. Leave it off once after the decoding rules have changed.
+    A fact row depends on its result row alone, so ``incremental`` gives the same table by decoding only the
+    results appended since the last build. Leave it off once after the decoding rules have changed.
     """
     contents, decoded = warehouse.contents(RESULTS), warehouse.bookmark(_DECODED)
     if not (incremental and decoded is not None and decoded.items() <= contents.items()):
-        results = warehouse.read_or_empty(RESULTS, SCHEMAS["raw_results"], contents.keys() - {ADOPTED_PART})
-        if ADOPTED_PART in contents:
-            results = gathered_by(warehouse.read(RESULTS, [ADOPTED_PART]), F.year(utc_date("taken_at"))).union(results)
+        results = _results_to_decode(warehouse)
         warehouse.commit(Replace(FACT, build_fact(results), partition_by="sample_year"), bookmarks={_DECODED: contents})
     elif added := contents.keys() - decoded.keys():
         warehouse.commit(Append(FACT, build_fact(warehouse.read(RESULTS, added))), bookmarks={_DECODED: contents})
     return [warehouse.report(FACT)]
 
 
+def _results_to_decode(warehouse: Warehouse) -> DataFrame:
+    """All stored results, in tasks that meet few years and hold at most about ``FACT_ROWS_PER_TASK`` rows.
+
+    Spark sizes splits by their compressed bytes, and gathering by year cannot cut a split that is all of one year.
+    Many results are therefore cut into stretches of time by their number. Few need gathering only if some were
+    adopted: those may lie in any order, whereas loaded ones lie in load order.
+    """
+    results = warehouse.read_or_empty(RESULTS, SCHEMAS["raw_results"])
+    n_tasks = math.ceil(results.count() / FACT_ROWS_PER_TASK)
+    if n_tasks > 1:
+        n_cores = warehouse.spark.sparkContext.defaultParallelism
+        return results.repartitionByRange(max(n_tasks, n_cores), "taken_at", "_row_id")
+    if ADOPTED_PART in warehouse.parts(RESULTS):
+        return gathered_by(results, F.year(utc_date("taken_at")))
+    return results
+
+
 @contextmanager
 def moving_results(warehouse: Warehouse) -> Iterator[None]:
     """Around a change to the files of the results, but not to their rows: a fact that was current stays so."""
