@@ -11,6 +11,7 @@ from tidemark.analytics.counts import site_rolling_geomean
 from tidemark.analytics.episodes import fail_recovery_times
 from tidemark.audits.loads import load_lineage_audit
 from tidemark.audits.tables import repeated_samples
+from tidemark.jobs.refresh import Refresh
 from tidemark.jobs.rollback import warehouse_rollback
 from tidemark.jobs.star import fact_water_samples, store_fact
 from tidemark.models.risk import bacteria_risk_model, bloom_risk_model
@@ -57,7 +58,7 @@ def largest_share(frame) -> float:
 
 @pytest.fixture
 def executed(spark, monkeypatch) -> list[str]:
-    """The plans of everything that is written, checkpointed or collected during a test."""
+    """The plans of everything that is written, checkpointed, counted or collected during a test."""
     plans = []
 
     def record(owner, method: str, frame_of) -> None:
@@ -70,7 +71,7 @@ def executed(spark, monkeypatch) -> list[str]:
         monkeypatch.setattr(owner, method, recorded)
 
     record(DataFrameWriter, "parquet", lambda writer: writer._df)
-    for method in ("checkpoint", "collect", "toArrow"):
+    for method in ("checkpoint", "collect", "count", "toArrow"):
         record(type(spark.range(0)), method, lambda frame: frame)
     return plans
 
@@ -97,6 +98,26 @@ def test_no_task_sorts_a_whole_split_of_results_into_the_fact(spark, tmp_path, l
     assert_same(fact.drop("file"), read_fact(spark, data_dir).orderBy("taken_at").limit(n_samples))
 
 
+def test_a_rebuild_of_the_fact_reads_the_times_once_and_the_rows_once(tmp_path, warehouse, monkeypatch, executed):
+    monkeypatch.setattr("tidemark.jobs.star.FACT_ROWS_PER_TASK", 10)
+    results = [sample("A", f"{year}-07-01") for year in range(2000, 2025)]
+    run = Refresh(warehouse, write_tables(tmp_path / "data", raw_results=results))
+    assert [(report.table, report.row_count) for report in run.core_facts()] == [(RESULTS, 25), (FACT, 25)]
+
+    plans = "".join(plan for plan in executed if "raw_results" in plan)
+    times, rows = re.findall(r"ReadSchema: struct<(.*)>", plans)
+    assert times == "taken_at:timestamp" and "water_temp" in rows and "rangepartitioning" not in plans
+
+
+def test_odd_results_are_cut_into_stretches_without_loss(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tidemark.jobs.star.FACT_ROWS_PER_TASK", 3)
+    times = ["1969-12-31T23:59:59.5", "1970-01-01", "2024-12-31T23:59:59", "2025-01-01", "9999-12-30"]
+    results = [sample("A", time) for time in times]
+    results += [results[3] | {column: None} for column in ("taken_at", "_row_id", "_waters_id")] + [{}]
+    data_dir = write_tables(tmp_path / "data", raw_results=results * 2)
+    assert_same(fact_water_samples(spark, data_dir), read_fact(spark, data_dir))
+
+
 @pytest.mark.parametrize("query", [site_rolling_geomean, fail_recovery_times])
 def test_a_busy_site_does_not_make_reports_reread_the_results(spark, realistic, configure, executed, query):
     configure({HOT_ROWS_SETTING: "1000"})

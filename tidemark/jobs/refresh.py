@@ -120,7 +120,9 @@ class Refresh:
     def core_facts(self) -> list[TableReport]:
         """Daily: append the new samples and rebuild the fact."""
         update_results(self.warehouse, self.data_dir)
-        return self._reports(RESULTS) + store_fact(self.warehouse, self.incremental)
+        (fact,) = store_fact(self.warehouse, self.incremental)
+        # The fact has one row per result, and was counted as it was written.
+        return [*self._reports(RESULTS, row_count=fact.row_count), fact]
 
     def season_bounds(self) -> list[TableReport]:
         """Weekly: derive the seasons from the stored fact and dimension."""
@@ -138,8 +140,8 @@ class Refresh:
     def _has_input(self, table: str) -> bool:
         return has_input(self.warehouse.spark, self.data_dir, table)
 
-    def _reports(self, *tables: str) -> list[TableReport]:
-        return [self.warehouse.report(table) for table in tables if self.warehouse.exists(table)]
+    def _reports(self, *tables: str, row_count: int | None = None) -> list[TableReport]:
+        return [self.warehouse.report(table, row_count) for table in tables if self.warehouse.exists(table)]
 
 
 def rebuild_dimension(warehouse: Warehouse) -> list[TableReport]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.times import utc_date
 from tidemark.jobs.common import open_warehouse, start_from
 from tidemark.names import BACTERIA_MART, BLOOM_MART, DIMENSION, FACT, RESULTS, SEASON_BOUNDS
-from tidemark.operators.skew import gathered_by
+from tidemark.operators.skew import TASK, Stretches, gathered_by
 from tidemark.plans.dimension import build_dimension, read_sites_with_geography
 from tidemark.plans.fact import build_fact, read_fact
 from tidemark.plans.marts import MART_BUILDERS
@@ -64,10 +64,14 @@ def _results_to_decode(warehouse: Warehouse) -> DataFrame:
     adopted: those may lie in any order, whereas loaded ones lie in load order.
     """
     results = warehouse.read_or_empty(RESULTS, SCHEMAS["raw_results"])
-    n_tasks = math.ceil(results.count() / FACT_ROWS_PER_TASK)
+    day = F.coalesce(F.unix_date(utc_date("taken_at")), F.lit(0))
+    rows_by_day = dict(results.groupBy(day).count().collect())
+    n_tasks = math.ceil(sum(rows_by_day.values()) / FACT_ROWS_PER_TASK)
     if n_tasks > 1:
         n_cores = warehouse.spark.sparkContext.defaultParallelism
-        return results.repartitionByRange(max(n_tasks, n_cores), "taken_at", "_row_id")
+        # ``repartitionByRange`` would read all columns of all rows once more, to estimate what the counts say already.
+        stretches = Stretches(rows_by_day, ["taken_at", "_row_id"], max(n_tasks, n_cores))
+        return gathered_by(results, day, stretches).drop(TASK)
     if ADOPTED_PART in warehouse.parts(RESULTS):
         return gathered_by(results, F.year(utc_date("taken_at")))
     return results

@@ -1,10 +1,13 @@
 """Spread work evenly: keys with too many rows for one task, and inputs with too few splits for the cluster."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators.relational import constant_table
+
 # If this is set, exactly the keys with more rows than it are hot.
 HOT_ROWS_SETTING = "spark.tidemark.hotKeyRows"
 
@@ -16,6 +19,20 @@ PROBES_PER_HOT_KEY = 200
 MIN_SALTS = 64
 MIN_SCAN_TASKS = 8
 
+TASK = "_task"
+
+
+@dataclass(frozen=True)
+class Stretches:
+    """A cut of consecutive periods, such as days or years, into equal tasks. ``sizes`` counts the rows of each period.
+
+    A hash of the ``keys`` places a row within its period. So a large period is cut too, but equal keys stay together.
+    """
+
+    sizes: Mapping[int, int]
+    keys: Sequence[str]
+    n_tasks: int
+
 
 def spread_tiny_scan(scan: DataFrame, *by: Column | str) -> DataFrame:
     """Repartition a tiny scan ahead of costly per-row work. Any other is left where it is.
@@ -50,12 +67,24 @@ def shuffle_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def gathered_by(rows: DataFrame, folder: Column) -> DataFrame:
+def gathered_by(rows: DataFrame, folder: Column, stretches: Stretches | None = None) -> DataFrame:
     """Bring together the rows that will be written to one folder, so that not every task writes to every folder.
 
-    Spark cuts a large folder's rows into tasks of the usual size.
+    Spark cuts a large folder's rows into tasks of the usual size. Given ``stretches`` of the values of ``folder``,
+    those are the tasks instead, and each row gets the number of its own in the column ``TASK``.
     """
-    return rows.withColumn("_folder", folder).hint("rebalance", "_folder").drop("_folder")
+    if stretches is None:
+        return rows.withColumn("_folder", folder).hint("rebalance", "_folder").drop("_folder")
+    periods, n_rows = [], 0
+    for period, size in sorted(stretches.sizes.items()):
+        periods.append((period, n_rows, size))
+        n_rows += size
+    # At most one row per period of the calendar.
+    calendar = F.broadcast(constant_table(rows.sparkSession, "_period int, _rows_before bigint, _size bigint", periods))
+    position = f"_rows_before + pmod(xxhash64({', '.join(stretches.keys)}), _size)"
+    task = F.expr(f"int(({position}) * {stretches.n_tasks} div {n_rows})")
+    placed = rows.join(calendar, folder == F.col("_period"), "left").select(*rows.columns, task.alias(TASK))
+    return placed.repartitionById(stretches.n_tasks, F.col(TASK))
 
 
 def salted_join(

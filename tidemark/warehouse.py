@@ -137,10 +137,11 @@ class Warehouse:
     def read_or_empty(self, table: str, schema: StructType | str, parts: Collection[str] | None = None) -> DataFrame:
         return self.read(table, parts) if self.exists(table) else constant_table(self.spark, schema, [])
 
-    def report(self, table: str) -> TableReport:
-        """Log and return the table's row count and ordered column types."""
+    def report(self, table: str, row_count: int | None = None) -> TableReport:
+        """Log and return the table's row count and ordered column types. A caller that has the count can give it."""
         entry = self._table(table)
-        row_count = self.read(table).count() if entry.row_count is None else entry.row_count
+        if row_count is None:
+            row_count = self.read(table).count() if entry.row_count is None else entry.row_count
         types = {field.name: field.dataType.simpleString() for field in entry.schema}
         log.info("%s: %d rows, %d columns %s", table, row_count, len(types), types)
         return TableReport(table, row_count, types)
