@@ -13,6 +13,7 @@ from tidemark.audits.loads import load_lineage_audit
 from tidemark.audits.tables import repeated_samples
 from tidemark.jobs.refresh import Refresh
 from tidemark.jobs.rollback import warehouse_rollback
+from tidemark.jobs.staging import root_records
 from tidemark.jobs.star import fact_water_samples, store_fact
 from tidemark.models.risk import bacteria_risk_model, bloom_risk_model
 from tidemark.models.temperature import water_temp_model
@@ -26,7 +27,7 @@ from tidemark.plans.dimension import read_sites_with_geography
 from tidemark.plans.fact import in_years, read_fact
 from tidemark.plans.seasons import weekly_tallies
 from tidemark.sources.results import result_records
-from tidemark.sources.tables import read_table
+from tidemark.sources.tables import read_responses, read_table
 from tidemark.warehouse import Append, Warehouse
 
 ROWS = 60_000
@@ -151,6 +152,17 @@ def test_copies_of_a_response_are_dropped_without_shuffling_its_body(spark, real
     assert "body" not in exchange and "hashpartitioning(response_id" in exchange
 
 
+@pytest.mark.parametrize("resource", ["results", "profiles"])
+@pytest.mark.parametrize("split_size", ["4k", "128m"])
+def test_untyped_bodies_are_shuffled_once_and_as_text(spark, realistic, configure, executed, resource, split_size):
+    configure({"spark.sql.files.maxPartitionBytes": split_size})
+    root_records(resource, read_responses(spark, realistic, resource))
+    (plan,) = executed
+    (exchange,) = re.findall(r"\((\d+)\) Exchange\n", plan)
+    (parser,) = re.findall(r"\((\d+)\) Generate.*\n.*\n.*from_json", plan)
+    assert int(exchange) < int(parser)
+
+
 def test_a_history_is_merged_in_one_shuffle_on_the_digest(spark):
     rows = spark.range(9).selectExpr("id", "'r' _row_id", "'l' _load_id", "now() _valid_from", "now() load_ts")
     plan = plan_of(merge_snapshots(rows, rows, ["id"], [at("2025-07-16")]))

@@ -67,6 +67,19 @@ def test_the_census_equals_a_plain_walk_and_describes_the_stored_tables(spark, r
     assert {key: len(stored[key[0]][key[1]].drop_null()) for key in n_values} == n_values
 
 
+@pytest.mark.parametrize("split_size", ["128", "128m"])
+def test_copied_failed_and_incomplete_responses_are_staged_at_most_once(spark, tmp_path, configure, split_size):
+    configure({"spark.sql.files.maxPartitionBytes": split_size})
+    # Bodies made up for the test, one of them cut off.
+    good = '{"results": [{"n": 1}, {"n": null}]}'
+    bodies = [good, good, None, "", good[:-2], "[]", "{}", '{"results": null}']
+    answers = [response("2025-07-20", "A", body) for body in bodies]
+    answers += [response("2025-07-20", "A", good, status) for status in (500, None)]
+    answers += [response("2025-07-20", None, good), answers[0] | {"response_id": None}]
+    data_dir = write_tables(tmp_path / "data", result_responses=answers * 3)
+    assert rows_of(nested_tables_normalize(spark, data_dir)) == [("results", "n", 8, 4)]
+
+
 def test_values_are_spelt_as_sent_and_deep_objects_stay_whole(spark, tmp_path, location):
     body = r"""{"ratio": 1.50, "big": 1E3, "text": "a\u00e5\n\"", "flag": false, "none": null, "hollow": {"x": {}},
         "list": [1],

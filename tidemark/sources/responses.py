nested_tables_normalize: drop copied responses before parsing them

Symptom: Staging shuffled about three times the size of its input.
Evidence: 102 of 142 MB came from dropping copies of result bodies after they had been parsed into variants, which are far larger than their text.
Fix: Bodies of unknown shape now lose their copies as text and are parsed afterwards. Typed bodies are handled as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1091 -> 1172 s, shuffle 1.52 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 579 -> 277 MB; at 6 GB of input CPU 4420 -> 4076 s, shuffle 9.07 -> 5.27 GB, spill 3.68 -> 0.00 GB, read 2.63 -> 2.63 GB, longest task 38 -> 25 s, peak JVM execution memory of a task 889 -> 805 MB; with hot keys, at 1 GB of input CPU 1261 -> 1115 s, shuffle 1.51 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 14 -> 24 s, peak JVM execution memory of a task 579 -> 277 MB.

@@ -26,14 +26,16 @@ _SEAL = f"seal_{uuid.uuid4().hex}"
 def parse_bodies(responses: DataFrame, body_type: str, keep_copies: bool = False) -> DataFrame:
     """Replace ``body`` by ``doc``: the body read as ``body_type``, or null if the response is not good.
 
-    Copies of a response are dropped by its id, which shuffles every parsed body. Callers that collapse
-    repeats anyway, or can do so on far fewer rows later, save that with ``keep_copies``.
+    Copies of a response are dropped by its id, which shuffles every body: parsed if its type is known, but as
+    text if it is read as variants, which take far more room. Callers that collapse repeats anyway,
+    or can do so on far fewer rows later, save that with ``keep_copies``.
 
     ``from_json`` stops after the first value and returns what it could read of a cut-off one. Parsing the
     body inside an envelope shows both faults, because a seal then does not follow it as it should. Of a key
     that an object repeats, the last value counts. For variants Spark allows that only by a session setting.
     """
-    if "variant" in body_type:
+    is_untyped = "variant" in body_type
+    if is_untyped:
         responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
         element, doc = "variant", f"try_cast(get({_SEAL}, 0) AS {body_type})"
         is_sealed = f"try_variant_get(get({_SEAL}, 1), '$.{_SEAL}', 'boolean')"
@@ -44,11 +46,14 @@ def parse_bodies(responses: DataFrame, body_type: str, keep_copies: bool = False
     wrapped = F.expr(f"CASE WHEN status = 200 THEN concat('{opening}', body, '{closing}') END")
     envelope = F.from_json(wrapped, f"{_SEAL} array<{element}>, _error string", _STRICT_JSON)
     good = F.expr(f"CASE WHEN _error IS NULL AND {is_sealed} THEN {doc} END")
+    bodies = spread_tiny_scan(responses, "response_id")
+    if is_untyped and not keep_copies:
+        bodies = bodies.dropDuplicates(["response_id"])
     # Behind a generator the body is parsed once; as a plain column, again for every filter pushed below it.
-    opened = spread_tiny_scan(responses, "response_id").select("*", F.inline_outer(F.array(envelope)))
+    opened = bodies.select("*", F.inline_outer(F.array(envelope)))
     carried = [name for name in responses.columns if name != "body"]
-    parsed = opened.select(*carried, (good if element == "variant" else good.dropFields(_SEAL)).alias("doc"))
-    return parsed if keep_copies else parsed.dropDuplicates(["response_id"])
+    parsed = opened.select(*carried, (good if is_untyped else good.dropFields(_SEAL)).alias("doc"))
+    return parsed if is_untyped or keep_copies else parsed.dropDuplicates(["response_id"])
 
 
 def judge_responses(responses: DataFrame) -> DataFrame:
