@@ -181,6 +181,30 @@ def test_the_action_does_not_depend_on_the_size_of_the_backlog(spark, tmp_path,
     ]
 
 
+def test_an_upsert_keeps_rows_with_null_keys_and_matches_none_of_them(spark, tmp_path):
+    stored = [sample(None, "2025-07-01", algal) for algal in (1, 2)]
+    stored += [sample("A", "2025-07-01", algal) | {"taken_at": None} for algal in (3, 4)]
+    stored += [sample("A", "2024-07-01", 5), sample("A", "2024-07-01", 6, _load_id=None), sample("A", "2025-07-01", 7)]
+    body = {"results": [{"takenAt": "2025-07-01T00:00:00Z", "algalId": 8}, {"algalId": 9}, None]}
+    answers = [response("2025-07-16", site, body) for site in (None, "A")]
+    data_dir = write_tables(tmp_path / "data", raw_results=stored * 2, result_responses=answers * 2)
+    latest = results.results_late_upsert(spark, data_dir)
+    assert rows_of(latest.select("_waters_id", "taken_at", "algal_id", "action")) == [
+        (None, at("2025-07-01"), 2, "unchanged"),
+        (None, at("2025-07-01"), 8, "inserted"),
+        ("A", None, 4, "unchanged"),
+        ("A", at("2024-07-01"), 5, "unchanged"),
+        ("A", at("2025-07-01"), 8, "updated"),
+    ]
+
+
+def test_loads_without_samples_leave_an_empty_table_empty(spark, tmp_path, location):
+    data_dir = write_tables(tmp_path / "data")
+    for load in ("2025-07-16", "2025-07-17"):
+        land(data_dir, "result_responses", [response(load, "A", {"results": []})])
+        assert rows_of(results.results_late_upsert(spark, data_dir, location)) == []
+
+
 def test_an_upsert_rewrites_only_the_years_that_it_touches(spark, tmp_path, location, stop_at_commit):
     data_dir = write_tables(tmp_path / "data", raw_results=[sample("A", "2020-07-01"), sample("A", "2025-07-01")])
     before = results.results_late_upsert(spark, data_dir, location)

@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support import assert_same, at, plan_of, sample, write_tables
+from tests.support import assert_same, at, land, plan_of, response, run_sql, sample, write_tables
 from tidemark.analytics.counts import site_rolling_geomean
 from tidemark.analytics.episodes import fail_recovery_times
 from tidemark.audits.loads import load_lineage_audit
 from tidemark.audits.tables import repeated_samples
 from tidemark.jobs.refresh import Refresh
+from tidemark.jobs.results import results_late_upsert
 from tidemark.jobs.rollback import warehouse_rollback
 from tidemark.jobs.staging import root_records
 from tidemark.jobs.star import fact_water_samples, store_fact
@@ -20,7 +21,7 @@ from tidemark.models.temperature import water_temp_model
 from tidemark.names import FACT, RESULTS
 from tidemark.operators.history import merge_snapshots
 from tidemark.operators.running import SLICE_MICROS, over_all_earlier_rows, over_earlier_rows, up_to_each_time
-from tidemark.operators.skew import HOT_ROWS_SETTING, hot_keys, salted_join, spread_tiny_scan
+from tidemark.operators.skew import HOT_ROWS_SETTING, gathered_by, hot_keys, salted_join, spread_tiny_scan
 from tidemark.operators.tallies import count_pairs, tally_pairs
 from tidemark.plans.dashboard import season_kpis
 from tidemark.plans.dimension import read_sites_with_geography
@@ -163,6 +164,35 @@ def test_untyped_bodies_are_shuffled_once_and_as_text(spark, realistic, configur
     assert int(exchange) < int(parser)
 
 
+def test_an_upsert_shuffles_each_side_once_for_both_join_and_write(spark, tmp_path, location, executed):
+    data_dir = write_tables(tmp_path / "data", raw_results=[sample("A", "2025-07-01")])
+    for load in ("2025-07-16", "2025-07-17"):
+        land(data_dir, "result_responses", [response(load, "A", {"results": [{"takenAt": "2025-07-01T00:00Z"}]})])
+        executed.clear()
+        results_late_upsert(spark, data_dir, location)
+        (plan,) = [plan for plan in executed if "FullOuter" in plan]
+        assert plan.count(") Exchange\n") == 2
+
+
+def test_neither_a_busy_site_nor_copies_of_a_sample_fill_one_task_of_an_upsert(spark, tmp_path, configure, monkeypatch):
+    gathered = []
+
+    def gather(*arguments):
+        gathered.append(gathered_by(*arguments))
+        return gathered[-1]
+
+    configure({HOT_ROWS_SETTING: "500"})
+    monkeypatch.setattr("tidemark.jobs.results.gathered_by", gather)
+    monkeypatch.setattr("tidemark.jobs.results.UPSERT_ROWS_PER_TASK", 100)
+    results = [sample("A", f"2025-07-02T{hour:02d}:{minute:02d}") for hour in range(24) for minute in range(60)]
+    results += [sample("A", "2025-07-01", algal=number) for number in range(1_000)]
+    answer = response("2025-07-16", "A", {"results": [{"takenAt": "2025-07-02T00:00Z"}] * 1_000})
+    data_dir = write_tables(tmp_path / "data", raw_results=results, result_responses=[answer])
+    assert_same(results_late_upsert(spark, data_dir), run_sql(data_dir, "FROM results_late_upsert"))
+    sizes = [n_rows for side in gathered for _, n_rows in side.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) <= 150
+
+
 def test_a_history_is_merged_in_one_shuffle_on_the_digest(spark):
     rows = spark.range(9).selectExpr("id", "'r' _row_id", "'l' _load_id", "now() _valid_from", "now() load_ts")
     plan = plan_of(merge_snapshots(rows, rows, ["id"], [at("2025-07-16")]))

results_late_upsert: join in the tasks that write the years

Symptom: The upsert shuffled almost five times the size of its input.
Evidence: Every stored row moved twice, 175 MB by key for the join and 149 MB by year for the write, of 367 MB in all.
Fix: Both sides are gathered once, by year and a hash of the key, into tasks of bounded size; dropping repeats, the join and the write all run there. Floods of one sample are thinned out first.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 871 -> 873 s, shuffle 3.75 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.24 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 470 -> 201 MB; at 6 GB of input CPU 3118 -> 3283 s, shuffle 22.67 -> 14.64 GB, spill 0.00 -> 0.00 GB, read 7.04 -> 7.58 GB, longest task 28 -> 32 s, peak JVM execution memory of a task 805 -> 772 MB; with hot keys, at 1 GB of input CPU 855 -> 761 s, shuffle 3.33 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.19 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 470 -> 201 MB.

@@ -1,7 +1,9 @@
 """Three ways to store landed sample results: by high-water mark, by key, and as a growing archive."""
 
 import logging
+import math
 from collections import defaultdict
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +12,7 @@ from pyspark.sql.types import DataType, DoubleType, StructType, TimestampType
 
 from tidemark.functions.numbers import parse_number
 from tidemark.functions.text import quote_name, quote_text, snake_case
-from tidemark.functions.times import SECONDS_PER_DAY, at_micros, parse_instant, utc_date
+from tidemark.functions.times import MICROS_PER_HOUR, SECONDS_PER_DAY, at_micros, parse_instant, utc_date
 from tidemark.jobs.common import LOADS_PER_COMMIT, commit_loads, open_warehouse, pending_loads, read_landed, start_from
 from tidemark.names import RESULTS
 from tidemark.operators.cursor import advance_marks, high_water_mark, new_records
@@ -18,7 +20,7 @@ from tidemark.operators.evolution import AS_SENT, conforming_expressions
 from tidemark.operators.inference import column_type, field_kinds
 from tidemark.operators.nested import require_distinct_names
 from tidemark.operators.relational import top_per_group
-from tidemark.operators.skew import gathered_by
+from tidemark.operators.skew import TASK, Stretches, gathered_by, hot_keys
 from tidemark.operators.upsert import never_upserted, upsert_with_action
 from tidemark.scratch import checkpoint
 from tidemark.sources.results import FIRST_SAMPLE_TIME, result_records, untyped_result_records, with_sample_id
@@ -34,6 +36,10 @@ ARCHIVE = "raw.results_archive"
 # More fields than this in one load means that keys are being used as data.
 ARCHIVE_COLUMNS_PER_LOAD = 10_000
 
+# A task of an upsert sorts its rows twice, by key and then by year, so it gets fewer than other tasks do.
+UPSERT_ROWS_PER_TASK = 250_000
+UPSERT_TASKS_PER_CORE = 4
+
 _MARK = f"{RESULTS}:mark_micros"
 _ADOPTED_AT_MARK = f"{RESULTS}:adopted_at_mark"
 _REPORTED = "struct<load_ts: timestamp, response_id: bigint, _list_idx: int>"
@@ -116,25 +122,51 @@ def upsert_results(
     sampling year, and only the years that the loads mention are read and rewritten.
     """
     year = F.year(utc_date("taken_at")).cast("string")
-    newest = top_per_group(initial, SAMPLE_KEY, [F.desc("_load_id"), F.desc("_row_id")])
-    first_state = never_upserted(newest.select(*SAMPLE_COLUMNS), _REPORTED)
     reported = StructType.fromDDL(_REPORTED).names
     for loads in pending_loads(warehouse, LATEST_RESULTS, responses, loads_per_commit, takes_late=True):
         records = result_records(loads.responses, keep_copies=True).where(F.col("taken_at") >= FIRST_SAMPLE_TIME)
         last_reported = top_per_group(records, SAMPLE_KEY, [F.desc(name) for name in reported])
-        incoming = last_reported.select(*SAMPLE_COLUMNS, F.struct(*reported).alias("_version"))
-        stored, years = first_state, []
+        incoming = checkpoint(last_reported.select(*SAMPLE_COLUMNS, F.struct(*reported).alias("_version")))
         if warehouse.exists(LATEST_RESULTS):
-            incoming = checkpoint(incoming)
             years = [row[0] for row in incoming.select(year).distinct().collect()]
-            stored = warehouse.read(LATEST_RESULTS, years)
-        merged = gathered_by(upsert_with_action(stored, incoming, SAMPLE_KEY), year)
+            merged = _upserted_by_year(warehouse.read(LATEST_RESULTS, years), incoming)
+        else:
+            years, merged = [], _upserted_by_year(initial, incoming, is_raw=True)
         commit_loads(warehouse, loads, [ReplaceParts(LATEST_RESULTS, merged, year, years)])
     if not warehouse.exists(LATEST_RESULTS):
+        first_state = never_upserted(_newest(initial).select(*SAMPLE_COLUMNS), _REPORTED)
         warehouse.commit(ReplaceParts(LATEST_RESULTS, gathered_by(first_state, year), year, []))
     return latest_results(warehouse)
 
 
+def _newest(results: DataFrame, keys: Sequence[str] = SAMPLE_KEY) -> DataFrame:
+    return top_per_group(results, keys, [F.desc("_load_id"), F.desc("_row_id")])
+
+
+def _upserted_by_year(stored: DataFrame, incoming: DataFrame, is_raw: bool = False) -> DataFrame:
+    """Upsert in the tasks that will write the years, so that the stored rows are shuffled only once.
+
+    Both sides are gathered alike. With ``TASK`` among the keys, Spark sees that the rows of a key lie together.
+    If ``stored`` ``is_raw``, it may repeat a key, whose newest row counts.
+    """
+    year = F.coalesce(F.year(utc_date("taken_at")), F.lit(0))
+    hour = F.expr(f"coalesce(unix_micros(taken_at) div {MICROS_PER_HOUR}, 0)")
+    times = stored.select("taken_at").union(incoming.select("taken_at"))
+    counts = checkpoint(times.groupBy(year.alias("year"), hour.alias("hour")).count())
+    sizes = dict(counts.groupBy("year").sum("count").collect())
+    least_tasks = UPSERT_TASKS_PER_CORE * stored.sparkSession.sparkContext.defaultParallelism
+    stretches = Stretches(sizes, SAMPLE_KEY, max(math.ceil(sum(sizes.values()) / UPSERT_ROWS_PER_TASK), least_tasks))
+    if is_raw and (hot := hot_keys(counts, "hour", size="count")):
+        # A flood of copies of one sample would fill one task, so such hours are thinned out where they are read.
+        stored = stored.where(~hour.isin(hot)).unionByName(_newest(stored.where(hour.isin(hot))))
+
+    keys = ["taken_at", "_waters_id", TASK]
+    stored, incoming = (gathered_by(side, year, stretches) for side in (stored, incoming))
+    if is_raw:
+        stored = never_upserted(_newest(stored, keys).select(*SAMPLE_COLUMNS, TASK), _REPORTED)
+    return upsert_with_action(stored, incoming, keys).select(stored.columns).drop(TASK)
+
+
 def latest_results(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(LATEST_RESULTS).select(*SAMPLE_COLUMNS, "action")
 
